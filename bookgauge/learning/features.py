@@ -1,0 +1,49 @@
+"""Turning extract rows into feature vectors that tolerate its dirt."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bookgauge.sources.warehouse import sql_text
+
+# The commonest category values get an indicator each. Rarer and unseen ones share the baseline.
+MAX_INDICATORS = 256
+
+ADULT_AGE = "age BETWEEN 18 AND 120"
+
+# Numeric features as SQL. Each is null where its inputs are missing or impossible.
+AGE = f"if({ADULT_AGE}, age, NULL)"
+LOG_INCOME = "ln(income_level)"
+LOG_LOAN = "ln(loan_amount)"
+LOG_BALANCE = "ln(balance)"
+LOG_TERM = "ln(loan_term)"
+RATE = "if(interest_rate > 0 AND interest_rate < 1, interest_rate, NULL)"
+LEVERAGE = "if(loan_amount > 0 AND income_level > 0, log1p(loan_amount / income_level), NULL)"
+INVESTED = "if(balance > 0 AND investments >= 0, investments / (investments + balance), NULL)"
+
+
+class Features(NamedTuple):
+    """The inputs of a model: numeric SQL expressions and categorical columns."""
+
+    numbers: Sequence[str]
+    categories: Sequence[str]
+
+    def fit(self, training: DataFrame) -> Column:
+        """The feature vector, with means and category values learned from the training rows.
+
+        A number is centred on its mean, and a missing one is the mean with a flag set.
+        """
+        means = training.selectExpr(*(f"avg(double({number}))" for number in self.numbers)).first()
+        terms = []
+        for number, mean in zip(self.numbers, means):
+            terms += [f"coalesce({number} - {mean or 0}D, 0)", f"({number}) IS NULL"]
+        values = training.unpivot([], list(self.categories), "category", "value").dropna()
+        counts = values.groupBy("category", "value").count()
+        common = counts.orderBy(F.desc("count"), "category", "value").take(MAX_INDICATORS)
+        terms += [f"{row.category} <=> {sql_text(row.value)}" for row in common]
+        return array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
