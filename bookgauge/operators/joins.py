@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Hot keys are looked for in this share of the rows. It decides only how work is divided.
-PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 5
+# Hot keys are looked for in a sample of this size. It decides only how the work is divided.
+PROBED_ROWS_PER_PARTITION = 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -27,18 +26,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The hashes of the values of `key` that would each fill at least half a shuffle partition.
 
-    Null is a value like any other. There are at most two such values per partition, whatever the
-    size of the table. This runs a job on the key column, unless the table is too small for skew
+    Null is a value like any other. There are about two such values per partition at most, whatever
+    the size of the table. This runs jobs on the key column, unless the table is too small for skew
     to matter.
     """
     if fits_broadcast(rows):
         return []
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    probe = rows.select(F.xxhash64(key).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    counts = probe.rollup("key_hash").agg(F.count("*").alias("hits"))
-    frequent = counts.where(F.col("hits") >= MIN_PROBE_HITS)
-    top = frequent.orderBy(F.desc("hits"), F.asc_nulls_first("key_hash")).take(most + 1)
-    return [row.key_hash for row in top[1:] if row.hits * most >= top[0].hits]
+    partitions, count = shuffle_partitions(rows.sparkSession), rows.count()
+    probed = min(PROBED_ROWS_PER_PARTITION * partitions, count)
+    probe = rows.select(key).sample(probed / max(count, 1), seed=0)
+    hits = probe.groupBy(F.xxhash64(key)).count()
+    frequent = hits.where(F.col("count") > max(probed / (2 * partitions), 1))
+    return sorted(key_hash for key_hash, _ in frequent.collect())
 
 
 def spread_join(

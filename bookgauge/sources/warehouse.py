@@ -92,9 +92,12 @@ class Warehouse:
 
     def register(self, name: str, path: str, **options: str) -> str:
         """Make existing Parquet files a table, without copying them; returns its qualified name."""
-        location = Folder(self.spark, path).absolute()
-        self.spark.catalog.createTable(self.qualified(name), location, "parquet", **options)
-        return self.qualified(name)
+        table, location = self.qualified(name), Folder(self.spark, path).absolute()
+        if self.has(name):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(location)}")
+        else:
+            self.spark.catalog.createTable(table, location, "parquet", **options)
+        return table
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return the stored rows."""

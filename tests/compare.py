@@ -40,6 +40,16 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def files_below(folder: str) -> set[Path]:
+    """All files below a local folder. Spark gives every file that it writes a new name."""
+    return {path for path in Path(folder.removeprefix("file:")).rglob("*") if path.is_file()}
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=1e-11, abs_tol=1e-12)
