@@ -31,7 +31,8 @@ def customer_links(extract: DataFrame) -> DataFrame:
 
     An account's holders are each linked to the smallest of them, and not to each other.
     """
-    holders = extract.selectExpr("account_id", "coalesce(customer_id, activity_customer_id) AS node")
+    holder = F.coalesce("customer_id", "activity_customer_id")
+    holders = extract.select("account_id", holder.alias("node"))
     shared = (
         holders.where("account_id IS NOT NULL")
         .groupBy("account_id")
@@ -62,12 +63,12 @@ def linked_customer_groups(extract: DataFrame) -> DataFrame:
     groups = (
         members.join(loans, "node")
         .groupBy("component")
-        .agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS ids"), F.expr("sum(loan) AS owed"))
+        .agg(F.min("node").alias("least"), F.count("*").alias("ids"), F.sum("loan").alias("owed"))
     )
     linked = spread_join(members, groups, "component")
     return loans.join(linked, "node", "left").selectExpr(
         "node AS customer_id",
-        "coalesce(smallest, node) AS group_id",
+        "coalesce(least, node) AS group_id",
         "coalesce(ids, 1) AS group_size",
         f"cast(coalesce(owed, loan) AS {MONEY_TOTAL}) AS group_loan_amount",
     )

@@ -37,6 +37,11 @@ def top_decile_exit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.exit_impact(read_star(spark, data_dir).counted(*columns))
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the book depends on few customers even more than on few accounts."""
+    return rankings.customer_concentration(read_extract(spark, data_dir))
+
+
 def dormant_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of the richest tenth that have had no posting for ninety days."""
     extract, postings = read_extract(spark, data_dir), read_postings(spark, data_dir)

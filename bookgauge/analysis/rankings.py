@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.functions.tiles import DECILES, QUARTILES, tile_of
 from bookgauge.operators.counted import with_copies
-from bookgauge.operators.distribution import valid_balances
+from bookgauge.operators.distribution import concentration, valid_balances
 from bookgauge.operators.joins import join_groups
 from bookgauge.operators.ordering import Descending, RangedWindow, with_tile
+from bookgauge.operators.tables import append
 from bookgauge.plans.kpis import LEVERAGE_ORDER
 from bookgauge.schema import IDS, MONEY_TOTAL
 from bookgauge.session import side_by_side
+from bookgauge.sources.scratch import materialize
 
 RICHEST_FIRST = (Descending("balance"), "account_id")
 
@@ -87,10 +89,28 @@ def exit_impact(spine: DataFrame) -> DataFrame:
     )
 
 
-def account_balances(rows: DataFrame) -> DataFrame:
-    """One row per account with the largest of its balances, if that is valid."""
+def account_balances(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per account with the largest of its balances, if valid, and any `aggregates`."""
     accounts = valid_balances(rows).where("account_id IS NOT NULL").groupBy("account_id")
-    return accounts.agg(F.max("balance").alias("balance"))
+    return accounts.agg(F.max("balance").alias("balance"), *aggregates)
+
+
+def customer_concentration(extract: DataFrame) -> DataFrame:
+    """Concentration by account beside concentration by customer, who may hold many accounts.
+
+    Each account counts once, with its largest valid balance. One with several holders is put down
+    to the smallest customer id, and one without any stands alone, so both totals are equal.
+    """
+    accounts = materialize(account_balances(extract, F.min("customer_id").alias("holder")))
+    alone = F.when(F.isnull("holder"), F.col("account_id"))
+    customers = accounts.groupBy("holder", alone).agg(F.sum("balance").alias("balance"))
+    units = append(
+        accounts.selectExpr("'account' AS unit", "balance"),
+        customers.selectExpr("'customer' AS unit", "balance"),
+    )
+    return concentration(units, ["unit"]).selectExpr(
+        "unit", "accounts AS units", "total_balance", "top_10_share", "gini", "band"
+    )
 
 
 def dormant_top_accounts(extract: DataFrame, postings: DataFrame, days: int = 90) -> DataFrame:

@@ -85,7 +85,8 @@ def repayment_progress(fact: DataFrame) -> DataFrame:
     A repayment of zero is a missed one. An unknown repayment is not, and ends a lapse.
     """
     repayments = F.transform("items.ts_repayments", item_amount)
-    repaid = F.aggregate(F.array_compact("repayments"), F.lit(0).cast(MONEY_TOTAL), lambda a, b: a + b)
+    nothing = F.lit(0).cast(MONEY_TOTAL)
+    repaid = F.aggregate(F.array_compact("repayments"), nothing, lambda total, paid: total + paid)
     return (
         _with_items(lookup(fact, "loan_status", "approved"))
         .where(_USABLE)

@@ -14,7 +14,7 @@ from bookgauge.operators.distribution import concentration, valid_balances
 from bookgauge.operators.joins import join_groups
 from bookgauge.operators.sketches import percentiles, quantile_summary
 from bookgauge.operators.tables import small_table
-from bookgauge.operators.totals import headline_figures, total_aggregates, totals
+from bookgauge.operators.totals import total_aggregates, totals
 from bookgauge.schema import DIMENSIONS
 
 

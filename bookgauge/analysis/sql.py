@@ -63,6 +63,18 @@ DORMANT_TOP_ACCOUNTS = f"""
     HAVING last_posted_on IS NULL
         OR last_posted_on < (SELECT max(posted_at)::DATE - 89 FROM account_postings)"""
 
+CUSTOMER_CONCENTRATION = f"""
+    WITH accounts AS (
+        SELECT max(balance) AS balance, coalesce('c' || min(customer_id), 'a' || account_id) AS who
+        FROM account_extract WHERE balance >= 0 AND account_id IS NOT NULL GROUP BY account_id
+    ), holdings AS (
+        SELECT 'account' AS unit, balance FROM accounts
+        UNION ALL
+        SELECT 'customer', sum(balance) FROM accounts GROUP BY who
+    )
+    SELECT unit, n AS units, total AS total_balance, top_10_share, gini, {GINI_BAND} AS band
+    FROM ({concentration_of("holdings", "unit")})"""
+
 DECILE_MIGRATION = f"""
     SELECT o.decile AS from_decile, c.decile AS to_decile, count(*) AS accounts,
            sum(o.held) AS opening_balance, sum(c.held) AS closing_balance

@@ -4,57 +4,48 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.operators.distribution import valid_balances
-from bookgauge.operators.tables import small_table
-from bookgauge.schema import MONEY, MONEY_TOTAL
 from bookgauge.sources.scratch import materialize
 
-_REMAINDER_SCHEMA = f"tier int, remaining bigint, held {MONEY_TOTAL}, low {MONEY}, passed {MONEY}"
-
 
 def balance_tiers(rows: DataFrame) -> DataFrame:
     """Cut the valid balances at their mean, then those above it at theirs, until none remain.
 
-    The balances up to each cut form a tier. Each cut takes one aggregation over the distinct
-    balances, and yields one row that describes what remains above it.
+    The balances up to each cut form a tier. The distinct balances are stored in order, so the
+    search for each next cut skips what lies below the last one.
     """
-    counts = materialize(valid_balances(rows).groupBy("balance").agg(F.count("*").alias("copies")))
-    remainders, cut = [], Decimal(-1)
-    while cut is not None:
-        *remainder, cut = _remainder_above(counts, cut).first()
-        remainders.append((len(remainders) + 1, *remainder))
-
-    tiers = small_table(rows.sparkSession, remainders, _REMAINDER_SCHEMA).selectExpr(
-        "*",
-        "remaining - lead(remaining) OVER (ORDER BY tier) AS accounts",
-        "lead(passed) OVER (ORDER BY tier) AS max_balance",
-        "held - lead(held) OVER (ORDER BY tier) AS total_balance",
-        "first(held) OVER (ORDER BY tier) AS book",
+    counts = valid_balances(rows).groupBy("balance").agg(F.count("*").alias("copies"))
+    counts = materialize(counts.sortWithinPartitions("balance"))
+    cuts = [Decimal(-1)]
+    while (cut := _mean_in_cents(counts.where(F.col("balance") > cuts[-1]))) is not None:
+        cuts.append(cut)
+
+    tier = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("balance")))
+    tiers = (
+        counts.withColumn("tier", tier)
+        .groupBy("tier")
+        .agg(
+            F.expr("sum(copies) AS accounts"),
+            F.expr("min(balance) AS min_balance"),
+            F.expr("max(balance) AS max_balance"),
+            F.expr("sum(balance * copies) AS total_balance"),
+        )
     )
-    return tiers.where("remaining > 0").select(
+    remaining = Window.orderBy(F.desc("tier"))
+    book = remaining.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("total_balance")
+    return tiers.select(
         "tier",
-        ratio("held", "remaining").alias("cut"),
-        "accounts",
-        F.col("low").alias("min_balance"),
-        "max_balance",
-        "total_balance",
-        ratio("total_balance", "book").alias("balance_share"),
+        ratio(total.over(remaining), F.sum("accounts").over(remaining)).alias("cut"),
+        *tiers.drop("tier").columns,
+        ratio("total_balance", total.over(book)).alias("balance_share"),
     )
 
 
-def _remainder_above(counts: DataFrame, cut: Decimal) -> DataFrame:
-    """Count, sum and minimum above a cut, the largest balance that it passed, and the next cut.
-
-    Balances are whole cents, so the mean rounded down to a cent divides them as the exact one does.
-    """
-    sums = counts.withColumn("above", F.col("balance") > cut).selectExpr(
-        "coalesce(sum(copies) FILTER (WHERE above), 0) AS remaining",
-        "coalesce(sum(balance * copies) FILTER (WHERE above), 0) AS held",
-        "min(balance) FILTER (WHERE above) AS low",
-        "max(balance) FILTER (WHERE NOT above) AS passed",
-    )
-    return sums.selectExpr("*", "(held * 100 div nullif(remaining, 0)) * 0.01 AS cut")
+def _mean_in_cents(counts: DataFrame) -> Decimal | None:
+    """Balances are whole cents, so the mean without its fraction of a cent divides them exactly."""
+    return counts.selectExpr("(sum(balance * copies) * 100 div sum(copies)) * 0.01").first()[0]

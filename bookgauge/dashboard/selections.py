@@ -33,11 +33,11 @@ class Selection(NamedTuple):
 
         `book` supplies the values on offer: the spine, or any table with all its segments.
         """
-        chosen = {name: F.col(name).isin(*values) for name, values in zip(DIMENSIONS, self) if values}
+        chosen = [F.col(name).isin(*values) for name, values in zip(DIMENSIONS, self) if values]
         keeps = F.lit(True)
         if chosen:
-            covered = book.agg(*(F.bool_and(is_in) for is_in in chosen.values())).first()
-            for is_in, covers_all in zip(chosen.values(), covered):
+            covered = book.agg(*map(F.bool_and, chosen)).first()
+            for is_in, covers_all in zip(chosen, covered):
                 if covers_all is False:
                     keeps &= is_in
         return keeps
@@ -66,9 +66,9 @@ def filter_segments(spine: DataFrame, selection: Selection) -> DataFrame:
 def selected_segments(segments: DataFrame, selections: DataFrame) -> DataFrame:
     """Each of the book's segments once for every `selection_id` that keeps it.
 
-    A selection is spelled out as patterns that hold, per dimension, a chosen value or a wildcard.
-    A segment fits at most eight patterns, so the two meet in an equi-join. `segments` is read
-    twice.
+    A selection is spelled out as patterns that hold, per dimension, a chosen value or null as a
+    wildcard. A segment fits at most eight patterns, so the two meet in an equi-join. `segments` is
+    read twice: first for the values on offer, which are as few as a drop-down list holds.
     """
     offered = segments.agg(F.struct(*(F.collect_set(name).alias(name) for name in DIMENSIONS)))
     patterns, fitting = selections.withColumn("offered", offered.scalar()), segments
@@ -77,7 +77,8 @@ def selected_segments(segments: DataFrame, selections: DataFrame) -> DataFrame:
         values = f"if({filters}, array_intersect(offered.{name}, {chosen}), array(NULL))"
         patterns = patterns.selectExpr("*", f"{values} AS {name}_values")
         patterns = patterns.selectExpr("*", f"explode({name}_values) AS _{name}")
-        fitting = fitting.selectExpr("*", f"explode(array_distinct(array({name}, NULL))) AS _{name}")
+        value_or_wildcard = f"array_distinct(array({name}, NULL))"
+        fitting = fitting.selectExpr("*", f"explode({value_or_wildcard}) AS _{name}")
     pattern = F.struct(*(f"_{name}" for name in DIMENSIONS)).alias("pattern")
     matched = fitting.select(pattern, *segments.columns).join(
         patterns.select(pattern, "selection_id"), "pattern"

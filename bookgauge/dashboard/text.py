@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from bookgauge.functions.formatting import MISSING, count_text, gini_text, money_text, percent_text
 
 # The wording of the page: the name of each filter, and the sentences of the summary.
-FILTER_LABELS = {"risk_tolerances": "Risk appetite", "regions": "Region", "account_types": "Product"}
+FILTER_LABELS = {
+    "risk_tolerances": "Risk appetite",
+    "regions": "Region",
+    "account_types": "Product",
+}
 SIZE_SENTENCE = "The portfolio currently holds %s accounts with a combined balance of %s."
 FLOW_SENTENCE = "On average, accounts are %s - net contributions are %s per account."
 CONCENTRATION_SENTENCE = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookgauge.feeds import history, monthly, postings
+from bookgauge.feeds import bridge, history, monthly, postings
 from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.sources.dataset import read_extract, read_postings, read_updates
 from bookgauge.sources.warehouse import Warehouse
@@ -27,6 +27,12 @@ def monthly_concentration_trend(spark: SparkSession, data_dir: str) -> DataFrame
     return monthly.concentration_trend(read_extract(spark, data_dir), read_updates(spark, data_dir))
 
 
+def balance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's growth came from new, closed, moved and remaining accounts."""
+    extract, updates = read_extract(spark, data_dir), read_updates(spark, data_dir)
+    return bridge.balance_bridge(extract, updates, "region")
+
+
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods in which each account had one risk tier, region and product."""
     periods = history.account_history(read_updates(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the feed queries return, stated as plain DuckDB SQL. The tests compare the two."""
 
 from bookgauge.dashboard.sql import concentration_of
+from bookgauge.feeds.bridge import CAUSES
 from bookgauge.operators.sql import LOAN_WEIGHTED_RATE
 from bookgauge.schema import ACCOUNT_STATE
 
@@ -46,6 +47,29 @@ MONTHLY_CONCENTRATION_TREND = f"""
     SELECT m AS month_start, coalesce(n, 0) AS accounts, total AS total_balance, top_10_share, gini
     FROM months LEFT JOIN ({concentration_of("states", "m")}) USING (m)"""
 
+BALANCE_BRIDGE = f"""
+    WITH closing AS ({SNAPSHOT_UPSERT}), lines AS (
+        SELECT region, balance AS was, NULL AS now, CASE
+            WHEN account_id IS NULL THEN 'revalued'
+            WHEN NOT EXISTS (FROM closing c WHERE c.account_id = e.account_id) THEN 'closed'
+            WHEN NOT EXISTS (FROM closing c WHERE c.account_id = e.account_id
+                             AND c.region IS NOT DISTINCT FROM e.region) THEN 'moved_out'
+            ELSE 'revalued' END AS cause
+        FROM account_extract e
+        UNION ALL
+        SELECT region, NULL, balance, CASE
+            WHEN account_id IS NULL THEN 'revalued'
+            WHEN NOT EXISTS (FROM account_extract e WHERE c.account_id = e.account_id) THEN 'opened'
+            WHEN NOT EXISTS (FROM account_extract e WHERE c.account_id = e.account_id
+                             AND c.region IS NOT DISTINCT FROM e.region) THEN 'moved_in'
+            ELSE 'revalued' END
+        FROM closing c
+    )
+    SELECT region, coalesce(sum(was), 0) AS opening_balance,
+           {", ".join(f"sum(if(cause = '{name}', change, 0)) AS {name}" for name in CAUSES)},
+           coalesce(sum(now), 0) AS closing_balance
+    FROM (SELECT *, coalesce(now, 0) - coalesce(was, 0) AS change FROM lines) GROUP BY region"""
+
 ACCOUNT_HISTORY = """
     WITH instants AS (
         SELECT *, (change_type = 'delete', risk_tolerance, region, account_type) AS traits

@@ -66,7 +66,8 @@ def movements(versions: DataFrame, batches: DataFrame) -> DataFrame:
     the window over an account has at most one row per batch.
     """
     touched = batches.select("account_id").distinct()
-    earlier = spread_join(versions.where("update_id IS NOT NULL"), touched, "account_id", "left_semi")
+    updates = versions.where("update_id IS NOT NULL")
+    earlier = spread_join(updates, touched, "account_id", "left_semi")
     timeline = batches.unionByName(last_updates(earlier), allowMissingColumns=True).selectExpr(
         "account_id", "batch_id", f"struct({', '.join(VERSION_COLUMNS)}) AS offered"
     )

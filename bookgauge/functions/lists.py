@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bookgauge.functions.columns import ColumnOrName, as_column
+from bookgauge.functions.columns import ColumnOrName
 from bookgauge.schema import MONEY
 
-_EMPTY_LIST = r"\A\s*\[\s*\]\s*\z"
-_LIST = r"(?s)\A\s*\[(.*)\]\s*\z"
 _DATE_ITEM = r"""\A\s*(['"])(\d{4}-\d{2}-\d{2})\1\s*\z"""
 _AMOUNT_ITEM = r"\A\s*(-?\d+(?:\.\d{1,2})?)\s*\z"
 
 
 def list_items(text: ColumnOrName) -> Column:
     """The comma-separated items between the brackets; null if the text is not a whole list."""
-    text = as_column(text)
-    return F.when(text.rlike(_EMPTY_LIST), F.array()).when(
-        text.rlike(_LIST), F.split(F.regexp_extract(text, _LIST, 1), ",")
-    )
+    text = F.trim(text)
+    inside = F.substring(text, 2, F.length(text) - 2)
+    items = F.when(text.rlike(r"\A\[\s*\]\z"), F.array()).otherwise(F.split(inside, ","))
+    return F.when(text.startswith("[") & text.endswith("]"), items)
 
 
 def item_date(item: ColumnOrName) -> Column:

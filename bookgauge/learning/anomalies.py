@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookgauge.operators.joins import spread_join
-from bookgauge.quality.quarantine import with_reasons
-from bookgauge.quality.rules import MODEL_CHECKS
+from bookgauge.quality.quarantine import accepted_rows
 from bookgauge.schema import IDS
 from bookgauge.sources.scratch import materialize
 
@@ -41,9 +40,7 @@ def unusual_accounts(extract: DataFrame) -> DataFrame:
     `score` is the largest absolute deviation, and `measure`, `amount` and `typical_amount` explain
     it. Medians and quartiles are used because the outliers themselves would distort a mean.
     """
-    checked = {name for check in MODEL_CHECKS["staging"] for name in check.column.split(",")}
-    passed = with_reasons(extract.select(*sorted(checked), "income_level")).where("reasons = ''")
-    rows = materialize(passed.selectExpr(*IDS, _PEERS, *MEASURES))
+    rows = materialize(accepted_rows(extract, "income_level").selectExpr(*IDS, _PEERS, *MEASURES))
     norms = materialize(
         rows.groupBy("peers")
         .agg(_norms(MIN_PEERS).alias("of_peers"))

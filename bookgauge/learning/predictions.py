@@ -14,9 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookgauge.functions.arithmetic import sum_where
 from bookgauge.learning import features as f
 from bookgauge.learning.features import Features
-from bookgauge.schema import RISK_TIERS
+from bookgauge.schema import MONEY_TOTAL, RISK_TIERS
 
 HELD_OUT = "account_id % 5 = 0"
 
@@ -31,7 +32,7 @@ TIER_FEATURES = Features(
 
 
 def score_approvals(extract: DataFrame) -> DataFrame:
-    """The probability that each loan is approved, learned from the loans already decided."""
+    """Add each loan's `approval_probability`, learned from the loans already decided."""
     scored = _predict(
         extract,
         label=F.expr("CASE loan_status WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END"),
@@ -40,13 +41,27 @@ def score_approvals(extract: DataFrame) -> DataFrame:
         output=vector_to_array(F.col("probability"))[1],
         untrained=0.5,
     )
-    return scored.selectExpr(
-        "account_id", "held_out", "loan_status", "estimate AS approval_probability"
+    return scored.selectExpr(*extract.columns, "held_out", "estimate AS approval_probability")
+
+
+def expected_exposure(scored: DataFrame) -> DataFrame:
+    """Each risk tier's exposure once its pending loans are decided, from `score_approvals`.
+
+    The reported exposure counts every application. This counts approved loans in full, pending
+    ones by their probability, and no others.
+    """
+    approved, pending = (F.col("loan_status") == status for status in ("approved", "pending"))
+    likely = sum_where(pending, F.expr("loan_amount * approval_probability"))
+    return scored.groupBy("risk_tolerance").agg(
+        F.sum("loan_amount").cast(MONEY_TOTAL).alias("reported"),
+        sum_where(approved, "loan_amount").cast(MONEY_TOTAL).alias("approved"),
+        sum_where(pending, "loan_amount").cast(MONEY_TOTAL).alias("pending"),
+        (sum_where(approved, "loan_amount") + likely).alias("expected"),
     )
 
 
 def estimate_rates(extract: DataFrame) -> DataFrame:
-    """The rate that each borrower and loan would get, learned from the rates from 0 to 1."""
+    """Add the `predicted_rate` of each borrower and loan, learned from the rates from 0 to 1."""
     scored = _predict(
         extract,
         label=F.expr("if(interest_rate BETWEEN 0 AND 1, interest_rate, NULL)"),
@@ -55,11 +70,11 @@ def estimate_rates(extract: DataFrame) -> DataFrame:
         output=F.expr("least(greatest(prediction, 0D), 1D)"),
         untrained=0.0,
     )
-    return scored.selectExpr("account_id", "held_out", "interest_rate", "estimate AS predicted_rate")
+    return scored.selectExpr(*extract.columns, "held_out", "estimate AS predicted_rate")
 
 
 def impute_risk_tiers(extract: DataFrame) -> DataFrame:
-    """The likeliest risk tier of each row; `filled_tier` uses it where the stated one is invalid."""
+    """Add each row's `predicted_tier`, and `filled_tier`, which uses it in place of a bad tier."""
     tiers = F.lit(list(RISK_TIERS))
     tier_number = F.nullif(F.array_position(tiers, F.col("risk_tolerance")), F.lit(0)) - 1
     scored = _predict(
@@ -71,9 +86,8 @@ def impute_risk_tiers(extract: DataFrame) -> DataFrame:
         untrained=RISK_TIERS.index("Medium"),
     )
     return scored.select(
-        "account_id",
+        *extract.columns,
         "held_out",
-        "risk_tolerance",
         F.get(tiers, F.expr("int(estimate)")).alias("predicted_tier"),
         F.get(tiers, F.expr("int(coalesce(label, estimate))")).alias("filled_tier"),
     )

@@ -10,17 +10,26 @@ from bookgauge.sources.dataset import read_extract, read_postings
 
 def loan_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each loan is approved, by which pending exposure can be weighed."""
-    return predictions.score_approvals(read_extract(spark, data_dir))
+    scored = predictions.score_approvals(read_extract(spark, data_dir))
+    return scored.select("account_id", "held_out", "loan_status", "approval_probability")
+
+
+def expected_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risk tier's reported exposure beside what will remain once pending loans are decided."""
+    return predictions.expected_exposure(predictions.score_approvals(read_extract(spark, data_dir)))
 
 
 def interest_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each loan's rate, to stand in for null or impossible ones."""
-    return predictions.estimate_rates(read_extract(spark, data_dir))
+    scored = predictions.estimate_rates(read_extract(spark, data_dir))
+    return scored.select("account_id", "held_out", "interest_rate", "predicted_rate")
 
 
 def risk_tolerance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A valid risk tier for every row, so that the KPIs by tier can cover all customers."""
-    return predictions.impute_risk_tiers(read_extract(spark, data_dir))
+    return predictions.impute_risk_tiers(read_extract(spark, data_dir)).select(
+        "account_id", "held_out", "risk_tolerance", "predicted_tier", "filled_tier"
+    )
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    relabelled = edges
+    relabelled, hot = edges, hot_keys(edges, "node", "other")
     for end in ("node", "other"):
         lookup = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
-        relabelled = spread_join(relabelled, lookup, end, hot=hot_keys(edges, end))
+        relabelled = spread_join(relabelled, lookup, end, hot=hot)
     return _simple_edges(relabelled.selectExpr("node_label AS node", "other_label AS other"))

@@ -104,14 +104,15 @@ def lorenz_grid(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `rows` is scanned twice, so it should be a stored table.
     """
     rows = valid_balances(rows)
-    poorer = "(n - ahead - copies)"
+    poorer = "cast(n - ahead - copies AS decimal(19,0))"
     first = F.expr(f"if({poorer} = 0, 0, {poorer} * 100 div n + 1)")
-    last = F.expr("(n - ahead) * 100 div n")
+    last = F.expr(f"({poorer} + copies) * 100 div n")
     bands = materialize(_bands(_banded(rows, by), by).where(first <= last))
     runs = _open(bands, rows, by).where(first <= last)
     points = runs.withColumn("pop_percent", F.explode(F.sequence(first, last)))
     hundredfold_wealth = F.expr(
-        f"(group_total - total_ahead - total) * 100 + (pop_percent * n - {poorer} * 100) * low"
+        "(group_total - total_ahead - total) * 100"
+        f" + (decimal(pop_percent) * n - {poorer} * 100) * low"
     )
     return points.select(
         *by,

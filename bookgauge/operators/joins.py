@@ -23,21 +23,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the values of `key` that would each fill at least half a shuffle partition.
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+    """The hashes of those values of the key columns that would fill half a shuffle partition.
 
-    Null is a value like any other. There are about two such values per partition at most, whatever
-    the size of the table. This runs jobs on the key column, unless the table is too small for skew
-    to matter.
+    Null is a value like any other. A column has about two such values per partition at most,
+    whatever the size of the table. This runs jobs on the key columns, unless the table is too
+    small for skew to matter.
     """
     if fits_broadcast(rows):
         return []
     partitions, count = shuffle_partitions(rows.sparkSession), rows.count()
     probed = min(PROBED_ROWS_PER_PARTITION * partitions, count)
-    probe = rows.select(key).sample(probed / max(count, 1), seed=0)
-    hits = probe.groupBy(F.xxhash64(key)).count()
-    frequent = hits.where(F.col("count") > max(probed / (2 * partitions), 1))
-    return sorted(key_hash for key_hash, _ in frequent.collect())
+    probe = rows.select(*keys).sample(probed / max(count, 1), seed=0)
+    hashes = probe.select(F.explode(F.array(*map(F.xxhash64, keys))).alias("key_hash"))
+    least_hits = max(probed / (2 * partitions), len(keys))
+    frequent = hashes.groupBy("key_hash").count().where(F.col("count") > least_hits)
+    return sorted(row.key_hash for row in frequent.collect())
 
 
 def spread_join(

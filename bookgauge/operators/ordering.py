@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from bookgauge.functions.columns import ColumnOrName
+from bookgauge.functions.columns import ColumnOrName, evaluated_once
 from bookgauge.functions.tiles import holds_cut
 from bookgauge.operators.counted import split_into_tiles, with_copies
 from bookgauge.operators.joins import shuffle_partitions
@@ -57,9 +58,11 @@ class RangedWindow:
         self.count = stored.count()
         terms = [term.alias(f"term_{i}") for i, term in enumerate(self._order)]
         self._key = F.struct(*self._by, *terms)
-        cuts = self._sample_cuts(stored)
-        ranged = stored.withColumn("_range", _count_below(self._key, cuts, self._ranges(stored)))
-        self.rows = ranged.withColumn("_piece", self._piece(cuts))
+        key_type = stored.select(self._key).schema[0].dataType.toNullable()
+        keyed = stored.withColumn("_key", self._key.cast(key_type))
+        cuts = _sample_cuts(keyed, self.count)
+        ranged = _with_range(keyed, cuts, key_type).drop("_key")
+        self.rows = ranged.withColumn("_piece", self._piece(cuts, key_type))
 
     def over(
         self,
@@ -107,33 +110,14 @@ class RangedWindow:
         window = Window.partitionBy(*self._by).orderBy(F.desc("_piece") if backwards else "_piece")
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    @staticmethod
-    def _ranges(stored: DataFrame) -> int:
-        return min(RANGES_PER_PARTITION * shuffle_partitions(stored.sparkSession), MAX_RANGES)
-
-    def _sample_cuts(self, stored: DataFrame) -> Column:
-        """A literal array of ascending keys, so that every stage and retry sees the same cuts."""
-        ranges = self._ranges(stored)
-        fraction = min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(self.count, 1))
-        sample = stored.select(self._key.alias("key")).sample(fraction, seed=0)
-        cuts = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
-            f"filter(keys, (key, i) -> i > 0 AND i * {ranges}L % size(keys) < {ranges}) AS cuts"
-        )
-        text = cuts.select(F.to_json("cuts", _MICROSECONDS)).first()[0]
-        return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _MICROSECONDS)
-
-    def _piece(self, cuts: Column) -> Column:
+    def _piece(self, cuts: Sequence[str], key_type: StructType) -> Column:
         """Number the part of a group in a range if it touches a cut; other groups are whole."""
         at = F.col("_range")
         if not self._by:
             return at
-
-        def is_group_of(cut: Column) -> Column:
-            group = F.struct(*(cut[name].alias(name) for name in self._by))
-            return cut.isNotNull() & (group == F.struct(*self._by))
-
-        upper, lower = F.get(cuts, at), F.get(cuts, at - 1)
-        return F.when(is_group_of(upper), at * 2 + 1).when(is_group_of(lower), at * 2)
+        groups, own = _literal(cuts, key_type[: len(self._by)]), F.struct(*self._by)
+        upper, lower = F.get(groups, at), F.get(groups, at - 1)
+        return F.when(own == upper, at * 2 + 1).when(own == lower, at * 2)
 
 
 def _ascending_terms(key: str | Descending) -> list[Column]:
@@ -142,14 +126,34 @@ def _ascending_terms(key: str | Descending) -> list[Column]:
     return [F.isnull(key), F.col(key)]
 
 
-def _count_below(key: Column, cuts: Column, ranges: int) -> Column:
-    """How many of the fewer than `ranges` ascending cuts are smaller than the key, by bisection."""
-    strides = F.lit([1 << bit for bit in reversed(range((ranges - 1).bit_length()))])
+def _sample_cuts(keyed: DataFrame, count: int) -> list[str]:
+    """Fewer than `MAX_RANGES` ascending values of `_key`, evenly spaced in a sample, as JSON."""
+    wanted = RANGES_PER_PARTITION * shuffle_partitions(keyed.sparkSession)
+    ranges = min(wanted, MAX_RANGES)
+    fraction = min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(count, 1))
+    sample = keyed.select("_key").sample(fraction, seed=0)
+    spaced = F.expr(f"filter(keys, (key, i) -> i > 0 AND i * {ranges}L % size(keys) < {ranges})")
+    cuts = sample.selectExpr("sort_array(collect_list(_key)) AS keys").select(F.explode(spaced))
+    return [text for (text,) in cuts.select(F.to_json("col", _MICROSECONDS)).collect()]
+
 
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
+def _literal(cuts: Sequence[str], fields: StructType) -> Column:
+    """Cuts as a constant array, so that every stage and every retry sees the same ones."""
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(fields), _MICROSECONDS)
 
-    return F.aggregate(strides, F.lit(0), advance)
+
+def _with_range(keyed: DataFrame, cuts: Sequence[str], key_type: StructType) -> DataFrame:
+    """Add `_range`, the number of cuts below `_key`, by bisection.
+
+    Each step settles one binary digit in a projection of its own. Those are compiled, whereas a
+    loop inside one expression would be interpreted.
+    """
+    ranged = keyed.withColumn("_range", F.lit(0))
+    for digit in reversed(range(len(cuts).bit_length())):
+        middles = _literal(cuts[2**digit - 1 :: 2 ** (digit + 1)], key_type)
+        is_above = (F.get(middles, "_range") < F.col("_key")).eqNullSafe(True)
+        ranged = ranged.withColumn("_range", F.expr("_range * 2") + is_above.cast("int"))
+    return ranged.withColumn("_range", evaluated_once(F.col("_range")))
 
 
 def with_running_sums(

@@ -31,7 +31,7 @@ def quantile_summary(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
     midpoints = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
     sketches = entries.groupBy(*by, "digit").agg(
         F.percentile_approx(value, F.expr(f"array({midpoints})"), SKETCH_ACCURACY).alias("points"),
-        F.expr("shiftleft(count(*), digit) AS weight"),
+        F.expr("cast(shiftleft(count(*), digit) AS decimal(19,0)) AS weight"),
     )
     points = sketches.select(*by, "digit", F.explode("points").alias("value"), "weight")
     return points.groupBy(*by, "digit", "value").agg(F.sum("weight").alias("weight")).drop("digit")
@@ -48,7 +48,7 @@ def percentiles(summary: DataFrame, by: Sequence[str], percents: Sequence[int])
     )
     return (
         placed.withColumn("percentile", F.explode(F.lit(list(percents))))
-        .where("reached / whole * 100 >= percentile")
+        .where("reached * 100 >= whole * percentile")
         .groupBy(*by, "percentile")
         .agg(F.expr(f"max(whole) div {SUMMARY_POINTS} AS accounts"), F.min("value").alias("value"))
     )

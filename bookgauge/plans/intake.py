@@ -12,9 +12,11 @@ from bookgauge.sources.deliveries import (
     REJECTS_TABLE,
     SOURCE_TABLE,
     CsvFormat,
+    delivered_files,
     load_deliveries,
     read_deliveries,
 )
+from bookgauge.sources.folders import literal_glob
 from bookgauge.sources.scratch import materialize
 from bookgauge.sources.warehouse import Warehouse
 
@@ -51,7 +53,14 @@ def append_deliveries(
     spark = warehouse.spark
     if "file_name" not in warehouse.read("staging").columns:
         spark.sql(f"ALTER TABLE {warehouse.qualified('staging')} ADD COLUMN file_name string")
-    parsed = read_deliveries(spark, folder, csv_format, skip=_files_in(warehouse, "staging"))
+    known = _files_in(warehouse, "staging")
+    new_files = delivered_files(spark, folder).join(known, "file_name", "left_anti")
+    # Naming the new files, one path each, keeps the scan from opening the old ones.
+    paths = [literal_glob(file.path) for file in new_files.select("path").collect()]
+    if not paths:
+        return warehouse.read("staging")
+
+    parsed = read_deliveries(spark, paths, csv_format)
     if warehouse.has(REJECTS_TABLE):
         quarantined = _files_in(warehouse, REJECTS_TABLE)
         warehouse.append(REJECTS_TABLE, parsed.rejected.join(quarantined, "file_name", "left_anti"))

@@ -92,6 +92,12 @@ _KPI_FIGURES = " UNION ALL ".join(
     )
 )
 
+
+def kpi_figures_of(staging: str) -> str:
+    """The figures of the four KPI tables, built from the rows of a statement."""
+    return f"WITH staging AS ({staging}), {_MODELS_OF_STAGING} {_KPI_FIGURES}"
+
+
 STAGING = f"WITH {MODELS} SELECT * FROM staging"
 DIM_CUSTOMER = f"WITH {MODELS} SELECT * FROM dim_customer"
 DIM_ACCOUNT = f"WITH {MODELS} SELECT * FROM dim_account"
@@ -127,7 +133,7 @@ PUBLISH_VIEWS = f"""
 
 STAGE_CSV_EXTRACT = f"WITH {PARSED_RECORDS} SELECT {_STAGED} FROM loaded"
 
-CSV_TO_KPIS = f"WITH staging AS ({STAGE_CSV_EXTRACT}), {_MODELS_OF_STAGING} {_KPI_FIGURES}"
+CSV_TO_KPIS = kpi_figures_of(STAGE_CSV_EXTRACT)
 
 APPEND_EXTRACTS = f"""
     WITH {PARSED_RECORDS}, combined AS (

@@ -21,6 +21,7 @@ from bookgauge.operators.joins import hot_keys, spread_join
 from bookgauge.operators.totals import MEASURE_INPUTS, totals
 from bookgauge.schema import ACCOUNT_STATE, IDS, SOURCE_COLUMNS
 from bookgauge.sources.dataset import read_extract
+from bookgauge.sources.scratch import materialize
 from bookgauge.sources.warehouse import quoted
 
 # The extract holds the customer id twice, and staging keeps the one from the profile.
@@ -122,12 +123,10 @@ def account_metrics(fact: DataFrame, customers: DataFrame, accounts: DataFrame)
     """The spine: one row per fact row, customer row and account row that share their ids."""
     measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
     profiles = customers.selectExpr("customer_id", *_among(ACCOUNT_STATE, CUSTOMER_COLUMNS))
-    joined = spread_join(
-        with_customer(measures.where("account_id IS NOT NULL"), profiles),
-        accounts.select("account_id", "account_type"),
-        "account_id",
-        hot=hot_keys(fact, "account_id"),
-    )
+    products = accounts.select("account_id", "account_type")
+    hot = hot_keys(measures, *IDS)
+    joined = spread_join(measures.dropna(subset=IDS), profiles, "customer_id", hot=hot)
+    joined = spread_join(joined, products, "account_id", hot=hot)
     return with_ratios(with_net_flow(joined.selectExpr(*IDS, *ACCOUNT_STATE)))
 
 
@@ -135,13 +134,11 @@ def lookup_accounts(
     requests: DataFrame, fact: DataFrame, customers: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """The spine rows for each request's `account_id`. Only the requested accounts are joined."""
+    measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
     wanted = requests.select("account_id").distinct()
-    fact = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
-    fact, accounts = (spread_join(t, wanted, "account_id", "left_semi") for t in (fact, accounts))
-    spine = account_metrics(fact, customers, accounts)
-    hot = {*hot_keys(requests, "account_id"), *hot_keys(accounts, "account_id")}
-    answers = spread_join(requests, spine, "account_id", hot=sorted(hot))
-    return answers.selectExpr("request_id", *spine.columns)
+    requested = materialize(spread_join(measures, wanted, "account_id", "left_semi"))
+    spine = account_metrics(requested, customers, accounts)
+    return spread_join(requests, spine, "account_id").selectExpr("request_id", *spine.columns)
 
 
 @dataclass(frozen=True)
@@ -167,25 +164,25 @@ class Star:
     def totals(self, by: Sequence[str]) -> DataFrame:
         """The additive totals of the joined tables for each group."""
         rows = self._join_accounts([*by, *MEASURE_INPUTS])
-        if self._hot_customers:
+        if self._hot_ids:
             own = [name for name in by if name not in CUSTOMER_COLUMNS]
             rows = totals(rows, ["customer_id", *own])
         return totals(self._join_customers(rows, by), by)
 
     @cached_property
-    def _hot_customers(self) -> list[int]:
-        return hot_keys(self.fact, "customer_id")
+    def _hot_ids(self) -> list[int]:
+        return hot_keys(self.fact, *IDS)
 
     def _join_accounts(self, columns: Sequence[str]) -> DataFrame:
         rows = self.fact.selectExpr(*_among(FACT_COLUMNS, [*IDS, *columns]))
         if self.accounts is None:
             return rows
         dimension = self.accounts.selectExpr(*_among(ACCOUNT_COLUMNS, [*IDS, *columns]))
-        return _join_counted(rows, dimension, "account_id", hot_keys(rows, "account_id"))
+        return _join_counted(rows, dimension, "account_id", self._hot_ids)
 
     def _join_customers(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         dimension = self.customers.selectExpr(*_among(CUSTOMER_COLUMNS, [*IDS, *columns]))
-        return _join_counted(rows, dimension, "customer_id", self._hot_customers)
+        return _join_counted(rows, dimension, "customer_id", self._hot_ids)
 
 
 def star_of(staging: DataFrame) -> Star:

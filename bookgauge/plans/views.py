@@ -14,7 +14,7 @@ from bookgauge.schema import ACCOUNT_STATE, MONEY_TOTAL
 from bookgauge.sources.warehouse import Warehouse, read_table
 
 _LAST_BAND = f"{2**62}L"
-_RATIO_BAND = "floor(signum(loan_to_income) * log1p(abs(loan_to_income) * 1e6) * 1e6)"
+_RATIO_BAND = "floor(signum(loan_to_income) * log1p(abs(loan_to_income) * 1e6) * 2e4)"
 _TIER_POSITION = "row_number() OVER (ORDER BY risk_tolerance NULLS LAST) AS position"
 
 
@@ -22,10 +22,6 @@ def _quotient(numerator: str, denominator: str) -> str:
     return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def _mean(value: str) -> str:
-    return _quotient(f"sum({value})", f"count({value})")
-
-
 def _placed(runs: str, order: str, *bands: str) -> str:
     """SQL that adds `ahead` and `n` to counted rows that are distinct in `order`.
 
@@ -73,13 +69,11 @@ _PORTFOLIO_BY_RISK = f"""
     FROM holdings JOIN tiers USING (customer_id)
     GROUP BY risk_tolerance"""
 
-_PLACED_RATIOS = _placed(
-    "ratios", "loan_to_income", f"coalesce({_RATIO_BAND}, {_LAST_BAND})", "shiftright(part, 12)"
-)
+_PLACED_RATIOS = _placed("ratios", "loan_to_income", f"coalesce({_RATIO_BAND}, {_LAST_BAND})")
 _PLACED_TIES = _placed(
-    "ties",
-    "account_id, risk_tolerance NULLS LAST",
-    "shiftright(account_id, 21)",
+    "parts",
+    "tied_account, risk_tolerance NULLS LAST",
+    "shiftright(tied_account, 21)",
     "shiftright(part, 21)",
 )
 _BELOW_TOP_QUARTILE = tile_end(str(QUARTILES - 1), QUARTILES)
@@ -88,32 +82,29 @@ _BELOW_TOP_QUARTILE = tile_end(str(QUARTILES - 1), QUARTILES)
 _LEVERAGE_BY_RISK = f"""
     WITH ratios AS (
         SELECT loan_to_income, count(*) AS copies FROM {{account_metrics}} GROUP BY ALL
-    ), cut AS (
-        SELECT loan_to_income AS ratio, {_BELOW_TOP_QUARTILE} - ahead AS ties_below
-        FROM ({_PLACED_RATIOS})
-        WHERE {_BELOW_TOP_QUARTILE} BETWEEN ahead AND ahead + copies - 1
-    ), ties AS (
-        SELECT /*+ BROADCAST(cut) */ account_id, risk_tolerance, ties_below, count(*) AS copies
-        FROM {{account_metrics}} JOIN cut ON loan_to_income <=> ratio
-        GROUP BY ALL
-    ), top_ties AS (
-        SELECT risk_tolerance AS tier,
-               sum(least(greatest(ahead + copies - ties_below, 0), copies)) AS at_cut
-        FROM ({_PLACED_TIES}) GROUP BY ALL
-    ), tiers AS (
-        SELECT risk_tolerance, count(*) AS accounts,
-               {_mean("income_level")} AS avg_income,
-               {_mean("loan_amount")} AS avg_loan_amount,
-               avg(loan_to_income) AS avg_loan_to_income,
-               count_if(cut_ratio IS NOT NULL AND (loan_to_income > cut_ratio) IS NOT FALSE)
-                   AS above_cut
-        FROM (SELECT *, (SELECT max(ratio) FROM cut) AS cut_ratio FROM {{account_metrics}})
-        GROUP BY risk_tolerance
+    ), with_cut AS (
+        SELECT *, (
+            SELECT struct(loan_to_income AS ratio, {_BELOW_TOP_QUARTILE} - ahead AS ties_below)
+            FROM ({_PLACED_RATIOS})
+            WHERE {_BELOW_TOP_QUARTILE} BETWEEN ahead AND ahead + copies - 1
+        ) AS cut
+        FROM {{account_metrics}}
+    ), parts AS (
+        SELECT risk_tolerance, if(loan_to_income <=> cut.ratio, account_id, 0) AS tied_account,
+               cut.ties_below, count(*) AS size, count_if(loan_to_income <=> cut.ratio) AS copies,
+               count_if(cut.ratio IS NOT NULL AND (loan_to_income > cut.ratio) IS NOT FALSE) above,
+               sum(income_level) AS income, count(income_level) AS incomes,
+               sum(loan_amount) AS loan, count(loan_amount) AS loans,
+               sum(loan_to_income) AS leverage, count(loan_to_income) AS leverages
+        FROM with_cut GROUP BY ALL
     )
-    SELECT risk_tolerance, {_TIER_POSITION}, accounts, avg_income, avg_loan_amount,
-           avg_loan_to_income,
-           (above_cut + coalesce(at_cut, 0)) / accounts AS pct_top_quartile_leverage
-    FROM tiers LEFT JOIN top_ties ON risk_tolerance <=> tier"""
+    SELECT risk_tolerance, {_TIER_POSITION}, sum(size) AS accounts,
+           {_quotient("sum(income)", "sum(incomes)")} AS avg_income,
+           {_quotient("sum(loan)", "sum(loans)")} AS avg_loan_amount,
+           {_quotient("sum(leverage)", "sum(leverages)")} AS avg_loan_to_income,
+           sum(above + least(greatest(ahead + copies - ties_below, 0), copies)) / sum(size)
+               AS pct_top_quartile_leverage
+    FROM ({_PLACED_TIES}) GROUP BY risk_tolerance"""
 
 _PLACED_BALANCES = _placed("balances", "balance DESC", f"coalesce(-{BALANCE_BAND}, {_LAST_BAND})")
 

@@ -16,6 +16,7 @@ from bookgauge.quality.checks import (
     Relationship,
     Unique,
 )
+from bookgauge.quality.impact import kpi_impact
 from bookgauge.quality.quarantine import quarantine, reconcile_spine
 from bookgauge.quality.report import check_models, offences
 from bookgauge.quality.rules import CUSTOMER_IDS_AGREE, GRAIN, declared
@@ -111,6 +112,11 @@ def spine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_spine(read_extract(spark, data_dir))
 
 
+def kpi_quality_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each risk-tier figure moves when the rows that fail their checks are left out."""
+    return kpi_impact(read_extract(spark, data_dir))
+
+
 def _violations_by_column(staging: DataFrame, kind: type[Check]) -> DataFrame:
     found = (
         check.violations(staging).select(F.lit(check.column).alias("column_name"), "*")

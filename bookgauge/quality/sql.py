@@ -1,6 +1,6 @@
 """What the check queries return, stated as plain DuckDB SQL. The tests compare the two."""
 
-from bookgauge.plans.sql import MODELS
+from bookgauge.plans.sql import MODELS, REFRESH_KPIS, kpi_figures_of
 
 _IDS = ("customer_id", "account_id")
 _REQUIRED = {
@@ -55,7 +55,10 @@ _VIOLATIONS = (
         ("staging", "accepted_values", column, f"FROM staging WHERE {offends} GROUP BY {column}")
         for column, offends in _UNLISTED.items()
     ),
-    *(("staging", "accepted_range", c, f"FROM staging WHERE {o}") for c, o in _OUT_OF_RANGE.items()),
+    *(
+        ("staging", "accepted_range", column, f"FROM staging WHERE {offends}")
+        for column, offends in _OUT_OF_RANGE.items()
+    ),
 )
 _FAILURES = " UNION ALL ".join(
     f"""SELECT '{model}' AS model, '{check}' AS check_name, '{column}' AS column_name,
@@ -126,6 +129,16 @@ QUARANTINE_EXTRACT = f"""
     FROM (SELECT *, [{_REASONS}] AS found FROM account_extract)
     WHERE list_count(found) > 0"""
 
+_ACCEPTED = f"SELECT * FROM account_extract QUALIFY list_count([{_REASONS}]) = 0"
+
+KPI_QUALITY_IMPACT = f"""
+    SELECT d.item AS risk_tolerance, d.metric, d.value AS delivered, a.value AS accepted,
+           (delivered - accepted) / nullif(abs(accepted), 0) AS distortion
+    FROM ({REFRESH_KPIS}) d
+    LEFT JOIN ({kpi_figures_of(_ACCEPTED)}) a
+        ON a.model = d.model AND a.metric = d.metric AND a.item IS NOT DISTINCT FROM d.item
+    WHERE d.model = 'portfolio_by_risk'"""
+
 SPINE_RECONCILIATION = """
     SELECT CASE WHEN c * a = 0 THEN 'null_id' WHEN c * a = 1 THEN 'single'
                 WHEN a = 1 THEN 'repeated_customer' WHEN c = 1 THEN 'repeated_account'

@@ -23,7 +23,8 @@ class BatchTable:
         self._spark = warehouse.spark
         self.table = warehouse.qualified(name)
         self._folder = warehouse.folder / name
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = fields.toNullable()
         markers = self._folder.matches(f"batch_id=*/{SUCCESS_MARKER}")
         self._finished = {int(partition.partition("=")[2]) for partition, _ in markers}
         self._spark.sql(

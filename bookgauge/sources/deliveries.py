@@ -55,25 +55,21 @@ class ParsedRecords(NamedTuple):
 
 
 def delivered_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`file_name` and `length` of the files at or below the paths, without reading them."""
+    """`file_name`, `path` and `length` of the files at or below the paths, without reading them."""
     listing = spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
-    return listing.select(_delivery_name(), "length")
+    return listing.select(_delivery_name(), "path", "length")
 
 
 def read_deliveries(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    csv_format: CsvFormat = CsvFormat(),
-    skip: DataFrame | None = None,
+    spark: SparkSession, paths: str | Sequence[str], csv_format: CsvFormat = CsvFormat()
 ) -> ParsedRecords:
-    """Parse the CSV files at or below the paths, except those whose `file_name` is in `skip`."""
+    """Parse the CSV files at or below the paths."""
 
     def scan(size_filter: str, **options: object) -> DataFrame:
         text = spark.read.text(paths, recursiveFileLookup=True, **options)
-        sized = text.where(f"_metadata.file_size {size_filter}").select(
+        return text.where(f"_metadata.file_size {size_filter}").select(
             _delivery_name(), "_metadata.file_path", "_metadata.file_block_start", "value"
         )
-        return sized if skip is None else spread_join(sized, skip, "file_name", "left_anti")
 
     limit, line_ending = csv_format.whole_file_bytes, csv_format.line_ending
     records = _records_of_whole_files(scan(f"<= {limit}", wholetext=True), line_ending)
@@ -172,24 +168,28 @@ def _parse(records: DataFrame) -> ParsedRecords:
     in_source_order = F.transform(
         "layout.places", lambda place: csv_text.field_value(F.get("fields", place - 1))
     )
-    split = records.withColumn("fields", evaluated_once(csv_text.split_fields("text")))
-    split = split.withColumn("cells", evaluated_once(in_source_order))
-
-    typed, has_bad_number = [], F.lit(False)
-    for i, column in enumerate(SOURCE_COLUMNS):
-        if column.sql_type == "string":
-            typed.append(F.expr(f"cells[{i}] AS {quoted(column.header)}"))
-            continue
-        cell = F.expr(f"cells[{i}]")
-        number = csv_text.exact_number(cell, column.sql_type)
-        typed.append(number.alias(column.header))
-        has_bad_number |= cell.isNotNull() & number.isNull()
-
     is_whole = csv_text.is_well_quoted("text", "fields") & F.expr("size(fields) = layout.width")
-    judged = split.withColumn(
-        "reason", F.when(~is_whole, "malformed").when(has_bad_number, "bad_number")
+    reason = F.when(~is_whole, "malformed")
+    for sql_type in sorted({column.sql_type for column in SOURCE_COLUMNS} - {"string"}):
+        reason = reason.when(_has_bad_number(sql_type), "bad_number")
+    judged = (
+        records.withColumn("fields", evaluated_once(csv_text.split_fields("text")))
+        .withColumn("cells", evaluated_once(in_source_order))
+        .withColumn("reason", evaluated_once(reason))
+    )
+    typed = (
+        f"try_cast(cells[{i}] AS {column.sql_type}) AS {quoted(column.header)}"
+        for i, column in enumerate(SOURCE_COLUMNS)
     )
     return ParsedRecords(
-        loaded=judged.where("reason IS NULL").select(*typed, "file_name"),
+        loaded=judged.where("reason IS NULL").selectExpr(*typed, "file_name"),
         rejected=judged.where("reason IS NOT NULL").select("file_name", "text", "reason"),
     )
+
+
+def _has_bad_number(sql_type: str) -> Column:
+    cells = (f"cells[{i}]" for i, c in enumerate(SOURCE_COLUMNS) if c.sql_type == sql_type)
+    return F.exists(
+        F.expr(f"array({', '.join(cells)})"),
+        lambda cell: cell.isNotNull() & csv_text.exact_number(cell, sql_type).isNull(),
+    )

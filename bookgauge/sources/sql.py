@@ -9,7 +9,9 @@ _NUMERALS = {
     MONEY: r"-?[0-9]+(\.[0-9]{1,2}0*)?",
     RATE: r"-?[0-9]+(\.[0-9]{1,6}0*)?",
 }
-_CELLS = ", ".join(f"cells[list_position(header, '{c.header}')] AS {c.name}" for c in SOURCE_COLUMNS)
+_CELLS = ", ".join(
+    f"cells[list_position(header, '{c.header}')] AS {c.name}" for c in SOURCE_COLUMNS
+)
 _BAD_NUMBER = " OR ".join(
     f"({c.name} IS NOT NULL AND (NOT regexp_full_match({c.name}, '{_NUMERALS[c.sql_type]}')"
     f" OR try_cast({c.name} AS {c.sql_type}) IS NULL))"

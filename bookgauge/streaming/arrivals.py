@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookgauge.schema import TABLE_SCHEMAS
 from bookgauge.sources.batches import BatchTable
-from bookgauge.sources.dataset import read_input
+from bookgauge.sources.dataset import read_input, table_path
 from bookgauge.sources.scratch import scratch_path
 from bookgauge.sources.warehouse import Warehouse
 
@@ -30,20 +31,25 @@ def file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 
 def files_for_batches(spark: SparkSession, folder: str, batches: int) -> int:
     """How many files at a time divide a folder's backlog into at least that many batches."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return max(1, listing.count() // batches)
+    return max(1, _count_files(spark, folder) // batches)
 
 
 def replay(spark: SparkSession, data_dir: str, feed: str, batches: int) -> DataFrame:
     """A stored feed as a stream of several batches, to backfill a job.
 
-    A file stream needs a folder and takes whole files, so the feed is first laid out as enough.
+    A file stream takes whole files, so a feed with too few of them is first laid out as more.
     """
-    rows, folder = read_input(spark, data_dir, feed), scratch_path(spark, feed)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    folder = table_path(data_dir, feed)
+    if _count_files(spark, folder) < batches:
+        rows, folder = read_input(spark, data_dir, feed), scratch_path(spark, feed)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     return feed_stream(spark, folder, feed, files_for_batches(spark, folder, batches))
 
 
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
+
+
 class FirstArrivals(BatchTable):
     """A table that holds each id of a feed once, in the batch in which it first arrived.
 
@@ -57,17 +63,26 @@ class FirstArrivals(BatchTable):
         self._key = key
         self._spans = warehouse.folder / name / "_spans"
 
-    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store and return the rows whose integer id no earlier batch holds, one for each id."""
-        return self.write_once(batch_id, lambda: self._unseen(batch_id, rows))
-
-    def _unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        low, high = rows.agg(F.min(self._key), F.max(self._key)).first()
-        if low is None:
-            return rows
-        spans = (map(int, name.split("_")) for (name,) in self._spans.matches("[0-9]*"))
-        overlapping = {i for i, first, last in spans if first <= high and last >= low}
-        self._spans.mark(f"{batch_id}_{low}_{high}")
-        earlier = self.read(sorted(overlapping & set(self.finished))).select(self._key)
-        seen = earlier.where(F.col(self._key).between(low, high))
-        return rows.distinct().join(seen, self._key, "left_anti")
+    def admit(
+        self,
+        batch_id: int,
+        batch: DataFrame,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Store and return the rows derived from a batch whose integer id the table lacks."""
+
+        def unseen() -> DataFrame:
+            seen = self._ids_in_span_of(batch_id, batch)
+            return derive(batch).distinct().join(seen, self._key, "left_anti")
+
+        return self.write_once(batch_id, unseen)
+
+    def _ids_in_span_of(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        low, high = batch.agg(F.min(self._key), F.max(self._key)).first()
+        overlapping = set()
+        if low is not None:
+            spans = (map(int, name.split("_")) for (name,) in self._spans.matches("[0-9]*"))
+            overlapping = {i for i, first, last in spans if first <= high and last >= low}
+            self._spans.mark(f"{batch_id}_{low}_{high}")
+        earlier = self.read(overlapping.intersection(self.finished)).select(self._key)
+        return earlier.where(F.col(self._key).between(low, high))

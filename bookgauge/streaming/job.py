@@ -33,7 +33,7 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as `1 minute`, or else until all that has arrived is processed."""
+        """Run at an interval such as `1 minute`, or else until the backlog is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.folder / "_checkpoints" / self.name
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)

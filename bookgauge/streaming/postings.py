@@ -39,7 +39,7 @@ class AccountAttribute:
         self._values = materialize(known.agg(F.min(column).alias(column)))
 
     def added_to(self, postings: DataFrame) -> DataFrame:
-        """A stored batch of postings with the value; null where the account has none."""
+        """A batch of postings with the value; null where the account has none."""
         accounts = postings.select("account_id")
         values = self._values
         if fits_broadcast(accounts) and not fits_broadcast(values):
@@ -87,9 +87,12 @@ class ThresholdAlerts(StreamJob):
         self.alerts = FirstArrivals(warehouse, self.name, _ALERT_SCHEMA, "posting_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        limited = self._limits.added_to(batch.select("posting_id", "account_id", "kind", "amount"))
-        excess = limited.selectExpr("*", "amount - transaction_threshold AS excess")
-        self.alerts.admit(batch_id, materialize(excess.where("excess > 0")))
+        self.alerts.admit(batch_id, batch, self._over_limit)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _over_limit(self, batch: DataFrame) -> DataFrame:
+        limited = self._limits.added_to(batch.select("posting_id", "account_id", "kind", "amount"))
+        excess = F.expr("amount - transaction_threshold")
+        return limited.withColumn("excess", excess).where("excess > 0")

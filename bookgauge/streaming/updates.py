@@ -9,7 +9,7 @@ from bookgauge.feeds.running_totals import RunningTotals
 from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.feeds.state import IS_OPEN
 from bookgauge.operators.totals import headline_figures
-from bookgauge.plans.star import with_net_flow, with_ratios
+from bookgauge.plans.star import RATIOS, with_net_flow, with_ratios
 from bookgauge.quality.checks import AcceptedRange, AcceptedValues, NotNull, RowCheck
 from bookgauge.quality.report import offends_any
 from bookgauge.quality.rules import declared
@@ -48,7 +48,7 @@ class LiveAccounts(StreamJob):
     def result(self) -> DataFrame:
         """The open accounts as spine rows, each with the update that it comes from."""
         rows = with_ratios(with_net_flow(self.snapshot.read()))
-        return rows.selectExpr(*IDS, f"* EXCEPT ({', '.join(IDS)}, last_update_id)", "last_update_id")
+        return rows.selectExpr(*IDS, *ACCOUNT_STATE, "net_flow", *RATIOS, "last_update_id")
 
 
 class SegmentOverview(StreamJob):

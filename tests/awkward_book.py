@@ -20,8 +20,8 @@ PRODUCTS = ["checking", "savings", "credit", "investment", " credit"]
 _DATES = ["'2024-01-31'", "'2024-02-29'", "'2024-04-01'", "'2024-12-05'", "'2023-02-29'", "None"]
 _AMOUNTS = ["0.0", "0.0", "0", "12.5", "-3.25", "700", "None", "nan", "1.234", "1e3", ""]
 _TEXTS = ['say "hi"', "a,b", "line\nbreak", "two\r\nlines", "back\\slash\\", " é漢字 ", "\n", '"']
-_NUMERALS = ["N/A", "$12.00", "48,000.00", "1.005", "1.500", "007", "+1", " 1", "1e2", "9" * 20, "5."]
-_KINDS = ["deposit", "withdrawal"] * 3 + ["transfer", "international_transfer", "investment", "DEPOSIT"]
+_NUMERALS = ["N/A", "$12.00", "48,000", "1.005", "1.500", "007", "+1", " 1", "1e2", "9" * 20, "5."]
+_OTHER_KINDS = ["transfer", "international_transfer", "investment", "DEPOSIT", None]
 
 
 def awkward_tables(seed: int, size: int = 150) -> dict[str, list]:
@@ -52,7 +52,8 @@ _SELECTIONS = [
 
 def _extract_row(rng: Random, number: int) -> dict:
     def money(*common: float) -> float:
-        return rng.choice([*common, round(rng.lognormvariate(7, 2), 2), 1000 + rng.randrange(99) / 100])
+        scattered, crowded = round(rng.lognormvariate(7, 2), 2), 1000 + rng.randrange(99) / 100
+        return rng.choice([*common, scattered, crowded])
 
     length = rng.choice([0, 1, 3, 8])
     row = account(
@@ -95,7 +96,8 @@ def _archive(rng: Random) -> list[tuple]:
     def delivery(columns: list[SourceColumn], count: int) -> list[str]:
         rows = [_extract_row(rng, rng.randrange(500, 560)) for _ in range(count)]
         for row in rows[::3]:
-            row[rng.choice(["age", "account_id", "balance", "interest_rate"])] = rng.choice(_NUMERALS)
+            numeral = rng.choice(_NUMERALS)
+            row[rng.choice(["age", "account_id", "balance", "interest_rate"])] = numeral
         return csv_records(rows, columns)
 
     unknown = SourceColumn("Export.branch", "occupation", "string")
@@ -113,7 +115,9 @@ def _archive(rng: Random) -> list[tuple]:
 
 
 def _some_account(rng: Random, size: int) -> int | None:
-    return None if rng.random() < 0.05 else 100 + rng.choice([0, *rng.choices(range(size + 20), k=2)])
+    if rng.random() < 0.05:
+        return None
+    return 100 + rng.choice([0, *rng.choices(range(size + 20), k=2)])
 
 
 def _moments(rng: Random) -> tuple[datetime, datetime]:
@@ -131,7 +135,8 @@ def _update(rng: Random, update_id: int, size: int) -> dict:
         values |= {"risk_tolerance": "Low", "region": None, "account_type": "savings"}
     if rng.random() < 0.15:
         values = {"change_type": "delete"}
-    return update(update_id, _some_account(rng, size), changed_at, received_at=received_at, **values)
+    account_id = _some_account(rng, size)
+    return update(update_id, account_id, changed_at, received_at=received_at, **values)
 
 
 def _posting(rng: Random, posting_id: int, size: int) -> dict:
@@ -141,7 +146,7 @@ def _posting(rng: Random, posting_id: int, size: int) -> dict:
         _some_account(rng, size),
         posted_at,
         received_at=received_at,
-        kind=rng.choice([*_KINDS, None]),
+        kind=rng.choice(["deposit", "withdrawal"] * 3 + _OTHER_KINDS),
         amount=rng.choice([None, -20, 500, 500.01] + [round(rng.lognormvariate(6, 1), 2)] * 6),
     )
 

@@ -144,4 +144,5 @@ def test_only_the_accepted_rows_get_past_the_staging_gate(spark, awkward_dir):
     assert len(report) == 18
     assert report["delivered", "staging"] == ("failed", size, failed)
     assert {report["delivered", name] for name in MODEL_NAMES[1:]} == {("skipped", None, None)}
-    assert {report["accepted", name] for name in MODEL_NAMES[:4]} == {("passed", size - rejected, 0)}
+    for model in in_layers("staging", "core"):
+        assert report["accepted", model.name] == ("passed", size - rejected, 0)

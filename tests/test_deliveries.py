@@ -21,7 +21,8 @@ def troublesome_rows(count):
     rng = Random(0)
 
     def text():
-        return "".join(rng.choices(['"', ",", "\n", "\n", "\r\n", "\\", "é", " "], k=rng.randint(1, 6)))
+        pieces = ['"', ",", "\n", "\n", "\r\n", "\\", "é", " "]
+        return "".join(rng.choices(pieces, k=rng.randint(1, 6)))
 
     return [account(i, transaction_description=text(), ts_repayments=text()) for i in range(count)]
 
@@ -55,7 +56,8 @@ def test_text_survives_and_broken_quoting_costs_only_its_own_record(
 
 
 def test_a_load_reports_each_file_and_a_rerun_replaces_both_tables(warehouse, tmp_path):
-    write_csv(tmp_path / "a b.csv", ["\N{BYTE ORDER MARK}" + HEADER, "x,1.50", "x,$2", "x", "x,1,2"])
+    marked_header = "\N{BYTE ORDER MARK}" + HEADER
+    write_csv(tmp_path / "a b.csv", [marked_header, "x,1.50", "x,$2", "x", "x,1,2"])
     write_csv(tmp_path / "late" / "header.csv", [HEADER])
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f'{HEADER}\n"",3\nx,'.encode()))
     for _ in range(2):
@@ -93,7 +95,8 @@ def test_each_file_is_appended_and_quarantined_once(spark, warehouse, tmp_path):
     write_csv(tmp_path / "all bad.csv", [HEADER, "x,N/A"])
     intake.append_deliveries(str(tmp_path), warehouse)
     write_csv(tmp_path / "second.csv", csv_records([account(2)]))
-    staging = intake.append_deliveries(str(tmp_path), warehouse)
+    for _ in range(2):
+        staging = intake.append_deliveries(str(tmp_path), warehouse)
     assert_same_rows(
         staging.select("account_id", "file_name"),
         [(101, None), (101, "first.csv"), (101, "first.csv"), (102, "second.csv")],

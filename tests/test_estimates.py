@@ -24,7 +24,7 @@ def data_dir(request, data_root):
 
 
 def assert_percentiles(estimates, groups, percents):
-    found = {(tuple(group), percent): (n, value) for *group, percent, n, value in estimates.collect()}
+    found = {(row[:-3], row.percentile): row[-2:] for row in estimates.collect()}
     assert found.keys() == {(group, percent) for group in groups for percent in percents}
     for (group, percent), (n, value) in found.items():
         values = groups[group]

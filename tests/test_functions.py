@@ -25,7 +25,8 @@ def assert_maps(spark, function, kind, cases):
 
 
 def test_a_ratio_is_null_without_a_usable_denominator(spark):
-    assert_maps(spark, lambda v: ratio(F.lit(3), v), MONEY, {2: 1.5, -4: -0.75, 0: None, None: None})
+    cases = {2: 1.5, -4: -0.75, 0: None, None: None}
+    assert_maps(spark, lambda v: ratio(F.lit(3), v), MONEY, cases)
 
 
 def test_a_missing_rate_still_weighs_in_the_average(spark):

@@ -64,6 +64,21 @@ def test_every_odd_row_is_scored_and_held_out_labels_play_no_part(
     assert_same_rows(model(blinded).select("account_id", output), scores)
 
 
+def test_a_pending_loan_counts_as_much_as_loans_like_it_were_approved(spark):
+    history = {"approved": "good", "rejected": "poor"}
+    decided = [account(1, loan_status=s, financial_history=h) for s, h in history.items()] * 20
+    pending = [
+        account(2, loan_status="pending", financial_history=h, risk_tolerance=h, loan_amount=100)
+        for h in history.values()
+    ]
+    scored = predictions.score_approvals(extract(spark, *decided, *pending))
+    assert {row[0]: row[1:] for row in predictions.expected_exposure(scored).collect()} == {
+        "Low": (400, 200, 0, 200),
+        "good": (100, 0, 100, pytest.approx(100, abs=2)),
+        "poor": (100, 0, 100, pytest.approx(0, abs=2)),
+    }
+
+
 def test_too_little_to_learn_from_still_gives_estimates(spark):
     only_held_out, one_label = extract(spark, account(5)), extract(spark, account(1), account(5))
     assert predictions.score_approvals(only_held_out).first().approval_probability == 0.5

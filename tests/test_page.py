@@ -39,7 +39,8 @@ def test_each_refresh_replaces_the_page_and_leaves_the_spine(warehouse):
     )
     narrative = warehouse.read("portfolio_narrative")
     assert_same_rows(narrative, [("growing", "Risk appetite: Low", summary)])
-    assert_same_rows(warehouse.read("lorenz_curve"), [(0, 2, 0, 0), (1, 2, 0.5, 0.15), (2, 2, 1, 1)])
+    curve = warehouse.read("lorenz_curve")
+    assert_same_rows(curve, [(0, 2, 0, 0), (1, 2, 0.5, 0.15), (2, 2, 1, 1)])
     flags = warehouse.read("risk_in_context").select("risk_tolerance", "accounts", "is_selected")
     assert_same_rows(flags, [("Low", 2, True), ("High", 1, False)])
 
