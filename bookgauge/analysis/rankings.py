@@ -39,7 +39,7 @@ def balance_ranking(spine: DataFrame) -> DataFrame:
 
 def leverage_quartiles(spine: DataFrame) -> DataFrame:
     """Each spine row with its book-wide quartile of loan to income; null ratios rank highest."""
-    rows = spine.select(*IDS, "risk_tolerance", "loan_to_income")
+    rows = materialize(spine.select(*IDS, "risk_tolerance", "loan_to_income"))
     tiled = with_tile(rows, [*LEVERAGE_ORDER, "customer_id"], QUARTILES)
     return tiled.withColumnRenamed("tile", "leverage_quartile")
 
@@ -76,7 +76,7 @@ def exit_impact(spine: DataFrame) -> DataFrame:
     by = ("region", "account_type")
     rows = with_copies(valid_balances(spine)).select(*by, "account_id", "balance", "copies")
     return (
-        with_tile(rows, [*RICHEST_FIRST, *by], DECILES)
+        with_tile(materialize(rows), [*RICHEST_FIRST, *by], DECILES)
         .withColumn("leaving", F.expr("if(tile = 1, copies, 0)"))
         .groupBy(*by)
         .agg(
@@ -132,7 +132,7 @@ def decile_migration(opening: DataFrame, closing: DataFrame) -> DataFrame:
     """How accounts moved between balance deciles; a side on which they are unranked is null."""
 
     def deciles(rows: DataFrame, balance: str, decile: str) -> DataFrame:
-        tiled = with_tile(account_balances(rows), RICHEST_FIRST, DECILES)
+        tiled = with_tile(materialize(account_balances(rows)), RICHEST_FIRST, DECILES)
         return tiled.withColumnsRenamed({"balance": balance, "tile": decile})
 
     before, after = side_by_side(

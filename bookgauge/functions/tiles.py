@@ -10,6 +10,18 @@ the column `n`, and for a run of `copies` rows also the number of rows `ahead` o
 DECILES = 10
 QUARTILES = 4
 
+# Beyond the band of any number, since nulls sort last.
+NULL_BAND = 2**62
+
+
+def magnitude_band(column: str) -> str:
+    """An integer that never falls as a finite number rises, and so divides its sort order.
+
+    Two amounts of money in one band differ by less than 0.8%, and the whole range of the money
+    type has fewer than 11,000 bands.
+    """
+    return f"floor(signum({column}) * log1p(abs(double({column})) * 100) * 128)"
+
 
 def tile_end(tile: str, tiles: int) -> str:
     """The position of the last row of `tile`; 0 for tile 0."""

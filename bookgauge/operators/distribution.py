@@ -25,16 +25,13 @@ from pyspark.sql import functions as F
 
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.functions.formatting import gini_band
-from bookgauge.functions.tiles import DECILES, copies_in_tile, holds_cut
+from bookgauge.functions.tiles import DECILES, copies_in_tile, holds_cut, magnitude_band
 from bookgauge.operators.counted import is_counted, split_into_tiles, with_copies
 from bookgauge.operators.joins import fits_broadcast
 from bookgauge.operators.ordering import RangedWindow
 from bookgauge.schema import MONEY_TOTAL
 from bookgauge.sources.scratch import materialize
 
-# A band that never falls as the balance rises. Two balances in one band differ by under 0.8%.
-BALANCE_BAND = "floor(signum(balance) * log1p(abs(double(balance)) * 100) * 128)"
-
 
 def valid_balances(rows: DataFrame) -> DataFrame:
     """The rows that concentration is measured on: zero balances stay, overdrawn and null go."""
@@ -147,7 +144,7 @@ def lorenz_curve(rows: DataFrame) -> DataFrame:
 def _banded(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counted balances under the key `band`, a struct so that null groups match in joins."""
     return with_copies(rows).select(
-        F.struct(*by, F.expr(f"{BALANCE_BAND} AS level")).alias("band"),
+        F.struct(*by, F.expr(magnitude_band("balance")).alias("level")).alias("band"),
         "balance",
         "copies",
         F.expr("balance * copies AS total" if is_counted(rows) else "balance AS total"),
@@ -155,7 +152,7 @@ def _banded(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One run per band. The range of the money type allows fewer than 11,000 in a group."""
+    """One run per band. The windows span a group's bands, whose number is bounded."""
     sums = banded.select("band.*", "balance", "copies", "total").groupBy(*by, "level").agg(
         F.expr("sum(copies) AS copies"),
         F.expr("sum(total) AS total"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from bookgauge.functions.columns import ColumnOrName, evaluated_once
-from bookgauge.functions.tiles import holds_cut
+from bookgauge.functions.tiles import NULL_BAND, holds_cut, magnitude_band, tile_of
 from bookgauge.operators.counted import split_into_tiles, with_copies
 from bookgauge.operators.joins import shuffle_partitions
 from bookgauge.sources.scratch import materialize
@@ -180,20 +180,36 @@ def with_totals(rows: DataFrame, value: str) -> DataFrame:
 def with_tile(rows: DataFrame, order: Order, tiles: int) -> DataFrame:
     """Add `tile`, the NTILE of each row in the whole table. Counted rows are split at a cut.
 
-    Most ranges lie inside one tile, and their rows are neither shuffled nor sorted. Only the
-    ranges that hold one of the `tiles - 1` cuts are.
+    The first key of the order must be numeric. Its bands are counted, and nearly all of them lie
+    inside one tile, so their rows are neither shuffled nor sorted. Only the bands that hold a cut
+    are. `rows` is scanned three times, so it should be a stored table.
     """
-    window = RangedWindow(with_copies(rows), order)
-    places = (
-        window.rows.groupBy("_range")
+    banded = with_copies(rows).withColumn("_band", _ascending_band(order[0]))
+    first_bands = (
+        banded.groupBy("_band")
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("ahead", F.expr("sum(copies) OVER (ORDER BY _range) - copies"))
+        .withColumn("ahead", F.expr("sum(copies) OVER (ORDER BY _band) - copies"))
         .withColumn("n", F.expr("sum(copies) OVER ()"))
-        .selectExpr("_range", "ahead", "n", f"{holds_cut(tiles)} AS _holds_cut")
+        .where(f"ahead = 0 OR {tile_of('ahead', tiles)} != {tile_of('ahead + copies', tiles)}")
+        .selectExpr("_band AS band", "ahead", "copies", "n", f"{holds_cut(tiles)} AS holds_cut")
+        .collect()
     )
-    placed = window.rows.join(F.broadcast(places), "_range")
-    at_cut = placed.where("_holds_cut").withColumn(
-        "ahead", F.expr("ahead - copies") + F.sum("copies").over(window.within_range())
-    )
-    tiled = split_into_tiles(placed.where("NOT _holds_cut").unionByName(at_cut), tiles)
+    # These are the bands in which a tile starts. Between them, any position gives the same tile.
+    band, ahead = F.col("_band"), F.lit(0)
+    for first in sorted(first_bands):
+        past = F.when(band > first.band, first.ahead + first.copies)
+        ahead = past.when(band == first.band, first.ahead).otherwise(ahead)
+    n = first_bands[0].n if first_bands else 0
+    placed = banded.withColumns({"ahead": ahead.cast("bigint"), "n": F.lit(n).cast("bigint")})
+
+    at_cut = band.isin([first.band for first in first_bands if first.holds_cut])
+    ranked = with_running_sums(placed.where(at_cut), order, ["_band"], _through="copies")
+    ranked = ranked.withColumn("ahead", F.expr("ahead + _through - copies")).drop("_through")
+    tiled = split_into_tiles(placed.where(~at_cut).unionByName(ranked), tiles)
     return tiled.select(*rows.columns, "tile")
+
+
+def _ascending_band(key: str | Descending) -> Column:
+    is_descending = isinstance(key, Descending)
+    band = f"-{magnitude_band(key.column)}" if is_descending else magnitude_band(key)
+    return F.expr(f"coalesce({band}, {NULL_BAND})")

@@ -40,7 +40,7 @@ def portfolio_by_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def leverage_by_risk(spine: DataFrame) -> DataFrame:
     """Mean income, loan and leverage of each risk tier, and its share in the book's top quartile.
 
-    Mean leverage is a mean of ratios. The spine may be counted.
+    Mean leverage is a mean of ratios. The spine should be stored, and may be counted.
     """
     rows = with_copies(spine).select(*LEVERAGE_ORDER, "income_level", "loan_amount", "copies")
     in_top_quartile = F.expr(f"int(tile = {QUARTILES})")

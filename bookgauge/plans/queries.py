@@ -84,7 +84,7 @@ def portfolio_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def leverage_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How indebted each risk tier is, and how much of it lies in the top leverage quartile."""
     columns = (*kpis.LEVERAGE_ORDER, "income_level", "loan_amount")
-    return kpis.leverage_by_risk(star.read_star(spark, data_dir).counted(*columns))
+    return kpis.leverage_by_risk(materialize(star.read_star(spark, data_dir).counted(*columns)))
 
 
 def balance_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,20 @@ work by fixed bands of the sort key. Skewed joins are left to adaptive execution
 
 from __future__ import annotations
 
-from bookgauge.functions.tiles import DECILES, QUARTILES, copies_in_tile, tile_end, tiles_touched
-from bookgauge.operators.distribution import BALANCE_BAND
+from bookgauge.functions.tiles import (
+    DECILES,
+    NULL_BAND,
+    QUARTILES,
+    copies_in_tile,
+    magnitude_band,
+    tile_end,
+    tiles_touched,
+)
 from bookgauge.plans import star
 from bookgauge.plans.models import MODEL_NAMES
 from bookgauge.schema import ACCOUNT_STATE, MONEY_TOTAL
 from bookgauge.sources.warehouse import Warehouse, read_table
 
-_LAST_BAND = f"{2**62}L"
 _RATIO_BAND = "floor(signum(loan_to_income) * log1p(abs(loan_to_income) * 1e6) * 2e4)"
 _TIER_POSITION = "row_number() OVER (ORDER BY risk_tolerance NULLS LAST) AS position"
 
@@ -69,7 +75,7 @@ _PORTFOLIO_BY_RISK = f"""
     FROM holdings JOIN tiers USING (customer_id)
     GROUP BY risk_tolerance"""
 
-_PLACED_RATIOS = _placed("ratios", "loan_to_income", f"coalesce({_RATIO_BAND}, {_LAST_BAND})")
+_PLACED_RATIOS = _placed("ratios", "loan_to_income", f"coalesce({_RATIO_BAND}, {NULL_BAND})")
 _PLACED_TIES = _placed(
     "parts",
     "tied_account, risk_tolerance NULLS LAST",
@@ -106,7 +112,9 @@ _LEVERAGE_BY_RISK = f"""
                AS pct_top_quartile_leverage
     FROM ({_PLACED_TIES}) GROUP BY risk_tolerance"""
 
-_PLACED_BALANCES = _placed("balances", "balance DESC", f"coalesce(-{BALANCE_BAND}, {_LAST_BAND})")
+_PLACED_BALANCES = _placed(
+    "balances", "balance DESC", f"coalesce(-{magnitude_band('balance')}, {NULL_BAND})"
+)
 
 _BALANCE_DECILES = f"""
     WITH balances AS (

@@ -51,6 +51,17 @@ def test_identical_rows_of_one_group_are_spread_over_many_ranges(spark):
     assert_same_rows(places.agg(F.count_distinct("rn"), F.max("rn")), [(10_000, 10_000)])
 
 
+@pytest.mark.parametrize(("size", "tiles"), [(1, 4), (7, 10), (40, 1), (40, 4), (503, 10)])
+@pytest.mark.parametrize("first_key", ["value", Descending("value")])
+def test_tiles_equal_the_plain_window(spark, size, tiles, first_key):
+    rng = Random(size)
+    values = (rng.choice([None, 0.0, -0.0, rng.gauss(), rng.gauss(5, 0.01)]) for _ in range(size))
+    rows = table(spark, "id int, value double", enumerate(values))
+    order = f"value {'DESC' if isinstance(first_key, Descending) else ''} NULLS LAST, id"
+    plain = rows.selectExpr("*", f"ntile({tiles}) OVER (ORDER BY {order})")
+    assert_same_rows(with_tile(rows, [first_key, "id"], tiles), plain.collect())
+
+
 def test_a_counted_row_is_split_between_the_tiles_that_it_spans(spark):
     rows = table(spark, "value int, copies bigint", [(1, 1), (2, 8 * 10**12), (3, 1)])
     quarter = 2 * 10**12
