@@ -16,6 +16,8 @@ from bookgauge.dashboard.refresh import refresh_page
 from bookgauge.dashboard.selections import Selection
 from bookgauge.directory import PACKAGES, all_queries, queries_of
 from bookgauge.errors import BookgaugeError, ChecksFailedError
+from bookgauge.feeds import monthly
+from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.functions.csv_text import CRLF, LF
 from bookgauge.plans import build, intake
 from bookgauge.plans.models import LAYERS, MODEL_NAMES, MODELS, downstream_of, in_layers
@@ -23,6 +25,7 @@ from bookgauge.plans.views import define_views
 from bookgauge.quality.quarantine import quarantine
 from bookgauge.quality.report import require_passed
 from bookgauge.quality.rules import MODEL_CHECKS
+from bookgauge.schema import UPDATE_SCHEMA
 from bookgauge.session import start_session
 from bookgauge.sources.deliveries import SOURCE_TABLE, CsvFormat, load_deliveries
 from bookgauge.sources.warehouse import Warehouse, read_table
@@ -115,6 +118,15 @@ def _page(options: Namespace) -> None:
     _show(warehouse.read("decile_report").orderBy("position"))
 
 
+def _merge(options: Namespace) -> None:
+    """Carry staging forward with the update feed: the snapshot accounts, and monthly KPIs."""
+    warehouse = _warehouse(options)
+    book = warehouse.read("staging")
+    updates = warehouse.spark.read.schema(UPDATE_SCHEMA).parquet(options.updates)
+    monthly.merge_by_month(Snapshot(warehouse, "accounts", book), updates)
+    _show(monthly.risk_editions(book, updates, warehouse).orderBy("batch_month", ascending=False))
+
+
 def _watch(options: Namespace) -> None:
     """Stage the CSV files that land in a folder, each of them once."""
     job = CsvIngest(_warehouse(options), _csv_format(options))
@@ -223,6 +235,7 @@ def _parser() -> ArgumentParser:
     for name in ("--risk", "--region", "--product"):
         page.add_argument(name, nargs="+", default=(), help="chosen values (default: all)")
 
+    command("merge", _merge, target).add_argument("updates", help="Parquet files of the whole feed")
     command("watch", _watch, csv, stream, target)
     follower = command("follow", _follow, stream, target)
     follower.add_argument("job", choices=FEED_JOBS)

@@ -1,11 +1,15 @@
-"""Working through the update feed one calendar month at a time."""
+"""Working through the update feed one calendar month at a time.
+
+A batch is what arrived in one month and has not been processed yet. Its id is the time of its last
+arrival, in microseconds, so a run in the middle of a month leaves the rest to the next run.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.feeds import state
@@ -19,29 +23,23 @@ from bookgauge.operators.totals import figures, totals
 from bookgauge.sources.scratch import materialize
 from bookgauge.sources.warehouse import Warehouse
 
-# A batch is the month in which its updates arrived, numbered as yyyymm.
-_ARRIVAL_MONTH = "year(received_at) * 100 + month(received_at)"
-
+_MICROSECOND = timedelta(microseconds=1)
 
-def merge_by_month(snapshot: Snapshot, updates: DataFrame, before: date | None = None) -> DataFrame:
-    """Merge each month of arrivals that the snapshot lacks, compact it, and return its rows.
 
-    A month is merged once. While one is still open, pass a day in it as `before` to hold it back.
-    """
-    batches, batch_ids = _new_batches(updates, snapshot.last_batch, before)
+def merge_by_month(snapshot: Snapshot, updates: DataFrame) -> DataFrame:
+    """Merge the updates that have arrived since the last run, compact, and return the snapshot."""
+    batches, batch_ids = _new_batches(updates, snapshot.last_batch)
     for batch_id in batch_ids:
         snapshot.merge(batch_id, batches.where(F.col("batch_id") == batch_id))
     snapshot.compact()
     return snapshot.read()
 
 
-def risk_editions(
-    extract: DataFrame, updates: DataFrame, warehouse: Warehouse, before: date | None = None
-) -> DataFrame:
-    """Store the risk-tier KPIs after each month of arrivals, and return all editions.
+def risk_editions(extract: DataFrame, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the risk-tier KPIs after each new batch, and return each month's last edition.
 
     A run goes on after the last stored edition, and reads the book once however many months it
-    has to catch up. `before` holds back an open month as in `merge_by_month`.
+    has to catch up.
     """
     by = ["risk_tolerance"]
     kpis = figures(
@@ -49,18 +47,19 @@ def risk_editions(
         weighted_avg_interest_rate="loan_weighted_rate",
     )
     running = RunningTotals(warehouse, "monthly_portfolio_by_risk", extract, by, kpis)
-    done = max(running.editions.finished, default=0)
-    batches, batch_ids = _new_batches(updates, done, before)
+    done = max(running.editions.finished, default=None)
+    batches, batch_ids = _new_batches(updates, done)
     if batch_ids:
-        earlier = updates.where(f"{_ARRIVAL_MONTH} <= {done}").selectExpr(*state.VERSION_COLUMNS)
+        earlier = updates.where(~_arrived_after(done)).selectExpr(*state.VERSION_COLUMNS)
         known = append(state.opening_versions(extract), earlier)
         moved = materialize(totals(state.movements(known, batches), ["batch_id", *by]))
         for batch_id in batch_ids:
             running.advance(batch_id, partial(moved.where, f"batch_id = {batch_id}"))
-    return warehouse.spark.table(running.editions.table).selectExpr(
-        "make_date(batch_id div 100, batch_id % 100, 1) AS batch_month",
-        "* EXCEPT (totals, batch_id)",
-    )
+
+    newest = {_last_arrival(i).date().replace(day=1): i for i in running.editions.finished}
+    months = small_table(warehouse.spark, newest.items(), "batch_month date, batch_id bigint")
+    editions = warehouse.spark.table(running.editions.table)
+    return months.join(editions, "batch_id").drop("batch_id", "totals")
 
 
 def concentration_trend(extract: DataFrame, updates: DataFrame) -> DataFrame:
@@ -95,12 +94,22 @@ def concentration_trend(extract: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _new_batches(updates: DataFrame, done: int, before: date | None) -> tuple[DataFrame, list[int]]:
-    """Each account's last update in each month of arrival after `done`, and those months."""
-    arrivals = updates.selectExpr("*", f"{_ARRIVAL_MONTH} AS batch_id").where(f"batch_id > {done}")
-    if before is not None:
-        arrivals = arrivals.where(f"batch_id < {before:%Y%m}")
-    # Sorted by month, the stored table lets the scan of one month skip the others.
-    reduced = state.last_updates(arrivals, ["batch_id"]).sortWithinPartitions("batch_id")
-    batches = materialize(reduced)
-    return batches, sorted(row[0] for row in batches.select("batch_id").distinct().collect())
+def _new_batches(updates: DataFrame, done: int | None) -> tuple[DataFrame, list[int]]:
+    """Each account's last update in each batch after `done`, and the ids of those batches."""
+    arrivals = updates.where(_arrived_after(done)).withColumn("month", month_of("received_at"))
+    ends = arrivals.groupBy("month").agg(F.max("received_at")).collect()
+    batch_of = {month: (end - datetime.min) // _MICROSECOND for month, end in ends}
+    ids = small_table(updates.sparkSession, batch_of.items(), "month date, batch_id bigint")
+    reduced = state.last_updates(arrivals.join(ids, "month"), ["batch_id"])
+    # Sorted by batch, the stored table lets the scan of one batch skip the others.
+    return materialize(reduced.sortWithinPartitions("batch_id")), sorted(batch_of.values())
+
+
+def _last_arrival(batch_id: int) -> datetime:
+    return datetime.min + batch_id * _MICROSECOND
+
+
+def _arrived_after(batch_id: int | None) -> Column:
+    if batch_id is None:
+        return F.lit(True)
+    return F.expr(f"received_at > TIMESTAMP_NTZ '{_last_arrival(batch_id)}'")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookgauge.feeds import state
+from bookgauge.operators.joins import estimated_bytes
 from bookgauge.operators.tables import append
 from bookgauge.schema import UPDATE_SCHEMA
 from bookgauge.sources.batches import BatchTable
@@ -14,6 +15,9 @@ from bookgauge.sources.warehouse import Warehouse
 
 OPENING_BATCH = -1
 
+# Batches are folded in by themselves only once they reach this share of the base's size.
+COMPACTION_SHARE = 0.1
+
 _VERSION = ", ".join(state.VERSION_COLUMNS)
 _OPEN_ACCOUNTS = f"SELECT {', '.join(state.SNAPSHOT_COLUMNS)} FROM newest WHERE {state.IS_OPEN}"
 _BASE_VIEW = f"WITH newest AS (SELECT * FROM {{bases}} WHERE batch_id = {{base}}) {_OPEN_ACCOUNTS}"
@@ -37,9 +41,9 @@ class Snapshot:
 
     Merging a batch writes only that batch's last update per account, so its cost does not depend
     on the size of the book. Readers see a full copy of the book, the base, together with the
-    batches since. `compact` folds them into a new base, which also happens after every
-    `compact_every` batches. Nothing is changed in place, so a stop at any point leaves the previous
-    snapshot readable.
+    batches since. `compact` folds them into a new base. That also happens by itself once there are
+    `compact_after` of them and they are large enough to be worth a new copy. Nothing is changed in
+    place, so a stop at any point leaves the previous snapshot readable.
     """
 
     def __init__(
@@ -47,10 +51,10 @@ class Snapshot:
         warehouse: Warehouse,
         name: str,
         opening: DataFrame | None = None,
-        compact_every: int = 24,
+        compact_after: int = 24,
     ) -> None:
         """Open the snapshot. `opening` is stored as its first base unless it already has one."""
-        self._warehouse, self._name, self._compact_every = warehouse, name, compact_every
+        self._warehouse, self._name, self._compact_after = warehouse, name, compact_after
         fields = StructType.fromDDL(UPDATE_SCHEMA)
         schema = StructType([fields[column] for column in state.VERSION_COLUMNS])
         self._bases = BatchTable(warehouse, f"{name}_bases", schema)
@@ -60,9 +64,9 @@ class Snapshot:
         self._publish()
 
     @property
-    def last_batch(self) -> int:
-        """The id of the newest merged batch."""
-        return max([self._base, *self._changes.finished])
+    def last_batch(self) -> int | None:
+        """The id of the newest merged batch, if there is one."""
+        return max(self._changes.finished, default=None)
 
     def read(self) -> DataFrame:
         """The rows of the open accounts, each with the `last_update_id` that supplied it."""
@@ -73,7 +77,7 @@ class Snapshot:
         self._changes.write_once(batch_id, lambda: state.last_updates(updates))
         if self._pending == [batch_id]:
             self._publish()
-        if len(self._pending) >= self._compact_every:
+        if len(self._pending) >= self._compact_after and self._is_worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -94,7 +98,12 @@ class Snapshot:
 
     @property
     def _pending(self) -> list[int]:
-        return [batch_id for batch_id in self._changes.finished if batch_id > self._base]
+        base = self._base
+        return [batch_id for batch_id in self._changes.finished if batch_id > base]
+
+    def _is_worth_compacting(self) -> bool:
+        base, pending = self._bases.latest(), self._changes.read(self._pending)
+        return estimated_bytes(pending) >= COMPACTION_SHARE * estimated_bytes(base)
 
     def _versions_before(self, batch_id: int) -> DataFrame:
         base = [i for i in self._bases.finished if i < batch_id][-1:]

@@ -81,7 +81,7 @@ class RangedWindow:
         for name, value in (sums or {}).items():
             of_piece.append(F.sum(value).alias(name))
             carried.append(F.sum(name).over(self._earlier_pieces()).alias(f"_{name}"))
-            within = F.sum(value).over(self.within_range())
+            within = F.sum(value).over(self._within_range())
             local[name] = F.coalesce(within, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
         for values, backwards in ((previous, False), (following, True)):
             for name, value in (values or {}).items():
@@ -89,23 +89,23 @@ class RangedWindow:
                 of_piece.append(outermost(value, F.when(F.isnotnull(value), self._key)).alias(name))
                 across = F.last(name, ignorenulls=True).over(self._earlier_pieces(backwards))
                 carried.append(across.alias(f"_{name}"))
-                within = F.last(value, ignorenulls=True).over(self.within_range(-1, backwards))
+                within = F.last(value, ignorenulls=True).over(self._within_range(-1, backwards))
                 local[name] = F.coalesce(within, f"_{name}")
         pieces = rows.where("_piece IS NOT NULL").groupBy("_piece", *self._by).agg(*of_piece)
         joined = rows.join(F.broadcast(pieces.select("_piece", *carried)), "_piece", "left")
         return joined.withColumns(local).drop(*(f"_{name}" for name in local))
 
-    def within_range(self, through: int = 0, backwards: bool = False) -> WindowSpec:
-        """The frame from the group's first row in the range to the row at offset `through`."""
-        order = [term.desc() for term in self._order] if backwards else self._order
-        window = Window.partitionBy("_range", *self._by).orderBy(*order)
-        return window.rowsBetween(Window.unboundedPreceding, through)
-
     @staticmethod
     def finish(rows: DataFrame) -> DataFrame:
         """The rows without the helper columns."""
         return rows.drop("_row", "_range", "_piece")
 
+    def _within_range(self, through: int = 0, backwards: bool = False) -> WindowSpec:
+        """The frame from the group's first row in the range to the row at offset `through`."""
+        order = [term.desc() for term in self._order] if backwards else self._order
+        window = Window.partitionBy("_range", *self._by).orderBy(*order)
+        return window.rowsBetween(Window.unboundedPreceding, through)
+
     def _earlier_pieces(self, backwards: bool = False) -> WindowSpec:
         window = Window.partitionBy(*self._by).orderBy(F.desc("_piece") if backwards else "_piece")
         return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -184,6 +184,8 @@ def with_tile(rows: DataFrame, order: Order, tiles: int) -> DataFrame:
     inside one tile, so their rows are neither shuffled nor sorted. Only the bands that hold a cut
     are. `rows` is scanned three times, so it should be a stored table.
     """
+    if taken := {"tile", "ahead", "n"} & set(rows.columns):
+        raise ValueError(f"rename {', '.join(sorted(taken))} first; tiling uses these names")
     banded = with_copies(rows).withColumn("_band", _ascending_band(order[0]))
     first_bands = (
         banded.groupBy("_band")

@@ -55,6 +55,10 @@ class BatchTable:
         paths = [self._path(i) for i in (self.finished if batch_ids is None else batch_ids)]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def latest(self) -> DataFrame:
+        """The rows of the newest batch; none before the first one."""
+        return self.read(self.finished[-1:])
+
     def _path(self, batch_id: int) -> str:
         return (self._folder / f"batch_id={batch_id}").path
 
@@ -75,10 +79,6 @@ class Editions(BatchTable):
         self._view = name
         super().__init__(warehouse, f"{name}_editions", schema)
 
-    def latest(self) -> DataFrame:
-        """The newest edition; no rows before the first one."""
-        return self.read(self.finished[-1:])
-
     def add(self, batch_id: int, rows: DataFrame, by: Sequence[str]) -> None:
         """Publish the newest edition plus `rows`, with every column outside `by` summed."""
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in by]

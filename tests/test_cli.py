@@ -2,7 +2,7 @@
 
 from bookgauge.cli import main
 from tests.compare import assert_same_rows
-from tests.rows import account, csv_records, posting, write_csv, write_rows
+from tests.rows import account, csv_records, posting, update, write_csv, write_rows
 
 
 def test_a_working_day(spark, tmp_path, capsys):
@@ -27,6 +27,10 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert main(["follow", "threshold_alerts", str(tmp_path / "feed"), *target]) == 0
     assert_same_rows(spark.table("working_day.threshold_alerts").select("excess"), [(1,)])
 
+    write_rows(tmp_path / "updates.parquet", "account_updates", [update(1, 7, "2025-01-01")])
+    assert main(["merge", str(tmp_path / "updates.parquet"), *target]) == 0
+    assert_same_rows(spark.table("working_day.accounts").select("account_id"), [(7,), (101,)])
+
 
 def test_a_query_is_listed_and_can_be_written_out(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0

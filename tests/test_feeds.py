@@ -13,6 +13,8 @@ from bookgauge.sources.dataset import read_extract, read_updates
 from tests.compare import assert_matches_sql, assert_same_rows, files_below, plan_of
 from tests.rows import account, extract, table, update
 
+MID_FEBRUARY = "received_at < '2025-02-15'"
+
 
 def updates(spark, *rows):
     return table(spark, "account_updates", rows)
@@ -22,10 +24,10 @@ def balances(snapshot):
     return snapshot.read().select("account_id", "balance", "last_update_id")
 
 
-@pytest.mark.parametrize("compact_every", [1, 99])
-def test_late_and_repeated_batches_undo_nothing(spark, warehouse, compact_every):
+@pytest.mark.parametrize("compact_after", [1, 99])
+def test_late_and_repeated_batches_undo_nothing(spark, warehouse, compact_after):
     opening = extract(spark, account(1), account(1), account(2), account(3, account_id=None))
-    snapshot = Snapshot(warehouse, "accounts", opening, compact_every)
+    snapshot = Snapshot(warehouse, "accounts", opening, compact_after)
     newer = updates(
         spark,
         update(1, 101, "2025-02-01", balance=1),
@@ -61,9 +63,16 @@ def test_a_batch_that_fails_leaves_the_snapshot_readable_and_can_be_repeated(spa
     assert "Exchange" not in plan_of(reopened.read())
 
 
+def test_a_merge_in_the_middle_of_a_month_loses_none_of_it(spark, warehouse, awkward_dir):
+    book, feed = read_extract(spark, awkward_dir), read_updates(spark, awkward_dir)
+    for arrived in (feed.where(MID_FEBRUARY), feed, feed):
+        merged = monthly.merge_by_month(Snapshot(warehouse, "accounts", book), arrived)
+    assert_matches_sql(merged, awkward_dir, sql.SNAPSHOT_UPSERT)
+
+
 def test_a_restart_adds_editions_and_leaves_the_finished_ones(spark, warehouse, awkward_dir):
     book, feed = read_extract(spark, awkward_dir), read_updates(spark, awkward_dir)
-    early = monthly.risk_editions(book, feed, warehouse, before=date(2025, 3, 15))
+    early = monthly.risk_editions(book, feed.where(MID_FEBRUARY), warehouse)
     assert early.agg(F.max("batch_month")).first()[0] == date(2025, 2, 1)
     early_files = files_below(warehouse.folder.path)
 
