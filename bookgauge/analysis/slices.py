@@ -52,6 +52,7 @@ def gini_decomposition(spine: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     grouped = spine.selectExpr(
         "*", f"stack({len(dimensions) + 1}, {groupings}, NULL, NULL) AS (dimension, value)"
     )
+    # From here on there is one row per group, so the windows span a few dozen rows.
     by_mean = "PARTITION BY dimension ORDER BY double(total_balance) / accounts, value"
     groups = concentration(grouped, ["dimension", "value"]).selectExpr(
         "*",

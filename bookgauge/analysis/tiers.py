@@ -35,6 +35,7 @@ def balance_tiers(rows: DataFrame) -> DataFrame:
             F.expr("sum(balance * copies) AS total_balance"),
         )
     )
+    # These windows span one row per tier.
     remaining = Window.orderBy(F.desc("tier"))
     book = remaining.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("total_balance")

@@ -77,8 +77,10 @@ def concentration_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini coefficient and top-tenth share of each saved selection to 0.004, without sorting."""
-    balances = _selected_rows(spark, data_dir, "balance")
-    return distribution.approx_concentration(balances, BY_SELECTION)
+    spine = read_star(spark, data_dir).counted(*DIMENSIONS, "balance")
+    histogram = materialize(distribution.balance_histogram(spine, DIMENSIONS))
+    selected = selections.selected_segments(histogram, _saved(spark, data_dir))
+    return distribution.approx_concentration(selected, BY_SELECTION)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

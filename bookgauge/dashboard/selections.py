@@ -64,7 +64,7 @@ def filter_segments(spine: DataFrame, selection: Selection) -> DataFrame:
 
 
 def selected_segments(segments: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each of the book's segments once for every `selection_id` that keeps it.
+    """Each row of a summary by segment, once for every `selection_id` that keeps its segment.
 
     A selection is spelled out as patterns that hold, per dimension, a chosen value or null as a
     wildcard. A segment fits at most eight patterns, so the two meet in an equi-join. `segments` is

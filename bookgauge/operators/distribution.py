@@ -83,13 +83,22 @@ def concentration(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _concentration_of(runs, by, F.col("low"))
 
 
-def approx_concentration(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Like `concentration`, from one scan with no shuffle that grows with the rows.
+def balance_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's valid balances as one row per band: its lowest `balance`, `copies` and `total`.
+
+    It takes one scan, and no shuffle that grows with the rows.
+    """
+    bands = _band_sums(_banded(valid_balances(rows), by), by)
+    return bands.select(*by, F.col("low").alias("balance"), "copies", "total")
+
+
+def approx_concentration(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `concentration`, from a `balance_histogram` of the same or of finer groups.
 
     Each balance is taken as the mean of its band. That moves less than 0.2% of the total, so
     share and coefficient are within 0.004 of the exact ones for any distribution.
     """
-    bands = _bands(_banded(valid_balances(rows), by), by)
+    bands = _bands(histogram.select(_band_key(by), "balance", "copies", "total"), by)
     figures = _concentration_of(bands, by, ratio("total", "copies"))
     share = F.expr("if(top_10_share > 1, 1, top_10_share)").alias("top_10_share")
     return figures.select(*by, "accounts", "total_balance", "gini", share)
@@ -141,28 +150,32 @@ def lorenz_curve(rows: DataFrame) -> DataFrame:
     )
 
 
+def _band_key(by: Sequence[str]) -> Column:
+    """A balance's group and band as one struct, so that null groups match in joins."""
+    return F.struct(*by, F.expr(magnitude_band("balance")).alias("level")).alias("band")
+
+
 def _banded(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counted balances under the key `band`, a struct so that null groups match in joins."""
-    return with_copies(rows).select(
-        F.struct(*by, F.expr(magnitude_band("balance")).alias("level")).alias("band"),
-        "balance",
-        "copies",
-        F.expr("balance * copies AS total" if is_counted(rows) else "balance AS total"),
-    )
+    total = F.expr("balance * copies" if is_counted(rows) else "balance")
+    return with_copies(rows).select(_band_key(by), "balance", "copies", total.alias("total"))
 
 
-def _bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One run per band. The windows span a group's bands, whose number is bounded."""
-    sums = banded.select("band.*", "balance", "copies", "total").groupBy(*by, "level").agg(
+def _band_sums(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    flat = banded.select("band.*", "balance", "copies", "total")
+    return flat.groupBy(*by, "level").agg(
         F.expr("sum(copies) AS copies"),
         F.expr("sum(total) AS total"),
         F.expr("min(balance) AS low"),
         F.expr("max(balance) AS high"),
     )
+
+
+def _bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One run per band. The windows span a group's bands, whose number is bounded."""
     ordered = Window.partitionBy(*by).orderBy(F.desc_nulls_last("level"))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.select(
+    return _band_sums(banded, by).select(
         F.struct(*by, "level").alias("band"),
         *by,
         *("copies", "total", "low", "high"),

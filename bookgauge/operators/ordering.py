@@ -180,9 +180,9 @@ def with_totals(rows: DataFrame, value: str) -> DataFrame:
 def with_tile(rows: DataFrame, order: Order, tiles: int) -> DataFrame:
     """Add `tile`, the NTILE of each row in the whole table. Counted rows are split at a cut.
 
-    The first key of the order must be numeric. Its bands are counted, and nearly all of them lie
-    inside one tile, so their rows are neither shuffled nor sorted. Only the bands that hold a cut
-    are. `rows` is scanned three times, so it should be a stored table.
+    The first key of the order must be numeric. Its few thousand bands are counted. Nearly all of
+    them lie inside one tile, so their rows are neither shuffled nor sorted; only the bands that
+    hold a cut are. `rows` is scanned three times, so it should be a stored table.
     """
     if taken := {"tile", "ahead", "n"} & set(rows.columns):
         raise ValueError(f"rename {', '.join(sorted(taken))} first; tiling uses these names")

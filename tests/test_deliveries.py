@@ -55,6 +55,24 @@ def test_text_survives_and_broken_quoting_costs_only_its_own_record(
     assert_same_rows(parsed.rejected, [("large.csv", text, "malformed") for text in broken])
 
 
+@pytest.mark.parametrize("line_ending", [LF, CRLF])
+def test_any_noise_is_cut_into_the_same_records_whole_and_in_blocks(
+    small_blocks, tmp_path, line_ending
+):
+    rng = Random(1)
+    for quotes in (1, 3, 8):
+        pieces = [",", ",", "\n", "\r\n", "\r", "1", '""', *['"', ',"', '",'] * quotes]
+        (tmp_path / f"{quotes}.csv").write_bytes(
+            "".join([HEADER, line_ending, *rng.choices(pieces, k=6000)]).encode()
+        )
+    whole, in_blocks = (
+        read_deliveries(small_blocks, str(tmp_path), CsvFormat(line_ending, limit))
+        for limit in (10**6, 0)
+    )
+    assert_same_rows(in_blocks.loaded, whole.loaded.collect())
+    assert_same_rows(in_blocks.rejected, whole.rejected.collect())
+
+
 def test_a_load_reports_each_file_and_a_rerun_replaces_both_tables(warehouse, tmp_path):
     marked_header = "\N{BYTE ORDER MARK}" + HEADER
     write_csv(tmp_path / "a b.csv", [marked_header, "x,1.50", "x,$2", "x", "x,1,2"])

@@ -5,7 +5,12 @@ from random import Random
 
 import pytest
 
-from bookgauge.operators.distribution import approx_concentration, concentration, tile_summary
+from bookgauge.operators.distribution import (
+    approx_concentration,
+    balance_histogram,
+    concentration,
+    tile_summary,
+)
 from bookgauge.schema import MONEY
 from tests.compare import assert_same_rows
 from tests.rows import table
@@ -61,7 +66,8 @@ def test_concentration_is_exact_whatever_the_shape(spark):
 
 
 def test_the_estimate_keeps_its_bound_whatever_the_shape(spark):
-    estimates = approx_concentration(balances(spark, SHAPES), ["name"]).collect()
+    histogram = balance_histogram(balances(spark, SHAPES), ["name"])
+    estimates = approx_concentration(histogram, ["name"]).collect()
     assert {row.name: (row.top_10_share, row.gini) for row in estimates} == {
         name: pytest.approx(share_and_gini(values), abs=0.004) for name, values in SHAPES.items()
     }

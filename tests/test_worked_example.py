@@ -1,6 +1,7 @@
 """A book of thirteen accounts whose figures were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookgauge.analysis.rankings import leverage_quartiles
 from bookgauge.analysis.slices import scorecard
@@ -91,6 +92,14 @@ def test_a_zero_income_counts_as_the_highest_leverage(spine):
     ]
 
 
+def test_ids_may_be_text(book, spine):
+    as_text = {name: F.concat(F.lit("#"), name) for name in ("customer_id", "account_id")}
+    tables = (book.fact, book.customers, book.accounts)
+    keyed = (t.withColumns({k: v for k, v in as_text.items() if k in t.columns}) for t in tables)
+    found = kpis.leverage_by_risk(star.account_metrics(*keyed))
+    assert rounded(found, "position") == rounded(kpis.leverage_by_risk(spine), "position")
+
+
 def test_gini_is_one_minus_twice_the_area_under_the_lorenz_curve(spine):
     heights = [row[-1] for row in rounded(lorenz_curve(spine), "rn")]
     assert heights == [0, 0, 0.01, 0.02, 0.04, 0.07, 0.11, 0.16, 0.22, 0.3, 0.5, 1]
