@@ -8,6 +8,7 @@ from bookgauge.analysis import exposure, rankings, series, slices, tiers
 from bookgauge.feeds.state import current_state
 from bookgauge.operators.distribution import lorenz_grid
 from bookgauge.operators.totals import MEASURE_INPUTS
+from bookgauge.plans.large_customers import LargeCustomers
 from bookgauge.plans.star import read_spine, read_star
 from bookgauge.schema import DIMENSIONS
 from bookgauge.sources.dataset import read_extract, read_postings, read_updates
@@ -83,8 +84,10 @@ def approx_decile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_leverage_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk tier's quartiles of loan to income, which extreme ratios cannot distort."""
-    spine = read_star(spark, data_dir).counted("risk_tolerance", "loan_to_income")
-    return slices.approx_leverage_quartiles(spine)
+    book = read_star(spark, data_dir)
+    if large := LargeCustomers.find(book):
+        return large.leverage_percentiles(slices.QUARTILE_PERCENTS)
+    return slices.approx_leverage_quartiles(book.counted("risk_tolerance", "loan_to_income"))
 
 
 def balance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

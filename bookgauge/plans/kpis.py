@@ -20,6 +20,7 @@ from bookgauge.plans.star import Star
 
 # A null ratio, as from a zero income, sorts last and so counts as the highest leverage.
 LEVERAGE_ORDER = ("loan_to_income", "account_id", "risk_tolerance")
+LEVERAGE_COLUMNS = (*LEVERAGE_ORDER, "income_level", "loan_amount")
 
 
 def portfolio_by_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def leverage_by_risk(spine: DataFrame) -> DataFrame:
 
     Mean leverage is a mean of ratios. The spine should be stored, and may be counted.
     """
-    rows = with_copies(spine).select(*LEVERAGE_ORDER, "income_level", "loan_amount", "copies")
+    rows = with_copies(spine).select(*LEVERAGE_COLUMNS, "copies")
     in_top_quartile = F.expr(f"int(tile = {QUARTILES})")
     return _in_tier_order(
         with_tile(rows, LEVERAGE_ORDER, QUARTILES)

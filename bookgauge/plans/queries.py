@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bookgauge.operators.tables import append
 from bookgauge.plans import build, intake, kpis, star
+from bookgauge.plans.large_customers import leverage_rows
 from bookgauge.plans.models import in_layers
 from bookgauge.plans.views import define_views
 from bookgauge.quality.quarantine import ACCEPTED_TABLE, quarantine
@@ -83,8 +84,7 @@ def portfolio_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leverage_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How indebted each risk tier is, and how much of it lies in the top leverage quartile."""
-    columns = (*kpis.LEVERAGE_ORDER, "income_level", "loan_amount")
-    return kpis.leverage_by_risk(materialize(star.read_star(spark, data_dir).counted(*columns)))
+    return kpis.leverage_by_risk(leverage_rows(star.read_star(spark, data_dir)))
 
 
 def balance_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
