@@ -13,6 +13,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """`ratio` of two SQL expressions, as SQL text."""
+    return f"try_divide(double({numerator}), double({denominator}))"
+
+
 def weighted_avg(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the sum of `value * weight` over the sum of `weight`.
 

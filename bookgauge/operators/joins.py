@@ -28,19 +28,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+def hot_keys(rows: DataFrame, *keys: str, with_null: bool = False) -> list[int]:
     """The hashes of those values of the key columns that would fill half a shuffle partition.
 
-    Null is a value like any other. A column has about two such values per partition at most,
-    whatever the size of the table. This runs jobs on the key columns, unless the table is too
-    small for skew to matter.
+    Null counts only `with_null`, for joins that keep unmatched rows. A column has about two such
+    values per partition at most, whatever the size of the table. This runs jobs on the key
+    columns, unless the table is too small for skew to matter.
     """
     if fits_broadcast(rows):
         return []
     partitions, count = shuffle_partitions(rows.sparkSession), rows.count()
     probed = min(PROBED_ROWS_PER_PARTITION * partitions, count)
     probe = rows.select(*keys).sample(probed / max(count, 1), seed=0)
-    hashes = probe.select(F.explode(F.array(*map(F.xxhash64, keys))).alias("key_hash"))
+    hashed = (F.when(F.isnotnull(key) | with_null, F.xxhash64(key)) for key in keys)
+    hashes = probe.select(F.explode(F.array(*hashed)).alias("key_hash")).dropna()
     least_hits = max(probed / (2 * partitions), len(keys))
     frequent = hashes.groupBy("key_hash").count().where(F.col("count") > least_hits)
     return sorted(row.key_hash for row in frequent.collect())
@@ -66,7 +67,8 @@ def spread_join(
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key) if hot is None else hot
+    if hot is None:
+        hot = hot_keys(rows, key, with_null=how in ("left", "left_anti"))
     if not hot:
         return rows.join(lookup, key, how)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookgauge.functions.arithmetic import ratio_sql
 from bookgauge.operators.counted import is_counted
 from bookgauge.schema import MONEY_TOTAL
 
@@ -34,19 +35,15 @@ def _sum(measure: str) -> str:
     return f"if({measure}_count > 0, {measure}_sum, NULL)"
 
 
-def _quotient(numerator: str, denominator: str) -> str:
-    return f"try_divide(double({numerator}), double({denominator}))"
-
-
 _FIGURES = {
     "accounts": "coalesce(row_count, 0)",
     "total_balance": f"cast({_sum('balance')} AS {MONEY_TOTAL})",
     "total_loan_amount": f"cast({_sum('loan')} AS {MONEY_TOTAL})",
     "total_net_flow": f"cast({_sum('flow')} AS {MONEY_TOTAL})",
-    "avg_balance": _quotient("balance_sum", "balance_count"),
-    "avg_net_flow": _quotient("flow_sum", "flow_count"),
-    "balance_weighted_rate": _quotient(_sum("balance_interest"), "balance_sum * 100"),
-    "loan_weighted_rate": _quotient(_sum("loan_interest"), "loan_sum * 100"),
+    "avg_balance": ratio_sql("balance_sum", "balance_count"),
+    "avg_net_flow": ratio_sql("flow_sum", "flow_count"),
+    "balance_weighted_rate": ratio_sql(_sum("balance_interest"), "balance_sum * 100"),
+    "loan_weighted_rate": ratio_sql(_sum("loan_interest"), "loan_sum * 100"),
 }
 
 

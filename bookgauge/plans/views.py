@@ -6,6 +6,7 @@ work by fixed bands of the sort key. Skewed joins are left to adaptive execution
 
 from __future__ import annotations
 
+from bookgauge.functions.arithmetic import ratio_sql
 from bookgauge.functions.tiles import (
     DECILES,
     NULL_BAND,
@@ -20,14 +21,11 @@ from bookgauge.plans.models import MODEL_NAMES
 from bookgauge.schema import ACCOUNT_STATE, MONEY_TOTAL
 from bookgauge.sources.warehouse import Warehouse, read_table
 
+# Ratios are nearly all distinct, so their bands are much narrower than those of money.
 _RATIO_BAND = "floor(signum(loan_to_income) * log1p(abs(loan_to_income) * 1e6) * 2e4)"
 _TIER_POSITION = "row_number() OVER (ORDER BY risk_tolerance NULLS LAST) AS position"
 
 
-def _quotient(numerator: str, denominator: str) -> str:
-    return f"try_divide(double({numerator}), double({denominator}))"
-
-
 def _placed(runs: str, order: str, *bands: str) -> str:
     """SQL that adds `ahead` and `n` to counted rows that are distinct in `order`.
 
@@ -50,7 +48,7 @@ def _placed(runs: str, order: str, *bands: str) -> str:
 _ACCOUNT_METRICS = f"""
     SELECT customer_id, account_id, {", ".join(ACCOUNT_STATE)},
            deposits - withdrawals AS net_flow,
-           {", ".join(f"{_quotient(*parts)} AS {name}" for name, parts in star.RATIOS.items())}
+           {", ".join(f"{ratio_sql(*parts)} AS {name}" for name, parts in star.RATIOS.items())}
     FROM {{account_snapshot}}
     JOIN {{dim_customer}} USING (customer_id)
     JOIN {{dim_account}} USING (account_id)"""
@@ -67,10 +65,10 @@ _PORTFOLIO_BY_RISK = f"""
     SELECT risk_tolerance, {_TIER_POSITION},
            sum(facts * copies) AS accounts,
            sum(balance * copies) AS total_balance,
-           {_quotient("sum(balance * copies)", "sum(balances * copies)")} AS avg_balance,
+           {ratio_sql("sum(balance * copies)", "sum(balances * copies)")} AS avg_balance,
            sum(loan * copies) AS total_loan_amount,
-           {_quotient("sum(flow * copies)", "sum(flows * copies)")} AS avg_net_flow,
-           {_quotient("sum(interest_cents * copies)", "sum(loan * copies) * 100")}
+           {ratio_sql("sum(flow * copies)", "sum(flows * copies)")} AS avg_net_flow,
+           {ratio_sql("sum(interest_cents * copies)", "sum(loan * copies) * 100")}
                AS weighted_avg_interest_rate
     FROM holdings JOIN tiers USING (customer_id)
     GROUP BY risk_tolerance"""
@@ -105,9 +103,9 @@ _LEVERAGE_BY_RISK = f"""
         FROM with_cut GROUP BY ALL
     )
     SELECT risk_tolerance, {_TIER_POSITION}, sum(size) AS accounts,
-           {_quotient("sum(income)", "sum(incomes)")} AS avg_income,
-           {_quotient("sum(loan)", "sum(loans)")} AS avg_loan_amount,
-           {_quotient("sum(leverage)", "sum(leverages)")} AS avg_loan_to_income,
+           {ratio_sql("sum(income)", "sum(incomes)")} AS avg_income,
+           {ratio_sql("sum(loan)", "sum(loans)")} AS avg_loan_amount,
+           {ratio_sql("sum(leverage)", "sum(leverages)")} AS avg_loan_to_income,
            sum(above + least(greatest(ahead + copies - ties_below, 0), copies)) / sum(size)
                AS pct_top_quartile_leverage
     FROM ({_PLACED_TIES}) GROUP BY risk_tolerance"""
@@ -125,11 +123,11 @@ _BALANCE_DECILES = f"""
     )
     SELECT tile AS balance_decile, sum(held) AS accounts,
            cast(sum(balance * held) AS {MONEY_TOTAL}) AS total_balance,
-           {_quotient("sum(balance * held)", "sum(if(balance IS NULL, 0, held))")} AS avg_balance
+           {ratio_sql("sum(balance * held)", "sum(if(balance IS NULL, 0, held))")} AS avg_balance
     FROM shares GROUP BY tile"""
 
 _WEALTH_CONCENTRATION = f"""
-    SELECT *, {_quotient("top_10_balance", "total_balance")} AS top_10_share
+    SELECT *, {ratio_sql("top_10_balance", "total_balance")} AS top_10_share
     FROM (
         SELECT sum(total_balance) AS total_balance,
                sum(if(balance_decile = 1, total_balance, 0)) AS top_10_balance
@@ -150,7 +148,10 @@ _DEFINITIONS = {
 
 
 def define_views(source: str, warehouse: Warehouse) -> None:
-    """Create or replace the nine views over the source table of that qualified name."""
+    """Create or replace the nine views over the source table of that qualified name.
+
+    They take the models' names, so the warehouse must not also hold the models as tables.
+    """
     renames = ", ".join(star.staging_renames(read_table(warehouse.spark, source).columns))
     warehouse.define_view("staging", f"SELECT {renames} FROM {source}")
     names = {name: warehouse.qualified(name) for name in MODEL_NAMES}

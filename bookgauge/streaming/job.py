@@ -20,6 +20,8 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    # Spark cannot prune the scan for `process`, so a job names the columns that it reads.
+    columns: ClassVar[tuple[str, ...]] = ("*",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -36,8 +38,8 @@ class StreamJob(ABC):
         """Run at an interval such as `1 minute`, or else until the backlog is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.folder / "_checkpoints" / self.name
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(checkpointLocation=checkpoint.path)
+        writer = stream.select(*self.columns).writeStream.foreachBatch(self.process)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""

@@ -52,6 +52,7 @@ class DailyNetFlow(StreamJob):
     """Publishes `daily_net_flow` per day and product. A late posting corrects its own day."""
 
     name = "daily_net_flow"
+    columns = ("posting_id", "account_id", "posted_at", "kind", "amount")
 
     def __init__(self, warehouse: Warehouse, extract: DataFrame) -> None:
         super().__init__(warehouse)
@@ -80,6 +81,7 @@ class ThresholdAlerts(StreamJob):
     """Appends to `threshold_alerts` each posting that exceeds its account's limit, once."""
 
     name = "threshold_alerts"
+    columns = ("posting_id", "account_id", "kind", "amount")
 
     def __init__(self, warehouse: Warehouse, extract: DataFrame) -> None:
         super().__init__(warehouse)
@@ -93,6 +95,6 @@ class ThresholdAlerts(StreamJob):
         return self.alerts.read()
 
     def _over_limit(self, batch: DataFrame) -> DataFrame:
-        limited = self._limits.added_to(batch.select("posting_id", "account_id", "kind", "amount"))
+        limited = self._limits.added_to(batch)
         excess = F.expr("amount - transaction_threshold")
         return limited.withColumn("excess", excess).where("excess > 0")

@@ -29,7 +29,8 @@ def test_a_salted_join_equals_the_plain_one(at_scale, how):
 
 
 def test_only_dominant_keys_are_hot_and_null_can_be_one(at_scale):
-    assert len(hot_keys(skewed(at_scale), "key")) == 2
+    assert len(hot_keys(skewed(at_scale), "key")) == 1
+    assert len(hot_keys(skewed(at_scale), "key", with_null=True)) == 2
     assert hot_keys(at_scale.range(3000), "id") == []
 
 

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bookgauge.sources.dataset import read_extract
+from bookgauge.sources.dataset import read_extract, read_updates
 from bookgauge.streaming import sql
 from bookgauge.streaming.arrivals import FirstArrivals, feed_stream, file_stream
 from bookgauge.streaming.deliveries import CsvIngest
 from bookgauge.streaming.postings import DailyNetFlow, ThresholdAlerts
+from bookgauge.streaming.queries import stream_account_metrics
 from bookgauge.streaming.updates import LiveAccounts, QualityMonitor, SegmentOverview
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import account, csv_records, table, update, write_csv
@@ -52,6 +53,13 @@ def test_a_resumed_job_loses_and_repeats_nothing(
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    feed = read_updates(spark, awkward_dir).repartition(4)
+    feed.write.parquet(str(tmp_path / "account_updates.parquet"))
+    result = stream_account_metrics(spark, str(tmp_path))
+    assert_matches_sql(result, awkward_dir, sql.STREAM_ACCOUNT_METRICS)
+
+
 def test_each_csv_file_is_staged_and_quarantined_once(spark, warehouse, tmp_path):
     write_csv(tmp_path / "first [1] 5%.csv", [*csv_records([account(1)]), "cut off"])
     stop_after_first_batch(CsvIngest(warehouse), file_stream(spark, str(tmp_path), 1))
