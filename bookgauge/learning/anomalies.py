@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookgauge.operators.joins import spread_join
 from bookgauge.quality.quarantine import accepted_rows
-from bookgauge.schema import IDS
+from bookgauge.schema import IDS, MONEY
 from bookgauge.sources.scratch import materialize
 
 MEASURES = (
@@ -49,7 +49,8 @@ def unusual_accounts(extract: DataFrame) -> DataFrame:
     )
     deviations = ", ".join(
         f"struct(coalesce(abs(ln({name}) - norms[{i}].median) / norms[{i}].spread, 0) AS score, "
-        f"'{name}' AS measure, {name} AS amount, exp(norms[{i}].median) AS typical_amount)"
+        f"'{name}' AS measure, {name} AS amount, "
+        f"try_cast(exp(norms[{i}].median) AS {MONEY}) AS typical_amount)"
         for i, name in enumerate(MEASURES)
     )
     return (

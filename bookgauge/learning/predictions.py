@@ -1,47 +1,76 @@
 """Estimates for values that distort the KPIs when they are missing, invalid or still open.
 
 All are linear models: they fit this book well, train in a few passes over any number of rows, and
-can be read. Accounts whose id is divisible by five are held out of training so that accuracy can be
-measured, and every row with an account id is scored.
+can be read. Each function scores every row with an account id and flags those that are `held_out`.
+It trains on the same extract unless it is given a model that `train` made earlier.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookgauge.functions.arithmetic import sum_where
-from bookgauge.learning import features as f
-from bookgauge.learning.features import Features
-from bookgauge.schema import MONEY_TOTAL, RISK_TIERS
-
-HELD_OUT = "account_id % 5 = 0"
-
-_LOAN_NUMBERS = (f.AGE, f.LOG_INCOME, f.LOG_BALANCE, f.LOG_LOAN, f.LOG_TERM, f.LEVERAGE)
-_LOAN_CATEGORIES = ("financial_history", "employment_status", "loan_purpose")
-APPROVAL_FEATURES = Features((*_LOAN_NUMBERS, f.RATE), _LOAN_CATEGORIES)
-RATE_FEATURES = Features(_LOAN_NUMBERS, _LOAN_CATEGORIES)
-TIER_FEATURES = Features(
-    (f.AGE, "dependents", f.LOG_INCOME, f.LOG_BALANCE, f.INVESTED),
-    ("investment_goals", "employment_status", "education_level", "account_type"),
+from bookgauge.learning.training import HELD_OUT, Target, train
+from bookgauge.schema import ADULT_AGE, MONEY_TOTAL, RISK_TIERS
+
+# Numeric features. Each is null where its inputs are missing or impossible.
+_CUSTOMER = (f"if({ADULT_AGE}, age, NULL)", "ln(income_level)", "ln(balance)")
+_LEVERAGE = "if(loan_amount > 0 AND income_level > 0, log1p(loan_amount / income_level), NULL)"
+_LOAN = ("ln(loan_amount)", "ln(loan_term)", _LEVERAGE)
+_RATE = "if(interest_rate > 0 AND interest_rate < 1, interest_rate, NULL)"
+_INVESTED = "if(balance > 0 AND investments >= 0, investments / (investments + balance), NULL)"
+
+_CREDIT_CATEGORIES = ("financial_history", "employment_status", "loan_purpose")
+_TIERS = f"array{RISK_TIERS}"
+
+APPROVAL = Target(
+    label="CASE loan_status WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END",
+    numbers=(*_CUSTOMER, *_LOAN, _RATE),
+    categories=_CREDIT_CATEGORIES,
+    estimator=partial(GeneralizedLinearRegression, family="binomial", regParam=1e-3, tol=1e-3),
+    untrained=0.5,
+)
+INTEREST_RATE = Target(
+    label="if(interest_rate BETWEEN 0 AND 1, interest_rate, NULL)",
+    numbers=(*_CUSTOMER, *_LOAN),
+    categories=_CREDIT_CATEGORIES,
+    estimator=partial(LinearRegression, solver="normal", regParam=1e-4),
+    untrained=0,
+)
+RISK_TIER = Target(
+    label=f"nullif(array_position({_TIERS}, risk_tolerance), 0) - 1",
+    numbers=(*_CUSTOMER, "dependents", _INVESTED),
+    categories=("investment_goals", "employment_status", "education_level", "account_type"),
+    estimator=partial(LogisticRegression, family="multinomial", regParam=1e-3, tol=1e-4),
+    untrained=RISK_TIERS.index("Medium"),
 )
 
 
-def score_approvals(extract: DataFrame) -> DataFrame:
+def score_approvals(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Add each loan's `approval_probability`, learned from the loans already decided."""
-    scored = _predict(
+    return _scored(extract, model or train(extract, APPROVAL), "prediction AS approval_probability")
+
+
+def estimate_rates(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """Add the `predicted_rate` of each borrower and loan, learned from the rates from 0 to 1."""
+    bounded = "least(greatest(prediction, 0D), 1D) AS predicted_rate"
+    return _scored(extract, model or train(extract, INTEREST_RATE), bounded)
+
+
+def impute_risk_tiers(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """Add each row's `predicted_tier`, and `filled_tier`, which uses it in place of a bad tier."""
+    return _scored(
         extract,
-        label=F.expr("CASE loan_status WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END"),
-        features=APPROVAL_FEATURES,
-        estimator=LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4),
-        output=vector_to_array(F.col("probability"))[1],
-        untrained=0.5,
+        model or train(extract, RISK_TIER),
+        f"{_TIERS}[int(prediction)] AS predicted_tier",
+        f"{_TIERS}[int(coalesce({RISK_TIER.label}, prediction))] AS filled_tier",
     )
-    return scored.selectExpr(*extract.columns, "held_out", "estimate AS approval_probability")
 
 
 def expected_exposure(scored: DataFrame) -> DataFrame:
@@ -60,59 +89,6 @@ def expected_exposure(scored: DataFrame) -> DataFrame:
     )
 
 
-def estimate_rates(extract: DataFrame) -> DataFrame:
-    """Add the `predicted_rate` of each borrower and loan, learned from the rates from 0 to 1."""
-    scored = _predict(
-        extract,
-        label=F.expr("if(interest_rate BETWEEN 0 AND 1, interest_rate, NULL)"),
-        features=RATE_FEATURES,
-        estimator=LinearRegression(solver="normal", regParam=1e-4),
-        output=F.expr("least(greatest(prediction, 0D), 1D)"),
-        untrained=0.0,
-    )
-    return scored.selectExpr(*extract.columns, "held_out", "estimate AS predicted_rate")
-
-
-def impute_risk_tiers(extract: DataFrame) -> DataFrame:
-    """Add each row's `predicted_tier`, and `filled_tier`, which uses it in place of a bad tier."""
-    tiers = F.lit(list(RISK_TIERS))
-    tier_number = F.nullif(F.array_position(tiers, F.col("risk_tolerance")), F.lit(0)) - 1
-    scored = _predict(
-        extract,
-        label=tier_number,
-        features=TIER_FEATURES,
-        estimator=LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4),
-        output=F.col("prediction"),
-        untrained=RISK_TIERS.index("Medium"),
-    )
-    return scored.select(
-        *extract.columns,
-        "held_out",
-        F.get(tiers, F.expr("int(estimate)")).alias("predicted_tier"),
-        F.get(tiers, F.expr("int(coalesce(label, estimate))")).alias("filled_tier"),
-    )
-
-
-def _predict(
-    extract: DataFrame,
-    *,
-    label: Column,
-    features: Features,
-    estimator: Estimator,
-    output: Column,
-    untrained: float,
-) -> DataFrame:
-    """Add `held_out`, `label` and the model's `estimate` to each row with an account id.
-
-    With only one label to learn from, that is the estimate, and with none it is `untrained`.
-    """
-    rows = extract.where("account_id IS NOT NULL").withColumns(
-        {"held_out": F.expr(HELD_OUT), "label": label.cast("double")}
-    )
-    training = rows.where("NOT held_out AND label IS NOT NULL")
-    low, high = training.agg(F.min("label"), F.max("label")).first()
-    if low == high:
-        return rows.withColumn("estimate", F.lit(float(untrained if low is None else low)))
-    vector = features.fit(training)
-    model = estimator.fit(training.select("label", vector.alias("features")))
-    return model.transform(rows.withColumn("features", vector)).withColumn("estimate", output)
+def _scored(extract: DataFrame, model: PipelineModel, *outputs: str) -> DataFrame:
+    predicted = model.transform(extract.where("account_id IS NOT NULL"))
+    return predicted.selectExpr(*extract.columns, f"{HELD_OUT} AS held_out", *outputs)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookgauge.learning.features import ADULT_AGE
+from bookgauge.schema import ADULT_AGE
 from bookgauge.session import side_by_side
 
 AMOUNTS = ("income_level", "balance", "investments", "loan_amount")

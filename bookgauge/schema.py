@@ -62,6 +62,9 @@ RISK_TIERS = ("Low", "Medium", "High")
 ACCOUNT_TYPES = ("checking", "savings", "credit", "investment")
 LOAN_STATUSES = ("approved", "pending", "rejected")
 
+# The ages that a customer can really have, as a SQL condition.
+ADULT_AGE = "age BETWEEN 18 AND 120"
+
 IDS = ("customer_id", "account_id")
 
 # The columns by which the book is sliced. One combination of their values is a segment.

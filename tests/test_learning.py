@@ -6,12 +6,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from bookgauge.learning import predictions, queries
 from bookgauge.learning.anomalies import unusual_accounts
 from bookgauge.learning.forecast import backtest_daily_flows
 from bookgauge.learning.segments import customer_segments
+from bookgauge.learning.training import train
 from bookgauge.schema import RISK_TIERS
 from bookgauge.sources.dataset import read_extract
 from tests.compare import assert_same_rows
@@ -64,6 +66,17 @@ def test_every_odd_row_is_scored_and_held_out_labels_play_no_part(
     assert_same_rows(model(blinded).select("account_id", output), scores)
 
 
+def test_a_saved_model_scores_another_extract(spark, sample_dir, awkward_dir, tmp_path):
+    model = train(read_extract(spark, sample_dir), predictions.APPROVAL)
+    model.save(str(tmp_path / "model"))
+    fresh, loaded = (
+        predictions.score_approvals(read_extract(spark, awkward_dir), one).collect()
+        for one in (model, PipelineModel.load(str(tmp_path / "model")))
+    )
+    assert fresh == loaded
+    assert all(0 <= row.approval_probability <= 1 for row in loaded)
+
+
 def test_a_pending_loan_counts_as_much_as_loans_like_it_were_approved(spark):
     history = {"approved": "good", "rejected": "poor"}
     decided = [account(1, loan_status=s, financial_history=h) for s, h in history.items()] * 20
