@@ -23,7 +23,7 @@ _FIT = (
     ("weekday_factor", f"coalesce(try_divide(avg(seen) {_WEEKDAY}, avg(seen) {_KIND}), 1)"),
     ("adjusted", "try_divide(seen, weekday_factor)"),
     ("line", f"regr_intercept(adjusted, day) {_KIND} + regr_slope(adjusted, day) {_KIND} * day"),
-    ("weekly", f"coalesce(line, avg(seen) {_KIND}, 0) * weekday_factor"),
+    ("weekly", f"greatest(coalesce(line, avg(seen) {_KIND}), 0) * weekday_factor"),
     ("surprise", "try_divide(seen, weekly) - 1"),
     ("lift", f"avg(surprise) {_MONTH_DAY}"),
     ("scatter", "pow(surprise - lift, 2)"),

@@ -11,8 +11,9 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookgauge.functions.arithmetic import sum_where
@@ -33,7 +34,7 @@ APPROVAL = Target(
     label="CASE loan_status WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END",
     numbers=(*_CUSTOMER, *_LOAN, _RATE),
     categories=_CREDIT_CATEGORIES,
-    estimator=partial(GeneralizedLinearRegression, family="binomial", regParam=1e-3, tol=1e-3),
+    estimator=partial(LogisticRegression, family="binomial", regParam=1e-3, tol=1e-4),
     untrained=0.5,
 )
 INTEREST_RATE = Target(
@@ -54,13 +55,17 @@ RISK_TIER = Target(
 
 def score_approvals(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Add each loan's `approval_probability`, learned from the loans already decided."""
-    return _scored(extract, model or train(extract, APPROVAL), "prediction AS approval_probability")
+    model = model or train(extract, APPROVAL)
+    # With fewer than two labels to learn from, the model is a constant and not a classifier.
+    is_classifier = model.stages[-1].hasParam("probabilityCol")
+    chance = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+    return _scored(extract, model, approval_probability=chance)
 
 
 def estimate_rates(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Add the `predicted_rate` of each borrower and loan, learned from the rates from 0 to 1."""
-    bounded = "least(greatest(prediction, 0D), 1D) AS predicted_rate"
-    return _scored(extract, model or train(extract, INTEREST_RATE), bounded)
+    bounded = F.expr("least(greatest(prediction, 0D), 1D)")
+    return _scored(extract, model or train(extract, INTEREST_RATE), predicted_rate=bounded)
 
 
 def impute_risk_tiers(extract: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -68,8 +73,8 @@ def impute_risk_tiers(extract: DataFrame, model: PipelineModel | None = None) ->
     return _scored(
         extract,
         model or train(extract, RISK_TIER),
-        f"{_TIERS}[int(prediction)] AS predicted_tier",
-        f"{_TIERS}[int(coalesce({RISK_TIER.label}, prediction))] AS filled_tier",
+        predicted_tier=F.expr(f"{_TIERS}[int(prediction)]"),
+        filled_tier=F.expr(f"{_TIERS}[int(coalesce({RISK_TIER.label}, prediction))]"),
     )
 
 
@@ -89,6 +94,7 @@ def expected_exposure(scored: DataFrame) -> DataFrame:
     )
 
 
-def _scored(extract: DataFrame, model: PipelineModel, *outputs: str) -> DataFrame:
+def _scored(extract: DataFrame, model: PipelineModel, **outputs: Column) -> DataFrame:
     predicted = model.transform(extract.where("account_id IS NOT NULL"))
-    return predicted.selectExpr(*extract.columns, f"{HELD_OUT} AS held_out", *outputs)
+    added = {"held_out": F.expr(HELD_OUT), **outputs}
+    return predicted.withColumns(added).selectExpr(*extract.columns, *added)

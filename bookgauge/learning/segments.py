@@ -25,9 +25,11 @@ def customer_segments(extract: DataFrame, segments: int = 5, starts: int = 3) ->
         " AND ".join([ADULT_AGE, *(f"{amount} >= 0" for amount in AMOUNTS)])
     )
     features = ["double(age)", *(f"log1p({amount})" for amount in AMOUNTS)]
-    moments = rows.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in features)).first()
+    moments = (f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in features)
     standardised = [
-        f"({x} - {mean}D) / {spread}D" for x, (mean, spread) in zip(features, moments) if spread
+        f"({x} - {mean}D) / {spread}D"
+        for x, (mean, spread) in zip(features, rows.selectExpr(*moments).first())
+        if spread
     ]
     if not standardised:
         return rows.withColumn("segment", F.lit(1))

@@ -36,15 +36,21 @@ def train(extract: DataFrame, target: Target) -> PipelineModel:
     """
     labelled = extract.selectExpr("*", f"double({target.label}) AS label")
     rows = labelled.where(f"NOT ({HELD_OUT}) AND label IS NOT NULL")
-    averages = (f"avg(double({number}))" for number in target.numbers)
-    low, high, *means = rows.selectExpr("min(label)", "max(label)", *averages).first()
-    if low == high:
-        return PipelineModel([_adding(prediction=f"{target.untrained if low is None else low}D")])
-
-    # A number is centred on its mean. A missing one is the mean, with a flag set.
-    terms = []
-    for number, mean in zip(target.numbers, means):
-        terms += [f"coalesce({number} - {mean or 0}D, 0)", f"({number}) IS NULL"]
+    spans = (
+        f"struct(min({value}) AS low, max({value}) AS high, avg(double({value})) AS mean)"
+        for value in ("label", *target.numbers)
+    )
+    label, *numbers = rows.selectExpr(*spans).first()
+    if label.low == label.high:
+        constant = target.untrained if label.low is None else label.low
+        return PipelineModel([_adding(prediction=f"{constant}D")])
+
+    # A missing number is the mean, with a flag set. One that never varies has nothing to teach,
+    # and standardising it would only magnify its rounding error.
+    terms = [f"({number}) IS NULL" for number in target.numbers]
+    for number, span in zip(target.numbers, numbers):
+        if span.low != span.high:
+            terms.append(f"coalesce({number} - {span.mean}D, 0)")
     terms += _indicators(rows, target.categories)
     features = {f"feature_{i}": f"double({term})" for i, term in enumerate(terms)}
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -30,10 +30,16 @@ def quantile_summary(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
     )
     midpoints = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
     sketches = entries.groupBy(*by, "digit").agg(
-        F.percentile_approx(value, F.expr(f"array({midpoints})"), SKETCH_ACCURACY).alias("points"),
+        F.expr(f"percentile_approx(double({value}), array({midpoints}), {SKETCH_ACCURACY}) points"),
         F.expr("cast(shiftleft(count(*), digit) AS decimal(19,0)) AS weight"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
-    points = sketches.select(*by, "digit", F.explode("points").alias("value"), "weight")
+    # The sketch holds doubles, which can stray beyond the range of very long decimals.
+    in_range = f"""
+        CASE WHEN point <= low THEN low WHEN point >= high THEN high
+             ELSE cast(point AS {rows.schema[value].dataType.simpleString()}) END"""
+    points = sketches.withColumn("point", F.explode("points")).withColumn("value", F.expr(in_range))
     return points.groupBy(*by, "digit", "value").agg(F.sum("weight").alias("weight")).drop("digit")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +23,8 @@ def quoted(identifier: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A string literal, for the DDL clauses that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal, for SQL text that takes no parameters. `${...}` is not expanded in it."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:

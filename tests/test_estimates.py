@@ -1,6 +1,7 @@
 """The approximate queries stay within their stated bounds of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from bookgauge.feeds.queries import approx_active_accounts
 from bookgauge.feeds.sql import EXACT_ACTIVE_ACCOUNTS
 from bookgauge.operators.sketches import percentiles, quantile_summary
 from bookgauge.plans.sql import ACCOUNT_METRICS
+from bookgauge.schema import MONEY
 from tests.compare import run_sql
 from tests.rows import table
 
@@ -63,6 +65,12 @@ def test_percentiles_weigh_rows_by_their_copies(spark):
         assert sum(copies for x, copies in rows if x <= value) >= (percent / 100 - 0.001) * total
 
 
+def test_percentiles_stay_within_the_range_of_the_longest_amounts(spark):
+    most = Decimal("9999999999999999.99")
+    summary = quantile_summary(table(spark, f"x {MONEY}", [(-most,), (most,)]), "x", [])
+    assert sorted(percentiles(summary, [], (10, 90)).collect()) == [(10, 2, -most), (90, 2, most)]
+
+
 def test_concentration(spark, data_dir):
     exact = run_sql(data_dir, EXACT_CONCENTRATION)[1]
     found = {row[:3]: row[3:] for row in approx_concentration(spark, data_dir).collect()}

@@ -92,6 +92,13 @@ def test_a_pending_loan_counts_as_much_as_loans_like_it_were_approved(spark):
     }
 
 
+def test_a_feature_that_was_constant_in_training_has_no_effect(spark, awkward_dir):
+    model = train(read_extract(spark, awkward_dir), predictions.APPROVAL)
+    loans = extract(spark, account(1), account(2, loan_term=360))
+    usual, other = predictions.score_approvals(loans, model).collect()
+    assert usual.approval_probability == other.approval_probability
+
+
 def test_too_little_to_learn_from_still_gives_estimates(spark):
     only_held_out, one_label = extract(spark, account(5)), extract(spark, account(1), account(5))
     assert predictions.score_approvals(only_held_out).first().approval_probability == 0.5

@@ -9,7 +9,7 @@ from bookgauge.errors import ScratchFolderError
 from bookgauge.session import side_by_side
 from bookgauge.sources.batches import Editions
 from bookgauge.sources.scratch import materialize, shared_folder
-from bookgauge.sources.warehouse import Warehouse
+from bookgauge.sources.warehouse import Warehouse, sql_text
 from tests.compare import assert_same_rows
 
 
@@ -39,6 +39,11 @@ def test_a_new_catalog_finds_the_finished_tables_of_a_folder(spark, tmp_path):
     assert_same_rows(second.read("live"), [(0,)])
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    text = "it's \\n ${env:HOME} \n é %_"
+    assert spark.sql(f"SELECT {sql_text(text)}").first()[0] == text
+
+
 def test_jobs_beside_a_failing_one_still_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
