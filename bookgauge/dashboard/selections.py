@@ -54,8 +54,7 @@ LIST_COLUMNS = dict(zip(DIMENSIONS, Selection._fields))
 
 def filter_options(book: DataFrame) -> DataFrame:
     """The values that each filter offers, numbered in code point order. Null is not offered."""
-    values = book.unpivot([], list(DIMENSIONS), "dimension", "value").dropna().distinct()
-    return with_position(values, "value", key_order("value"), by=["dimension"])
+    return with_position(_offered_values(book), "value", key_order("value"), by=["dimension"])
 
 
 def filter_segments(spine: DataFrame, selection: Selection) -> DataFrame:
@@ -67,17 +66,13 @@ def selected_segments(segments: DataFrame, selections: DataFrame) -> DataFrame:
     """Each row of a summary by segment, once for every `selection_id` that keeps its segment.
 
     A selection is spelled out as patterns that hold, per dimension, a chosen value or null as a
-    wildcard. A segment fits at most eight patterns, so the two meet in an equi-join. `segments` is
-    read twice: first for the values on offer, which are as few as a drop-down list holds.
+    wildcard. A segment fits at most eight patterns, so the two meet in an equi-join however many
+    there are of either. `segments` is read twice.
     """
-    offered = segments.agg(F.struct(*(F.collect_set(name).alias(name) for name in DIMENSIONS)))
-    patterns, fitting = selections.withColumn("offered", offered.scalar()), segments
+    patterns, fitting = _filtering_lists(selections, _offered_values(segments)), segments
     for name, chosen in LIST_COLUMNS.items():
-        filters = f"array_size({chosen}) > 0 AND size(array_except(offered.{name}, {chosen})) > 0"
-        values = f"if({filters}, array_intersect(offered.{name}, {chosen}), array(NULL))"
-        patterns = patterns.selectExpr("*", f"{values} AS {name}_values")
-        patterns = patterns.selectExpr("*", f"explode({name}_values) AS _{name}")
         value_or_wildcard = f"array_distinct(array({name}, NULL))"
+        patterns = patterns.selectExpr("*", f"explode(coalesce({chosen}, array(NULL))) AS _{name}")
         fitting = fitting.selectExpr("*", f"explode({value_or_wildcard}) AS _{name}")
     pattern = F.struct(*(f"_{name}" for name in DIMENSIONS)).alias("pattern")
     matched = fitting.select(pattern, *segments.columns).join(
@@ -93,3 +88,31 @@ def selected_rows(spine: DataFrame, selections: DataFrame) -> DataFrame:
     members = materialize(kept.select(segment, "selection_id"))
     tagged = spread_join(spine.select(segment, "*"), members, "segment")
     return tagged.selectExpr("selection_id", *spine.columns)
+
+
+def _offered_values(book: DataFrame) -> DataFrame:
+    return book.unpivot([], list(DIMENSIONS), "dimension", "value").dropna().distinct()
+
+
+def _filtering_lists(selections: DataFrame, offered: DataFrame) -> DataFrame:
+    """The selections with each list as a set of values, or as null if it filters nothing."""
+    sets = {name: f"array_distinct(array_compact({own}))" for name, own in LIST_COLUMNS.items()}
+    by_dimension = ", ".join(f"'{name}', {values}" for name, values in sets.items())
+    counts = [F.expr(f"count_if(dimension = '{name}') AS {name}") for name in DIMENSIONS]
+    covered = (
+        selections.selectExpr("selection_id", f"explode(map({by_dimension}))")
+        .selectExpr("selection_id", "key AS dimension", "explode(value) AS value")
+        .join(offered, ["dimension", "value"], "left_semi")
+        .groupBy("selection_id")
+        .agg(F.struct(*counts).alias("covered"))
+    )
+    lists = (
+        f"if(array_size({own}) > 0 AND coalesce(covered.{name}, 0) < offered.{name}, "
+        f"{sets[name]}, NULL) AS {own}"
+        for name, own in LIST_COLUMNS.items()
+    )
+    return (
+        selections.join(covered, "selection_id", "left")
+        .withColumn("offered", offered.agg(F.struct(*counts)).scalar())
+        .selectExpr("selection_id", *lists)
+    )

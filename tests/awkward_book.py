@@ -47,6 +47,7 @@ _SELECTIONS = [
     (6, "only zeros", None, ["Closed"], None),
     (7, "everything ticked", TIERS, REGIONS, PRODUCTS),
     (8, None, [""], None, None),
+    (9, "a null among the values", ["Low", None], None, None),
 ]
 
 

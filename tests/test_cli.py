@@ -32,6 +32,28 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert_same_rows(spark.table("working_day.accounts").select("account_id"), [(7,), (101,)])
 
 
+def test_files_are_loaded_appended_and_watched(spark, tmp_path):
+    target = ["--schema", "intake", "--location", str(tmp_path / "tables")]
+    write_csv(tmp_path / "first" / "a.csv", csv_records([account(1)]), "\r\n")
+    write_csv(tmp_path / "later" / "b.csv", csv_records([account(2)]))
+    assert main(["load", str(tmp_path / "first"), "--crlf", *target]) == 0
+    assert main(["build", "--layers", "staging", *target]) == 0
+    assert main(["append", str(tmp_path / "later"), *target]) == 0
+    assert main(["build", "--layers", "core", *target]) == 0
+    assert_same_rows(spark.table("intake.dim_account").select("account_id"), [(101,), (102,)])
+    assert main(["watch", str(tmp_path / "later"), *target]) == 0
+    assert_same_rows(spark.table("intake.live_staging").select("file_name"), [("b.csv",)])
+
+
+def test_views_follow_the_source_that_they_were_last_given(spark, tmp_path, capsys):
+    target = ["--schema", "published", "--location", str(tmp_path / "tables")]
+    for region in ("North", "South"):
+        write_rows(tmp_path / region / "a.parquet", "account_extract", [account(1, region=region)])
+        assert main(["views", "--source-path", str(tmp_path / region), *target]) == 0
+        assert main(["sql", "SELECT region FROM account_metrics", *target]) == 0
+        assert region in capsys.readouterr().out
+
+
 def test_a_query_is_listed_and_can_be_written_out(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "balance_deciles: The whole book in ten equal groups" in capsys.readouterr().out
