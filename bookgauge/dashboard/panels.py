@@ -43,6 +43,7 @@ def risk_in_context(book: DataFrame, selections: DataFrame) -> DataFrame:
     The figures ignore the filters on purpose. If no tier is chosen, all are flagged.
     """
     tiers = risk_breakdown(book)
+    # The panel has one row per tier, and every selection gets all of it.
     panel = tiers.agg(F.collect_list(F.struct("*"))).scalar()
     is_selected = """
         coalesce(array_size(risk_tolerances), 0) = 0

@@ -100,7 +100,8 @@ def _new_batches(updates: DataFrame, done: int | None) -> tuple[DataFrame, list[
     ends = arrivals.groupBy("month").agg(F.max("received_at")).collect()
     batch_of = {month: (end - datetime.min) // _MICROSECOND for month, end in ends}
     ids = small_table(updates.sparkSession, batch_of.items(), "month date, batch_id bigint")
-    reduced = state.last_updates(arrivals.join(ids, "month"), ["batch_id"])
+    # There is one id per calendar month, and a shuffle on so few keys would be badly skewed.
+    reduced = state.last_updates(arrivals.join(F.broadcast(ids), "month"), ["batch_id"])
     # Sorted by batch, the stored table lets the scan of one batch skip the others.
     return materialize(reduced.sortWithinPartitions("batch_id")), sorted(batch_of.values())
 

@@ -146,7 +146,9 @@ class Star:
     """A fact with its dimensions, for jobs that aggregate the spine and need not produce it.
 
     Each dimension is reduced to the attributes asked for, with a count, before it is joined. A
-    customer with a million accounts then costs a million counted rows and not a million squared.
+    customer with a million accounts then costs a million counted rows for each of its distinct
+    profiles, and not a million squared.
+
     Without `accounts`, the rows are those of `with_customer`.
     """
 
@@ -165,6 +167,7 @@ class Star:
         """The additive totals of the joined tables for each group."""
         rows = self._join_accounts([*by, *MEASURE_INPUTS])
         if self._hot_ids:
+            # A hot customer's accounts are summed before they meet its profiles.
             own = [name for name in by if name not in CUSTOMER_COLUMNS]
             rows = totals(rows, ["customer_id", *own])
         return totals(self._join_customers(rows, by), by)
