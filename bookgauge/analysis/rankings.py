@@ -12,7 +12,7 @@ from bookgauge.functions.tiles import DECILES, QUARTILES, tile_of
 from bookgauge.operators.counted import with_copies
 from bookgauge.operators.distribution import concentration, valid_balances
 from bookgauge.operators.joins import join_groups
-from bookgauge.operators.ordering import Descending, RangedWindow, with_tile
+from bookgauge.operators.ordering import Descending, RangedWindow, with_row_number, with_tile
 from bookgauge.operators.tables import append
 from bookgauge.plans.kpis import LEVERAGE_ORDER
 from bookgauge.schema import IDS, MONEY_TOTAL
@@ -113,11 +113,21 @@ def customer_concentration(extract: DataFrame) -> DataFrame:
     )
 
 
+def richest_tenth(accounts: DataFrame) -> DataFrame:
+    """The first tenth of a stored table of `account_balances`, each with its exact `balance_rank`.
+
+    The sketch is off by at most 0.01% in rank, so its 89th percentile surely lies below the tenth,
+    and nothing beneath it has to be sorted.
+    """
+    n, floor = accounts.selectExpr("count(*)", "percentile_approx(double(balance), 0.89)").first()
+    candidates = accounts.where(F.col("balance") >= F.lit(floor))
+    ranked = with_row_number(candidates, RICHEST_FIRST, name="balance_rank")
+    return ranked.where((F.col("balance_rank") - 1) * DECILES < n)
+
+
 def dormant_top_accounts(extract: DataFrame, postings: DataFrame, days: int = 90) -> DataFrame:
     """The accounts of the richest tenth without a posting in the feed's last `days` days."""
-    window = RangedWindow(account_balances(extract), RICHEST_FIRST)
-    ranked = window.over(window.rows, sums={"balance_rank": F.lit(1)})
-    top = ranked.where((F.col("balance_rank") - 1) * DECILES < window.count)
+    top = richest_tenth(materialize(account_balances(extract)))
     last_day = F.max("posted_at").cast("date")
     activity = postings.groupBy("account_id").agg(last_day.alias("last_posted_on"))
     idle_days = F.datediff(postings.agg(last_day).scalar(), "last_posted_on")

@@ -5,7 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from bookgauge.analysis.rankings import richest_tenth
 from bookgauge.operators.ordering import Descending, RangedWindow, with_row_number, with_tile
+from bookgauge.schema import MONEY
 from tests.compare import assert_same_rows
 from tests.rows import table
 
@@ -62,6 +64,13 @@ def test_tiles_equal_the_plain_window(spark, size, tiles, first_key):
     assert_same_rows(with_tile(rows, [first_key, "id"], tiles), plain.collect())
 
 
+@pytest.mark.parametrize("size", [1, 9, 11, 101, 60_001])
+def test_sorting_only_the_candidates_misses_none_of_the_richest_tenth(spark, size):
+    accounts = spark.range(size).selectExpr("id AS account_id", f"cast(id AS {MONEY}) AS balance")
+    expected = [(size - rank, size - rank, rank) for rank in range(1, (size + 9) // 10 + 1)]
+    assert_same_rows(richest_tenth(accounts), expected)
+
+
 def test_a_counted_row_is_split_between_the_tiles_that_it_spans(spark):
     rows = table(spark, "value int, copies bigint", [(1, 1), (2, 8 * 10**12), (3, 1)])
     quarter = 2 * 10**12
