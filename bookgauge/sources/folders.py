@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +19,7 @@ def literal_glob(path: str) -> str:
 
 @dataclass(frozen=True)
 class Folder:
-    """A path or URI. Only names pass through this class, never the contents of a file."""
+    """A path or URI. Names and small files pass through this class, never a table's rows."""
 
     spark: SparkSession
     path: str
@@ -42,6 +44,16 @@ class Folder:
         system, path = (self / name)._resolve()
         system.create(path, True).close()
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small new file and return its path."""
+        system, path = (self / name)._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).absolute()
+
     def new_temporary(self, prefix: str) -> Folder:
         """Create a subfolder under a fresh name; it is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -50,6 +62,17 @@ class Folder:
         system.deleteOnExit(path)
         return Folder(self.spark, folder.absolute())
 
+    @contextmanager
+    def short_lived(self, prefix: str) -> Iterator[Folder]:
+        """Create a subfolder under a fresh name, and remove that subfolder after the block."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

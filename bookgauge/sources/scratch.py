@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage, which outlive the loss of any executor.
 
 They are kept in a folder that this run creates below `spark.checkpoint.dir`, and only that folder
-is removed when the application ends.
+is removed when the application ends. `temporary_tables` releases them sooner.
 """
 
 from __future__ import annotations
@@ -9,6 +9,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, inside this run's folder."""
-    shared = shared_folder(spark)
-    with _run_folders_lock:
-        if shared not in _run_folders:
-            _run_folders[shared] = Folder(spark, shared).new_temporary("bookgauge").path
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, inside this run's folder. It lasts as long as the run."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +47,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and makes every later read see the same rows. Unlike a cache it also gives
     the optimizer their true size, and lets it prune columns and skip row groups.
     """
+    return _write_table(_block_folder.get(), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that `materialize` writes inside the block as soon as it ends.
+
+    The block receives a variant of `materialize` for the results that must outlive it.
+    """
+    keep = partial(_write_table, _block_folder.get())
+    with Folder(spark, _run_folder(spark)).short_lived("block") as folder:
+        outer = _block_folder.set(folder.path)
+        try:
+            yield keep
+        finally:
+            _block_folder.reset(outer)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    with _run_folders_lock:
+        if shared not in _run_folders:
+            _run_folders[shared] = Folder(spark, shared).new_temporary("bookgauge").path
+    return _run_folders[shared]
+
+
+def _write_table(folder: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = f"{folder or _run_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

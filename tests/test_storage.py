@@ -8,7 +8,7 @@ import pytest
 from bookgauge.errors import ScratchFolderError
 from bookgauge.session import side_by_side
 from bookgauge.sources.batches import Editions
-from bookgauge.sources.scratch import materialize, shared_folder
+from bookgauge.sources.scratch import materialize, shared_folder, temporary_tables
 from bookgauge.sources.warehouse import Warehouse, sql_text
 from tests.compare import assert_same_rows
 
@@ -19,6 +19,16 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(file.is_relative_to(shared) for file in files)
 
 
+def test_a_block_releases_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark) as keep:
+        (passing,) = side_by_side(spark, [lambda: materialize(spark.range(2))])
+        files = [Path(file.removeprefix("file:")) for file in passing.inputFiles()]
+        result = keep(passing)
+    assert files and not any(file.exists() for file in files)
+    assert (earlier.count(), result.count()) == (1, 2)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ScratchFolderError):
