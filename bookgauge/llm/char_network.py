@@ -62,7 +62,7 @@ class CharNetwork(NamedTuple):
 
     def margins(self, snippets: Sequence[Snippet]) -> np.ndarray:
         """The log-odds, before calibration, that each snippet's value is of the positive class."""
-        parts = _symbols(snippets)
+        parts = symbols_of(snippets)
         owners, sums = parts.owners(), np.zeros((len(parts), FILTERS), self.kernels.dtype)
         for first in range(0, len(owners), TILE):
             places = np.arange(first, min(first + TILE, len(owners)))
@@ -107,7 +107,7 @@ def train_network(
 ) -> CharNetwork:
     """Adam on random batches, with a falling learning rate. The same input gives the same weights."""
     random = np.random.default_rng(0)
-    network, parts = CharNetwork.untrained(random), _symbols(snippets)
+    network, parts = CharNetwork.untrained(random), symbols_of(snippets)
     means, squares = ([np.zeros_like(layer) for layer in network] for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.integers(len(snippets), size=batch_size)
@@ -121,7 +121,7 @@ def train_network(
     return network
 
 
-def _symbols(snippets: Sequence[Snippet]) -> Ragged:
+def symbols_of(snippets: Sequence[Snippet]) -> Ragged:
     """Three rows for each snippet. A control character marks either end of its value."""
     parts = [part for b, v, a in snippets for part in (f"{b}\x02", v or " ", f"\x03{a}")]
     characters = code_points(pa.array(parts, pa.large_string()))

@@ -1,9 +1,16 @@
 """DuckDB statements for those columns of the corpus queries that no trained model decides."""
 
-UNIGRAM_SCORES = r"""
+# The CRC-32 of the id as text, bit by bit; 3988292384 is its reflected polynomial.
+_ID_CHECKSUM = """xor(4294967295, list_reduce(
+    list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: ascii(digit)::BIGINT),
+    lambda crc, byte: list_reduce(
+        range(8), lambda x, bit: xor(x >> 1, (x & 1) * 3988292384), xor(crc, byte)),
+    4294967295))"""
+
+UNIGRAM_SCORES = rf"""
 WITH docs AS (
     SELECT row_number() OVER () AS row, doc_id,
-           coalesce(crc32(doc_id::VARCHAR) % 10 = 0, true) AS held_out,
+           coalesce({_ID_CHECKSUM} % 10 = 0, true) AS held_out,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                      'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
