@@ -20,7 +20,7 @@ def reassemble(parts: Sequence[tuple[np.ndarray, Ragged]]) -> Ragged:
     """Put rows back in order, each part being row numbers and the rows that have them."""
     values = np.concatenate([rows.values for _, rows in parts])
     joined = Ragged.of_lengths(values, np.concatenate([rows.lengths for _, rows in parts]))
-    return joined.take(np.argsort(np.concatenate([numbers for numbers, _ in parts])))
+    return joined.take(np.concatenate([numbers for numbers, _ in parts]).argsort(kind="stable"))
 
 
 @dataclass(frozen=True)
@@ -49,27 +49,33 @@ class MergeTable:
 
         numbers = np.flatnonzero(is_short)
         words = words.take(numbers)
+        rules = self._find(words.values, np.arange(len(words.values)))
         while len(numbers):
-            places, results = self._next_merges(words)
+            places = self._next_merges(words, rules)
             done, going = np.flatnonzero(places < 0), np.flatnonzero(places >= 0)
             finished.append((numbers[done], words.take(done)))
-            stays = np.repeat(places >= 0, words.lengths)
-            stays[places[going] + 1] = False
-            words.values[places[going]] = results[going]
+            stays, places = np.repeat(places >= 0, words.lengths), places[going]
+            stays[places + 1], words.values[places] = False, self.results[rules[places]]
+            within = places - words.starts[going]
             words = Ragged.of_lengths(words.values[stays], words.lengths[going] - 1)
-            numbers = numbers[going]
+            numbers, rules = numbers[going], rules[stays]
+            for changed in (words.starts + within - 1, words.starts + within):
+                rules[changed] = self._find(words.values, changed)
         return reassemble(finished)
 
-    def _next_merges(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The position and the result of each word's next merge; -1 if there is none."""
-        ids, unranked = words.values, len(self.pairs)
-        pairs = ids << 32 | np.roll(ids, -1)
-        found = np.minimum(self.pairs.searchsorted(pairs), unranked - 1)
-        ranks = np.where(self.pairs[found] == pairs, self.ranks[found], unranked)
+    def _find(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The row of the table for the id at each place and the next one; -1 if they have none."""
+        pairs = ids[places] << 32 | ids.take(places + 1, mode="wrap")
+        found = np.minimum(self.pairs.searchsorted(pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == pairs, found, -1)
+
+    def _next_merges(self, words: Ragged, rules: np.ndarray) -> np.ndarray:
+        """The position of each word's next merge; -1 if there is none."""
+        unranked = len(self.pairs)
+        ranks = np.append(self.ranks, unranked)[rules]
         ranks[words.offsets[1:] - 1] = unranked
-        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), words.starts)
-        places = best & 0xFFFFFFFF
-        return np.where(best >> 32 < unranked, places, -1), self.results[found[places]]
+        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), words.starts)
+        return np.where(best >> 32 < unranked, best & 0xFFFFFFFF, -1)
 
     def _merge_with_heap(self, ids: list[int]) -> list[int]:
         gone = -1

@@ -33,8 +33,9 @@ from bookgauge.sources.scratch import materialize, temporary_tables
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 PRE_TOKENIZERS = ["Split", "ByteLevel"]
 
-# Anything but Latin letters and common punctuation, on which all versions of Unicode agree.
-VERSION_DEPENDENT = r"[^\x{00}-\x{24F}\x{2010}-\x{2027}]"
+# Anything but Latin letters and common punctuation, on which all versions of Unicode agree. The
+# dotted capital I counts too, since its lower case is two characters.
+VERSION_DEPENDENT = r"[^\x{00}-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}]"
 
 # Bytes that stand for themselves in a token. The others take the code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -59,7 +60,8 @@ class Vocabulary:
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
         steps = [step["type"] for step in cleaners + splitters]
         suffix = model.get("end_of_word_suffix")
-        if steps != NORMALIZERS + PRE_TOKENIZERS or not suffix or settings["decoder"]:
+        is_known = steps == NORMALIZERS + PRE_TOKENIZERS and suffix and not settings["decoder"]
+        if not is_known or not regex.fullmatch(splitters[0]["pattern"]["Regex"], "wörd"):
             raise ValueError(f"{path} is not a lower-casing byte-pair vocabulary with word ends")
 
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -83,20 +85,22 @@ class Vocabulary:
         """
         runs = split_words(texts)
         needs_care = "|".join([VERSION_DEPENDENT, *map(regex.escape, self.special_ids)])
-        careful = pc.match_substring_regex(runs.vocabulary, needs_care)
-        plain = strings_of(pc.if_else(careful, "", runs.vocabulary))
-        found = self._words_and_spaces.findall(" ".join([*plain, ""]).lower())
-        careful = np.flatnonzero(careful.to_numpy(zero_copy_only=False))
-        for run in strings_of(runs.vocabulary.take(careful)):
+        careful = pc.match_substring_regex(runs.vocabulary, needs_care).to_numpy(False)
+        lowered = pc.utf8_lower(runs.vocabulary)
+        whole = pc.utf8_is_alpha(lowered).to_numpy(False) & ~careful
+        mixed = ~whole & ~careful
+        found = self._words_and_spaces.findall(" ".join(["", *strings_of(lowered.filter(mixed)), ""]))
+        for run in strings_of(runs.vocabulary.filter(careful)):
             found += [*self._split_with_library(run), " "]
 
-        # A space has code 0 and ends the words of a run.
-        coded = pa.array([" ", *found], pa.string()).dictionary_encode()
+        # A space has code 0 and ends the words of a run. Runs of letters alone are one word each.
+        listed = pa.concat_arrays([pa.array(found, lowered.type), lowered.filter(whole)])
+        coded = listed.dictionary_encode()
         codes = coded.indices.to_numpy()
-        lists = Ragged.of_lengths(codes[codes > 0] - 1, np.diff(np.flatnonzero(codes == 0)) - 1)
-        list_of_run = np.arange(len(plain))
-        list_of_run[careful] = np.arange(len(plain), len(lists))
-        return Words(coded.dictionary[1:], runs.codes.expand(lists.take(list_of_run)))
+        counts = np.append(np.diff(np.flatnonzero(codes == 0)) - 1, whole[whole])
+        order = np.concatenate([np.flatnonzero(kind) for kind in (mixed, careful, whole)])
+        lists = reassemble([(order, Ragged.of_lengths(codes[codes > 0] - 1, counts))])
+        return Words(coded.dictionary[1:], runs.codes.expand(lists))
 
     def merge(self, words: Ragged) -> Ragged:
         """The ids of words that are given as UTF-8 bytes."""
