@@ -20,8 +20,8 @@ MEASURES = (
     "loan_amount",
 )
 
-# With fewer peers that have an amount, it is compared with the whole book.
-MIN_PEERS = 30
+# The whole book weighs as much as this many peers, so it matters only where peers are few.
+BOOK_WEIGHT = 5
 # The usual limit for a robust z-score (Iglewicz and Hoaglin, 1993).
 UNUSUAL_SCORE = 3.5
 # The interquartile range of a standard normal distribution.
@@ -38,14 +38,19 @@ def unusual_accounts(extract: DataFrame) -> DataFrame:
     Peers have the same product and an income in the same doubling. An amount's deviation is its
     robust z-score among the peers' amounts, on a log scale; zeros are ordinary and do not count.
     `score` is the largest absolute deviation, and `measure`, `amount` and `typical_amount` explain
-    it. Medians and quartiles are used because the outliers themselves would distort a mean.
+    it. Medians and quartiles are used because the outliers themselves would distort a mean. They
+    are drawn towards those of the whole book, the more so the fewer peers have the amount.
     """
     rows = materialize(accepted_rows(extract, "income_level").selectExpr(*IDS, _PEERS, *MEASURES))
+    blended = ", ".join(
+        f"b.{part} + coalesce((a.{part} - b.{part}) * a.n / (a.n + {BOOK_WEIGHT}), 0) AS {part}"
+        for part in ("median", "spread")
+    )
     norms = materialize(
         rows.groupBy("peers")
-        .agg(_norms(MIN_PEERS).alias("of_peers"))
-        .withColumn("of_book", rows.agg(_norms(min_count=1)).scalar())
-        .selectExpr("peers", "zip_with(of_peers, of_book, (a, b) -> coalesce(a, b)) AS norms")
+        .agg(_norms().alias("of_peers"))
+        .withColumn("of_book", rows.agg(_norms()).scalar())
+        .selectExpr("peers", f"zip_with(of_peers, of_book, (a, b) -> struct({blended})) AS norms")
     )
     deviations = ", ".join(
         f"struct(coalesce(abs(ln({name}) - norms[{i}].median) / norms[{i}].spread, 0) AS score, "
@@ -60,13 +65,12 @@ def unusual_accounts(extract: DataFrame) -> DataFrame:
     )
 
 
-def _norms(min_count: int) -> Column:
-    """Aggregate: median and spread of each measure's logarithm; null with too few values."""
+def _norms() -> Column:
+    """Aggregate: the median and spread of each measure's logarithm, and its number of values."""
 
     def norm(name: str) -> str:
         quartiles = f"percentile_approx(ln({name}), array(0.25, 0.5, 0.75), 1000)"
         spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {_MIN_SPREAD})"
-        found = f"struct({quartiles}[1] AS median, {spread} AS spread)"
-        return f"if(count_if({name} > 0) >= {min_count}, {found}, NULL)"
+        return f"struct({quartiles}[1] AS median, {spread} AS spread, count_if({name} > 0) AS n)"
 
     return F.expr(f"array({', '.join(map(norm, MEASURES))})")

@@ -1,8 +1,8 @@
 """Estimates for values that distort the KPIs when they are missing, invalid or still open.
 
-All are linear models: they fit this book well, train in a few passes over any number of rows, and
-can be read. Each function scores every row with an account id and flags those that are `held_out`.
-It trains on the same extract unless it is given a model that `train` made earlier.
+All are linear models: they fit this book well, and train in some dozen passes over any number of
+rows. Each function scores every row and flags those that are `held_out`, which is null without an
+account id. It trains on the same extract unless it is given a model that `train` made earlier.
 """
 
 from __future__ import annotations
@@ -30,25 +30,28 @@ _INVESTED = "if(balance > 0 AND investments >= 0, investments / (investments + b
 _CREDIT_CATEGORIES = ("financial_history", "employment_status", "loan_purpose")
 _TIERS = f"array{RISK_TIERS}"
 
+# The penalty is on the plain weights, so that a value seen only once or twice gets a small one.
+_FITTING = {"regParam": 1e-4, "standardization": False, "tol": 1e-4}
+
 APPROVAL = Target(
     label="CASE loan_status WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END",
     numbers=(*_CUSTOMER, *_LOAN, _RATE),
     categories=_CREDIT_CATEGORIES,
-    estimator=partial(LogisticRegression, family="binomial", regParam=1e-3, tol=1e-4),
+    estimator=partial(LogisticRegression, family="binomial", **_FITTING),
     untrained=0.5,
 )
 INTEREST_RATE = Target(
     label="if(interest_rate BETWEEN 0 AND 1, interest_rate, NULL)",
     numbers=(*_CUSTOMER, *_LOAN),
     categories=_CREDIT_CATEGORIES,
-    estimator=partial(LinearRegression, solver="normal", regParam=1e-4),
+    estimator=partial(LinearRegression, solver="l-bfgs", **_FITTING | {"regParam": 1e-6}),
     untrained=0,
 )
 RISK_TIER = Target(
     label=f"nullif(array_position({_TIERS}, risk_tolerance), 0) - 1",
     numbers=(*_CUSTOMER, "dependents", _INVESTED),
     categories=("investment_goals", "employment_status", "education_level", "account_type"),
-    estimator=partial(LogisticRegression, family="multinomial", regParam=1e-3, tol=1e-4),
+    estimator=partial(LogisticRegression, family="multinomial", **_FITTING),
     untrained=RISK_TIERS.index("Medium"),
 )
 
@@ -81,20 +84,28 @@ def impute_risk_tiers(extract: DataFrame, model: PipelineModel | None = None) ->
 def expected_exposure(scored: DataFrame) -> DataFrame:
     """Each risk tier's exposure once its pending loans are decided, from `score_approvals`.
 
-    The reported exposure counts every application. This counts approved loans in full, pending
-    ones by their probability, and no others.
+    The reported exposure is that of `portfolio_by_risk`: it counts every application, once for each
+    row of its customer. This counts approved loans in full, pending ones by their probability, and
+    no others. Loans and tiers are each summed by customer before they meet.
     """
     approved, pending = (F.col("loan_status") == status for status in ("approved", "pending"))
-    likely = sum_where(pending, F.expr("loan_amount * approval_probability"))
-    return scored.groupBy("risk_tolerance").agg(
-        F.sum("loan_amount").cast(MONEY_TOTAL).alias("reported"),
-        sum_where(approved, "loan_amount").cast(MONEY_TOTAL).alias("approved"),
-        sum_where(pending, "loan_amount").cast(MONEY_TOTAL).alias("pending"),
-        (sum_where(approved, "loan_amount") + likely).alias("expected"),
+    known = scored.dropna(subset="customer_id")
+    loans = known.groupBy("customer_id").agg(
+        F.sum("loan_amount").alias("reported"),
+        sum_where(approved, "loan_amount").alias("approved"),
+        sum_where(pending, "loan_amount").alias("pending"),
+        sum_where(pending, F.expr("loan_amount * approval_probability")).alias("likely"),
+    )
+    tiers = known.groupBy("customer_id", "risk_tolerance").agg(F.count("*").alias("copies"))
+    amounts = (
+        F.expr(f"cast(sum({name} * copies) AS {MONEY_TOTAL}) AS {name}")
+        for name in ("reported", "approved", "pending")
     )
+    expected = F.expr("sum((approved + likely) * copies) AS expected")
+    return loans.join(tiers, "customer_id").groupBy("risk_tolerance").agg(*amounts, expected)
 
 
 def _scored(extract: DataFrame, model: PipelineModel, **outputs: Column) -> DataFrame:
-    predicted = model.transform(extract.where("account_id IS NOT NULL"))
+    predicted = model.transform(extract)
     added = {"held_out": F.expr(HELD_OUT), **outputs}
     return predicted.withColumns(added).selectExpr(*extract.columns, *added)

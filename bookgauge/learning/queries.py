@@ -10,7 +10,7 @@ from bookgauge.sources.dataset import read_extract, read_postings
 
 def loan_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each loan is approved, by which pending exposure can be weighed."""
-    scored = predictions.score_approvals(read_extract(spark, data_dir))
+    scored = predictions.score_approvals(_accounts(spark, data_dir))
     return scored.select("account_id", "held_out", "loan_status", "approval_probability")
 
 
@@ -21,13 +21,13 @@ def expected_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each loan's rate, to stand in for null or impossible ones."""
-    scored = predictions.estimate_rates(read_extract(spark, data_dir))
+    scored = predictions.estimate_rates(_accounts(spark, data_dir))
     return scored.select("account_id", "held_out", "interest_rate", "predicted_rate")
 
 
 def risk_tolerance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A valid risk tier for every row, so that the KPIs by tier can cover all customers."""
-    return predictions.impute_risk_tiers(read_extract(spark, data_dir)).select(
+    return predictions.impute_risk_tiers(_accounts(spark, data_dir)).select(
         "account_id", "held_out", "risk_tolerance", "predicted_tier", "filled_tier"
     )
 
@@ -45,3 +45,7 @@ def daily_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each checked account's amounts are for similar customers, and why."""
     return anomalies.unusual_accounts(read_extract(spark, data_dir))
+
+
+def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, data_dir).dropna(subset="account_id")

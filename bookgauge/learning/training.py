@@ -6,17 +6,16 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from bookgauge.sources.warehouse import sql_text
 
 # A fifth of the accounts is never trained on, so that accuracy can be measured on it.
 HELD_OUT = "account_id % 5 = 0"
 
-# The commonest category values get an indicator each. Rarer and unseen ones share the baseline.
-MAX_INDICATORS = 256
+# Every category value is hashed to two weights, so two values are confused only if both collide.
+# The table grows with the number of values, up to a size that each task can hold.
+WEIGHTS_PER_VALUE = 32
+MAX_WEIGHTS = 1 << 22
 
 
 class Target(NamedTuple):
@@ -32,15 +31,18 @@ class Target(NamedTuple):
 def train(extract: DataFrame, target: Target) -> PipelineModel:
     """A model that adds a `prediction` to any extract row. It can be saved and loaded again.
 
-    With only one label to learn from it predicts that one, and with none `target.untrained`.
+    No category value is left out, and none is collected. With only one label to learn from the
+    model predicts that one, and with none `target.untrained`.
     """
     labelled = extract.selectExpr("*", f"double({target.label}) AS label")
     rows = labelled.where(f"NOT ({HELD_OUT}) AND label IS NOT NULL")
     spans = (
-        f"struct(min({value}) AS low, max({value}) AS high, avg(double({value})) AS mean)"
+        f"struct(min({value}) AS low, max({value}) AS high, avg(double({value})) AS mean, "
+        f"stddev_pop({value}) AS spread)"
         for value in ("label", *target.numbers)
     )
-    label, *numbers = rows.selectExpr(*spans).first()
+    distinct = " + ".join(["1", *(f"approx_count_distinct({name})" for name in target.categories)])
+    values, label, *numbers = rows.selectExpr(distinct, *spans).first()
     if label.low == label.high:
         constant = target.untrained if label.low is None else label.low
         return PipelineModel([_adding(prediction=f"{constant}D")])
@@ -50,18 +52,14 @@ def train(extract: DataFrame, target: Target) -> PipelineModel:
     terms = [f"({number}) IS NULL" for number in target.numbers]
     for number, span in zip(target.numbers, numbers):
         if span.low != span.high:
-            terms.append(f"coalesce({number} - {span.mean}D, 0)")
-    terms += _indicators(rows, target.categories)
+            terms.append(f"coalesce(({number} - {span.mean}D) / {span.spread}D, 0)")
     features = {f"feature_{i}": f"double({term})" for i, term in enumerate(terms)}
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[_adding(**features), assembler, target.estimator()]).fit(rows)
-
-
-def _indicators(rows: DataFrame, categories: Sequence[str]) -> list[str]:
-    values = rows.unpivot([], list(categories), "category", "value").dropna()
-    counts = values.groupBy("category", "value").count()
-    common = counts.orderBy(F.desc("count"), "category", "value").take(MAX_INDICATORS)
-    return [f"{row.category} <=> {sql_text(row.value)}" for row in common]
+    twice = {f"{name}_{copy}": f"string({name})" for name in target.categories for copy in (1, 2)}
+    size = min(1 << (WEIGHTS_PER_VALUE * values).bit_length(), MAX_WEIGHTS)
+    hasher = FeatureHasher(numFeatures=size, inputCols=list(twice), outputCol="indicators")
+    assembler = VectorAssembler(inputCols=[*features, "indicators"], outputCol="features")
+    stages = [_adding(**features, **twice), hasher, assembler, target.estimator()]
+    return Pipeline(stages=stages).fit(rows)
 
 
 def _adding(**columns: str) -> SQLTransformer:

@@ -9,13 +9,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from bookgauge.analysis.queries import loan_exposure_by_status
 from bookgauge.learning import predictions, queries
 from bookgauge.learning.anomalies import unusual_accounts
-from bookgauge.learning.forecast import backtest_daily_flows
+from bookgauge.learning.forecast import backtest_daily_flows, daily_totals
 from bookgauge.learning.segments import customer_segments
 from bookgauge.learning.training import train
+from bookgauge.plans.queries import portfolio_by_risk
 from bookgauge.schema import RISK_TIERS
-from bookgauge.sources.dataset import read_extract
+from bookgauge.sources.dataset import read_extract, read_postings
 from tests.compare import assert_same_rows
 from tests.rows import account, extract, posting, table
 
@@ -60,12 +62,53 @@ def test_every_odd_row_is_scored_and_held_out_labels_play_no_part(
 ):
     rows = read_extract(spark, awkward_dir)
     scores = model(rows).select("account_id", output).collect()
-    assert len(scores) == rows.where("account_id IS NOT NULL").count()
+    assert len(scores) == rows.count()
     assert all(is_valid(score) for _, score in scores)
     blinded = rows.withColumn(label, F.expr(f"if(account_id % 5 = 0, NULL, {label})"))
     assert_same_rows(model(blinded).select("account_id", output), scores)
 
 
+def test_the_queries_list_the_rows_that_have_an_account(spark, awkward_dir):
+    accounts = read_extract(spark, awkward_dir).select("account_id").dropna().collect()
+    assert_same_rows(queries.loan_status_model(spark, awkward_dir).select("account_id"), accounts)
+
+
+def test_fifteen_hundred_categories_are_all_learned(spark):
+    rng = Random(0)
+    effects = [rng.random() for _ in range(1500)]
+
+    def loan(number):
+        category = rng.randrange(len(effects))
+        effect, name = effects[category], f"value {category}"
+        outcomes = {
+            "interest_rate": round(0.02 + 0.2 * effect, 4),
+            "loan_status": "approved" if effect < 0.5 else "rejected",
+            "risk_tolerance": RISK_TIERS[int(3 * effect)],
+        }
+        return account(number, loan_purpose=name, investment_goals=name, **outcomes)
+
+    def held_out_mean(model, expression):
+        return model(book).where("held_out").agg(F.avg(F.expr(expression))).first()[0]
+
+    book = extract(spark, *map(loan, range(9000)))
+    assert held_out_mean(predictions.estimate_rates, "abs(predicted_rate - interest_rate)") < 0.005
+    is_right = "int((approval_probability > 0.5) = (loan_status = 'approved'))"
+    assert held_out_mean(predictions.score_approvals, is_right) > 0.95
+    is_right = "int(predicted_tier = risk_tolerance)"
+    assert held_out_mean(predictions.impute_risk_tiers, is_right) > 0.95
+
+
+def test_the_reported_exposure_is_that_of_the_kpis(spark, awkward_dir):
+    exposure = queries.expected_exposure(spark, awkward_dir).collect()
+    reported = portfolio_by_risk(spark, awkward_dir).select("risk_tolerance", "total_loan_amount")
+    assert_same_rows(reported, [row[:2] for row in exposure])
+    by_status = loan_exposure_by_status(spark, awkward_dir).collect()
+    split = {row[:2]: row.total_loan_amount for row in by_status}
+    for row in exposure:
+        for status in ("approved", "pending"):
+            assert row[status] == (split.get((row.risk_tolerance, status)) or 0)
+
+
 def test_a_saved_model_scores_another_extract(spark, sample_dir, awkward_dir, tmp_path):
     model = train(read_extract(spark, sample_dir), predictions.APPROVAL)
     model.save(str(tmp_path / "model"))
@@ -79,10 +122,11 @@ def test_a_saved_model_scores_another_extract(spark, sample_dir, awkward_dir, tm
 
 def test_a_pending_loan_counts_as_much_as_loans_like_it_were_approved(spark):
     history = {"approved": "good", "rejected": "poor"}
-    decided = [account(1, loan_status=s, financial_history=h) for s, h in history.items()] * 20
+    cases = enumerate([*history.items()] * 20)
+    decided = [account(i, loan_status=s, financial_history=h) for i, (s, h) in cases]
     pending = [
-        account(2, loan_status="pending", financial_history=h, risk_tolerance=h, loan_amount=100)
-        for h in history.values()
+        account(i, loan_status="pending", financial_history=h, risk_tolerance=h, loan_amount=100)
+        for i, h in enumerate(history.values(), 40)
     ]
     scored = predictions.score_approvals(extract(spark, *decided, *pending))
     assert {row[0]: row[1:] for row in predictions.expected_exposure(scored).collect()} == {
@@ -122,9 +166,11 @@ def test_segments_are_tight_and_rows_lie_nearest_to_their_own(spark, sample_dir)
 def test_the_forecast_beats_the_mean_on_the_last_four_weeks(spark, data_root):
     rows = queries.daily_flow_forecast(spark, str(data_root / "sf0.1")).collect()
     assert len(rows) == 56
+    days = daily_totals(read_postings(spark, str(data_root / "sf0.1")), 28).where("NOT is_test")
+    training_means = dict(days.groupBy("kind").agg(F.expr("avg(double(actual))")).collect())
     for kind in ("deposit", "withdrawal"):
         actual, forecast = np.array([row[2:] for row in rows if row.kind == kind], dtype=float).T
-        assert abs(forecast - actual).mean() <= 0.5 * abs(actual.mean() - actual).mean()
+        assert abs(forecast - actual).mean() <= 0.5 * abs(training_means[kind] - actual).mean()
 
 
 def test_the_forecast_learns_a_weekly_rhythm_from_the_training_days_alone(spark):
@@ -157,3 +203,14 @@ def test_an_amount_is_unusual_only_beside_the_customers_own_peers(spark):
     assert scores.keys() == {*range(120), 200, 201, 202}
     assert [(i, row.measure) for i, row in scores.items() if row.is_unusual] == [(200, "balance")]
     assert 2_000 < scores[200].typical_amount < 8_000
+
+
+def test_the_norm_moves_smoothly_from_the_book_to_the_peers(spark):
+    sizes = (1, 5, 29, 30, 100)
+    rows = [account(i, balance=100) for i in range(600)]
+    for group, size in enumerate(sizes, 1):
+        peers = range(1000 * group, 1000 * group + size)
+        rows += [account(i, income_level=10 * 4**group, balance=10_000) for i in peers]
+    scores = unusual_accounts(extract(spark, *rows)).where("customer_id % 1000 = 0")
+    typical = [float(row.typical_amount) for row in scores.orderBy("customer_id").collect()[1:]]
+    assert typical == pytest.approx([100 * 100 ** (n / (n + 5)) for n in sizes], rel=1e-3)
