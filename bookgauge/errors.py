@@ -13,6 +13,10 @@ class MissingTableError(BookgaugeError):
     """A job needs a stored table that has not been written."""
 
 
+class ForeignTableError(BookgaugeError):
+    """A name is taken by a view, or by a table whose files replacing it would delete."""
+
+
 class ChecksFailedError(BookgaugeError):
     """Declared data checks found violations."""
 

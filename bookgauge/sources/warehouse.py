@@ -9,12 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from bookgauge.errors import MissingTableError
+from bookgauge.errors import ForeignTableError, MissingTableError
 from bookgauge.session import side_by_side
 from bookgauge.sources.folders import Folder
 from bookgauge.sources.scratch import scratch_path
 
 SUCCESS_MARKER = "_SUCCESS"
+_VERSION_PREFIX = "version-"
 
 
 def quoted(identifier: str) -> str:
@@ -68,8 +69,12 @@ class Warehouse:
         folder = Folder(spark, described.where("info_name = 'Location'").first().info_value)
         warehouse = cls(spark, schema, folder)
         if not known:
-            for name, _ in folder.matches(f"*/{SUCCESS_MARKER}"):
-                warehouse.register(name, (folder / name).path, mergeSchema="true")
+            finished = {name: folder / name for name, _ in folder.matches(f"*/{SUCCESS_MARKER}")}
+            versions = folder.matches(f"*/{_VERSION_PREFIX}*/{SUCCESS_MARKER}")
+            for name, version, _ in sorted(versions):
+                finished[name] = folder / name / version
+            for name, newest in finished.items():
+                warehouse.register(name, newest.path, mergeSchema="true")
         return warehouse
 
     @classmethod
@@ -101,9 +106,26 @@ class Warehouse:
         return table
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full and return the stored rows."""
-        replacing(rows).saveAsTable(self.qualified(name), path=(self.folder / name).path)
-        return self.spark.table(self.qualified(name))
+        """Replace a table in full and return the stored rows.
+
+        They go to a new folder, and the table switches to it only once it is complete. So a write
+        that fails leaves the previous rows readable. Earlier versions are never removed.
+        """
+        table, versions = self.qualified(name), self.folder / name
+        exists = self.has(name)
+        if exists and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ForeignTableError(f"{table} is a view or a managed table; drop it to replace it")
+        taken = versions.matches(f"{_VERSION_PREFIX}[0-9]*")
+        last = max((int(version.removeprefix(_VERSION_PREFIX)) for (version,) in taken), default=0)
+        location = (versions / f"{_VERSION_PREFIX}{last + 1:09d}").absolute()
+        replacing(rows).mode("errorifexists").save(location)
+
+        if exists and self.spark.table(table).dtypes == rows.dtypes:
+            self.register(name, location)
+            return self.spark.table(table)
+        if exists:
+            self.spark.sql(f"DROP TABLE {table}")
+        return self.spark.catalog.createTable(table, location, "parquet", rows.schema.toNullable())
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables at once and return the stored rows of each."""

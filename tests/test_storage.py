@@ -4,8 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from bookgauge.errors import ScratchFolderError
+from bookgauge.errors import ForeignTableError, ScratchFolderError
 from bookgauge.session import side_by_side
 from bookgauge.sources.batches import Editions
 from bookgauge.sources.scratch import materialize, shared_folder, temporary_tables
@@ -49,6 +51,24 @@ def test_a_new_catalog_finds_the_finished_tables_of_a_folder(spark, tmp_path):
     assert_same_rows(second.read("live"), [(0,)])
 
 
+def test_a_write_that_fails_midway_leaves_the_previous_rows(spark, tmp_path):
+    warehouse = Warehouse.open(spark, "before_failure", str(tmp_path))
+    warehouse.write("numbers", spark.range(1).toDF("other_name"))
+    warehouse.write("numbers", spark.range(2))
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id = 8, raise_error('on purpose'), id) AS id")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        warehouse.write("numbers", failing)
+    for reader in (warehouse, Warehouse.open(spark, "after_failure", str(tmp_path))):
+        assert_same_rows(reader.read("numbers"), [(0,), (1,)])
+    assert_same_rows(warehouse.write("numbers", warehouse.read("numbers").where("id = 1")), [(1,)])
+
+
+def test_a_view_is_not_replaced_by_a_table(spark, warehouse):
+    warehouse.define_view("numbers", "SELECT 1 AS id")
+    with pytest.raises(ForeignTableError):
+        warehouse.write("numbers", spark.range(2))
+
+
 def test_any_text_survives_as_a_sql_literal(spark):
     text = "it's \\n ${env:HOME} \n é %_"
     assert spark.sql(f"SELECT {sql_text(text)}").first()[0] == text
