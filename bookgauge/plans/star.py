@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bookgauge.errors import MissingColumnsError
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.operators.counted import with_copies
+from bookgauge.operators.fan_out import fan_out_join
 from bookgauge.operators.joins import hot_keys, spread_join
 from bookgauge.operators.totals import MEASURE_INPUTS, totals
 from bookgauge.schema import ACCOUNT_STATE, IDS, SOURCE_COLUMNS
@@ -71,6 +72,10 @@ RATIOS = {
     "loan_to_balance": ("loan_amount", "balance"),
     "investment_to_balance": ("investments", "balance"),
 }
+OPERANDS = RATIOS | {"net_flow": ("deposits", "withdrawals")}
+
+# Whether a customer row's income can divide a loan. `Star` offers it beside the spine's columns.
+HAS_INCOME = "has_income"
 
 
 def stage(source: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +121,7 @@ def with_ratios(rows: DataFrame, names: Sequence[str] = tuple(RATIOS)) -> DataFr
 
 def with_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Each fact row with each customer row of its id. Unlike the spine, it needs no account id."""
-    return spread_join(fact, customers, "customer_id")
+    return fan_out_join(fact, customer_id=customers)
 
 
 def account_metrics(fact: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -124,9 +129,7 @@ def account_metrics(fact: DataFrame, customers: DataFrame, accounts: DataFrame)
     measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
     profiles = customers.selectExpr("customer_id", *_among(ACCOUNT_STATE, CUSTOMER_COLUMNS))
     products = accounts.select("account_id", "account_type")
-    hot = hot_keys(measures, *IDS)
-    joined = spread_join(measures.dropna(subset=IDS), profiles, "customer_id", hot=hot)
-    joined = spread_join(joined, products, "account_id", hot=hot)
+    joined = fan_out_join(measures, customer_id=profiles, account_id=products)
     return with_ratios(with_net_flow(joined.selectExpr(*IDS, *ACCOUNT_STATE)))
 
 
@@ -137,8 +140,8 @@ def lookup_accounts(
     measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
     wanted = requests.select("account_id").distinct()
     requested = materialize(spread_join(measures, wanted, "account_id", "left_semi"))
-    spine = account_metrics(requested, customers, accounts)
-    return spread_join(requests, spine, "account_id").selectExpr("request_id", *spine.columns)
+    spine = materialize(account_metrics(requested, customers, accounts))
+    return fan_out_join(requests, account_id=spine).selectExpr("request_id", *spine.columns)
 
 
 @dataclass(frozen=True)
@@ -157,20 +160,35 @@ class Star:
     accounts: DataFrame | None = None
 
     def counted(self, *columns: str) -> DataFrame:
-        """The given columns of the joined tables, or ratios of the spine, as counted rows."""
-        operands = (name for column in columns for name in RATIOS.get(column, [column]))
+        """The given columns of the joined tables, or derived ones of the spine, as counted rows."""
+        operands = (name for column in columns for name in OPERANDS.get(column, [column]))
         inputs = list(dict.fromkeys(operands))
-        joined = self._join_customers(self._join_accounts(inputs), inputs)
+        joined = self.with_profiles(self.profiles(*inputs), *inputs)
+        if "net_flow" in columns:
+            joined = with_net_flow(joined)
         return with_ratios(joined, _among(columns, RATIOS)).selectExpr(*columns, "copies")
 
     def totals(self, by: Sequence[str]) -> DataFrame:
-        """The additive totals of the joined tables for each group."""
-        rows = self._join_accounts([*by, *MEASURE_INPUTS])
-        if self._hot_ids:
-            # A hot customer's accounts are summed before they meet its profiles.
-            own = [name for name in by if name not in CUSTOMER_COLUMNS]
-            rows = totals(rows, ["customer_id", *own])
-        return totals(self._join_customers(rows, by), by)
+        """The additive totals of the joined tables for each group.
+
+        A customer's accounts are summed before they meet its profiles.
+        """
+        rows = self._by_key(self._join_accounts([*by, *MEASURE_INPUTS]), "customer_id")
+        own = [name for name in by if name not in CUSTOMER_COLUMNS]
+        holdings = totals(rows, ["customer_id", *own])
+        return totals(self._join(holdings, self.profiles(*by), "customer_id"), by)
+
+    def profiles(self, *columns: str) -> DataFrame:
+        """Each customer's distinct values in its share of the columns, with their `matches`."""
+        customers = self.customers
+        if HAS_INCOME in columns:
+            customers = customers.withColumn(HAS_INCOME, F.expr("(income_level != 0) IS TRUE"))
+        own = _among([*CUSTOMER_COLUMNS, HAS_INCOME], [*IDS, *columns])
+        return self._count(customers.selectExpr(*own), "customer_id")
+
+    def with_profiles(self, profiles: DataFrame, *columns: str) -> DataFrame:
+        """The given columns of fact and account, joined with `profiles`, as counted rows."""
+        return self._join(self._join_accounts(columns), profiles, "customer_id")
 
     @cached_property
     def _hot_ids(self) -> list[int]:
@@ -181,11 +199,20 @@ class Star:
         if self.accounts is None:
             return rows
         dimension = self.accounts.selectExpr(*_among(ACCOUNT_COLUMNS, [*IDS, *columns]))
-        return _join_counted(rows, dimension, "account_id", self._hot_ids)
+        return self._join(rows, self._count(dimension, "account_id"), "account_id")
+
+    def _by_key(self, rows: DataFrame, key: str) -> DataFrame:
+        """One shuffle serves an aggregation and the join, unless a hot key must shrink first."""
+        keyed = rows.where(f"{key} IS NOT NULL")
+        return keyed if self._hot_ids else keyed.repartition(key)
+
+    def _count(self, dimension: DataFrame, key: str) -> DataFrame:
+        groups = self._by_key(dimension, key).groupBy(*dimension.columns)
+        return groups.agg(F.expr("count(*) AS matches"))
 
-    def _join_customers(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        dimension = self.customers.selectExpr(*_among(CUSTOMER_COLUMNS, [*IDS, *columns]))
-        return _join_counted(rows, dimension, "customer_id", self._hot_ids)
+    def _join(self, rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+        joined = with_copies(spread_join(rows, counts, key, hot=self._hot_ids))
+        return joined.withColumn("copies", F.expr("copies * matches")).drop("matches")
 
 
 def star_of(staging: DataFrame) -> Star:
@@ -206,13 +233,3 @@ def read_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _among(names: Sequence[str], allowed: Sequence[str]) -> list[str]:
     return [name for name in names if name in allowed]
-
-
-def _join_counted(rows: DataFrame, dimension: DataFrame, key: str, hot: list[int]) -> DataFrame:
-    keyed = dimension.where(f"{key} IS NOT NULL")
-    if not hot:
-        # One shuffle then serves both the count and the join. A hot key must be counted first.
-        keyed = keyed.repartition(key)
-    counts = keyed.groupBy(*dimension.columns).agg(F.expr("count(*) AS matches"))
-    joined = with_copies(spread_join(rows, counts, key, hot=hot))
-    return joined.withColumn("copies", F.expr("copies * matches")).drop("matches")
