@@ -133,8 +133,7 @@ def _selected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selected_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    spine = materialize(read_star(spark, data_dir).counted(*DIMENSIONS, *columns))
-    return selections.selected_rows(spine, _saved(spark, data_dir))
+    return selections.selected_facts(read_star(spark, data_dir), _saved(spark, data_dir), *columns)
 
 
 def _page_figures(spark: SparkSession, data_dir: str) -> DataFrame:

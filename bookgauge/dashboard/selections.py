@@ -10,16 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookgauge.operators.joins import spread_join
-from bookgauge.operators.tables import key_order, small_table, with_position
+from bookgauge.operators.tables import append, key_order, small_table, with_position
+from bookgauge.plans.star import Star
 from bookgauge.schema import DIMENSIONS, SELECTION_SCHEMA
 from bookgauge.sources.scratch import materialize
 
 BY_SELECTION = ("selection_id",)
 
+# A customer with more profiles is weighed per selection. This decides the plan and no figure.
+FEW_PROFILES = 4
+
 
 class Selection(NamedTuple):
     """One choice of filters. The default is the whole book."""
@@ -83,11 +87,47 @@ def selected_segments(segments: DataFrame, selections: DataFrame) -> DataFrame:
 
 def selected_rows(spine: DataFrame, selections: DataFrame) -> DataFrame:
     """Each row of a stored spine once for every `selection_id` that keeps it."""
-    segment = F.struct(*DIMENSIONS).alias("segment")
-    kept = selected_segments(spine.select(*DIMENSIONS).distinct(), selections)
-    members = materialize(kept.select(segment, "selection_id"))
-    tagged = spread_join(spine.select(segment, "*"), members, "segment")
-    return tagged.selectExpr("selection_id", *spine.columns)
+    return _tagged(spine, _members(spine, selections))
+
+
+def selected_facts(book: Star, selections: DataFrame, *columns: str) -> DataFrame:
+    """The given fact columns, as the counted spine rows that each `selection_id` keeps.
+
+    The rows of one customer id can disagree in tier and region. If they give more than a few
+    profiles, these are reduced to one weight per selection before they meet the customer's facts,
+    so that each of those gives at most one row per selection and product.
+    """
+    profiles = book.profiles(*DIMENSIONS)
+    traits = [name for name in DIMENSIONS if name in profiles.columns]
+    held = ["customer_id", *(name for name in DIMENSIONS if name not in traits)]
+    is_mixed = F.count("*").over(Window.partitionBy("customer_id")) > FEW_PROFILES
+    blanked = (F.when(~F.col("is_mixed"), F.col(name)).alias(name) for name in traits)
+    reduced = profiles.withColumn("is_mixed", is_mixed).groupBy("customer_id", "is_mixed", *blanked)
+    matches = F.expr("if(is_mixed, 1, sum(matches)) AS matches")
+    joined = book.with_profiles(reduced.agg(matches), *held, *columns)
+    holding = F.when(F.col("is_mixed"), F.struct(*held)).alias("holding")
+    stored = materialize(joined.select("is_mixed", holding, *DIMENSIONS, *columns, "copies"))
+
+    plain, mixed = stored.where("NOT is_mixed"), stored.where("is_mixed")
+    result = "selection_id", *columns, "copies"
+    if mixed.isEmpty():
+        return selected_rows(plain, selections).select(*result)
+    segments = materialize(profiles.join(mixed.select("holding.*").distinct(), "customer_id"))
+    members = _members(plain.unionByName(segments, allowMissingColumns=True), selections)
+    weights = _tagged(segments, members).groupBy(F.struct(*held).alias("holding"), "selection_id")
+    weights = materialize(weights.agg(F.sum("matches").alias("weight")))
+    weighed = spread_join(mixed, weights, "holding").withColumn("copies", F.expr("copies * weight"))
+    return append(_tagged(plain, members).select(*result), weighed.select(*result))
+
+
+def _members(book: DataFrame, selections: DataFrame) -> DataFrame:
+    kept = selected_segments(book.select(*DIMENSIONS).distinct(), selections)
+    return materialize(kept.select(F.struct(*DIMENSIONS).alias("segment"), "selection_id"))
+
+
+def _tagged(rows: DataFrame, members: DataFrame) -> DataFrame:
+    tagged = spread_join(rows.withColumn("segment", F.struct(*DIMENSIONS)), members, "segment")
+    return tagged.selectExpr("selection_id", *rows.columns)
 
 
 def _offered_values(book: DataFrame) -> DataFrame:
