@@ -84,10 +84,7 @@ def approx_decile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_leverage_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk tier's quartiles of loan to income, which extreme ratios cannot distort."""
-    book = read_star(spark, data_dir)
-    if large := LargeCustomers.find(book):
-        return large.leverage_percentiles(slices.QUARTILE_PERCENTS)
-    return slices.approx_leverage_quartiles(book.counted("risk_tolerance", "loan_to_income"))
+    return LargeCustomers.of(read_star(spark, data_dir)).leverage_percentiles((25, 50, 75))
 
 
 def balance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,6 @@ from bookgauge.operators.tables import small_table
 from bookgauge.operators.totals import total_aggregates, totals
 from bookgauge.schema import DIMENSIONS
 
-QUARTILE_PERCENTS = (25, 50, 75)
-
 
 def scorecard(spine: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Headline figures, top-tenth share and Gini of each slice. `spine` is scanned twice."""
@@ -86,10 +84,3 @@ def approx_decile_bounds(spine: DataFrame) -> DataFrame:
     )
     bounds = percentiles(scoped, ["scope", "region"], range(10, 100, 10))
     return bounds.withColumnRenamed("value", "balance_bound")
-
-
-def approx_leverage_quartiles(spine: DataFrame) -> DataFrame:
-    """The quartiles of loan to income in each risk tier, to 0.1% in rank."""
-    summary = quantile_summary(spine, "loan_to_income", ["risk_tolerance"])
-    quartiles = percentiles(summary, ["risk_tolerance"], QUARTILE_PERCENTS)
-    return quartiles.withColumnRenamed("value", "loan_to_income")

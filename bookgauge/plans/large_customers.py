@@ -40,12 +40,16 @@ class LargeCustomers:
             incomes.count().toDF("key", "risk_tolerance", "denominator", "matches")
         )
 
+    @classmethod
+    def of(cls, book: Star, min_rows: int = LARGE_CUSTOMER_ROWS) -> LargeCustomers:
+        """The book, split at `min_rows` rows per customer. No figure depends on that number."""
+        return cls(book, materialize(_large_ids(book, min_rows)))
+
     @classmethod
     def find(cls, book: Star, min_rows: int = LARGE_CUSTOMER_ROWS) -> LargeCustomers | None:
         """The split book, or None if no customer has more than `min_rows` rows."""
-        sizes = book.customers.where("customer_id IS NOT NULL").groupBy("customer_id").count()
-        ids = sizes.where(F.col("count") > min_rows).select("customer_id")
-        return None if ids.isEmpty() else cls(book, materialize(ids))
+        ids = materialize(_large_ids(book, min_rows))
+        return None if ids.isEmpty() else cls(book, ids)
 
     def leverage_rows(self) -> DataFrame:
         """Counted rows from which `leverage_by_risk` gets the same figures as from the spine.
@@ -110,3 +114,8 @@ def leverage_rows(book: Star) -> DataFrame:
     """Stored, counted rows for `leverage_by_risk`, without the pairs of any large customer."""
     large = LargeCustomers.find(book)
     return large.leverage_rows() if large else materialize(book.counted(*LEVERAGE_COLUMNS))
+
+
+def _large_ids(book: Star, min_rows: int) -> DataFrame:
+    sizes = book.customers.where("customer_id IS NOT NULL").groupBy("customer_id").count()
+    return sizes.where(F.col("count") > min_rows).select("customer_id")
