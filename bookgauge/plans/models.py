@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bookgauge.plans import kpis, star
-from bookgauge.plans.large_customers import LargeCustomers
-from bookgauge.schema import IDS
-from bookgauge.session import side_by_side
-from bookgauge.sources.scratch import materialize
 
 
 class Model(NamedTuple):
@@ -65,31 +58,3 @@ def downstream_of(name: str) -> list[Model]:
         if model.name == name or affected.keys() & set(model.inputs):
             affected[model.name] = model
     return list(affected.values())
-
-
-def unpublished_models(source: DataFrame) -> dict[str, DataFrame]:
-    """All models of a source, for checking it before anything is published.
-
-    The spine is counted, and holds only its ids and what its checks read. With a large customer,
-    its `loan_to_income` is right only in sign and in being null, which keeps it small.
-    """
-    staging = star.stage(source)
-    book = star.star_of(staging)
-    checked = (*IDS, *star.RATIOS)
-    if large := LargeCustomers.find(book):
-        signs = book.customers.withColumn("income_level", F.signum("income_level"))
-        spine = materialize(replace(book, customers=signs).counted(*checked))
-        leverage = large.leverage_rows()
-    else:
-        columns = dict.fromkeys([*checked, *kpis.LEVERAGE_COLUMNS])
-        spine = leverage = materialize(book.counted(*columns))
-    tables = {
-        "staging": staging,
-        "dim_customer": book.customers,
-        "dim_account": book.accounts,
-        "account_snapshot": book.fact,
-    }
-    inputs = tables | {"account_metrics": leverage}
-    jobs = {m.name: partial(m.compute, *map(inputs.get, m.inputs)) for m in in_layers("kpis")}
-    summaries = dict(zip(jobs, side_by_side(source.sparkSession, jobs.values())))
-    return tables | {"account_metrics": spine} | summaries

@@ -23,6 +23,11 @@ class Check(ABC):
     name: ClassVar[str]
     column: str
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        """The columns of its model that the rule needs."""
+        return tuple(self.column.split(","))
+
     @abstractmethod
     def violations(self, rows: DataFrame, models: Models | None = None) -> DataFrame:
         """What breaks the rule in plain or counted rows. `models` holds any table it points to."""
@@ -31,8 +36,6 @@ class Check(ABC):
 class RowCheck(Check):
     """A rule that each row keeps or breaks on its own, so that many can share one scan."""
 
-    lists_rows: ClassVar[bool] = True
-
     @abstractmethod
     def offends(self) -> Column:
         """True for a row that breaks the rule; false or null otherwise."""
@@ -41,6 +44,18 @@ class RowCheck(Check):
         return rows.where(self.offends())
 
 
+class KeyCheck(Check):
+    """A rule judged from counts of the values in `reads`, so that many can share one shuffle."""
+
+    @abstractmethod
+    def counts_row(self) -> Column:
+        """True for a row whose values are counted."""
+
+    @abstractmethod
+    def failures(self) -> Column:
+        """The failures of one value, from its `n_records` and whether it `is_in_parent`."""
+
+
 @dataclass(frozen=True)
 class NotNull(RowCheck):
     """The column always has a value. Violations are rows."""
@@ -74,29 +89,38 @@ class ColumnsMatch(RowCheck):
     column: str
     other: str
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return self.column, self.other
+
     def offends(self) -> Column:
         return ~F.equal_null(self.column, self.other)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(RowCheck):
+class AcceptedValues(RowCheck, KeyCheck):
     """Values are exactly among those listed, or null. Violations are (value, n_records)."""
 
     name = "accepted_values"
-    lists_rows = False
     column: str
     values: tuple[str, ...]
 
     def offends(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
+    def counts_row(self) -> Column:
+        return self.offends()
+
+    def failures(self) -> Column:
+        return F.lit(1)
+
     def violations(self, rows: DataFrame, models: Models | None = None) -> DataFrame:
         offending = rows.where(self.offends()).groupBy(F.col(self.column).alias("value"))
         return offending.agg(row_count(rows).alias("n_records"))
 
 
 @dataclass(frozen=True)
-class UniqueCombination(Check):
+class UniqueCombination(KeyCheck):
     """No two rows agree in all columns, nulls being equal. Violations are (columns, n_records)."""
 
     name = "unique_combination"
@@ -106,25 +130,37 @@ class UniqueCombination(Check):
     def column(self) -> str:
         return ",".join(self.columns)
 
+    def counts_row(self) -> Column:
+        return F.lit(True)
+
+    def failures(self) -> Column:
+        return F.expr("int(n_records > 1)")
+
     def violations(self, rows: DataFrame, models: Models | None = None) -> DataFrame:
         counts = rows.groupBy(*self.columns).agg(row_count(rows).alias("n_records"))
         return counts.where("n_records > 1")
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(KeyCheck):
     """No value but null occurs twice. Violations are (value, n_records)."""
 
     name = "unique"
     column: str
 
+    def counts_row(self) -> Column:
+        return F.isnotnull(self.column)
+
+    def failures(self) -> Column:
+        return F.expr("int(n_records > 1)")
+
     def violations(self, rows: DataFrame, models: Models | None = None) -> DataFrame:
         present = rows.where(F.isnotnull(self.column))
         return UniqueCombination((self.column,)).violations(present).toDF("value", "n_records")
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(KeyCheck):
     """Each non-null value occurs in `field` of the model `parent`. Violations are rows."""
 
     name = "relationships"
@@ -132,6 +168,12 @@ class Relationship(Check):
     parent: str
     field: str
 
+    def counts_row(self) -> Column:
+        return F.isnotnull(self.column)
+
+    def failures(self) -> Column:
+        return F.expr("if(is_in_parent, 0, n_records)")
+
     def violations(self, rows: DataFrame, models: Models | None = None) -> DataFrame:
         known = (models or {})[self.parent].select(F.col(self.field).alias(self.column)).distinct()
         return spread_join(rows.where(F.isnotnull(self.column)), known, self.column, "left_anti")

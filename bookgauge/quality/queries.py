@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookgauge.operators.tables import append
-from bookgauge.plans.models import unpublished_models
-from bookgauge.plans.star import read_spine, read_star
+from bookgauge.plans.star import read_star
 from bookgauge.quality.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -18,8 +17,9 @@ from bookgauge.quality.checks import (
 )
 from bookgauge.quality.impact import kpi_impact
 from bookgauge.quality.quarantine import quarantine, reconcile_spine
-from bookgauge.quality.report import check_models, offences
+from bookgauge.quality.report import offences
 from bookgauge.quality.rules import CUSTOMER_IDS_AGREE, GRAIN, declared
+from bookgauge.quality.source_checks import check_source, spine_rows_with_nulls
 from bookgauge.schema import IDS
 from bookgauge.sources.dataset import read_extract, read_input
 from bookgauge.sources.warehouse import Warehouse
@@ -34,14 +34,15 @@ FEED_LINKS = (
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each of the 37 declared checks."""
-    return check_models(unpublished_models(read_extract(spark, data_dir)))
+    return check_source(read_extract(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of staging and of the spine that lack a required value, once per missing value."""
+    required = [check.column for check in declared("account_metrics", NotNull)]
     models = {
         "staging": read_extract(spark, data_dir),
-        "account_metrics": read_spine(spark, data_dir),
+        "account_metrics": spine_rows_with_nulls(read_star(spark, data_dir), required),
     }
     found = (
         offences(rows, declared(model, NotNull)).select(

@@ -8,10 +8,12 @@ import pytest
 from bookgauge.plans import kpis, sql
 from bookgauge.plans.large_customers import LargeCustomers, leverage_rows
 from bookgauge.plans.star import read_star
+from bookgauge.quality.checks import AcceptedRange, NotNull
 from bookgauge.quality.queries import quality_report
+from bookgauge.quality.source_checks import check_source
 from bookgauge.quality.sql import QUALITY_REPORT
-from tests.compare import assert_matches_sql
-from tests.rows import account, write_data_folder
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import account, extract, write_data_folder
 
 QUARTILES_BY_TIER = f"""
     SELECT risk_tolerance, unnest([25, 50, 75]) AS percentile, count(*) AS accounts,
@@ -51,9 +53,10 @@ def test_the_kpi_is_exact_wherever_the_cut_falls(spark, tmp_path, loans, incomes
     assert_matches_sql(kpis.leverage_by_risk(large.leverage_rows()), data_dir, sql.LEVERAGE_BY_RISK)
 
 
-def test_the_quartiles_of_each_tier_are_exact(at_scale, tmp_path):
+@pytest.mark.parametrize("min_rows", [5, 500])
+def test_the_quartiles_are_exact_wherever_the_book_is_split(at_scale, tmp_path, min_rows):
     data_dir = book_with(tmp_path, 90, [0, None], [0])
-    large = LargeCustomers.find(read_star(at_scale, data_dir), min_rows=5)
+    large = LargeCustomers.of(read_star(at_scale, data_dir), min_rows)
     assert_matches_sql(large.leverage_percentiles([25, 50, 75]), data_dir, QUARTILES_BY_TIER)
 
 
@@ -62,6 +65,16 @@ def test_the_checks_count_the_pairs_of_a_large_customer(spark, tmp_path):
     assert_matches_sql(quality_report(spark, data_dir), data_dir, QUALITY_REPORT)
 
 
+@pytest.mark.parametrize("size", [500, 501])
+def test_a_check_on_the_ratio_sees_its_true_value_at_any_size(spark, size):
+    rows = [account(i, customer_id=1, loan_amount=1000, income_level=50_000) for i in range(size)]
+    rows += [account(900, loan_amount=60), account(901, income_level=0)]
+    checks = [AcceptedRange("loan_to_income", high=5), NotNull("loan_to_income")]
+    report = check_source(extract(spark, *rows), {"account_metrics": checks})
+    expected = [("accepted_range", 1), ("not_null", 1)]
+    assert_same_rows(report.select("check_name", "failures"), expected)
+
+
 def test_the_rows_grow_with_the_customer_and_not_with_its_pairs(spark, tmp_path):
     size = 3000
     loans, incomes = np.random.default_rng(0).integers(1, 60_000, (2, size)) / 100

@@ -10,7 +10,8 @@ from bookgauge.quality.quarantine import quarantine
 from bookgauge.quality.report import check_models, require_passed
 from bookgauge.quality.rules import MODEL_CHECKS
 from bookgauge.schema import MONEY
-from tests.compare import assert_same_rows
+from bookgauge.sources.dataset import read_extract
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import account, extract, table
 
 ROWS = [
@@ -43,6 +44,12 @@ def test_each_check_counts_its_own_violations(spark):
     assert_same_rows(report.select("model", "failures"), expected)
 
 
+def test_all_key_checks_of_a_model_share_one_scan_and_one_shuffle(at_scale, sample_dir):
+    models = {"staging": read_extract(at_scale, sample_dir)}
+    plan = plan_of(check_models(models, {"staging": MODEL_CHECKS["staging"]}))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 1)
+
+
 def test_a_failure_is_signalled_by_name(spark):
     models = {"loans": table(spark, "id int", [(1,), (1,)])}
     require_passed(check_models(models, {"loans": [checks.NotNull("id")]}))
