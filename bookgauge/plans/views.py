@@ -1,11 +1,13 @@
 """The nine models as catalog views, which store nothing and always show the latest load.
 
 A stored view is SQL text and cannot look at the data beforehand, so the ranked models divide their
-work by fixed bands of the sort key. Skewed joins are left to adaptive execution.
+work by fixed bands of the sort key, and the spine finds its most repeated ids in a subquery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from bookgauge.functions.arithmetic import ratio_sql
 from bookgauge.functions.tiles import (
     DECILES,
@@ -16,42 +18,61 @@ from bookgauge.functions.tiles import (
     tile_end,
     tiles_touched,
 )
+from bookgauge.operators.fan_out import HOT_KEYS_PER_PARTITION, PIECES_PER_PARTITION
+from bookgauge.operators.joins import shuffle_partitions
 from bookgauge.plans import star
 from bookgauge.plans.models import MODEL_NAMES
-from bookgauge.schema import ACCOUNT_STATE, MONEY_TOTAL
+from bookgauge.schema import ACCOUNT_STATE, IDS, MONEY_TOTAL
 from bookgauge.sources.warehouse import Warehouse, read_table
 
 # Ratios are nearly all distinct, so their bands are much narrower than those of money.
 _RATIO_BAND = "floor(signum(loan_to_income) * log1p(abs(loan_to_income) * 1e6) * 2e4)"
 _TIER_POSITION = "row_number() OVER (ORDER BY risk_tolerance NULLS LAST) AS position"
 
+# A repeated id gets one salt for every so many rows of its dimension.
+_ROWS_PER_SALT = 16
+
 
-def _placed(runs: str, order: str, *bands: str) -> str:
-    """SQL that adds `ahead` and `n` to counted rows that are distinct in `order`.
+def _spread_join(rows: str, dimension: str, key: str, columns: Sequence[str]) -> str:
+    """SQL for an inner join in which the ids that the dimension repeats most are salted.
 
-    The first of `bands` is an integer that never falls along the order, and each further one
-    coarsens the one before, which it reads as `part`. Every window then spans one band, or the
-    list of the coarsest bands.
+    Stating the number of partitions keeps them from being merged for being small as input.
     """
-    if not bands:
-        ahead = f"sum(copies) OVER (ORDER BY {order}) - copies"
-        return f"SELECT *, {ahead} AS ahead, sum(copies) OVER () AS n FROM {runs}"
-    banded = f"(SELECT *, {bands[0]} AS band FROM {runs})"
-    parts = f"(SELECT band AS part, sum(copies) AS copies FROM {banded} GROUP BY band)"
-    places = f"SELECT part AS band, ahead AS start, n FROM ({_placed(parts, 'part', *bands[1:])})"
+    repeated = f"""
+        SELECT {key},
+               least(size div {_ROWS_PER_SALT}, {PIECES_PER_PARTITION} * {{partitions}}) AS salts
+        FROM (SELECT {key}, count({key}) AS size FROM {dimension} GROUP BY {key})
+        WHERE size >= {2 * _ROWS_PER_SALT}
+        ORDER BY size DESC, {key} LIMIT {HOT_KEYS_PER_PARTITION} * {{partitions}}"""
+
+    def salted(side: str, salt: str) -> str:
+        return f"""
+            SELECT /*+ REPARTITION({{partitions}}, {key}, salt) */ * FROM (
+                SELECT /*+ BROADCAST(repeated) */ * EXCEPT (salts), {salt} AS salt
+                FROM ({side}) LEFT JOIN ({repeated}) AS repeated USING ({key}))"""
+
+    own_salt = f"pmod(xxhash64({', '.join(IDS)}, balance), coalesce(salts, 1))"
+    every_salt = "explode(sequence(0L, coalesce(salts, 1) - 1))"
+    attributes = f"SELECT {', '.join([key, *_spine_columns(columns)])} FROM {dimension}"
     return f"""
-        SELECT * EXCEPT (band, start),
-               start + sum(copies) OVER (PARTITION BY band ORDER BY {order}) - copies AS ahead
-        FROM {banded} JOIN ({places}) USING (band)"""
+        SELECT * EXCEPT (salt) FROM ({salted(rows, own_salt)})
+        JOIN ({salted(attributes, every_salt)}) USING ({key}, salt)"""
+
+
+def _spine_columns(columns: Sequence[str]) -> list[str]:
+    return [name for name in ACCOUNT_STATE if name in columns]
+
 
+_MEASURES = f"""
+    SELECT {", ".join([*IDS, *_spine_columns(star.FACT_COLUMNS)])} FROM {{account_snapshot}}"""
+_WITH_CUSTOMERS = _spread_join(_MEASURES, "{dim_customer}", "customer_id", star.CUSTOMER_COLUMNS)
+_WITH_ACCOUNTS = _spread_join(_WITH_CUSTOMERS, "{dim_account}", "account_id", star.ACCOUNT_COLUMNS)
 
 _ACCOUNT_METRICS = f"""
     SELECT customer_id, account_id, {", ".join(ACCOUNT_STATE)},
            deposits - withdrawals AS net_flow,
            {", ".join(f"{ratio_sql(*parts)} AS {name}" for name, parts in star.RATIOS.items())}
-    FROM {{account_snapshot}}
-    JOIN {{dim_customer}} USING (customer_id)
-    JOIN {{dim_account}} USING (account_id)"""
+    FROM ({_WITH_ACCOUNTS})"""
 
 _PORTFOLIO_BY_RISK = f"""
     WITH holdings AS (
@@ -73,53 +94,71 @@ _PORTFOLIO_BY_RISK = f"""
     FROM holdings JOIN tiers USING (customer_id)
     GROUP BY risk_tolerance"""
 
-_PLACED_RATIOS = _placed("ratios", "loan_to_income", f"coalesce({_RATIO_BAND}, {NULL_BAND})")
-_PLACED_TIES = _placed(
-    "parts",
-    "tied_account, risk_tolerance NULLS LAST",
-    "shiftright(tied_account, 21)",
-    "shiftright(part, 21)",
-)
 _BELOW_TOP_QUARTILE = tile_end(str(QUARTILES - 1), QUARTILES)
 
-# `cut` is the one ratio at which the top quartile starts. Only its ties are ordered by account.
+# Ever longer beginnings of the order of leverage. Each divides a cell of the one before it into a
+# number of cells that one window can hold.
+_LEVERAGE_KEY = (
+    f"coalesce({_RATIO_BAND}, {NULL_BAND}) AS band",
+    "coalesce(loan_to_income, 0) AS ratio, shiftright(account_id, 42) AS high_bits",
+    "shiftright(account_id, 21) AS middle_bits",
+    "account_id, risk_tolerance IS NULL AS has_no_tier, coalesce(risk_tolerance, '') AS tier",
+)
+
+
+def _leverage_cells(level: int, figures: str = "") -> str:
+    """SQL for the spine in ordered cells, each with its `copies` and the rows `ahead`, out of `n`.
+
+    Only the cell in which the top quartile starts one level up is divided. All rows on either side
+    of it are lumped together, so each level is one aggregation of the spine with a small result.
+    """
+    cell = f"struct({', '.join(_LEVERAGE_KEY[: level + 1])})"
+    sided = "SELECT *, 0 AS side FROM {account_metrics}"
+    if level:
+        cut = f"""
+            SELECT max(cell) FROM ({_leverage_cells(level - 1)})
+            WHERE {_BELOW_TOP_QUARTILE} BETWEEN ahead AND ahead + copies - 1"""
+        sided = f"""
+            SELECT *, int(coarser > cut) - int(coarser < cut) AS side
+            FROM (SELECT *, struct({", ".join(_LEVERAGE_KEY[:level])}) AS coarser, ({cut}) AS cut
+                  FROM {{account_metrics}})"""
+    return f"""
+        SELECT *, sum(copies) OVER (ORDER BY side, cell ROWS UNBOUNDED PRECEDING) - copies AS ahead,
+               sum(copies) OVER () AS n
+        FROM (SELECT side, if(side = 0, {cell}, NULL) AS cell, {figures} count(*) AS copies
+              FROM ({sided}) GROUP BY ALL)"""
+
+
+_TIER_SUMS = """
+    risk_tolerance, sum(income_level) AS income, count(income_level) AS incomes,
+    sum(loan_amount) AS loan, count(loan_amount) AS loans,
+    sum(loan_to_income) AS leverage, count(loan_to_income) AS leverages,"""
+
 _LEVERAGE_BY_RISK = f"""
-    WITH ratios AS (
-        SELECT loan_to_income, count(*) AS copies FROM {{account_metrics}} GROUP BY ALL
-    ), with_cut AS (
-        SELECT *, (
-            SELECT struct(loan_to_income AS ratio, {_BELOW_TOP_QUARTILE} - ahead AS ties_below)
-            FROM ({_PLACED_RATIOS})
-            WHERE {_BELOW_TOP_QUARTILE} BETWEEN ahead AND ahead + copies - 1
-        ) AS cut
-        FROM {{account_metrics}}
-    ), parts AS (
-        SELECT risk_tolerance, if(loan_to_income <=> cut.ratio, account_id, 0) AS tied_account,
-               cut.ties_below, count(*) AS size, count_if(loan_to_income <=> cut.ratio) AS copies,
-               count_if(cut.ratio IS NOT NULL AND (loan_to_income > cut.ratio) IS NOT FALSE) above,
-               sum(income_level) AS income, count(income_level) AS incomes,
-               sum(loan_amount) AS loan, count(loan_amount) AS loans,
-               sum(loan_to_income) AS leverage, count(loan_to_income) AS leverages
-        FROM with_cut GROUP BY ALL
-    )
-    SELECT risk_tolerance, {_TIER_POSITION}, sum(size) AS accounts,
+    SELECT risk_tolerance, {_TIER_POSITION}, sum(copies) AS accounts,
            {ratio_sql("sum(income)", "sum(incomes)")} AS avg_income,
            {ratio_sql("sum(loan)", "sum(loans)")} AS avg_loan_amount,
            {ratio_sql("sum(leverage)", "sum(leverages)")} AS avg_loan_to_income,
-           sum(above + least(greatest(ahead + copies - ties_below, 0), copies)) / sum(size)
+           sum(least(greatest(ahead + copies - {_BELOW_TOP_QUARTILE}, 0), copies)) / sum(copies)
                AS pct_top_quartile_leverage
-    FROM ({_PLACED_TIES}) GROUP BY risk_tolerance"""
-
-_PLACED_BALANCES = _placed(
-    "balances", "balance DESC", f"coalesce(-{magnitude_band('balance')}, {NULL_BAND})"
-)
+    FROM ({_leverage_cells(len(_LEVERAGE_KEY) - 1, _TIER_SUMS)}) GROUP BY risk_tolerance"""
 
+# Every window spans the balances of one band, or the list of the bands.
 _BALANCE_DECILES = f"""
     WITH balances AS (
-        SELECT balance, count(*) AS copies FROM {{account_snapshot}} GROUP BY balance
+        SELECT balance, coalesce(-{magnitude_band("balance")}, {NULL_BAND}) AS band,
+               count(*) AS copies
+        FROM {{account_snapshot}} GROUP BY balance
+    ), bands AS (
+        SELECT band, sum(sum(copies)) OVER (ORDER BY band) - sum(copies) AS start,
+               sum(sum(copies)) OVER () AS n
+        FROM balances GROUP BY band
+    ), placed AS (
+        SELECT *, start + sum(copies) OVER (PARTITION BY band ORDER BY balance DESC) - copies ahead
+        FROM balances JOIN bands USING (band)
     ), shares AS (
         SELECT tile, balance, {copies_in_tile("tile", DECILES)} AS held
-        FROM (SELECT *, explode({tiles_touched(DECILES)}) AS tile FROM ({_PLACED_BALANCES}))
+        FROM (SELECT *, explode({tiles_touched(DECILES)}) AS tile FROM placed)
     )
     SELECT tile AS balance_decile, sum(held) AS accounts,
            cast(sum(balance * held) AS {MONEY_TOTAL}) AS total_balance,
@@ -134,7 +173,7 @@ _WEALTH_CONCENTRATION = f"""
         FROM {{balance_deciles}}
     )"""
 
-# Braces stand for the qualified names of other views.
+# Braces stand for the qualified names of other views, and for the number of shuffle partitions.
 _DEFINITIONS = {
     "dim_customer": f"SELECT {', '.join(star.CUSTOMER_COLUMNS)} FROM {{staging}}",
     "dim_account": f"SELECT {', '.join(star.ACCOUNT_COLUMNS)} FROM {{staging}}",
@@ -152,8 +191,11 @@ def define_views(source: str, warehouse: Warehouse) -> None:
 
     They take the models' names, so the warehouse must not also hold the models as tables.
     """
+    if lacking := [name for name in MODEL_NAMES if name not in ("staging", *_DEFINITIONS)]:
+        raise NotImplementedError(f"no view is defined for {', '.join(lacking)}")
     renames = ", ".join(star.staging_renames(read_table(warehouse.spark, source).columns))
     warehouse.define_view("staging", f"SELECT {renames} FROM {source}")
     names = {name: warehouse.qualified(name) for name in MODEL_NAMES}
+    partitions = shuffle_partitions(warehouse.spark)
     for name, definition in _DEFINITIONS.items():
-        warehouse.define_view(name, definition.format(**names))
+        warehouse.define_view(name, definition.format(partitions=partitions, **names))

@@ -11,7 +11,7 @@ from bookgauge.plans.views import define_views
 from bookgauge.quality.sql import QUALITY_REPORT, QUARANTINE_EXTRACT
 from bookgauge.sources.dataset import register_extract
 from bookgauge.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same_rows, files_below, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, files_below, plan_of, run_sql
 from tests.rows import account, extract
 
 KPIS = {model.name for model in in_layers("kpis")}
@@ -63,6 +63,11 @@ def test_the_leverage_view_breaks_ties_at_the_cut_by_account(warehouse, incomes)
     assert_same_rows(top.select("risk_tolerance"), expected)
 
 
+def test_the_leverage_view_passes_over_the_spine_once_per_level(views):
+    spine, leverage = map(plan_of, map(views.read, ("account_metrics", "leverage_by_risk")))
+    assert leverage.count("FileScan") == 4 * spine.count("FileScan")
+
+
 def test_a_selective_build_replaces_its_own_tables_and_no_others(built, awkward_dir):
     before = files_by_model(built)
     build.rebuild_from("account_metrics", built)
