@@ -22,17 +22,34 @@ _FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_END = {LF: r"\r?(?:\n|\z)", CRLF: r"(?:\r\n|\z)"}
 
+# Begins a sealed record. Its quote stands within a field, so no sound record begins like this.
+_SEAL = 'sealed"'
+
 
 def split_records(text: ColumnOrName, line_ending: str) -> Column:
     """The records of a text that starts at a record, without their line endings.
 
-    A record with broken quoting ends at the next line ending, so it cannot swallow its neighbours.
+    Where no well-quoted record starts, the text up to the next line ending is a record. A quote
+    that is left open and a stray one further on can together look like one quoted field, though.
+    Nothing in a file tells that apart; whoever knows the true records must `seal` the broken ones.
     """
     end = _RECORD_END[line_ending]
     pattern = rf"(?s)\G(?:\A\uFEFF)?+(?!\z)({_RECORD}|.*?){end}"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
+def seal(record: ColumnOrName) -> Column:
+    """The record; if its quoting is broken, as one line that cannot affect its neighbours."""
+    is_sound = as_column(record).rlike(rf"\A{_RECORD}\z")
+    return F.when(is_sound, as_column(record)).otherwise(F.concat(F.lit(_SEAL), F.hex(record)))
+
+
+def unseal(record: Column) -> Column:
+    """The record as it was before `seal`."""
+    content = F.unhex(F.substring(record, len(_SEAL) + 1, F.length(record))).cast("string")
+    return F.when(record.startswith(_SEAL), F.coalesce(content, record)).otherwise(record)
+
+
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of a record, still quoted, up to the first one whose quoting is broken."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ from bookgauge.sources.deliveries import (
     REJECTS_TABLE,
     SOURCE_TABLE,
     CsvFormat,
+    ParsedRecords,
     delivered_files,
     load_deliveries,
     read_deliveries,
 )
-from bookgauge.sources.folders import literal_glob
-from bookgauge.sources.scratch import materialize
+from bookgauge.sources.scratch import materialize, temporary_tables
 from bookgauge.sources.warehouse import Warehouse
 
+# New deliveries are appended in groups of about this many, which bounds the list of their paths.
+DELIVERIES_AT_ONCE = 10_000
+
 
 def stage_deliveries(
     folder: str, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
@@ -47,26 +52,26 @@ def append_deliveries(
 ) -> DataFrame:
     """Append the CSV files that the stored staging table does not hold yet, and return the table.
 
-    Appended rows carry their `file_name`, which is how a rerun knows them; rows that were there
-    before have none. Rejected records are added to the quarantine, likewise once per file.
+    Appended rows carry their `file_name`, the file's path below the folder, which is how a rerun
+    knows them; rows that were there before have none. Rejected records are added to the quarantine,
+    likewise once per file.
     """
     spark = warehouse.spark
     if "file_name" not in warehouse.read("staging").columns:
         spark.sql(f"ALTER TABLE {warehouse.qualified('staging')} ADD COLUMN file_name string")
-    known = _files_in(warehouse, "staging")
-    new_files = delivered_files(spark, folder).join(known, "file_name", "left_anti")
-    # Naming the new files, one path each, keeps the scan from opening the old ones.
-    paths = [literal_glob(file.path) for file in new_files.select("path").collect()]
-    if not paths:
-        return warehouse.read("staging")
-
-    parsed = read_deliveries(spark, paths, csv_format)
-    if warehouse.has(REJECTS_TABLE):
-        quarantined = _files_in(warehouse, REJECTS_TABLE)
-        warehouse.append(REJECTS_TABLE, parsed.rejected.join(quarantined, "file_name", "left_anti"))
-    else:
-        warehouse.write(REJECTS_TABLE, parsed.rejected)
-    return warehouse.append("staging", stage(parsed.loaded, keep=["file_name"]))
+    with temporary_tables(spark):
+        known = _files_in(warehouse, "staging")
+        new_files = delivered_files(spark, folder).join(known, "file_name", "left_anti")
+        # Naming the new files keeps the scan from opening the old ones.
+        parts = F.collect_list("path").alias("paths")
+        deliveries = materialize(new_files.groupBy("file_name").agg(parts))
+        groups = ceil(deliveries.count() / DELIVERIES_AT_ONCE)
+        for group in range(groups):
+            own = deliveries.where(F.pmod(F.xxhash64("file_name"), F.lit(groups)) == group)
+            if paths := [path for delivery in own.collect() for path in delivery.paths]:
+                with temporary_tables(spark):
+                    _append(read_deliveries(spark, folder, csv_format, only=paths), warehouse)
+    return warehouse.read("staging")
 
 
 def combined_book(staging: DataFrame) -> DataFrame:
@@ -80,5 +85,14 @@ def combined_book(staging: DataFrame) -> DataFrame:
     )
 
 
+def _append(parsed: ParsedRecords, warehouse: Warehouse) -> None:
+    if warehouse.has(REJECTS_TABLE):
+        quarantined = _files_in(warehouse, REJECTS_TABLE)
+        warehouse.append(REJECTS_TABLE, parsed.rejected.join(quarantined, "file_name", "left_anti"))
+    else:
+        warehouse.write(REJECTS_TABLE, parsed.rejected)
+    warehouse.append("staging", stage(parsed.loaded, keep=["file_name"]))
+
+
 def _files_in(warehouse: Warehouse, table: str) -> DataFrame:
     return materialize(warehouse.read(table).select("file_name").dropna().distinct())

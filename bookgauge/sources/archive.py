@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookgauge.functions.csv_text import CRLF
+from bookgauge.functions.csv_text import CRLF, seal
 from bookgauge.operators.joins import spread_join
 from bookgauge.sources.dataset import read_input
-from bookgauge.sources.deliveries import CsvFormat
+from bookgauge.sources.deliveries import ARCHIVED, CsvFormat
 from bookgauge.sources.scratch import scratch_path
 
 # Restored files end their records as RFC 4180 asks.
@@ -18,10 +18,11 @@ RESTORED_FORMAT = CsvFormat(line_ending=CRLF)
 def restore_files(
     records: DataFrame, folder: str, part_bytes: int = RESTORED_FORMAT.whole_file_bytes * 3 // 4
 ) -> None:
-    """Write archived records back as files below `folder/file_name=<name>`, which must be new.
+    """Write archived records back as files below `folder/archived=_<name>`; `folder` must be new.
 
     A file of more than `part_bytes` is written by several tasks, as parts that each start with its
-    header and keep its record order.
+    header and keep its record order. A record with broken quoting is sealed, so it reaches the
+    quarantine whole and alone.
     """
     files = records.groupBy("file_name").agg(
         F.expr("min(record_id) AS header_id"),
@@ -30,11 +31,11 @@ def restore_files(
     parts = "if(record_id = header_id, sequence(0, parts - 1), array(pmod(hash(record_id), parts)))"
     (
         spread_join(records, files, "file_name")
-        .selectExpr("file_name", f"explode({parts}) AS part", "record_id", "csv_text")
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "record_id")
-        .drop("record_id")
-        .write.partitionBy("file_name", "part")
+        .selectExpr("*", f"concat('_', file_name) AS {ARCHIVED}", f"explode({parts}) AS part")
+        .repartition(ARCHIVED, "part")
+        .sortWithinPartitions(ARCHIVED, "part", "record_id")
+        .select(ARCHIVED, "part", seal("csv_text"))
+        .write.partitionBy(ARCHIVED, "part")
         .text(folder, lineSep=RESTORED_FORMAT.line_ending)
     )
 

@@ -4,12 +4,17 @@ Files differ in column order, may lack columns or carry unknown ones, and hold l
 quoted fields. A small file is cut into records by the task that reads it. A large file is read as
 lines by many tasks, and the lines of each record are joined again, so that no task ever has to
 read a large file from start to end.
+
+A delivery is named by its path below the delivery folder. One that was restored from the archive,
+possibly in parts, has the name that it had there.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +26,19 @@ from bookgauge.operators.joins import spread_join
 from bookgauge.operators.ordering import RangedWindow
 from bookgauge.operators.tables import append
 from bookgauge.schema import MONEY_TOTAL, SOURCE_COLUMNS
-from bookgauge.sources.scratch import materialize
+from bookgauge.sources.folders import Folder, literal_glob
+from bookgauge.sources.scratch import materialize, temporary_tables
 from bookgauge.sources.warehouse import Warehouse, quoted, sql_text
 
 SOURCE_TABLE = "source"
 REJECTS_TABLE = "rejected_records"
 REJECTS_SCHEMA = "file_name string, text string, reason string"
 
+# The parts of a restored delivery lie below a folder `archived=_<name>`.
+ARCHIVED = "archived"
+
+_SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?/"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -54,26 +65,30 @@ class ParsedRecords(NamedTuple):
     rejected: DataFrame
 
 
-def delivered_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`file_name`, `path` and `length` of the files at or below the paths, without reading them."""
-    listing = spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
-    return listing.select(_delivery_name(), "path", "length")
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `path` of the files at or below a folder, without reading them."""
+    return _listing(spark, folder).select(_delivery_name(spark, folder), "path")
 
 
 def read_deliveries(
-    spark: SparkSession, paths: str | Sequence[str], csv_format: CsvFormat = CsvFormat()
+    spark: SparkSession,
+    folder: str,
+    csv_format: CsvFormat = CsvFormat(),
+    only: Sequence[str] | None = None,
 ) -> ParsedRecords:
-    """Parse the CSV files at or below the paths."""
+    """Parse the CSV files at or below a folder, or `only` those with the given paths, once."""
+    paths = folder if only is None else [literal_glob(path) for path in only]
+    name = _delivery_name(spark, folder)
 
     def scan(size_filter: str, **options: object) -> DataFrame:
         text = spark.read.text(paths, recursiveFileLookup=True, **options)
         return text.where(f"_metadata.file_size {size_filter}").select(
-            _delivery_name(), "_metadata.file_path", "_metadata.file_block_start", "value"
+            name, "_metadata.file_path", "_metadata.file_block_start", "value"
         )
 
     limit, line_ending = csv_format.whole_file_bytes, csv_format.line_ending
     records = _records_of_whole_files(scan(f"<= {limit}", wholetext=True), line_ending)
-    if not delivered_files(spark, paths).where(f"length > {limit}").isEmpty():
+    if not _listing(spark, paths).where(f"length > {limit}").select("path").isEmpty():
         lines = scan(f"> {limit}", lineSep=line_ending)
         records = append(records, _records_of_lines(lines, line_ending))
     return _parse(records)
@@ -83,8 +98,9 @@ def load_deliveries(
     folder: str, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Replace the source table and the quarantine with a folder's records; report on each file."""
-    parsed = read_deliveries(warehouse.spark, folder, csv_format)
-    stored = warehouse.write_all(**{SOURCE_TABLE: parsed.loaded, REJECTS_TABLE: parsed.rejected})
+    with temporary_tables(warehouse.spark):
+        loaded, rejected = read_deliveries(warehouse.spark, folder, csv_format)
+        stored = warehouse.write_all(**{SOURCE_TABLE: loaded, REJECTS_TABLE: rejected})
     files = delivered_files(warehouse.spark, folder)
     outcomes = append(
         stored[SOURCE_TABLE].selectExpr(
@@ -102,19 +118,29 @@ def load_deliveries(
     )
 
 
-def _delivery_name() -> Column:
-    """A file's own name, or `x` for a delivery that came in parts below a folder `file_name=x`."""
+def _listing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
+
+
+def _delivery_name(spark: SparkSession, folder: str) -> Column:
+    """A file's archived name, or else its path below the part of `folder` that is no pattern."""
 
-    def decoded(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = decoded(decoded("regexp_extract(_metadata.file_path, '/file_name=([^/]+)/', 1)"))
-    return F.expr(f"coalesce(nullif({folder}, ''), {decoded('_metadata.file_name')}) AS file_name")
+    steps = re.sub(_SCHEME_AND_HOST, "", Folder(spark, folder).absolute()).split("/")
+    depth = len(list(takewhile(re.compile(r"(?:\\.|[^*?\[{])+").fullmatch, steps)))
+    path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    below = decoded(F.regexp_replace(path, f"^(?:[^/]+/){{0,{depth}}}", ""))
+    marked = F.regexp_extract("_metadata.file_path", f"/{ARCHIVED}=(_[^/]*)/", 1)
+    archived = decoded(decoded(F.substring(marked, 2, F.length(marked))))
+    return F.when(marked == "", below).otherwise(archived).alias("file_name")
 
 
 def _layout(header: Column) -> Column:
     """A file's number of fields, and the place of each source column among them or 0."""
-    names = F.transform(csv_text.split_fields(header), csv_text.field_value)
+    bare = F.regexp_replace(csv_text.unseal(header), r"\A\uFEFF", "")
+    names = F.transform(csv_text.split_fields(bare), csv_text.field_value)
     wanted = F.expr(f"array({', '.join(sql_text(column.header) for column in SOURCE_COLUMNS)})")
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
     layout = F.struct(F.size(names).alias("width"), places.alias("places"))
@@ -181,9 +207,11 @@ def _parse(records: DataFrame) -> ParsedRecords:
         f"try_cast(cells[{i}] AS {column.sql_type}) AS {quoted(column.header)}"
         for i, column in enumerate(SOURCE_COLUMNS)
     )
+    text = F.when(F.isnotnull("reason"), csv_text.unseal(F.col("text"))).alias("text")
+    stored = materialize(judged.select(*map(F.expr, typed), "file_name", text, "reason"))
     return ParsedRecords(
-        loaded=judged.where("reason IS NULL").selectExpr(*typed, "file_name"),
-        rejected=judged.where("reason IS NOT NULL").select("file_name", "text", "reason"),
+        loaded=stored.where("reason IS NULL").drop("text", "reason"),
+        rejected=stored.where("reason IS NOT NULL").select("file_name", "text", "reason"),
     )
 
 

@@ -14,6 +14,9 @@ from bookgauge.sources.dataset import read_input, table_path
 from bookgauge.sources.scratch import scratch_path
 from bookgauge.sources.warehouse import Warehouse
 
+# The most files in one batch, unless the caller chooses another number.
+FILES_PER_BATCH = 1000
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -24,14 +27,15 @@ def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: in
 
 
 def file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The `path` of each file that lands in or below a folder. The files are not opened."""
+    """The `path` of each file that lands in or below a `folder`. The files are not opened."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.load(folder, "binaryFile", _LISTING_SCHEMA, **options).select("path")
+    files = spark.readStream.load(folder, "binaryFile", _LISTING_SCHEMA, **options)
+    return files.select("path", F.lit(folder).alias("folder"))
 
 
 def files_for_batches(spark: SparkSession, folder: str, batches: int) -> int:
     """How many files at a time divide a folder's backlog into at least that many batches."""
-    return max(1, _count_files(spark, folder) // batches)
+    return min(max(1, _count_files(spark, folder) // batches), FILES_PER_BATCH)
 
 
 def replay(spark: SparkSession, data_dir: str, feed: str, batches: int) -> DataFrame:
@@ -61,7 +65,9 @@ class FirstArrivals(BatchTable):
     def __init__(self, warehouse: Warehouse, name: str, schema: str, key: str) -> None:
         super().__init__(warehouse, name, schema)
         self._key = key
-        self._spans = warehouse.folder / name / "_spans"
+        self._span_folder = warehouse.folder / name / "_spans"
+        recorded = self._span_folder.matches("[0-9]*")
+        self._spans = {tuple(map(int, span.split("_"))) for (span,) in recorded}
 
     def admit(
         self,
@@ -81,8 +87,8 @@ class FirstArrivals(BatchTable):
         low, high = batch.agg(F.min(self._key), F.max(self._key)).first()
         overlapping = set()
         if low is not None:
-            spans = (map(int, name.split("_")) for (name,) in self._spans.matches("[0-9]*"))
-            overlapping = {i for i, first, last in spans if first <= high and last >= low}
-            self._spans.mark(f"{batch_id}_{low}_{high}")
+            overlapping = {i for i, first, last in self._spans if first <= high and last >= low}
+            self._span_folder.mark(f"{batch_id}_{low}_{high}")
+            self._spans.add((batch_id, low, high))
         earlier = self.read(overlapping.intersection(self.finished)).select(self._key)
         return earlier.where(F.col(self._key).between(low, high))

@@ -10,7 +10,6 @@ from bookgauge.schema import ddl
 from bookgauge.session import side_by_side
 from bookgauge.sources.batches import BatchTable
 from bookgauge.sources.deliveries import REJECTS_SCHEMA, CsvFormat, read_deliveries
-from bookgauge.sources.folders import literal_glob
 from bookgauge.sources.warehouse import Warehouse
 from bookgauge.streaming.job import StreamJob
 
@@ -32,8 +31,11 @@ class CsvIngest(StreamJob):
         self.rejects = BatchTable(warehouse, "live_rejects", REJECTS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [literal_glob(row.path) for row in batch.collect()]
-        parsed = read_deliveries(self.warehouse.spark, paths, self._format)
+        files = batch.collect()
+        if not files:
+            return
+        paths = [file.path for file in files]
+        parsed = read_deliveries(self.warehouse.spark, files[0].folder, self._format, only=paths)
         staged = stage(parsed.loaded, keep=["file_name"])
         side_by_side(
             self.warehouse.spark,

@@ -1,6 +1,7 @@
 """Loading CSV files. The corrupted records here are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -84,7 +85,7 @@ def test_a_load_reports_each_file_and_a_rerun_replaces_both_tables(warehouse, tm
         report,
         [
             ("a b.csv", 4, 1, 2, 1, 1.5),
-            ("header.csv", 0, 0, 0, 0, None),
+            ("late/header.csv", 0, 0, 0, 0, None),
             ("packed.csv.gz", 2, 2, 0, 0, 3),
         ],
     )
@@ -102,7 +103,7 @@ def test_a_large_archived_file_is_restored_in_parts_that_load_as_one(spark, tmp_
     records = [(i, "one.csv", text) for i, text in enumerate(csv_records(rows))]
     folder = tmp_path / "restored"
     restore_files(table(spark, "csv_records", records[::-1]), str(folder), part_bytes=3000)
-    assert len(list(folder.glob("file_name=one.csv/part=*"))) > 2
+    assert len(list(folder.glob("archived=_one.csv/part=*"))) > 2
     loaded = read_deliveries(spark, str(folder), RESTORED_FORMAT).loaded
     assert_same_rows(loaded, [(*row, "one.csv") for row in extract(spark, *rows).collect()])
 
@@ -120,3 +121,37 @@ def test_each_file_is_appended_and_quarantined_once(spark, warehouse, tmp_path):
         [(101, None), (101, "first.csv"), (101, "first.csv"), (102, "second.csv")],
     )
     assert_same_rows(warehouse.read("rejected_records").select("text"), [("cut off",), ("x,N/A",)])
+
+
+def test_files_of_one_name_in_two_folders_are_two_deliveries(spark, warehouse, tmp_path):
+    warehouse.write("staging", stage(extract(spark)))
+    for number, month in enumerate(["jan", "feb"]):
+        write_csv(tmp_path / month / "extract.csv", csv_records([account(number)]))
+        staging = intake.append_deliveries(f"{tmp_path}/", warehouse)
+    expected = [(100, "jan/extract.csv"), (101, "feb/extract.csv")]
+    assert_same_rows(staging.select("account_id", "file_name"), expected)
+    assert intake.append_deliveries(f"{tmp_path}/*/*.csv", warehouse).count() == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_each_archived_record_lands_whole_in_one_output(warehouse, tmp_path, whole_file_bytes):
+    files = {
+        "open quote.csv": ['1,"cut off', "20,good", "300,also good", '4000,5 inch"'],
+        "with/line ending": ['1,"cut off\r\n777,tail'],
+        "": ["5,no name"],
+    }
+    header = "Account Activity.balance,Customer Profile.address"
+    texts = [(name, text) for name, own in files.items() for text in (header, *own)]
+    archive = table(warehouse.spark, "csv_records", [(i, *row) for i, row in enumerate(texts)])
+    restore_files(archive, str(tmp_path / "restored"))
+    csv_format = replace(RESTORED_FORMAT, whole_file_bytes=whole_file_bytes)
+    assert_same_rows(
+        load_deliveries(str(tmp_path / "restored"), warehouse, csv_format),
+        [
+            ("open quote.csv", 4, 2, 2, 0, 320),
+            ("with/line ending", 1, 0, 1, 0, None),
+            ("", 1, 1, 0, 0, 5),
+        ],
+    )
+    broken = [(name, text) for name, text in texts if '"' in text]
+    assert_same_rows(warehouse.read("rejected_records").drop("reason"), broken)
