@@ -16,7 +16,8 @@ from bookgauge.dashboard.refresh import refresh_page
 from bookgauge.dashboard.selections import Selection
 from bookgauge.directory import PACKAGES, all_queries, queries_of
 from bookgauge.errors import BookgaugeError, ChecksFailedError
-from bookgauge.feeds import monthly
+from bookgauge.feeds.editions import risk_editions
+from bookgauge.feeds.monthly import merge_by_month
 from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.functions.csv_text import CRLF, LF
 from bookgauge.plans import build, intake
@@ -29,7 +30,7 @@ from bookgauge.schema import UPDATE_SCHEMA
 from bookgauge.session import start_session
 from bookgauge.sources.deliveries import SOURCE_TABLE, CsvFormat, load_deliveries
 from bookgauge.sources.warehouse import Warehouse, read_table
-from bookgauge.streaming.arrivals import feed_stream, file_stream
+from bookgauge.streaming.arrivals import FILES_PER_BATCH, feed_stream, file_stream
 from bookgauge.streaming.deliveries import CsvIngest
 from bookgauge.streaming.postings import DailyNetFlow, ThresholdAlerts
 from bookgauge.streaming.updates import LiveAccounts, QualityMonitor, SegmentOverview
@@ -123,8 +124,8 @@ def _merge(options: Namespace) -> None:
     warehouse = _warehouse(options)
     book = warehouse.read("staging")
     updates = warehouse.spark.read.schema(UPDATE_SCHEMA).parquet(options.updates)
-    monthly.merge_by_month(Snapshot(warehouse, "accounts", book), updates)
-    _show(monthly.risk_editions(book, updates, warehouse).orderBy("batch_month", ascending=False))
+    merge_by_month(Snapshot(warehouse, "accounts", book), updates)
+    _show(risk_editions(book, updates, warehouse).orderBy("batch_month", ascending=False))
 
 
 def _watch(options: Namespace) -> None:
@@ -148,16 +149,12 @@ def _sql(options: Namespace) -> None:
     """Run a SQL statement in the schema."""
     warehouse = _warehouse(options)
     warehouse.spark.catalog.setCurrentDatabase(warehouse.schema)
-    _show(warehouse.spark.sql(options.statement))
+    _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[options.name](_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](_session(), options.data_dir), options)
 
 
 def _list(options: Namespace) -> None:
@@ -190,6 +187,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _parser() -> ArgumentParser:
     target = ArgumentParser(add_help=False)
     target.add_argument("--schema", default="book", help="catalog schema (default: %(default)s)")
@@ -206,7 +210,10 @@ def _parser() -> ArgumentParser:
 
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
 
     parser = ArgumentParser(prog="bookgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -235,17 +242,16 @@ def _parser() -> ArgumentParser:
     for name in ("--risk", "--region", "--product"):
         page.add_argument(name, nargs="+", default=(), help="chosen values (default: all)")
 
-    command("merge", _merge, target).add_argument("updates", help="Parquet files of the whole feed")
+    command("merge", _merge, target).add_argument("updates", help="Parquet files of updates")
     command("watch", _watch, csv, stream, target)
     follower = command("follow", _follow, stream, target)
     follower.add_argument("job", choices=FEED_JOBS)
     follower.add_argument("folder", help="folder of the feed's Parquet files")
 
-    command("sql", _sql, target).add_argument("statement")
+    command("sql", _sql, target, result).add_argument("statement")
 
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder of the input tables")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
     command("list", _list)
     return parser

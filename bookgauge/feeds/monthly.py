@@ -1,65 +1,33 @@
-"""Working through the update feed one calendar month at a time.
-
-A batch is what arrived in one month and has not been processed yet. Its id is the time of its last
-arrival, in microseconds, so a run in the middle of a month leaves the rest to the next run.
-"""
+"""Working through the update feed one calendar month at a time."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.feeds import state
-from bookgauge.feeds.running_totals import RunningTotals
 from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.functions.columns import month_of
 from bookgauge.operators.distribution import concentration, valid_balances
 from bookgauge.operators.joins import spread_join
 from bookgauge.operators.tables import append, small_table
-from bookgauge.operators.totals import figures, totals
-from bookgauge.sources.scratch import materialize
-from bookgauge.sources.warehouse import Warehouse
-
-_MICROSECOND = timedelta(microseconds=1)
+from bookgauge.sources.scratch import materialize, temporary_tables
 
 
 def merge_by_month(snapshot: Snapshot, updates: DataFrame) -> DataFrame:
-    """Merge the updates that have arrived since the last run, compact, and return the snapshot."""
-    batches, batch_ids = _new_batches(updates, snapshot.last_batch)
-    for batch_id in batch_ids:
-        snapshot.merge(batch_id, batches.where(F.col("batch_id") == batch_id))
-    snapshot.compact()
-    return snapshot.read()
+    """Merge updates in one batch per month of arrival, compact, and return the snapshot.
 
-
-def risk_editions(extract: DataFrame, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the risk-tier KPIs after each new batch, and return each month's last edition.
-
-    A run goes on after the last stored edition, and reads the book once however many months it
-    has to catch up.
+    `updates` may be the whole feed or any part of it. An update is merged if it is newer than what
+    the snapshot holds for its account, whenever it arrived, so no order of runs can lose one.
     """
-    by = ["risk_tolerance"]
-    kpis = figures(
-        *("accounts", "total_balance", "total_loan_amount", "avg_net_flow"),
-        weighted_avg_interest_rate="loan_weighted_rate",
-    )
-    running = RunningTotals(warehouse, "monthly_portfolio_by_risk", extract, by, kpis)
-    done = max(running.editions.finished, default=None)
-    batches, batch_ids = _new_batches(updates, done)
-    if batch_ids:
-        earlier = updates.where(~_arrived_after(done)).selectExpr(*state.VERSION_COLUMNS)
-        known = append(state.opening_versions(extract), earlier)
-        moved = materialize(totals(state.movements(known, batches), ["batch_id", *by]))
-        for batch_id in batch_ids:
-            running.advance(batch_id, partial(moved.where, f"batch_id = {batch_id}"))
-
-    newest = {_last_arrival(i).date().replace(day=1): i for i in running.editions.finished}
-    months = small_table(warehouse.spark, newest.items(), "batch_month date, batch_id bigint")
-    editions = warehouse.spark.table(running.editions.table)
-    return months.join(editions, "batch_id").drop("batch_id", "totals")
+    monthly = state.last_updates(updates.withColumn("month", month_of("received_at")), ["month"])
+    with temporary_tables(updates.sparkSession):
+        # Sorted by month, the stored table lets the scan of one batch skip the others.
+        fresh = materialize(snapshot.not_yet_held(monthly).sortWithinPartitions("month"))
+        for (month,) in sorted(fresh.select("month").distinct().collect()):
+            snapshot.merge(snapshot.next_batch, fresh.where(F.col("month") == month))
+    snapshot.compact()
+    return snapshot.read()
 
 
 def concentration_trend(extract: DataFrame, updates: DataFrame) -> DataFrame:
@@ -92,25 +60,3 @@ def concentration_trend(extract: DataFrame, updates: DataFrame) -> DataFrame:
     return trend.fillna({"accounts": 0}).select(
         "month_start", "accounts", "total_balance", "top_10_share", "gini"
     )
-
-
-def _new_batches(updates: DataFrame, done: int | None) -> tuple[DataFrame, list[int]]:
-    """Each account's last update in each batch after `done`, and the ids of those batches."""
-    arrivals = updates.where(_arrived_after(done)).withColumn("month", month_of("received_at"))
-    ends = arrivals.groupBy("month").agg(F.max("received_at")).collect()
-    batch_of = {month: (end - datetime.min) // _MICROSECOND for month, end in ends}
-    ids = small_table(updates.sparkSession, batch_of.items(), "month date, batch_id bigint")
-    # There is one id per calendar month, and a shuffle on so few keys would be badly skewed.
-    reduced = state.last_updates(arrivals.join(F.broadcast(ids), "month"), ["batch_id"])
-    # Sorted by batch, the stored table lets the scan of one batch skip the others.
-    return materialize(reduced.sortWithinPartitions("batch_id")), sorted(batch_of.values())
-
-
-def _last_arrival(batch_id: int) -> datetime:
-    return datetime.min + batch_id * _MICROSECOND
-
-
-def _arrived_after(batch_id: int | None) -> Column:
-    if batch_id is None:
-        return F.lit(True)
-    return F.expr(f"received_at > TIMESTAMP_NTZ '{_last_arrival(batch_id)}'")

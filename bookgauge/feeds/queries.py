@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookgauge.feeds import bridge, history, monthly, postings
+from bookgauge.feeds import bridge, editions, history, monthly, postings
 from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.sources.dataset import read_extract, read_postings, read_updates
 from bookgauge.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_portfolio_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One edition of the risk-tier KPIs for each month in which updates arrived."""
     extract, updates = read_extract(spark, data_dir), read_updates(spark, data_dir)
-    return monthly.risk_editions(extract, updates, Warehouse.scratch(spark))
+    return editions.risk_editions(extract, updates, Warehouse.scratch(spark))
 
 
 def monthly_concentration_trend(spark: SparkSession, data_dir: str) -> DataFrame:

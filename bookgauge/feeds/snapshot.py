@@ -10,6 +10,7 @@ from bookgauge.feeds import state
 from bookgauge.operators.joins import estimated_bytes
 from bookgauge.operators.tables import append
 from bookgauge.schema import UPDATE_SCHEMA
+from bookgauge.sources.account_files import AccountFiles, Touched, laid_out_by_account
 from bookgauge.sources.batches import BatchTable
 from bookgauge.sources.warehouse import Warehouse
 
@@ -59,22 +60,33 @@ class Snapshot:
         schema = StructType([fields[column] for column in state.VERSION_COLUMNS])
         self._bases = BatchTable(warehouse, f"{name}_bases", schema)
         self._changes = BatchTable(warehouse, f"{name}_changes", schema)
+        self._files: dict[tuple[BatchTable, int], AccountFiles] = {}
         if opening is not None and not self._bases.finished:
-            self._bases.write_once(OPENING_BATCH, lambda: state.opening_versions(opening))
+            _store(self._bases, OPENING_BATCH, state.opening_versions(opening))
         self._publish()
 
     @property
-    def last_batch(self) -> int | None:
-        """The id of the newest merged batch, if there is one."""
-        return max(self._changes.finished, default=None)
+    def next_batch(self) -> int:
+        """The id after that of the newest merged batch."""
+        return max(self._changes.finished[-1:], default=OPENING_BATCH) + 1
 
     def read(self) -> DataFrame:
         """The rows of the open accounts, each with the `last_update_id` that supplied it."""
         return self._warehouse.read(self._name)
 
+    def not_yet_held(self, updates: DataFrame) -> DataFrame:
+        """Those of a few updates per account that are newer than the account's current version."""
+        if not self._changes.finished:
+            return updates
+        version = F.struct("changed_at", "update_id")
+        merged = self._versions().where("update_id IS NOT NULL")
+        held = merged.groupBy("account_id").agg(F.max(version).alias("held"))
+        compared = updates.join(held, "account_id", "left")
+        return compared.where(F.isnull("held") | (version > F.col("held"))).drop("held")
+
     def merge(self, batch_id: int, updates: DataFrame) -> None:
         """Take in a batch of updates. Ids ascend from 0, and a repeated one changes nothing."""
-        self._changes.write_once(batch_id, lambda: state.last_updates(updates))
+        _store(self._changes, batch_id, state.last_updates(updates))
         if self._pending == [batch_id]:
             self._publish()
         if len(self._pending) >= self._compact_after and self._is_worth_compacting():
@@ -83,14 +95,23 @@ class Snapshot:
     def compact(self) -> None:
         """Write the snapshot as one table, so that reading it is a plain scan again."""
         if self._pending:
-            versions = self._versions_before(self._pending[-1] + 1)
-            self._bases.write_once(self._pending[-1], lambda: state.newest_versions(versions))
+            _store(self._bases, self._pending[-1], state.newest_versions(self._versions()))
             self._publish()
 
     def movements(self, batch_id: int) -> DataFrame:
-        """The signed rows that a merged batch added to the book and took out of it."""
+        """The signed rows that a merged batch added to the book and took out of it.
+
+        Of the base and the batches since, only the files that hold the batch's accounts are read.
+        """
         batch = self._changes.read([batch_id]).withColumn("batch_id", F.lit(batch_id))
-        return state.movements(self._versions_before(batch_id), batch)
+        self._files = {
+            (table, i): self._files.get((table, i)) or AccountFiles(table.read([i]))
+            for table, ids in self._parts_before(batch_id).items()
+            for i in ids
+        }
+        touched = Touched(batch)
+        versions = (files.read(touched) for files in self._files.values())
+        return state.movements(append(self._bases.read([]), *versions), batch)
 
     @property
     def _base(self) -> int:
@@ -105,13 +126,21 @@ class Snapshot:
         base, pending = self._bases.latest(), self._changes.read(self._pending)
         return estimated_bytes(pending) >= COMPACTION_SHARE * estimated_bytes(base)
 
-    def _versions_before(self, batch_id: int) -> DataFrame:
+    def _parts_before(self, batch_id: int) -> dict[BatchTable, list[int]]:
         base = [i for i in self._bases.finished if i < batch_id][-1:]
         folded = max(base, default=OPENING_BATCH)
         since = [i for i in self._changes.finished if folded < i < batch_id]
-        return append(self._bases.read(base), self._changes.read(since))
+        return {self._bases: base, self._changes: since}
+
+    def _versions(self) -> DataFrame:
+        parts = self._parts_before(self.next_batch)
+        return append(*(table.read(ids) for table, ids in parts.items()))
 
     def _publish(self) -> None:
         tables = {"bases": self._bases.table, "changes": self._changes.table}
         view = _MERGING_VIEW if self._pending else _BASE_VIEW
         self._warehouse.define_view(self._name, view.format(base=self._base, **tables))
+
+
+def _store(table: BatchTable, batch_id: int, versions: DataFrame) -> None:
+    table.write_once(batch_id, lambda: laid_out_by_account(versions))

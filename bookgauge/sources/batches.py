@@ -27,13 +27,15 @@ class BatchTable:
         self._schema = fields.toNullable()
         markers = self._folder.matches(f"batch_id=*/{SUCCESS_MARKER}")
         self._finished = {int(partition.partition("=")[2]) for partition, _ in markers}
+        # A known table can lack only the batch that was being published when a job stopped.
+        unpublished = self.finished[-1:] if warehouse.has(name) else self.finished
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} "
             f"({self._schema.toDDL()}, batch_id bigint) "
             f"USING parquet PARTITIONED BY (batch_id) LOCATION {sql_text(self._folder.path)}"
         )
-        if self._finished:
-            self._publish(self._finished)
+        if unpublished:
+            self._publish(unpublished)
 
     @property
     def finished(self) -> list[int]:
@@ -52,8 +54,9 @@ class BatchTable:
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        paths = [self._path(i) for i in (self.finished if batch_ids is None else batch_ids)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        if batch_ids is None:
+            return self._spark.table(self.table).drop("batch_id")
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, batch_ids))
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch; none before the first one."""

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bookgauge.sources.scratch import temporary_tables
 from bookgauge.sources.warehouse import Warehouse
 
 
@@ -38,10 +39,14 @@ class StreamJob(ABC):
         """Run at an interval such as `1 minute`, or else until the backlog is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.folder / "_checkpoints" / self.name
-        writer = stream.select(*self.columns).writeStream.foreachBatch(self.process)
+        writer = stream.select(*self.columns).writeStream.foreachBatch(self._process_and_tidy)
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.warehouse.spark):
+            self.process(batch, batch_id)

@@ -9,6 +9,7 @@ from bookgauge.feeds.postings import contributions
 from bookgauge.operators.joins import fits_broadcast, spread_join
 from bookgauge.plans.star import with_net_flow
 from bookgauge.schema import MONEY, MONEY_TOTAL
+from bookgauge.sources.account_files import AccountFiles, Touched, laid_out_by_account
 from bookgauge.sources.batches import Editions
 from bookgauge.sources.scratch import materialize
 from bookgauge.sources.warehouse import Warehouse
@@ -31,19 +32,21 @@ _ALERT_SCHEMA = (
 class AccountAttribute:
     """One value of a column per account, stored once, to be looked up for every batch.
 
-    Where an account's extract rows disagree, the smallest value counts.
+    Where an account's extract rows disagree, the smallest value counts. A batch reads only the
+    files that hold its accounts.
     """
 
     def __init__(self, extract: DataFrame, column: str) -> None:
         known = extract.dropna(subset=["account_id", column]).groupBy("account_id")
-        self._values = materialize(known.agg(F.min(column).alias(column)))
+        values = known.agg(F.min(column).alias(column))
+        self._files = AccountFiles(materialize(laid_out_by_account(values)))
 
     def added_to(self, postings: DataFrame) -> DataFrame:
         """A batch of postings with the value; null where the account has none."""
         accounts = postings.select("account_id")
-        values = self._values
+        values = self._files.read(Touched(accounts))
         if fits_broadcast(accounts) and not fits_broadcast(values):
-            # A small batch must not cause a shuffle of the whole book.
+            # A small batch must not cause a shuffle of all those files.
             values = values.join(F.broadcast(accounts), "account_id", "left_semi")
         return spread_join(postings, values, "account_id", "left")
 

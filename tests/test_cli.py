@@ -52,6 +52,8 @@ def test_views_follow_the_source_that_they_were_last_given(spark, tmp_path, caps
         assert main(["views", "--source-path", str(tmp_path / region), *target]) == 0
         assert main(["sql", "SELECT region FROM account_metrics", *target]) == 0
         assert region in capsys.readouterr().out
+    assert main(["sql", "SELECT * FROM range(99)", "--output", str(tmp_path / "out"), *target]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 99
 
 
 def test_a_query_is_listed_and_can_be_written_out(spark, sample_dir, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """The stored snapshot and the monthly editions under lateness, repeats and stops."""
 
 from datetime import date
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,7 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bookgauge.feeds import monthly, sql
+from bookgauge.feeds.editions import risk_editions
 from bookgauge.feeds.snapshot import Snapshot
+from bookgauge.sources.batches import BatchTable, Editions
 from bookgauge.sources.dataset import read_extract, read_updates
 from tests.compare import assert_matches_sql, assert_same_rows, files_below, plan_of
 from tests.rows import account, extract, table, update
@@ -72,13 +75,51 @@ def test_a_merge_in_the_middle_of_a_month_loses_none_of_it(spark, warehouse, awk
 
 def test_a_restart_adds_editions_and_leaves_the_finished_ones(spark, warehouse, awkward_dir):
     book, feed = read_extract(spark, awkward_dir), read_updates(spark, awkward_dir)
-    early = monthly.risk_editions(book, feed.where(MID_FEBRUARY), warehouse)
+    early = risk_editions(book, feed.where(MID_FEBRUARY), warehouse)
     assert early.agg(F.max("batch_month")).first()[0] == date(2025, 2, 1)
     early_files = files_below(warehouse.folder.path)
 
-    editions = monthly.risk_editions(book, feed, warehouse)
+    editions = risk_editions(book, feed, warehouse)
     assert_matches_sql(editions, awkward_dir, sql.INCREMENTAL_PORTFOLIO_BY_RISK)
     all_files = files_below(warehouse.folder.path)
     assert early_files < all_files
-    monthly.risk_editions(book, feed, warehouse)
+    risk_editions(book, feed, warehouse)
     assert files_below(warehouse.folder.path) == all_files
+
+
+def test_a_feed_cut_at_any_rows_gives_the_results_of_one_run(spark, warehouse, awkward_dir):
+    book, feed = read_extract(spark, awkward_dir), read_updates(spark, awkward_dir).collect()
+    Random(0).shuffle(feed)
+    for part in (feed[:50], feed[:120], feed[100:]):
+        arrived = updates(spark, *part)
+        merged = monthly.merge_by_month(Snapshot(warehouse, "accounts", book), arrived)
+        editions = risk_editions(book, arrived, warehouse)
+    assert_matches_sql(merged, awkward_dir, sql.SNAPSHOT_UPSERT)
+    assert_matches_sql(editions, awkward_dir, sql.INCREMENTAL_PORTFOLIO_BY_RISK)
+
+
+def test_a_row_that_lands_after_its_month_restates_the_editions(spark, warehouse, monkeypatch):
+    def run(*rows):
+        monthly.merge_by_month(Snapshot(warehouse, "accounts", book), updates(spark, *rows))
+        editions = risk_editions(book, updates(spark, *rows), warehouse)
+        return {row.batch_month.month: row.total_balance for row in editions.collect()}
+
+    def stop_before_march(editions, batch_id, compute):
+        if len(editions.finished) == 3:
+            raise InterruptedError("stopped on purpose")
+        BatchTable.write_once(editions, batch_id, compute)
+
+    book = extract(spark, account(1), account(2, balance=100))
+    first = update(1, 101, "2025-01-10", balance=20), update(2, 102, "2025-03-01", balance=300)
+    assert run(*first) == {1: 120, 3: 320}
+
+    at_the_same_time = update(3, 101, "2025-01-10", balance=5000)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Editions, "write_once", stop_before_march)
+        run(*first, at_the_same_time)
+    assert run() == {1: 5100, 3: 5300}
+    assert_same_rows(balances(Snapshot(warehouse, "accounts")), [(101, 5000, 3), (102, 300, 2)])
+
+    without_account = update(4, None, "2025-02-01")
+    later = update(5, 101, "2025-04-01", balance=7)
+    assert run(without_account, later) == {1: 5100, 2: 5100, 3: 5300, 4: 307}

@@ -6,15 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bookgauge.feeds.snapshot import Snapshot
 from bookgauge.sources.dataset import read_extract, read_updates
+from bookgauge.sources.deliveries import CsvFormat
+from bookgauge.sources.warehouse import Warehouse
 from bookgauge.streaming import sql
 from bookgauge.streaming.arrivals import FirstArrivals, feed_stream, file_stream
 from bookgauge.streaming.deliveries import CsvIngest
-from bookgauge.streaming.postings import DailyNetFlow, ThresholdAlerts
+from bookgauge.streaming.postings import AccountAttribute, DailyNetFlow, ThresholdAlerts
 from bookgauge.streaming.queries import stream_account_metrics
 from bookgauge.streaming.updates import LiveAccounts, QualityMonitor, SegmentOverview
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import account, csv_records, table, update, write_csv
+from tests.compare import assert_matches_sql, assert_same_rows, files_below
+from tests.rows import account, csv_records, extract, table, update, write_csv
 
 
 def stop_after_first_batch(job, stream):
@@ -95,3 +98,30 @@ def test_only_batches_with_overlapping_ids_are_read_again(spark, warehouse):
         # Deliberately corrupted for the test: reading this batch again would fail.
         Path(file.removeprefix("file:")).write_text("not Parquet")
     assert_same_rows(seen.admit(2, spark.range(18, 22)), [(20,), (21,)])
+
+
+def test_a_small_batch_reads_only_the_files_of_its_accounts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    book = extract(session, *map(account, range(400)))
+    batch = table(session, "account_updates", [update(1, 105, "2025-01-01", balance=3)])
+
+    looked_up = AccountAttribute(book, "age").added_to(batch)
+    assert len(looked_up.inputFiles()) == 1
+    assert_same_rows(looked_up.select("age"), [(40,)])
+
+    snapshot = Snapshot(Warehouse.scratch(session), "accounts", book)
+    snapshot.merge(0, batch)
+    movements = snapshot.movements(0)
+    assert sum("accounts_bases" in file for file in movements.inputFiles()) == 1
+    assert_same_rows(movements.select("copies", "balance"), [(1, 3), (-1, 10)])
+
+
+def test_a_stream_keeps_no_intermediate_table_after_a_batch(spark, tmp_path):
+    session = spark.newSession()
+    warehouse = Warehouse.open(session, "tidy_stream", str(tmp_path / "tables"))
+    write_csv(tmp_path / "inbox" / "large.csv", csv_records([account(1)]))
+    before = files_below(spark.conf.get("spark.checkpoint.dir"))
+    job = CsvIngest(warehouse, CsvFormat(whole_file_bytes=0))
+    assert job.catch_up(file_stream(session, str(tmp_path / "inbox"), 1)).count() == 1
+    assert files_below(spark.conf.get("spark.checkpoint.dir")) == before
