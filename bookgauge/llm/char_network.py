@@ -105,7 +105,7 @@ class CharNetwork(NamedTuple):
 def train_network(
     snippets: Sequence[Snippet], positive: np.ndarray, steps: int = 700, batch_size: int = 64
 ) -> CharNetwork:
-    """Adam on random batches, with a falling learning rate. The same input gives the same weights."""
+    """Adam on random batches, with a falling learning rate and a fixed seed."""
     random = np.random.default_rng(0)
     network, parts = CharNetwork.untrained(random), symbols_of(snippets)
     means, squares = ([np.zeros_like(layer) for layer in network] for _ in range(2))

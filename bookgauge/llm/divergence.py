@@ -57,7 +57,7 @@ class CharacterClass(IntEnum):
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's counts of character classes, and of its common `words` followed by all others."""
+    """A language's counts of character classes, and of its common `words` and then the rest."""
 
     language: str | None
     class_counts: np.ndarray

@@ -49,7 +49,8 @@ FURNITURE_WORDS = set(
     masthead banner footer contentinfo copyright sidebar aside complementary widget related
     recommended cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe
     signup login search ad ads advert adverts advertisement advertising adsbygoogle sponsor
-    sponsored promo share sharing social comment comments reply replies respond discussion""".split()
+    sponsored promo share sharing social comment comments reply replies respond
+    discussion""".split()
 )
 
 # Words by which they mark the article itself, and words that only describe a layout or a topic.

@@ -37,7 +37,7 @@ BITS_PER_DOUBLING = 4.0
 
 @dataclass(frozen=True)
 class Language:
-    """A language's automaton, and the bits for a phrase: a place in the reference, or a new byte."""
+    """A language's automaton, and the bits that name a place in its reference or a new byte."""
 
     name: str
     automaton: SuffixAutomaton
@@ -106,7 +106,8 @@ def _identify(texts: pa.Array, languages: list[Language]) -> Columns:
     letters = letters_only(texts)
     block_counts = -(-letters.lengths // BLOCK_BYTES)
     numbers = ranges(np.zeros(count, np.int64), block_counts)
-    sizes = np.minimum(np.repeat(letters.lengths, block_counts) - numbers * BLOCK_BYTES, BLOCK_BYTES)
+    remaining = np.repeat(letters.lengths, block_counts) - numbers * BLOCK_BYTES
+    sizes = np.minimum(remaining, BLOCK_BYTES)
     blocks = Ragged.of_lengths(sizes, block_counts)
     padded = np.full((len(sizes), BLOCK_BYTES), PADDING, np.uint8)
     padded[np.arange(BLOCK_BYTES) < sizes[:, None]] = letters.values

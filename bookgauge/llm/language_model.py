@@ -40,7 +40,7 @@ FIXED_POINT = 2.0**40
 
 @dataclass(frozen=True)
 class Units:
-    """What the network predicts: the end, common words, endings of other words, and all the rest."""
+    """What the network predicts: the end, common words, endings of other words, and the rest."""
 
     words: pa.Array
     endings: pa.Array

@@ -31,7 +31,7 @@ def compile_lexicon(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
     states: dict[tuple, int] = {(): 0}
 
     def state_after(entries: list[Entry], depth: int) -> tuple[int, tuple[int, ...]]:
-        """The state after the bytes that the entries share, and the ids that they all begin with."""
+        """The state after the bytes that the entries share, and the ids that all begin with."""
         arcs = []
         for byte, group in groupby(entries, lambda entry: entry[0][depth]):
             below = list(group)

@@ -35,7 +35,7 @@ _supply_lock = threading.Lock()
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
-    """The text as the operators see it: empty for null, with U+FFFD for bytes that are not UTF-8."""
+    """The text as operators see it: empty for null, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(as_column(text), F.lit("")))
 
 
@@ -65,7 +65,7 @@ def add_columns(
     compute: Callable[[Iterator[pa.Array]], Iterable[Columns]],
     argument: Column,
 ) -> DataFrame:
-    """Add the columns of `schema`, which `compute` derives in order from the values of `argument`."""
+    """Add the columns of `schema`, which `compute` derives in order from `argument`."""
     supply_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)

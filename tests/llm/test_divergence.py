@@ -22,7 +22,8 @@ def without_common_words(words):
 
 
 def test_distances_worked_by_hand():
-    distances = jensen_shannon(np.array([[3, 3, 0], [0, 0, 9], [0, 2, 2], [0, 0, 0]]), np.array([1, 1, 0]))
+    histograms = np.array([[3, 3, 0], [0, 0, 9], [0, 2, 2], [0, 0, 0]])
+    distances = jensen_shannon(histograms, np.array([1, 1, 0]))
     assert distances == pytest.approx([0, 1, 0.5**0.5, np.nan], nan_ok=True)
 
 
@@ -64,7 +65,8 @@ def test_each_histogram_rejects_its_own_junk_unless_the_text_is_too_short(spark,
 
 def test_copies_of_one_text_count_once_in_a_reference(spark):
     texts = [*map(prose, range(20)), without_common_words(100).upper()]
-    (once,), (often,) = (fit_references(documents(spark, texts + texts[-1:] * n), 4) for n in (0, 60))
+    (once,) = fit_references(documents(spark, texts), 4)
+    (often,) = fit_references(documents(spark, texts + texts[-1:] * 60), 4)
     assert once.words == often.words
     assert np.array_equal(once.word_counts, often.word_counts)
     assert np.array_equal(once.class_counts, often.class_counts)

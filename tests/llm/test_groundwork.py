@@ -44,13 +44,15 @@ def test_a_group_arrives_whole_and_in_order_across_batches(spark):
 
 
 def test_words_are_counted_exactly_for_each_label(odd_docs):
-    expected = Counter((row.lang, word) for row in odd_docs.collect() for word in words_of(row.text))
+    rows = odd_docs.collect()
+    expected = Counter((row.lang, word) for row in rows for word in words_of(row.text))
     counts = count_words(odd_docs, split_lowered, "lang")
     assert_same_rows(counts, [(*key, count) for key, count in expected.items()])
 
 
 def test_words_that_tie_are_common_together_or_not_at_all(spark):
-    counts = table(spark, "word string, count bigint", [("a", 5), ("b", 3), ("c", 3), ("x" * 99, 9)])
+    rows = [("a", 5), ("b", 3), ("c", 3), ("x" * 99, 9)]
+    counts = table(spark, "word string, count bigint", rows)
     assert commonest(counts, 2)["word"].to_pylist() == ["a"]
     assert commonest(counts, 3)["word"].to_pylist() == ["a", "b", "c"]
 

@@ -33,7 +33,8 @@ def test_the_automaton_finds_the_longest_matches(size):
     lanes = np.array([list(text.ljust(60, bytes([PADDING]))) for text in texts], np.uint8).T
     automaton = SuffixAutomaton.of(reference)
     assert automaton.states <= 2 * size + 1
-    assert automaton.count_phrases(lanes).tolist() == [phrases_by_search(t, reference) for t in texts]
+    expected = [phrases_by_search(text, reference) for text in texts]
+    assert automaton.count_phrases(lanes).tolist() == expected
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):

@@ -36,8 +36,8 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
             total -= np.logaddexp(0, [-odds[unit], *odds[noise[i // NOISE_GROUP]]]).sum()
         return total
 
-    steps = 1e-6 * np.eye(len(network.weights))
-    slopes = [(objective(network.weights + d) - objective(network.weights - d)) / 2e-6 for d in steps]
+    start, steps = network.weights, 1e-6 * np.eye(len(network.weights))
+    slopes = [(objective(start + step) - objective(start - step)) / 2e-6 for step in steps]
     assert network.gradient(trigrams, noise) == pytest.approx(slopes, abs=1e-4)
 
 
@@ -46,7 +46,7 @@ def test_the_units_after_every_context_sum_to_one():
     assert chances.reshape(25, 5).sum(axis=1) == pytest.approx(1, abs=1e-6)
 
 
-def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, sample_dir, sample_docs):
+def test_exact_counts_are_beaten_on_held_out_texts(spark, sample_dir, sample_docs):
     scores = log_bilinear_scores(spark, sample_dir)
     assert_matches_sql(scores, sample_docs, UNIGRAM_SCORES)
     gain = scores.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]

@@ -58,7 +58,8 @@ def test_the_gradient_is_that_of_the_loss():
     gradients = network.gradients(char_network.symbols_of(SNIPPETS), positive)
     for name, gradient in gradients._asdict().items():
         step = rng.normal(0, 1e-7, gradient.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx(np.sum(gradient * step), 1e-4)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx(np.sum(gradient * step), 1e-4)
 
 
 def test_tiles_and_neighbours_do_not_change_a_margin(scanner, monkeypatch):
@@ -87,7 +88,8 @@ def test_the_network_adds_tokens_that_no_pattern_knows(scanner):
     rng = Random(0)
     for prefix in ("ghp_", "npm_", "sk-", ""):
         token = prefix + "".join(rng.choices(ascii_letters + digits, k=36))
-        assert spans_in(scanner, f"Log in with {token}.", "model") == [("model", 12, 12 + len(token))]
+        found = spans_in(scanner, f"Log in with {token}.", "model")
+        assert found == [("model", 12, 12 + len(token))]
     harmless = (
         "Write to jane.42@mail8.example.com or call +1 (555) 555-0100 about getElementsByName, "
         "docs/chapter12/index.html and 4000123412341234 from 192.168.100.200 on 2025-03-04T10:00."

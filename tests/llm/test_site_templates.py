@@ -71,7 +71,7 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(at_scale):
 
 def test_every_odd_page_gets_a_text(spark):
     long = prose("long", 200_000)
-    rows = [(1, None, "<p>a"), (None, "", None), (2, "not a url", ""), (3, "//x.test", f"<p>{long}")]
+    rows = [(1, None, "<p>a"), (None, "", None), (2, "no url", ""), (3, "//x.test", f"<p>{long}")]
     pages = with_clashes(table(spark, PAGES, rows * 2), "host template text row article")
     extracted = extract_main_text(pages, learn_templates(pages))
     expected = [(1, "a", "clash"), (None, "", "clash"), (2, "", "clash"), (3, long, "clash")]

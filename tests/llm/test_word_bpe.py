@@ -71,7 +71,8 @@ def test_odd_rows_are_encoded_and_decoded_with_any_lexicon(odd_docs, path, libra
     docs = with_clashes(odd_docs, "ids decoded word count")
     lexicon = build_lexicon(docs, path, max_words)
     found = decode(encode(docs, lexicon), lexicon).select("doc_id", "ids", "decoded")
-    assert_same_rows(found, [(row.doc_id, *round_trip(library, row.text)) for row in docs.collect()])
+    expected = [(row.doc_id, *round_trip(library, row.text)) for row in docs.collect()]
+    assert_same_rows(found, expected)
 
 
 def test_nothing_to_encode_and_ids_that_name_no_token(spark, no_docs, path):
@@ -84,7 +85,7 @@ def test_nothing_to_encode_and_ids_that_name_no_token(spark, no_docs, path):
         Vocabulary.read(tokenizer_file("byte_bpe_50k.json"))
 
 
-def test_the_query_states_the_digests_of_the_librarys_results(spark, sample_dir, sample_docs, library):
+def test_the_query_digests_the_librarys_results(spark, sample_dir, sample_docs, library):
     expected = []
     for row in sample_docs.collect():
         ids, decoded = round_trip(library, row.text)
