@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from bookgauge.llm.ragged import Ragged, scrambled
 from bookgauge.llm.sampling import MAX_LABELS
-from bookgauge.llm.words import Words, code_points, count_words, positions_in, split_words
+from bookgauge.llm.words import (
+    SHARED_WORD_BYTES,
+    Words,
+    code_points,
+    count_words,
+    positions_in,
+    split_words,
+)
 from bookgauge.llm.workers import Columns, add_columns, annotate, slices, whole_text
 from bookgauge.sources.scratch import materialize, temporary_tables
 
@@ -98,12 +105,14 @@ def fit_references(
     spark = docs.sparkSession
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     with temporary_tables(spark):
-        ranked = _top_words(count_words(texts, _split_bare, "lang"), CANDIDATE_WORDS)
+        is_short = F.octet_length("word") <= SHARED_WORD_BYTES
+        vocabulary = count_words(texts, _split_bare, "lang").where(is_short)
+        ranked = _top_words(vocabulary, CANDIDATE_WORDS)
         bound = MAX_LABELS * CANDIDATE_WORDS
         found = ranked.select("lang", "word").limit(bound + 1).toArrow()
         if len(found["lang"].unique()) > MAX_LABELS:
             raise ValueError(f"cannot learn more than {MAX_LABELS} languages")
-        candidates = found["word"].unique().cast(pa.string())
+        candidates = found["word"].unique().cast(pa.string()).sort()
 
         profiles = materialize(_trusted_profiles(texts, candidates))
         class_sums = F.array(*(F.sum(F.col("classes")[int(bin)]) for bin in CharacterClass))
@@ -116,7 +125,8 @@ def fit_references(
     for language, n_words, classes in sorted(totals, key=lambda row: row.lang or ""):
         own = dict(sorted((row.word, row["count"]) for row in common if row.lang == language))
         if n_words >= min_reference_words:
-            words, counts = pa.array(own, pa.string()), [*own.values(), n_words - sum(own.values())]
+            words = candidates.take(pa.array(list(own), pa.int32()))
+            counts = [*own.values(), n_words - sum(own.values())]
             references.append(Reference(language, np.array(classes), words, np.array(counts)))
     return references
 
@@ -216,7 +226,10 @@ class _Measures:
 
 
 def _trusted_profiles(texts: DataFrame, candidates: pa.Array) -> DataFrame:
-    """The counts of character classes and of candidate words in each distinct trusted text."""
+    """The counts of character classes and of candidate words in each distinct trusted text.
+
+    A word is given by its position among the candidates.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def profiles(texts: pa.Array) -> Columns:
@@ -231,12 +244,12 @@ def _trusted_profiles(texts: DataFrame, candidates: pa.Array) -> DataFrame:
             few_symbols & ~measures.base_failed,
             n_words,
             measures.classes.tolist(),
-            pa.ListArray.from_arrays(offsets, shared.value.take(cells % max(size, 1))),
+            Ragged(cells % max(size, 1), offsets).to_lists(),
             Ragged(counts, offsets).to_lists(),
         )
 
     schema = (
-        "trusted boolean, n_words bigint, classes array<int>, word array<string>, count array<int>"
+        "trusted boolean, n_words bigint, classes array<int>, word array<int>, count array<int>"
     )
     measured = annotate(texts.withColumn("copy", F.xxhash64("text")), schema, profiles)
     return measured.where("trusted").drop("text", "trusted").dropDuplicates(["lang", "copy"])
