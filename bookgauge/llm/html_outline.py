@@ -22,8 +22,12 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-# Elements that hold running text, that begin a line, and that have no content.
-PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th caption figcaption".split())
+# A numeric reference so long that decoding it would be refused.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
+# Elements that head a text, that hold running text, that begin a line, and that have no content.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p li dt dd blockquote pre tr td th caption figcaption".split())
 BLOCKS = PROSE | set(
     """html body main article section div header footer nav aside form fieldset address center
     details summary dialog figure hgroup menu ul ol dl table thead tbody tfoot br hr""".split()
@@ -94,7 +98,7 @@ class Outline:
         self._pending: list[str] = []
         self._pending_linked = self._hiding = 0
 
-        pieces = MARKUP.split(html)
+        pieces = MARKUP.split(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._add_text(pieces[0].removeprefix("\N{BYTE ORDER MARK}"))
         for is_end, tag, attributes, text in zip(*(pieces[i::5] for i in range(2, 6))):
             if is_end:
@@ -164,7 +168,8 @@ def _role(tag: str, attributes: str) -> Role:
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in FURNITURE_TAGS or invisible:
         return Role.FURNITURE
-    if tag in ("html", "body"):
+    # The names of these describe the page's layout or repeat the words of a heading.
+    if tag in ("html", "body") or tag in HEADINGS:
         return Role.PLAIN
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = [set(re.findall("[a-z]+", label)) for label in labels.split()]

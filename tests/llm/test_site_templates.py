@@ -41,6 +41,8 @@ CASES = {
         "T\nA long paragraph.\nAnother.",
     ),
     "deep nesting": ("<div>" * 50_000 + "deep" + "<a " * 50_000, "deep"),
+    "a heading named like furniture": ("<h2 id=related-work>Related work</h2>", "Related work"),
+    "an endless reference": ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     "nothing but furniture": ("<nav>menu</nav>", ""),
 }
 
