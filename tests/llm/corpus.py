@@ -48,8 +48,8 @@ ODD_TEXTS = [
     "12 345 !!",
     "same same same same same same same same same same same same",
     "a line\n\na line\n \n \na line\r\na line",
-    "ÉCOLE İstanbul ΟΔΟΣ straße é Kelvin 漢字 😀😀 it's I'LL",
-    "no break em　wide   \x1c\x85 nul\x00byte ﻿�",
+    "ÉCOLE İstanbul ΟΔΟΣ straße e\u0301 \u212aelvin 漢字 😀😀 it's I'LL",
+    "no\u00a0break\u2003em\u3000wide \u00a0 \x1c\x85 nul\x00byte \ufeff\ufffd",
     "two  spaces   and <|endoftext|>  <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>  ",
     "trailing space ",
     "q" * 3000 + "an" * 500,

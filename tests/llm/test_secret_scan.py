@@ -38,7 +38,7 @@ def spans_in(scanner, text, *kinds):
         ("API_KEY':abcdefgh apikey=abcdefg", [("assign", 9, 17)]),
         ("token=secret: longenough", []),
         ("secret=password=longenough", [("assign", 7, 26)]),
-        ("toKen=longenough password\t=longenough", []),
+        ("to\u212aen=longenough password\t=longenough", []),
         (f"x{ACCESS} {ACCESS[:15]} {HEX[1:]} {HEX.upper()}", [("access", 1, 18)]),
         ("a" * 32, [("hex", 0, 32)]),
     ],
