@@ -29,19 +29,24 @@ LEVEL = 3
 # One labelled text in so many is kept out of the dictionaries and calibrates the score.
 CALIBRATION_STRIDE = 3
 
+# A few bytes say little, so every text is judged as if so many bytes of typical text followed it.
+TYPICAL_BYTES = 128
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the probability of the good class for a margin."""
+    """Both dictionaries, the commoner class's margin, and each margin's chance of being good."""
 
     good: bytes
     bad: bytes
+    typical_margin: float = 0.0
     calibration: Calibration = Calibration()
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """What the good dictionary saves on each whole text, per byte; 0 for an empty one."""
+        """What the good dictionary saves on each whole text, per byte."""
         saved = _compressed_sizes(texts, self.bad) - _compressed_sizes(texts, self.good)
-        return saved / np.array([max(len(text), 1) for text in texts])
+        sizes = np.array([len(text) for text in texts])
+        return (saved + self.typical_margin * TYPICAL_BYTES) / (sizes + TYPICAL_BYTES)
 
 
 def train_classifier(
@@ -58,8 +63,8 @@ def train_classifier(
     smoothed share of good labels, which is a half without any.
     """
     named = labels.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = named.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("quality"))
-    agreed, doc_id = verdicts.where("quality IN (0, 1)"), F.col("doc_id")
+    judged = named.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("quality"))
+    agreed, doc_id = judged.where("quality IN (0, 1)"), F.col("doc_id")
     strata = sample_by_label(agreed, F.col("quality") == 1, doc_id, doc_id, texts_per_class)
     classes = [strata.get(is_good, Stratum([], 0)) for is_good in (True, False)]
     prior = log((classes[0].population + 1) / (classes[1].population + 1))
@@ -73,14 +78,14 @@ def train_classifier(
         for stratum in classes
     )
     if not good or not bad:
-        return CompressionClassifier(b"", b"", Calibration(0.0, prior))
+        return CompressionClassifier(b"", b"", calibration=Calibration(0.0, prior))
     return _fit(good, bad, prior, dictionary_bytes)
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add the `margin` of the whole `text`, and `score`, the probability that it is good.
 
-    A null or empty text has margin 0, like any that both dictionaries compress equally.
+    A null or empty text gives no evidence, and gets the typical margin of the commoner class.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -96,6 +101,8 @@ def _fit(good: list[bytes], bad: list[bytes], prior: float, size: int) -> Compre
     # Dictionaries of unequal size would favour the class that has more text.
     size = min(size, *(sum(map(len, texts)) for texts in (good_seen, bad_seen)))
     classifier = CompressionClassifier(_dictionary(good_seen, size), _dictionary(bad_seen, size))
+    typical = np.median(classifier.margins(good_aside if prior >= 0 else bad_aside))
+    classifier = replace(classifier, typical_margin=float(typical))
     is_good = np.arange(len(good_aside) + len(bad_aside)) < len(good_aside)
     fitted = calibrate(classifier.margins(good_aside + bad_aside), is_good)
     # Each class was sampled at its own rate, so the odds of the sample give way to the true ones.

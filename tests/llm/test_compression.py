@@ -41,7 +41,7 @@ def test_whole_texts_are_scored_and_every_odd_row_too(spark, odd_docs):
     assert good.score > 0.9 and mostly_bad.score < 0.2
     rows = score_quality(with_clashes(odd_docs, "score margin"), classifier).collect()
     assert len(rows) == odd_docs.count() and all(0 <= row.score <= 1 for row in rows)
-    assert {row.margin for row in rows if not row.text} == {0}
+    assert {row.margin for row in rows if not row.text} == {classifier.typical_margin}
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
