@@ -1,4 +1,4 @@
-"""Candidate groups for a set similarity join by chosen paths (Christiani, Pagh and Sivertsen, 2018).
+"""Candidates for a set similarity join by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
 All sets start at the root of each of several trees. A node chooses, on average, 1 / threshold
 positions among the minwise tokens, and for each sends every set to the child that its token there
@@ -13,22 +13,22 @@ dense nodes are passed on whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil, comb, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.llm.ragged import Ragged, ranges, scrambled
 from bookgauge.llm.shingles import TOKENS
 from bookgauge.llm.workers import Columns, map_batches
-from bookgauge.operators.joins import spread_join
+from bookgauge.operators.joins import fits_broadcast, hot_keys, spread_join
+from bookgauge.operators.tables import append
 from bookgauge.sources.scratch import materialize
 
-# Sets descend so many levels between two counts of the nodes.
-STRIDE = 4
+# Sets descend so many levels before the nodes are first counted. Each later stride is twice as long.
+FIRST_STRIDE = 4
 
 # A pair's tokens may agree less than the threshold by so many standard deviations.
 SKETCH_DEVIATIONS = 4.5
@@ -61,10 +61,10 @@ def trees_for_recall(threshold: float, depth: int, recall: float) -> int:
     raise ValueError(f"a recall of {recall} is out of reach at a similarity of {threshold}")
 
 
-def descend(nodes: Ragged, tokens: np.ndarray, threshold: float) -> Ragged:
-    """The nodes that each set reaches `STRIDE` levels below the nodes that it is in."""
+def descend(nodes: Ragged, tokens: np.ndarray, threshold: float, levels: int) -> Ragged:
+    """The nodes that each set reaches so many levels below the nodes that it is in."""
     owners, paths = nodes.owners(), nodes.values.view(np.uint64)
-    for _ in range(STRIDE):
+    for _ in range(levels):
         children = (1 / threshold + (paths >> 40) / 2.0**24).astype(np.int64)
         branches = ranges(np.ones(len(paths), np.int64), children).view(np.uint64)
         owners, choices = np.repeat(owners, children), np.repeat(paths, children)
@@ -78,34 +78,35 @@ def candidate_groups(
 ) -> DataFrame:
     """Groups of sets (`set_id`, `signature`) such that each similar pair likely shares one.
 
-    A row has a `group`, a `set_id`, and the number of the group's `leaves` that hold the set.
-    Leaves with the same least member form one group, so that they are confirmed only once.
+    There is a row of `group` and `set_id` for each of the group's leaves that holds the set. Leaves
+    with the same least member form one group, so that they are confirmed only once.
     """
     # Each level halves a node unless its sets have most of their shingles in common.
-    strides = max(ceil(log2(max(sets.count() / leaf_size, 1)) / STRIDE), 1)
-    trees = trees_for_recall(threshold, strides * STRIDE, recall)
+    depth = max(ceil(log2(max(sets.count() / leaf_size, 1))), FIRST_STRIDE)
+    trees = trees_for_recall(threshold, depth, recall)
     roots = scrambled(np.arange(1, trees + 1, dtype=np.uint64)).view(np.int64).tolist()
     signed = sets.select("set_id", "signature")
 
-    small, branching = [], signed.withColumn("nodes", F.lit(roots))
-    for _ in range(strides):
-        members = materialize(_descend_all(branching, threshold))
+    small, branching, stride = [], signed.withColumn("nodes", F.lit(roots)), FIRST_STRIDE
+    while depth > 0:
+        members = materialize(_descend_all(branching, threshold, min(stride, depth)))
         nodes = members.groupBy("node").agg(F.expr("count(*) size"), F.expr("min(set_id) least"))
-        placed = materialize(spread_join(members, materialize(nodes.where("size > 1")), "node"))
-        small.append(placed.where(F.col("size") <= leaf_size).select("node", "set_id"))
-        large = placed.where(F.col("size") > leaf_size)
-        if large.isEmpty():
+        crowded = materialize(nodes.where(F.col("size") > leaf_size).drop("size"))
+        placed = spread_join(members, crowded, "node", "left")
+        small.append(placed.where("least IS NULL").select("node", "set_id"))
+        large = placed.where("least IS NOT NULL")
+        if crowded.isEmpty():
             break
         open_nodes = large.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-        branching = open_nodes.join(signed, "set_id")
+        branching, depth, stride = open_nodes.join(signed, "set_id"), depth - stride, 2 * stride
 
-    compared = _compare_leaves(reduce(DataFrame.union, small), signed, threshold)
-    leaves = compared.union(large.select("least", "set_id")).groupBy("least", "set_id").count()
+    compared = _compare_leaves(append(*small), signed, threshold)
     # The dense nodes of a cluster, and the leaves that split off from them, become one group.
-    homes = large.groupBy("set_id").agg(F.min("least").alias("home")).toDF("least", "home")
-    homed = spread_join(materialize(leaves), homes, "least", "left")
-    groups = homed.groupBy(F.coalesce("home", "least").alias("group"), "set_id")
-    return groups.agg(F.sum("count").alias("leaves"))
+    homes = materialize(large.groupBy("set_id").agg(F.min("least")).toDF("least", "home"))
+    hot = [] if fits_broadcast(homes) else hot_keys(large, "least")
+    leaves = compared.union(large.select("least", "set_id"))
+    homed = spread_join(leaves, homes, "least", "left", hot)
+    return homed.select(F.coalesce("home", "least").alias("group"), "set_id")
 
 
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -120,12 +121,12 @@ def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return labels
 
 
-def _descend_all(branching: DataFrame, threshold: float) -> DataFrame:
+def _descend_all(branching: DataFrame, threshold: float, levels: int) -> DataFrame:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             planes = Ragged.of_bytes(batch["signature"]).values.reshape(-1, 2, TOKENS)
             tokens = planes[:, 0] | planes[:, 1].astype(np.uint16) << 8
-            nodes = descend(Ragged.of_lists(batch["nodes"]), tokens, threshold)
+            nodes = descend(Ragged.of_lists(batch["nodes"]), tokens, threshold, levels)
             yield nodes.values, np.repeat(batch["set_id"].to_numpy(), nodes.lengths)
 
     return map_batches(branching, "node bigint, set_id bigint", members)
@@ -150,7 +151,9 @@ def _compare_leaves(members: DataFrame, signed: DataFrame, threshold: float) ->
 
     sketched = signed.select("set_id", F.substring("signature", 1, TOKENS).alias("sketch"))
     in_order = F.sort_array(F.collect_list(F.struct("set_id", "sketch"))).alias("members")
-    leaves = members.join(sketched, "set_id").repartition("node").groupBy("node").agg(in_order)
+    size = F.count("*").over(Window.partitionBy("node"))
+    in_company = members.withColumn("size", size).where("size > 1")
+    leaves = in_company.join(sketched, "set_id").repartition("node").groupBy("node").agg(in_order)
     return map_batches(leaves.select("members"), "least bigint, set_id bigint", parts)
 
 

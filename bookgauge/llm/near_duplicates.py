@@ -37,7 +37,7 @@ class Similarity:
     threshold: float = 0.8
     recall: float = 0.99
     leaf_size: int = 128
-    block_sets: int = 512
+    block_sets: int = 128
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -104,11 +104,12 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = materialize(annotate(texts, schema, sketches).drop("text"))
         sets = materialize(_distinct_sets(rows))
         groups = candidate_groups(sets, threshold, similarity.recall, similarity.leaf_size)
-        members = materialize(groups)
-        wanted = materialize(sets.drop("signature").join(members, "set_id", "left_semi"))
+        counted = groups.repartition("set_id").groupBy("group", "set_id")
+        leaves = counted.agg(F.count("*").alias("leaves"))
+        wanted = materialize(leaves.join(sets.drop("signature", "copies"), "set_id"))
         likely = flag_possible(texts, wanted, "identity").where("possible").drop("possible")
-        candidates = materialize(likely.dropDuplicates(["identity"]).join(wanted, "identity"))
-        links = confirmed_links(members, candidates, width, threshold, similarity.block_sets)
+        members = materialize(likely.dropDuplicates(["identity"]).join(wanted, "identity"))
+        links = confirmed_links(members, width, threshold, similarity.block_sets)
 
         components = connected_components(links).withColumnRenamed("node", "set_id")
         linked = materialize(wanted.join(components, "set_id"))

@@ -28,37 +28,29 @@ BLOCK_SHINGLES = 500_000
 COLUMNS_AT_ONCE = 4096
 
 
-def confirmed_links(
-    members: DataFrame, texts: DataFrame, width: int, threshold: float, block_sets: int
-) -> DataFrame:
+def confirmed_links(members: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
     """Links (`node`, `other`) that connect what the similar pairs within each group connect.
 
-    `members` are the rows of `candidate_groups`, and `texts` has each member's `set_id`,
-    `n_shingles` and `text`.
+    `members` is a stored table with a row for each `group` and `set_id`. That has the set's `text`,
+    its `n_shingles`, and the number of the group's `leaves` that hold it.
     """
-    sized = members.join(texts.select("set_id", "n_shingles"), "set_id")
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
-    blocks = F.least(F.ceil(load), F.count("*"))
+    parts = F.least(F.ceil(load), F.count("*"))
     pivot = F.max_by("set_id", F.struct("leaves", "set_id")).alias("pivot")
-    groups = sized.groupBy("group").agg(blocks.alias("blocks"), pivot)
-    placed = materialize(spread_join(members, groups, "group"))
+    groups = members.groupBy("group").agg(parts.alias("blocks"), pivot)
+    divided = materialize(groups.where("blocks > 1"))
+    placed = spread_join(members, divided, "group", "left").fillna({"blocks": 1})
 
-    def compare(dealt: DataFrame) -> DataFrame:
-        return _compare(dealt.join(texts.select("set_id", "text"), "set_id"), width, threshold)
-
-    is_pivot = F.col("set_id") == F.col("pivot")
-    with_pivot = F.when(is_pivot, _every("blocks")).otherwise(F.array(_own("blocks")))
-    first = materialize(compare(_deal(placed, F.explode(with_pivot), F.lit(0))))
-    links = first.select("set_id", "label")
-
-    divided = placed.where("blocks > 1")
-    strays = divided.join(first, ["group", "set_id"]).where("label != pivot").drop("label")
-    strays = materialize(strays.join(texts.select("set_id", "n_shingles"), "set_id"))
+    with_pivot = F.when(F.expr("set_id = pivot"), _every("blocks")).otherwise(_own("blocks"))
+    first = materialize(_compare(_deal(placed, with_pivot, F.lit([0])), width, threshold))
+    links, strays = first.select("set_id", "label"), first.where("is_stray")
     if not strays.isEmpty():
-        lots = materialize(strays.groupBy("group").agg(blocks.alias("lots")))
-        hosts = _deal(spread_join(divided, lots, "group"), _own("blocks"), F.explode(_every("lots")))
-        guests = _deal(spread_join(strays, lots, "group"), F.explode(_every("blocks")), _own("lots"))
-        links = links.union(compare(hosts.union(guests)).select("set_id", "label"))
+        lots = materialize(strays.groupBy("group").agg(parts.alias("lots")))
+        hosts = spread_join(placed, lots, "group")
+        guests = hosts.join(strays, ["group", "set_id"], "left_semi")
+        meetings = _deal(hosts, _own("blocks"), _every("lots"))
+        meetings = meetings.union(_deal(guests, _every("blocks"), _own("lots")))
+        links = links.union(_compare(meetings, width, threshold).select("set_id", "label"))
     return links.where("set_id != label").toDF("node", "other")
 
 
@@ -79,18 +71,18 @@ def intersection_sizes(sets: Ragged) -> np.ndarray:
 
 
 def _own(count: str) -> Column:
-    return F.pmod(F.xxhash64("set_id"), F.col(count))
+    return F.array(F.pmod(F.xxhash64("set_id"), F.col(count)))
 
 
 def _every(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _deal(rows: DataFrame, block: Column, lot: Column) -> DataFrame:
-    """Send each row to the task for a block of its group and a lot of the group's strays."""
-    dealt = rows.select("group", "set_id", "pivot", block.alias("block"), lot.alias("lot"))
+def _deal(rows: DataFrame, blocks: Column, lots: Column) -> DataFrame:
+    """Send each row to the tasks for these blocks of its group and these lots of its strays."""
+    dealt = rows.withColumn("block", F.explode(blocks)).withColumn("lot", F.explode(lots))
     task = F.xxhash64("group", "block", "lot").alias("task")
-    return dealt.select(task, "group", "set_id", F.expr("set_id != pivot AS follows"))
+    return dealt.select(task, "group", "set_id", F.expr("NOT set_id <=> pivot AS follows"), "text")
 
 
 def _compare(dealt: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -99,11 +91,12 @@ def _compare(dealt: DataFrame, width: int, threshold: float) -> DataFrame:
 
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = pa.concat_batches(list(batches))
-        sets = shingle_sets(block["text"], width)
+        sets, ids = shingle_sets(block["text"], width), block["set_id"]
         shared = intersection_sizes(sets)
         unions = np.add.outer(sets.lengths, sets.lengths) - shared
         similar = np.nonzero(ratio.denominator * shared >= ratio.numerator * unions)
-        firsts = least_connected(len(sets), *similar)
-        yield block["group"], block["set_id"], block["set_id"].take(firsts)
+        firsts, has_pivot = least_connected(len(sets), *similar), not block["follows"][0].as_py()
+        yield block["group"], ids, sets.lengths, ids.take(firsts), has_pivot & (firsts > 0)
 
-    return map_groups(dealt, "task", "follows", "group bigint, set_id bigint, label bigint", labels)
+    schema = "group bigint, set_id bigint, n_shingles bigint, label bigint, is_stray boolean"
+    return map_groups(dealt, "task", "follows", schema, labels)
