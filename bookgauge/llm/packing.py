@@ -57,10 +57,9 @@ def pack(
     """
     round_tokens = window * windows_per_round
     sources = sorted(mixture) if mixture else _large_sources(docs, LEAST_TURN / round_tokens)
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Encoder(definition).tokenizer.get_vocab().values())
-    id_type = "<u2" if largest_id < 1 << 16 else "<u4"
-    queued = materialize(_enqueue(docs, sources, Encoder(definition), end_id, id_type))
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    id_type = "<u2" if max(end_id, encoder.largest_id()) < 1 << 16 else "<u4"
+    queued = materialize(_enqueue(docs, sources, encoder, end_id, id_type))
 
     # A run is what one task has put in one queue, so this table is small and has no hot key.
     sizes = queued.groupBy("queue", "run").agg(F.sum("doc_tokens").alias("tokens"))
@@ -127,7 +126,7 @@ class DeficitRounds:
     def turns(
         self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut stretches of queues where a turn ends: each part's stretch, stream position, length."""
+        """Cut stretches of queues into turns: each turn's stretch, stream position and length."""
         levels, credits = self._phases()
         first_round, last_round = (
             (_interpolate(place / self.quanta[queues], levels, credits) // self.round_tokens)

@@ -1,85 +1,136 @@
-"""The ids that the `tokenizers` library gives to texts, without encoding a word twice."""
+"""The ids that the `tokenizers` library gives to texts, several times faster than it gives them.
+
+A byte-level tokenizer always cuts before a space that begins a word, so each distinct stretch
+between such cuts is encoded once. `tiktoken`, given the same vocabulary, encodes those in Latin
+script. The library itself encodes all others, and whole texts for any other kind of tokenizer.
+"""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
+from bookgauge.llm.merges import reassemble
 from bookgauge.llm.ragged import Ragged
-from bookgauge.llm.words import SHARED_WORD_BYTES, Words, strings_of
+from bookgauge.llm.word_bpe import VERSION_DEPENDENT, byte_letters
+from bookgauge.llm.words import Words, strings_of
 
-# A worker remembers the ids of this many words.
-REMEMBERED_WORDS = 500_000
+# The pattern by which byte-level tokenizers split a text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The first UTF-8 bytes of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Stretches are encoded joined in texts of so many, since each call has a fixed cost.
+STRETCHES_PER_CALL = 256
+
 
 @dataclass(frozen=True)
 class Encoder:
     """Any tokenizer, given as the content of its JSON file. It neither truncates nor pads."""
 
     definition: str
-    _remembered: dict[str, bytes] = field(default_factory=dict, repr=False)
+
+    def largest_id(self) -> int:
+        """The largest id that a text can get."""
+        settings = json.loads(self.definition)
+        tokens = settings["model"]["vocab"]
+        ids = tokens.values() if isinstance(tokens, dict) else range(len(tokens))
+        return max([*ids, *(token["id"] for token in settings["added_tokens"])])
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each whole text, without added special tokens."""
+        if self._byte_level is None:
+            return self._library_ids(texts)
+        stretches = self._byte_level.stretches(texts)
+        careful = pc.match_substring_regex(stretches.vocabulary, self._byte_level.needs_care)
+        plain, careful = (np.flatnonzero(careful.to_numpy(False) == kind) for kind in (False, True))
+        parts = [
+            (plain, self._byte_level.encode(Ragged.of_bytes(stretches.vocabulary.take(plain)))),
+            (careful, self._library_ids(stretches.vocabulary.take(careful))),
+        ]
+        return stretches.codes.expand(reassemble(parts))
+
+    def _library_ids(self, texts: pa.Array) -> Ragged:
+        ids = [self._library.encode(one, add_special_tokens=False).ids for one in strings_of(texts)]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.uint32())))
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The library's own tokenizer."""
+    def _library(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each whole text, without added special tokens."""
-        parts = self._independent_parts(texts)
-        distinct = strings_of(parts.vocabulary)
-        ids = list(map(self._remembered.get, distinct))
-        for unseen in batched((i for i, known in enumerate(ids) if known is None), 4096):
-            for i, found in zip(unseen, self._ids_as_bytes([distinct[i] for i in unseen])):
-                ids[i] = found
-                if len(self._remembered) < REMEMBERED_WORDS and len(found) <= SHARED_WORD_BYTES:
-                    self._remembered[distinct[i]] = found
-        return parts.codes.expand(Ragged.of_bytes(pa.array(ids, pa.large_binary()), "<u4"))
-
-    def _ids_as_bytes(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return strings_of(Ragged.of_lists(ids).to_binary())
-
-    def _independent_parts(self, texts: pa.Array) -> Words:
-        """The texts, cut before each space at which the tokenizer is certain to cut as well."""
+    @cached_property
+    def _byte_level(self) -> _ByteLevel | None:
+        settings = json.loads(self.definition)
+        return _ByteLevel(settings) if _is_plain_byte_level(settings) else None
+
+
+class _ByteLevel:
+    def __init__(self, settings: dict) -> None:
+        added = [token["content"] for token in settings["added_tokens"]]
+        self.needs_care = "|".join([VERSION_DEPENDENT, *map(regex.escape, added)])
+        self._opens_word = np.arange(256) > ord(" ")
+        self._opens_word[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
+
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        tokens = settings["model"]["vocab"].items()
+        ranks = {bytes(map(byte_of.get, token)): i for token, i in tokens if token not in added}
+        self._encoding = tiktoken.Encoding(
+            "byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def stretches(self, texts: pa.Array) -> Words:
+        """The texts, cut before each space that begins a word whatever precedes it."""
         content = Ragged.of_bytes(texts)
-        data = content.values
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        is_cut[content.offsets[1:] - 1] = False
+        is_cut = self._word_starts(content)
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = Ragged(data, cuts).to_binary().view(pa.large_string())
+        parts = _strings(content.values, cuts)
         return Words.of_lists(pa.ListArray.from_arrays(cuts.searchsorted(content.offsets), parts))
 
-    @cached_property
-    def _opens_word(self) -> np.ndarray:
-        """For each byte, whether a space before it begins a word whatever precedes that space.
+    def encode(self, stretches: Ragged) -> Ragged:
+        """Those that begin a word are joined, and the lengths of the tokens part them again."""
+        joins = self._word_starts(stretches)[stretches.offsets]
+        joins[::STRETCHES_PER_CALL] = False
+        texts = strings_of(_strings(stretches.values, stretches.offsets[~joins]))
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(self._encoding.encode_to_numpy, texts)])
+        bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
+        return Ragged(ids, bounds.searchsorted(stretches.offsets))
 
-        That holds only for the plain byte-level split. Other tokenizers get whole texts.
-        """
-        settings = json.loads(self.definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        is_plain = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(token["rstrip"] or " " in token["content"] for token in added)
-        )
-        opens = (np.arange(256) > ord(" ")) & is_plain
-        opens[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-        return opens
+    def _word_starts(self, texts: Ragged) -> np.ndarray:
+        starts = np.zeros(len(texts.values) + 1, bool)
+        starts[:-2] = (texts.values[:-1] == ord(" ")) & self._opens_word[texts.values[1:]]
+        starts[texts.offsets[1:] - 1] = False
+        return starts
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether texts are only split and merged, and each merge makes the token with the next id."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    merged = ("".join(pair).replace(" ", "") for pair in model.get("merges", []))
+    added = settings["added_tokens"]
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and all(model["vocab"].get(token) == i for i, token in enumerate(merged, 256))
+    )
+
+
+def _strings(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Ragged(content, offsets).to_binary().view(pa.large_string())

@@ -41,6 +41,12 @@ VERSION_DEPENDENT = r"[^\x{00}-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}]"
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a token."""
+    moved = iter(range(256, 512))
+    return [chr(byte if byte in PRINTABLE_BYTES else next(moved)) for byte in range(256)]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """`byte_ids` has a row of ids for bytes within a word, and one for bytes that end it."""
@@ -67,13 +73,11 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         ids = model["vocab"] | special_ids
         token_of = {number: token for token, number in ids.items()}
-        moved = iter(range(256, 512))
-        letters = [chr(byte if byte in PRINTABLE_BYTES else next(moved)) for byte in range(256)]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(
             pa.array([token_of.get(number) for number in range(max(token_of) + 1)], pa.string()),
             special_ids,
-            np.array([[ids[letter + end] for letter in letters] for end in ("", suffix)]),
+            np.array([[ids[letter + end] for letter in byte_letters()] for end in ("", suffix)]),
             MergeTable.of(pairs, ids),
             splitters[0]["pattern"]["Regex"],
         )
@@ -89,7 +93,8 @@ class Vocabulary:
         lowered = pc.utf8_lower(runs.vocabulary)
         whole = pc.utf8_is_alpha(lowered).to_numpy(False) & ~careful
         mixed = ~whole & ~careful
-        found = self._words_and_spaces.findall(" ".join(["", *strings_of(lowered.filter(mixed)), ""]))
+        spaced = " ".join(["", *strings_of(lowered.filter(mixed)), ""])
+        found = self._words_and_spaces.findall(spaced)
         for run in strings_of(runs.vocabulary.filter(careful)):
             found += [*self._split_with_library(run), " "]
 

@@ -1,4 +1,4 @@
-"""Packing against the tokenizer library, and against deficit round-robin played out step by step."""
+"""Packing against the tokenizer library, and against round-robin played out step by step."""
 
 import zlib
 from collections import Counter, defaultdict
@@ -39,14 +39,15 @@ def stream_of(pieces, window):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_the_librarys_although_words_are_remembered(name):
-    rng, parts = Random(0), [*"a1.é \n\t", " ", " ", "'s", " ", " ", "<|endoftext|>", "the"]
+def test_ids_are_the_librarys_for_any_spacing_and_characters(name):
+    rng, parts = Random(0), [*"a1.é \n\t", " ", " ", "'s", "\u00a0", "\u2003", "<|endoftext|>", "the"]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    codes = [*range(0x300), *range(0x2000, 0x2030)]
+    texts += [f"A{c}b {c}{c}1{c}.  {c}'s{c}" for c in map(chr, codes)]
     encoder = Encoder(tokenizer_file(name).read_text())
-    for _ in range(2):
-        found = encoder.encode(pa.array(texts)).to_lists().to_pylist()
-        assert found == library_ids(tokenizer_file(name), texts)
+    found = encoder.encode(pa.array(texts)).to_lists().to_pylist()
+    assert found == library_ids(tokenizer_file(name), texts)
     assert encoder.encode(pa.array(["", ""])).lengths.tolist() == [0, 0]
 
 
