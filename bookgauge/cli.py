@@ -26,7 +26,7 @@ from bookgauge.plans.views import define_views
 from bookgauge.quality.quarantine import quarantine
 from bookgauge.quality.report import require_passed
 from bookgauge.quality.rules import MODEL_CHECKS
-from bookgauge.schema import UPDATE_SCHEMA
+from bookgauge.schema import FILTERS, UPDATE_SCHEMA
 from bookgauge.session import start_session
 from bookgauge.sources.deliveries import SOURCE_TABLE, CsvFormat, load_deliveries
 from bookgauge.sources.warehouse import Warehouse, read_table
@@ -112,7 +112,7 @@ def _quarantine(options: Namespace) -> None:
 def _page(options: Namespace) -> None:
     """Write the tables of the portfolio page for one choice of filters."""
     warehouse = _warehouse(options)
-    selection = Selection(options.risk, options.region, options.product)
+    selection = Selection(*(getattr(options, one.list_column) for one in FILTERS))
     refresh_page(warehouse.qualified("account_metrics"), selection, warehouse)
     print(warehouse.read("portfolio_narrative").first().summary)
     _show(warehouse.read("kpi_cards").orderBy("position"))
@@ -239,8 +239,8 @@ def _parser() -> ArgumentParser:
     command("quarantine", _quarantine, source, target)
 
     page = command("page", _page, target)
-    for name in ("--risk", "--region", "--product"):
-        page.add_argument(name, nargs="+", default=(), help="chosen values (default: all)")
+    for _, name, label, option in FILTERS:
+        page.add_argument(option, dest=name, nargs="+", default=(), help=f"{label} (default: all)")
 
     command("merge", _merge, target).add_argument("updates", help="Parquet files of updates")
     command("watch", _watch, csv, stream, target)

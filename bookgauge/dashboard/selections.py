@@ -1,4 +1,4 @@
-"""The page's three filters.
+"""The page's filters.
 
 A selection lists the chosen values of each dimension. A list that is empty, or that covers every
 value on offer, filters nothing, so rows with a null in that dimension pass it. They fail any other
@@ -7,8 +7,7 @@ list. Values are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import namedtuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from bookgauge.operators.joins import spread_join
 from bookgauge.operators.tables import append, key_order, small_table, with_position
 from bookgauge.plans.star import Star
-from bookgauge.schema import DIMENSIONS, SELECTION_SCHEMA
+from bookgauge.schema import DIMENSIONS, FILTERS, SELECTION_SCHEMA
 from bookgauge.sources.scratch import materialize
 
 BY_SELECTION = ("selection_id",)
@@ -24,13 +23,12 @@ BY_SELECTION = ("selection_id",)
 # A customer with more profiles is weighed per selection. This decides the plan and no figure.
 FEW_PROFILES = 4
 
+# The column of a saved selection that holds the list for each dimension.
+LIST_COLUMNS = {one.column: one.list_column for one in FILTERS}
 
-class Selection(NamedTuple):
-    """One choice of filters. The default is the whole book."""
 
-    risk_tolerances: Sequence[str] = ()
-    regions: Sequence[str] = ()
-    account_types: Sequence[str] = ()
+class Selection(namedtuple("Selection", LIST_COLUMNS.values(), defaults=[()] * len(FILTERS))):
+    """One choice of filters, with a list of values for each. The default is the whole book."""
 
     def predicate(self, book: DataFrame) -> Column:
         """The filter as plain IN lists, which reach the scan of a stored spine.
@@ -52,10 +50,6 @@ class Selection(NamedTuple):
         return small_table(spark, [(0, None, *lists)], SELECTION_SCHEMA)
 
 
-# The column of a saved selection that holds the list for each dimension.
-LIST_COLUMNS = dict(zip(DIMENSIONS, Selection._fields))
-
-
 def filter_options(book: DataFrame) -> DataFrame:
     """The values that each filter offers, numbered in code point order. Null is not offered."""
     return with_position(_offered_values(book), "value", key_order("value"), by=["dimension"])

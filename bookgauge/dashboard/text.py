@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookgauge.functions.formatting import MISSING, count_text, gini_text, money_text, percent_text
+from bookgauge.schema import FILTERS, Filter
 
-# The wording of the page: the name of each filter, and the sentences of the summary.
-FILTER_LABELS = {
-    "risk_tolerances": "Risk appetite",
-    "regions": "Region",
-    "account_types": "Product",
-}
+# The sentences of the summary.
 SIZE_SENTENCE = "The portfolio currently holds %s accounts with a combined balance of %s."
 FLOW_SENTENCE = "On average, accounts are %s - net contributions are %s per account."
 CONCENTRATION_SENTENCE = (
@@ -64,7 +60,7 @@ def narrative(figures: DataFrame) -> DataFrame:
     worded = figures.withColumns(
         {
             "flow_direction": F.expr("if(avg_net_flow > 0, 'growing', 'shrinking')"),
-            "active_filters": F.concat_ws("; ", *map(_active_filter, FILTER_LABELS)),
+            "active_filters": F.concat_ws("; ", *map(_active_filter, FILTERS)),
         }
     )
     share = percent_text("top_10_share")
@@ -95,6 +91,6 @@ def decile_report(profile: DataFrame) -> DataFrame:
     )
 
 
-def _active_filter(chosen: str) -> Column:
-    piece = F.concat(F.lit(f"{FILTER_LABELS[chosen]}: "), F.array_join(chosen, ", "))
-    return F.when(F.array_size(chosen) > 0, piece)
+def _active_filter(chosen: Filter) -> Column:
+    piece = F.concat(F.lit(f"{chosen.label}: "), F.array_join(chosen.list_column, ", "))
+    return F.when(F.array_size(chosen.list_column) > 0, piece)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookgauge.feeds.state import IS_OPEN
 from bookgauge.operators.ordering import RangedWindow
-from bookgauge.schema import DIMENSIONS
+from bookgauge.schema import ACCOUNT_TRAITS
 
 
 def account_history(updates: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def account_history(updates: DataFrame) -> DataFrame:
     updates at one instant, the highest `update_id` counts. An account with very many updates is
     worked on by many tasks.
     """
-    traits = f"struct({IS_OPEN} AS is_open, {', '.join(DIMENSIONS)})"
+    traits = f"struct({IS_OPEN} AS is_open, {', '.join(ACCOUNT_TRAITS)})"
     instants = (
         updates.where("account_id IS NOT NULL")
         .groupBy("account_id", F.col("changed_at").alias("valid_from"))
@@ -35,7 +35,7 @@ def account_history(updates: DataFrame) -> DataFrame:
     return periods.where("traits.is_open").selectExpr(
         "account_id",
         "int(version_no) AS version_no",
-        *(f"traits.{name}" for name in DIMENSIONS),
+        *(f"traits.{name}" for name in ACCOUNT_TRAITS),
         "valid_from",
         "valid_to",
         "valid_to IS NULL AS is_current",

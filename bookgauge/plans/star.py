@@ -20,7 +20,7 @@ from bookgauge.operators.counted import with_copies
 from bookgauge.operators.fan_out import fan_out_join
 from bookgauge.operators.joins import hot_keys, spread_join
 from bookgauge.operators.totals import MEASURE_INPUTS, totals
-from bookgauge.schema import ACCOUNT_STATE, IDS, SOURCE_COLUMNS
+from bookgauge.schema import IDS, SOURCE_COLUMNS, SPINE_COLUMNS
 from bookgauge.sources.dataset import read_extract
 from bookgauge.sources.scratch import materialize
 from bookgauge.sources.warehouse import quoted
@@ -126,18 +126,18 @@ def with_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def account_metrics(fact: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The spine: one row per fact row, customer row and account row that share their ids."""
-    measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
-    profiles = customers.selectExpr("customer_id", *_among(ACCOUNT_STATE, CUSTOMER_COLUMNS))
-    products = accounts.select("account_id", "account_type")
+    measures = fact.selectExpr(*IDS, *_among(SPINE_COLUMNS, FACT_COLUMNS))
+    profiles = customers.selectExpr("customer_id", *_among(SPINE_COLUMNS, CUSTOMER_COLUMNS))
+    products = accounts.selectExpr("account_id", *_among(SPINE_COLUMNS, ACCOUNT_COLUMNS))
     joined = fan_out_join(measures, customer_id=profiles, account_id=products)
-    return with_ratios(with_net_flow(joined.selectExpr(*IDS, *ACCOUNT_STATE)))
+    return with_ratios(with_net_flow(joined.selectExpr(*IDS, *SPINE_COLUMNS)))
 
 
 def lookup_accounts(
     requests: DataFrame, fact: DataFrame, customers: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """The spine rows for each request's `account_id`. Only the requested accounts are joined."""
-    measures = fact.selectExpr(*IDS, *_among(ACCOUNT_STATE, FACT_COLUMNS))
+    measures = fact.selectExpr(*IDS, *_among(SPINE_COLUMNS, FACT_COLUMNS))
     wanted = requests.select("account_id").distinct()
     requested = materialize(spread_join(measures, wanted, "account_id", "left_semi"))
     spine = materialize(account_metrics(requested, customers, accounts))

@@ -22,7 +22,7 @@ from bookgauge.operators.fan_out import HOT_KEYS_PER_PARTITION, PIECES_PER_PARTI
 from bookgauge.operators.joins import shuffle_partitions
 from bookgauge.plans import star
 from bookgauge.plans.models import MODEL_NAMES
-from bookgauge.schema import ACCOUNT_STATE, IDS, MONEY_TOTAL
+from bookgauge.schema import IDS, MONEY_TOTAL, SPINE_COLUMNS
 from bookgauge.sources.warehouse import Warehouse, read_table
 
 # Ratios are nearly all distinct, so their bands are much narrower than those of money.
@@ -60,7 +60,7 @@ def _spread_join(rows: str, dimension: str, key: str, columns: Sequence[str]) ->
 
 
 def _spine_columns(columns: Sequence[str]) -> list[str]:
-    return [name for name in ACCOUNT_STATE if name in columns]
+    return [name for name in SPINE_COLUMNS if name in columns]
 
 
 _MEASURES = f"""
@@ -69,7 +69,7 @@ _WITH_CUSTOMERS = _spread_join(_MEASURES, "{dim_customer}", "customer_id", star.
 _WITH_ACCOUNTS = _spread_join(_WITH_CUSTOMERS, "{dim_account}", "account_id", star.ACCOUNT_COLUMNS)
 
 _ACCOUNT_METRICS = f"""
-    SELECT customer_id, account_id, {", ".join(ACCOUNT_STATE)},
+    SELECT customer_id, account_id, {", ".join(SPINE_COLUMNS)},
            deposits - withdrawals AS net_flow,
            {", ".join(f"{ratio_sql(*parts)} AS {name}" for name, parts in star.RATIOS.items())}
     FROM ({_WITH_ACCOUNTS})"""

@@ -67,12 +67,30 @@ ADULT_AGE = "age BETWEEN 18 AND 120"
 
 IDS = ("customer_id", "account_id")
 
+
+class Filter(NamedTuple):
+    """A filter of the page: its column, its list in a selection, its label and its option."""
+
+    column: str
+    list_column: str
+    label: str
+    option: str
+
+
+# To add a filter on a column of the star schema, add a line here.
+FILTERS = (
+    Filter("risk_tolerance", "risk_tolerances", "Risk appetite", "--risk"),
+    Filter("region", "regions", "Region", "--region"),
+    Filter("account_type", "account_types", "Product", "--product"),
+)
+
 # The columns by which the book is sliced. One combination of their values is a segment.
-DIMENSIONS = ("risk_tolerance", "region", "account_type")
+DIMENSIONS = tuple(one.column for one in FILTERS)
 
-# What the spine knows about an account, and what one update replaces.
+# What one update replaces.
+ACCOUNT_TRAITS = ("risk_tolerance", "region", "account_type")
 ACCOUNT_STATE = (
-    *DIMENSIONS,
+    *ACCOUNT_TRAITS,
     "balance",
     "deposits",
     "withdrawals",
@@ -82,6 +100,9 @@ ACCOUNT_STATE = (
     "income_level",
 )
 
+# What the spine knows about an account.
+SPINE_COLUMNS = tuple(dict.fromkeys([*ACCOUNT_STATE, *DIMENSIONS]))
+
 
 def ddl(names: Iterable[str]) -> str:
     """The schema, as DDL text, of the given columns of the extract."""
@@ -97,9 +118,8 @@ POSTING_SCHEMA = (
     "posting_id bigint, account_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, "
     f"kind string, amount {MONEY}, transaction_description string"
 )
-SELECTION_SCHEMA = (
-    "selection_id bigint, selection_name string, risk_tolerances array<string>, "
-    "regions array<string>, account_types array<string>"
+SELECTION_SCHEMA = "selection_id bigint, selection_name string, " + ", ".join(
+    f"{one.list_column} array<string>" for one in FILTERS
 )
 
 TABLE_SCHEMAS = {
