@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ class Touched:
         self._batch = batch
 
     @cached_property
-    def slots(self) -> set[int]:
-        """At most `SLOTS` numbers, however large the batch is."""
+    def slots(self) -> np.ndarray:
+        """For each slot, whether the batch has an account in it."""
         distinct = self._batch.dropna(subset="account_id").select(_slot()).distinct()
-        return {slot for (slot,) in distinct.collect()}
+        return np.isin(np.arange(SLOTS), [slot for (slot,) in distinct.collect()])
 
 
 class AccountFiles:
@@ -48,13 +49,13 @@ class AccountFiles:
         """All rows of the touched accounts, and the others that share their files."""
         if not self._has_choice:
             return self._stored
-        paths = [path for path, slots in self._index if not touched.slots.isdisjoint(slots)]
+        paths = [path for path, slots in self._index if touched.slots[slots].any()]
         return self._stored.sparkSession.read.schema(self._stored.schema).parquet(*paths)
 
     @cached_property
-    def _index(self) -> list[tuple[str, list[int]]]:
+    def _index(self) -> list[tuple[str, np.ndarray]]:
         files = self._stored.groupBy("_metadata.file_path").agg(F.collect_set(_slot()))
-        return [(literal_glob(unquote(uri)), slots) for uri, slots in files.collect()]
+        return [(literal_glob(unquote(uri)), np.int32(slots)) for uri, slots in files.collect()]
 
 
 def _slot() -> Column:
