@@ -27,7 +27,7 @@ from bookgauge.operators.joins import fits_broadcast, hot_keys, spread_join
 from bookgauge.operators.tables import append
 from bookgauge.sources.scratch import materialize
 
-# Sets descend so many levels before the nodes are first counted. Each later stride is twice as long.
+# Sets descend so many levels before the nodes are first counted. Later strides double.
 FIRST_STRIDE = 4
 
 # A pair's tokens may agree less than the threshold by so many standard deviations.

@@ -40,7 +40,8 @@ def stream_of(pieces, window):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_the_librarys_for_any_spacing_and_characters(name):
-    rng, parts = Random(0), [*"a1.é \n\t", " ", " ", "'s", "\u00a0", "\u2003", "<|endoftext|>", "the"]
+    rng = Random(0)
+    parts = [*"a1.é \n\t", " ", " ", "'s", "\u00a0", "\u2003", "<|endoftext|>", "the"]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
     codes = [*range(0x300), *range(0x2000, 0x2030)]
