@@ -54,9 +54,9 @@ class LogBilinear:
 
         It updates the weights, and `squares`, the sums of their squared gradients, in place.
         """
-        order = random.permutation(len(trigrams))
-        for first in range(0, len(order), batch_size):
-            batch = trigrams[order[first : first + batch_size]]
+        shuffled = trigrams.take(random.permutation(len(trigrams)), axis=0)
+        for first in range(0, len(shuffled), batch_size):
+            batch = shuffled[first : first + batch_size]
             draws = random.random((-(-len(batch) // NOISE_GROUP), NOISE_UNITS))
             gradient = self.gradient(batch, self._noise_bounds.searchsorted(draws))
             gradient -= np.float32(PRIOR_PRECISION * len(batch) / corpus_tokens) * self.weights
@@ -83,12 +83,12 @@ class LogBilinear:
 
         gradient = np.zeros_like(self.weights)
         d_contexts, d_targets, d_matrices, d_biases = self._parts(gradient)
-        _add_rows(d_contexts, history, back @ matrices.T)
-        _add_rows(d_targets, observed, pull[:, None] * predicted)
-        _add_rows(d_targets, noise, push.transpose(0, 2, 1) @ grouped)
+        self._add_rows(d_contexts, history, back @ matrices.T)
+        self._add_rows(d_targets, observed, pull[:, None] * predicted)
+        self._add_rows(d_targets, noise, push.transpose(0, 2, 1) @ grouped)
         d_matrices[:] = inputs.T @ back
-        np.add.at(d_biases, observed, pull)
-        np.add.at(d_biases, noise.ravel(), push.sum(axis=1).ravel())
+        d_biases += np.bincount(observed, pull, len(biases))
+        d_biases += np.bincount(noise.ravel(), np.einsum("gnk->gk", push).ravel(), len(biases))
         return gradient
 
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
@@ -122,8 +122,11 @@ class LogBilinear:
         vectors = weights[:-units].reshape(-1, self.dimensions)
         return vectors[:units], vectors[units : 2 * units], vectors[2 * units :], weights[-units:]
 
+    def _add_rows(self, table: np.ndarray, units: np.ndarray, amounts: np.ndarray) -> None:
+        """`table[units] += amounts` with repeated units. `add.at` is slow on unpickled arrays."""
+        cells = self._cells.take(units, axis=0).ravel()
+        table += np.bincount(cells, amounts.ravel(), table.size).reshape(table.shape)
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """`table[rows] += amounts` with repeated rows; `add.at` is fast only in one dimension."""
-    cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), amounts.ravel())
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange(len(self.frequencies) * self.dimensions).reshape(-1, self.dimensions)
