@@ -77,8 +77,8 @@ class Ragged:
 
     def where(self, wanted: np.ndarray) -> Ragged:
         """The same rows with only the wanted values."""
-        before = np.concatenate([[0], np.cumsum(wanted)])
-        return Ragged(self.values[wanted], before[self.offsets])
+        dropped_before = np.flatnonzero(~wanted).searchsorted(self.offsets)
+        return Ragged(self.values[wanted], self.offsets - dropped_before)
 
     def expand(self, meanings: Ragged) -> Ragged:
         """Replace each value by the row of `meanings` that has this number."""
@@ -97,7 +97,8 @@ class Ragged:
 
     def histograms(self, bins: np.ndarray, size: int) -> np.ndarray:
         """How often each row holds each of `size` bins, which stand beside the values."""
-        cells = np.repeat(np.arange(len(self)) * size, self.lengths) + bins
+        cells = np.repeat(np.arange(len(self)) * size, self.lengths)
+        cells += bins
         return np.bincount(cells, minlength=len(self) * size).reshape(len(self), size)
 
     def to_lists(self) -> pa.Array:

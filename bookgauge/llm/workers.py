@@ -25,7 +25,9 @@ from bookgauge.sources.scratch import scratch_path
 from bookgauge.sources.warehouse import quoted
 
 # Texts are worked on in slices of about this size. A longer text is never cut.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
+
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -41,8 +43,9 @@ def whole_text(text: ColumnOrName = "text") -> Column:
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive parts of a string or binary array, each of about `SLICE_BYTES`."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
-    return _runs(ends // SLICE_BYTES)
+    sizes = pc.binary_length(values).to_numpy().astype(np.int64) + 1
+    parts = max(round(sizes.sum() / SLICE_BYTES), 1)
+    return _runs((np.cumsum(sizes) - sizes) * parts // max(sizes.sum(), 1))
 
 
 def annotate(
@@ -66,12 +69,12 @@ def add_columns(
     argument: Column,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives in order from `argument`."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def derived(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_record_batch(columns, layout).to_struct_array() for columns in compute(batches))
+        return (batch.to_struct_array() for batch in _record_batches(compute(batches), layout))
 
     others = [quoted(name) for name in rows.columns if name.lower() not in fields.names]
     # Behind a generator, the function is not evaluated again for each filter on its results.
@@ -80,11 +83,11 @@ def add_columns(
 
 def map_batches(rows: DataFrame, schema: str, compute: BatchMapper) -> DataFrame:
     """The rows that `compute` yields, column by column, from the batches of each partition."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in compute(batches))
+        return _record_batches(compute(batches), layout)
 
     return rows.mapInArrow(mapped, schema)
 
@@ -132,14 +135,27 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session names a batch size, have Spark send one slice at a time.
+
+    Its default is thirty times as much, which the JVM and Python would each hold several times.
+    """
+    supply_library(spark)
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, SLICE_BYTES)
+
+
 def _runs(keys: np.ndarray) -> Iterator[slice]:
     bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
     return (slice(start, end) for start, end in pairwise(bounds) if start < end)
 
 
-def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-        for values, field in zip(columns, layout, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=layout)
+def _record_batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        arrays = [
+            values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            for values, kind in zip(columns, layout.types, strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+    # A worker goes on to other tasks, in which NumPy could not use what Arrow's pool holds back.
+    pa.default_memory_pool().release_unused()
