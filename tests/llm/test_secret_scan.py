@@ -1,5 +1,6 @@
 """The secret scanner. Every credential here is made up for the tests and opens nothing."""
 
+from dataclasses import replace
 from hashlib import sha256
 from random import Random
 from string import ascii_letters, digits
@@ -97,6 +98,10 @@ def test_the_network_adds_tokens_that_no_pattern_knows(scanner):
     assert scanner.find(pa.array([harmless])) == [[]]
 
 
+def test_a_host_name_is_no_finding_at_any_threshold(scanner):
+    assert spans_in(replace(scanner, threshold=0), "mail9.example.com", "model") == []
+
+
 def test_odd_rows_have_no_findings_and_stay_as_they_are(odd_docs, scanner):
     docs = with_clashes(odd_docs, "findings redacted row")
     assert [row.findings for row in find_secrets(docs, scanner).collect()] == [[]] * docs.count()
