@@ -34,6 +34,9 @@ CELL_ROWS = 8
 SHARD_ROWS = 8192
 QUERY_BLOCK = 256
 
+# A shard hands on `k` entries per query, so it must hold many times that to be a reduction.
+LEAST_SHARD_ROWS_PER_NEIGHBOUR = 50
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -141,7 +144,8 @@ def build_index(
 def search(index: MultiIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """The `k` nearest entries that the index finds for each query; see `nearest_neighbours`."""
     spark, sizes, codebooks = queries.sparkSession, index.cell_sizes, index.codebooks
-    shard_rows = min(ceil(sizes.sum() / (4 * shuffle_partitions(spark))), SHARD_ROWS)
+    even_share = ceil(sizes.sum() / (4 * shuffle_partitions(spark)))
+    shard_rows = min(max(even_share, LEAST_SHARD_ROWS_PER_NEIGHBOUR * k), SHARD_ROWS)
     layout = {"cell": np.arange(len(sizes)), "first": np.cumsum(sizes) - sizes, "size": sizes}
     # The layout has a row for each pair of centroids, however many entries there are.
     laid_out = index.entries.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "cell")
@@ -152,7 +156,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = _usable(queries).where(F.size("embedding") == dimensions).groupBy("vec_id")
     depth = F.count("*") + max(index.depth, k)
     distinct = asked.agg(F.min("embedding").alias("embedding"), depth.alias("depth"))
-    visits = _visits(distinct.repartition(shuffle_partitions(spark), "vec_id"), index, shard_rows)
+    visits = _visits(distinct.repartition(shuffle_partitions(spark)), index, shard_rows)
 
     def reranked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return _rerank_shard(batches, k)
