@@ -3,7 +3,8 @@
 A task compares all sets of its block exactly, and returns one link for each set, not the pairs. A
 large group is dealt to many blocks that each get its most central set, the pivot. Sets that connect
 to the pivot need not meet each other. Only the others, the strays, then meet the whole group, so no
-link is lost and a crowd of near copies costs time in proportion to its size.
+link is lost and a crowd of near copies costs time in proportion to its size. Where the strays are
+many, each meets only the sets with which it shares a rare shingle, which loses no link either.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bookgauge.llm.chosen_paths import least_connected
 from bookgauge.llm.ragged import Ragged
+from bookgauge.llm.rare_shingles import circles
 from bookgauge.llm.shingles import shingle_sets
 from bookgauge.llm.workers import Columns, map_groups
 from bookgauge.operators.joins import spread_join
@@ -27,6 +29,9 @@ from bookgauge.sources.scratch import materialize
 BLOCK_SHINGLES = 500_000
 COLUMNS_AT_ONCE = 4096
 
+# Up to so many lots of strays, meeting the whole group costs less than counting its shingles.
+FEW_LOTS = 4
+
 
 def confirmed_links(members: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
     """Links (`node`, `other`) that connect what the similar pairs within each group connect.
@@ -34,6 +39,7 @@ def confirmed_links(members: DataFrame, width: int, threshold: float, block_sets
     `members` is a stored table with a row for each `group` and `set_id`. That has the set's `text`,
     its `n_shingles`, and the number of the group's `leaves` that hold it.
     """
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
     parts = F.least(F.ceil(load), F.count("*"))
     pivot = F.max_by("set_id", F.struct("leaves", "set_id")).alias("pivot")
@@ -42,16 +48,12 @@ def confirmed_links(members: DataFrame, width: int, threshold: float, block_sets
     placed = spread_join(members, divided, "group", "left").fillna({"blocks": 1})
 
     with_pivot = F.when(F.expr("set_id = pivot"), _every("blocks")).otherwise(_own("blocks"))
-    first = materialize(_compare(_deal(placed, with_pivot, F.lit([0])), width, threshold))
-    links, strays = first.select("set_id", "label"), first.where("is_stray")
+    labelled = materialize(_compare(_deal(placed, with_pivot, F.lit([0])), width, ratio))
+    strays = labelled.where("is_stray")
     if not strays.isEmpty():
-        lots = materialize(strays.groupBy("group").agg(parts.alias("lots")))
-        hosts = spread_join(placed, lots, "group")
-        guests = hosts.join(strays, ["group", "set_id"], "left_semi")
-        meetings = _deal(hosts, _own("blocks"), _every("lots"))
-        meetings = meetings.union(_deal(guests, _every("blocks"), _own("lots")))
-        links = links.union(_compare(meetings, width, threshold).select("set_id", "label"))
-    return links.where("set_id != label").toDF("node", "other")
+        meetings = _stray_meetings(placed, strays, width, ratio, parts)
+        labelled = labelled.union(_compare(meetings, width, ratio))
+    return labelled.where("set_id != label").selectExpr("set_id AS node", "label AS other")
 
 
 def intersection_sizes(sets: Ragged) -> np.ndarray:
@@ -70,6 +72,45 @@ def intersection_sizes(sets: Ragged) -> np.ndarray:
     return sizes
 
 
+def _stray_meetings(
+    placed: DataFrame, strays: DataFrame, width: int, ratio: Fraction, parts: Column
+) -> DataFrame:
+    """Tasks in which each stray meets every set of its group that it can be similar to."""
+    lots = materialize(strays.groupBy("group").agg(parts.alias("lots")))
+    few, many = lots.where(F.col("lots") <= FEW_LOTS), lots.where(F.col("lots") > FEW_LOTS)
+    hosts = spread_join(placed, few, "group")
+    meetings = _meet(hosts, hosts.join(strays, ["group", "set_id"], "left_semi"))
+    if many.isEmpty():
+        return meetings
+    crowded = spread_join(placed, many, "group", "left_semi").drop("blocks")
+    return meetings.union(_meet_in_circles(crowded, circles(crowded, width, ratio), strays, parts))
+
+
+def _meet_in_circles(
+    members: DataFrame, circled: DataFrame, strays: DataFrame, parts: Column
+) -> DataFrame:
+    """Inner strays meet their whole circle, and outer ones its inner sets that are not strays."""
+    member = ["group", "set_id"]
+    marked = circled.join(strays.select(*member, "is_stray"), member, "left").fillna(False)
+    roles = """stack(2,
+        xxhash64(circle, 0), true, is_inner AND is_stray,
+        xxhash64(circle, 1), is_inner AND NOT is_stray, is_stray AND NOT is_inner
+    ) AS (party, is_host, is_guest)"""
+    cast = materialize(marked.selectExpr(*member, "n_shingles", roles).where("is_host OR is_guest"))
+    blocks = cast.where("is_host").groupBy("party").agg(parts.alias("blocks"))
+    lots = cast.where("is_guest").groupBy("party").agg(parts.alias("lots"))
+    sized = spread_join(cast, materialize(blocks.join(lots, "party")), "party")
+    seated = sized.join(members.select(*member, "pivot", "text"), member)
+    seated = materialize(seated.withColumn("group", F.col("party")))
+    return _meet(seated.where("is_host"), seated.where("is_guest"))
+
+
+def _meet(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """A task for each block of a group's hosts and each lot of its guests."""
+    hosting = _deal(hosts, _own("blocks"), _every("lots"))
+    return hosting.union(_deal(guests, _every("blocks"), _own("lots")))
+
+
 def _own(count: str) -> Column:
     return F.array(F.pmod(F.xxhash64("set_id"), F.col(count)))
 
@@ -85,9 +126,8 @@ def _deal(rows: DataFrame, blocks: Column, lots: Column) -> DataFrame:
     return dealt.select(task, "group", "set_id", F.expr("NOT set_id <=> pivot AS follows"), "text")
 
 
-def _compare(dealt: DataFrame, width: int, threshold: float) -> DataFrame:
+def _compare(dealt: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """Each set with the first in its task that it is connected to; a pivot comes first."""
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
 
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = pa.concat_batches(list(batches))
