@@ -25,13 +25,19 @@ LEAST_HOT_OUTPUT = 10_000
 # The sample holds about this many rows of the smallest key that can matter.
 PROBED_ROWS_PER_KEY = 30
 
+# A small table is dealt to no more tasks than keep every core busy.
+TASKS_PER_CORE = 4
+
 
 def fan_out_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     """`rows` joined with each lookup in turn, on the column after which that lookup is named.
 
-    This runs jobs on the key columns. Select the needed columns of all sides first.
+    This runs jobs on the key columns, unless all sides are small. Select the needed columns of all
+    sides first.
     """
     rows = rows.dropna(subset=list(lookups))
+    if all(map(fits_broadcast, (rows, *lookups.values()))):
+        return _dealt_join(rows, lookups)
     salts = _salts_by_output(rows, lookups)
     # With a stated number, partitions are not merged again for being small as input.
     partitions = shuffle_partitions(rows.sparkSession)
@@ -47,6 +53,15 @@ def fan_out_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     return rows
 
 
+def _dealt_join(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Dealing a small table out evenly costs less than finding out whether it needs that."""
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for key, lookup in lookups.items():
+        rows = rows.repartition(tasks).join(F.broadcast(lookup), key)
+    return rows
+
+
 def _salts_by_output(
     rows: DataFrame, lookups: Mapping[str, DataFrame]
 ) -> dict[str, list[tuple[int, int]]]:

@@ -44,6 +44,16 @@ def test_no_task_gets_all_pairs_of_an_id(request, session, ids, repeats, pairs):
     assert_spread(spine, SIZE - repeats + pairs)
 
 
+def test_the_spine_of_a_small_book_is_planned_without_a_job(spark, sample_dir):
+    book, context = star.read_star(spark, sample_dir), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        star.account_metrics(book.fact, book.customers, book.accounts)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+
+
 @pytest.mark.parametrize("key", IDS)
 def test_the_spine_view_spreads_the_pairs_of_an_id(at_scale, key):
     warehouse = Warehouse.scratch(at_scale)
