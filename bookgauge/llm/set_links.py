@@ -30,7 +30,8 @@ BLOCK_SHINGLES = 500_000
 COLUMNS_AT_ONCE = 4096
 
 # Up to so many lots of strays, meeting the whole group costs less than counting its shingles.
-FEW_LOTS = 4
+# This decides the plan and no link.
+FEW_LOTS = 32
 
 
 def confirmed_links(members: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
