@@ -21,17 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookgauge.llm.prefilter import flag_possible
 from bookgauge.llm.ragged import Ragged, scrambled
 from bookgauge.llm.sampling import MAX_LABELS
-from bookgauge.llm.words import (
-    SHARED_WORD_BYTES,
-    Words,
-    code_points,
-    count_words,
-    positions_in,
-    split_words,
-)
-from bookgauge.llm.workers import Columns, add_columns, annotate, slices, whole_text
+from bookgauge.llm.words import Words, code_points, positions_in, split_words, sum_tallies
+from bookgauge.llm.workers import Columns, add_columns, slices, whole_text
 from bookgauge.sources.scratch import materialize, temporary_tables
 
 MIN_WORDS = 10
@@ -46,9 +40,6 @@ CLINGING = ".,;:!?\"'()"
 # A text with more symbols per word does not shape a reference.
 TRUSTED_SYMBOL_SHARE = 0.1
 
-# So many words of each language are counted again without junk and copies.
-CANDIDATE_WORDS = 256
-
 
 class CharacterClass(IntEnum):
     """The bins of the character histogram. A run of digits counts once, as the one number it is."""
@@ -62,6 +53,10 @@ class CharacterClass(IntEnum):
     OTHER = 6
 
 
+# These sums are counted beside the words. No word holds a blank, so none can be taken for one.
+_TOTALS = ["all words", *(f"class {bin.name}" for bin in CharacterClass)]
+
+
 @dataclass(frozen=True)
 class Reference:
     """A language's counts of character classes, and of its common `words` and then the rest."""
@@ -100,32 +95,24 @@ def fit_references(
     """The references of all values of `lang`, null included, that have enough trusted text.
 
     Every distinct text counts once if it passes the base rules and has few symbols, so neither junk
-    nor a text with very many copies bends a reference.
+    nor a text with very many copies bends a reference. The common words are chosen from the exact
+    counts of all words in those texts; of words that tie, the first in byte order is taken.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
-    with temporary_tables(spark):
-        is_short = F.octet_length("word") <= SHARED_WORD_BYTES
-        vocabulary = count_words(texts, _split_bare, "lang").where(is_short)
-        ranked = _top_words(vocabulary, CANDIDATE_WORDS)
-        bound = MAX_LABELS * CANDIDATE_WORDS
-        found = ranked.select("lang", "word").limit(bound + 1).toArrow()
-        if len(found["lang"].unique()) > MAX_LABELS:
+    with temporary_tables(docs.sparkSession):
+        counts = materialize(sum_tallies(_distinct(texts), _tally_trusted, "lang"))
+        if texts.select("lang").distinct().count() > MAX_LABELS:
             raise ValueError(f"cannot learn more than {MAX_LABELS} languages")
-        candidates = found["word"].unique().cast(pa.string()).sort()
-
-        profiles = materialize(_trusted_profiles(texts, candidates))
-        class_sums = F.array(*(F.sum(F.col("classes")[int(bin)]) for bin in CharacterClass))
-        totals = profiles.groupBy("lang").agg(F.sum("n_words"), class_sums).collect()
-        uses = profiles.select("lang", F.inline(F.arrays_zip("word", "count")))
-        counts = uses.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-        common = _top_words(counts, common_words).collect()
+        is_total = F.col("word").isin(_TOTALS)
+        totals = {(lang, name): count for lang, name, count in counts.where(is_total).collect()}
+        common = _top_words(counts.where(~is_total), common_words).collect()
 
     references = []
-    for language, n_words, classes in sorted(totals, key=lambda row: row.lang or ""):
+    for language in sorted({lang for lang, _ in totals}, key=lambda lang: (lang is not None, lang)):
+        n_words, *classes = (totals.get((language, name), 0) for name in _TOTALS)
         own = dict(sorted((row.word, row["count"]) for row in common if row.lang == language))
         if n_words >= min_reference_words:
-            words = candidates.take(pa.array(list(own), pa.int32()))
+            words = pa.array(list(own), pa.string())
             counts = [*own.values(), n_words - sum(own.values())]
             references.append(Reference(language, np.array(classes), words, np.array(counts)))
     return references
@@ -225,34 +212,25 @@ class _Measures:
         return (n_words < MIN_WORDS) | (100 * self.repeated_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _trusted_profiles(texts: DataFrame, candidates: pa.Array) -> DataFrame:
-    """The counts of character classes and of candidate words in each distinct trusted text.
+def _distinct(texts: DataFrame) -> DataFrame:
+    """Each pair of `lang` and `text` once. Only texts that may have a copy are shuffled."""
+    hashed = texts.withColumn("copy", F.xxhash64("lang", "text"))
+    repeated = materialize(hashed.groupBy("copy").count().where("count > 1").select("copy"))
+    flagged = flag_possible(hashed, repeated, "copy")
+    single = flagged.where("NOT possible").select("lang", "text")
+    return single.union(flagged.where("possible").select("lang", "text").distinct())
 
-    A word is given by its position among the candidates.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(candidates)
-
-    def profiles(texts: pa.Array) -> Columns:
-        measures, size = _Measures.of(texts), len(shared.value)
-        words, n_words = _bare(measures.words), measures.words.codes.lengths
-        few_symbols = measures.classes[:, CharacterClass.SYMBOL] <= TRUSTED_SYMBOL_SHARE * n_words
-        places = positions_in(words.vocabulary, shared.value)[words.codes.values]
-        cells = (words.codes.owners() * size + places)[places < size]
-        cells, counts = np.unique(cells, return_counts=True)
-        offsets = cells.searchsorted(np.arange(len(texts) + 1) * size)
-        return (
-            few_symbols & ~measures.base_failed,
-            n_words,
-            measures.classes.tolist(),
-            Ragged(cells % max(size, 1), offsets).to_lists(),
-            Ragged(counts, offsets).to_lists(),
-        )
 
-    schema = (
-        "trusted boolean, n_words bigint, classes array<int>, word array<int>, count array<int>"
-    )
-    measured = annotate(texts.withColumn("copy", F.xxhash64("text")), schema, profiles)
-    return measured.where("trusted").drop("text", "trusted").dropDuplicates(["lang", "copy"])
+def _tally_trusted(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Every word and the `_TOTALS`, each with its count in the trusted texts."""
+    measures = _Measures.of(texts)
+    words, n_words = _bare(measures.words), measures.words.codes.lengths
+    few_symbols = measures.classes[:, CharacterClass.SYMBOL] <= TRUSTED_SYMBOL_SHARE * n_words
+    trusted = few_symbols & ~measures.base_failed
+    counts = Words(words.vocabulary, words.codes.where(np.repeat(trusted, n_words))).counts()
+    totals = [n_words[trusted].sum(), *measures.classes[trusted].sum(axis=0)]
+    names = pa.concat_arrays([words.vocabulary, pa.array(_TOTALS, words.vocabulary.type)])
+    return names, np.append(counts, totals)
 
 
 def _top_words(counts: DataFrame, limit: int) -> DataFrame:
@@ -267,10 +245,6 @@ def _bare(words: Words) -> Words:
     return Words(coded.dictionary, codes)
 
 
-def _split_bare(texts: pa.Array) -> Words:
-    return _bare(split_words(texts))
-
-
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = Words.of_lists(pc.split_pattern(texts, "\n"))
     has_word = pc.binary_length(pc.ascii_trim(lines.vocabulary, BLANKS)).to_numpy() > 0

@@ -74,6 +74,18 @@ def count_words(
 
     Every task sums its own counts first, so the commonest word costs no more than any other.
     """
+
+    def tally(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words = split(texts)
+        return words.vocabulary, words.counts()
+
+    return sum_tallies(docs, tally, by)
+
+
+def sum_tallies(
+    docs: DataFrame, tally: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], by: str | None = None
+) -> DataFrame:
+    """Like `count_words`, for the words and counts that `tally` finds in each slice of texts."""
     names = ["label", "word", "count"]
 
     def summed(parts: list[pa.Table]) -> Columns:
@@ -84,9 +96,9 @@ def count_words(
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts, held = [], 0
         for label, texts in _texts_by_label(batches):
-            words = split(texts)
-            labels = pa.repeat(label, len(words.vocabulary))
-            parts.append(pa.table([labels, words.vocabulary, words.counts()], names))
+            words, counts = tally(texts)
+            labels = pa.repeat(label, len(words))
+            parts.append(pa.table([labels, words, counts], names))
             held += len(labels)
             if held >= COMBINED_COUNTS:
                 yield summed(parts)

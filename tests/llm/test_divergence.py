@@ -1,5 +1,7 @@
 """The quality rules. The junk here is deliberately corrupted prose, made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -72,6 +74,20 @@ def test_copies_of_one_text_count_once_in_a_reference(spark):
     assert np.array_equal(once.class_counts, often.class_counts)
 
 
+@pytest.mark.parametrize("mark", ["#", ""])
+def test_copies_of_a_text_with_many_words_push_no_common_word_out(spark, mark):
+    sound = [prose(i, 20) for i in range(200)]
+    # Made-up junk of 400 distinct words. It is trusted, once, only if it has no symbols.
+    junk = " ".join(f"{mark}junk{i}" for i in range(400))
+    (reference,) = fit_references(documents(spark, sound + [junk] * 100))
+
+    trusted = sound if mark else [*sound, junk]
+    counts = Counter(word.strip(".") for text in trusted for word in text.lower().split())
+    common = dict(sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:24])
+    assert dict(zip(reference.words.to_pylist(), reference.word_counts)) == common
+    assert reference.word_counts.sum() == counts.total()
+
+
 def test_without_references_only_the_base_rules_apply(spark, no_docs):
     assert fit_references(no_docs) == []
     assert judge_quality(no_docs, []).collect() == []
