@@ -7,6 +7,10 @@ tokens as it has credit for, and carries the remainder, its deficit, into the ne
 Documents may be cut anywhere, so what a queue has given after any number of rounds is its total
 credit rounded down. A task therefore knows all deficits at any round without the rounds before it,
 and places its own documents in the one global stream. No token is shuffled for that.
+
+Sources too small for a turn in every round pool their shares and divide them by a second
+round-robin, in which each saves its own credit until it has a whole turn. There may be any number
+of them, so their totals and turns stay in Spark tables, and their documents are joined to those.
 """
 
 from __future__ import annotations
@@ -17,16 +21,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookgauge.llm.ragged import Ragged, ranges
 from bookgauge.llm.token_ids import Encoder
 from bookgauge.llm.workers import Columns, add_columns, map_batches, slices, whole_text
-from bookgauge.operators.joins import spread_join
-from bookgauge.sources.scratch import materialize
+from bookgauge.operators.joins import shuffle_partitions, spread_join
+from bookgauge.operators.ordering import with_running_sums
+from bookgauge.sources.scratch import materialize, temporary_tables
 
-# In the corpus's own mixture, sources that are due fewer tokens a round share one queue.
+# In the corpus's own mixture, a source that is due fewer tokens a round saves up for so many.
 LEAST_TURN = 16
 
 
@@ -49,7 +55,8 @@ def pack(
     default the weights are the sources' shares of all tokens, the one mixture that lasts to the
     end. Nothing is left out: every queue gets about a token a round at least, and the others take
     over the share of one that runs dry. More `windows_per_round` give longer pieces, and the
-    mixture then holds over that many windows.
+    mixture then holds over that many windows. Sources that share a weight divide it in proportion
+    to their tokens, in turns of `LEAST_TURN`.
 
     A null or empty text is the end id alone, a long one spans many windows, and repeated rows and
     null ids are packed like any other. Queues keep the order in which the rows are stored. Other
@@ -72,7 +79,14 @@ def pack(
     weights = [*(mixture[name] for name in sources), other_weight] if mixture else totals
     rounds = DeficitRounds.of(totals, np.array(weights, np.float64), round_tokens)
     placed = spread_join(queued, runs.select("run", "run_start"), "run", hot=[])
-    return _cut(placed.withColumn("place", F.expr("run_start + place")), rounds, window, id_type)
+    placed = placed.withColumn("place", F.expr("run_start + place"))
+
+    stretched = placed.withColumns({"firsts": F.array("place"), "lengths": F.array("doc_tokens")})
+    if totals[-1]:
+        is_pooled = F.col("queue") == len(sources)
+        pooled = placed.where(is_pooled)
+        stretched = stretched.where(~is_pooled).unionByName(pooled.join(_deal(pooled), "place"))
+    return _cut(stretched.drop("run", "run_start", "place"), rounds, window, id_type)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -182,6 +196,8 @@ def _enqueue(
 
     def queued(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         filled = np.zeros(queue_count, np.int64)
+        # `spark_partition_id` would be 0 in all tasks for a table made of local rows.
+        first_run = np.int64(TaskContext.get().partitionId()) * queue_count
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             ids = shared.value.encode(rows["text"]).append(end_id)
             queues, places = rows["queue"].to_numpy(), np.empty(len(ids), np.int64)
@@ -190,25 +206,56 @@ def _enqueue(
                 places[queues == queue] = filled[queue] + np.cumsum(lengths) - lengths
                 filled[queue] += lengths.sum()
             stored = Ragged(ids.values.astype(id_type), ids.offsets).to_binary()
-            yield *rows.drop_columns("text").columns, places, ids.lengths, stored
+            yield *rows.drop_columns("text").columns, first_run + queues, places, ids.lengths, stored
 
     numbers = F.create_map(*(F.lit(part) for i, name in enumerate(sources) for part in (name, i)))
     own_queue = numbers.cast("map<string, int>")[F.col("source").cast("string")]
     queue = F.coalesce(own_queue, F.lit(len(sources)))
-    run = F.spark_partition_id().cast("bigint") * queue_count + queue
-    rows = docs.select(
-        "doc_id", "source", queue.alias("queue"), run.alias("run"), whole_text().alias("text")
-    )
+    rows = docs.select("doc_id", "source", queue.alias("queue"), whole_text().alias("text"))
     added = "queue int, run bigint, place bigint, doc_tokens bigint, ids binary"
     return map_batches(rows, f"{_carried(docs)}, {added}", queued)
 
 
+def _deal(pooled: DataFrame) -> DataFrame:
+    """For each document's `place`, the `firsts` and `lengths` of its stretches in the pooled queue.
+
+    A source's quantum is proportional to its tokens, so a turn is due at the share of them that it
+    has given by then. Each source opens with a different part of a turn as credit. Otherwise all
+    those of one size would be due together and hold up the others.
+    """
+    # As JSON, a null source is a key like any other.
+    source = F.to_json(F.array(F.col("source").cast("string"))).alias("source")
+    with temporary_tables(pooled.sparkSession) as keep:
+        docs = materialize(pooled.select(source, "place", "doc_tokens"))
+        totals = materialize(docs.groupBy("source").agg(F.sum("doc_tokens").alias("total")))
+        lined_up = with_running_sums(
+            spread_join(docs, totals, "source"), ["place"], ["source"], doc_end="doc_tokens"
+        ).repartition(shuffle_partitions(pooled.sparkSession), "place")
+
+        start, end, turn = F.expr("doc_end - doc_tokens"), F.col("doc_end"), F.col("turn")
+        turns = F.sequence(start - start % LEAST_TURN, end - 1, F.lit(LEAST_TURN))
+        lacking = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+        credit = turn + lacking * F.least(F.lit(LEAST_TURN), F.col("total") - turn)
+        stretches = lined_up.withColumn("turn", F.explode(turns)).select(
+            (credit / F.col("total")).alias("due"),
+            "place",
+            (F.least(turn + LEAST_TURN, end) - F.greatest(turn, start)).alias("length"),
+        )
+        dealt = with_running_sums(stretches, ["due", "place"], through="length")
+        own = F.expr("sort_array(collect_list(struct(through - length AS first, length))) AS own")
+        listed = dealt.groupBy("place").agg(own)
+        return keep(listed.selectExpr("place", "own.first AS firsts", "own.length AS lengths"))
+
+
 def _cut(placed: DataFrame, rounds: DeficitRounds, window: int, id_type: str) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[part] for batch in batches for part in slices(batch["ids"])):
             ids = Ragged.of_bytes(rows["ids"], id_type)
-            queues, places = rows["queue"].to_numpy(), rows["place"].to_numpy()
-            doc, position, length = rounds.turns(queues, places, ids.lengths)
+            firsts, lengths = Ragged.of_lists(rows["firsts"]), Ragged.of_lists(rows["lengths"])
+            owners = firsts.owners()
+            queues = rows["queue"].to_numpy()[owners]
+            stretch, position, length = rounds.turns(queues, firsts.values, lengths.values)
+            doc = owners[stretch]
 
             spans = (position + length - 1) // window - position // window + 1
             sequence, doc = ranges(position // window, spans), np.repeat(doc, spans)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from bookgauge.llm.packing import DeficitRounds, pack, sequences
+from bookgauge.llm.packing import LEAST_TURN, DeficitRounds, pack, sequences
 from bookgauge.llm.queries import mixture_packing
 from bookgauge.llm.tables import tokenizer_file
 from bookgauge.llm.token_ids import Encoder
@@ -112,6 +112,30 @@ def test_each_window_holds_the_mixture_until_a_source_runs_dry(at_scale, path):
     assert abs(windows[len(mixed) + 2]["web"] - 128 * 0.35 / 0.45) < 3
 
 
+@pytest.mark.parametrize(("hot_docs", "small_sources"), [(200, 200), (0, 100)])
+def test_every_small_source_keeps_to_its_share(at_scale, path, hot_docs, small_sources):
+    small = [None, "", *(f"site {i}" for i in range(2, small_sources))]
+    sources = ["hot"] * hot_docs
+    for i, source in enumerate(small):
+        sources += [source] * (1 + i % 3 if hot_docs else 2)
+    rows = [(i, prose(i, 60), None, source, 0) for i, source in enumerate(sources)]
+    pieces = stream_of(pack(table(at_scale, DOCUMENTS, rows), path).collect(), 1024)
+
+    found, positions, total = defaultdict(list), defaultdict(list), 0
+    for piece in pieces:
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        positions[piece.source] += range(total, total + piece.length)
+        total += piece.length
+    expected = library_ids(path, [row[1] for row in rows])
+    assert found == {i: [*ids, 0] for i, ids in enumerate(expected)}
+
+    ends = np.arange(1024, total, 1024)
+    for source, own in positions.items():
+        deficits = ends * len(own) / total - np.searchsorted(own, ends)
+        assert np.abs(deficits).max() < (3 if source == "hot" else LEAST_TURN + 3)
+
+
 def test_no_documents_give_no_pieces(no_docs, path):
     assert pack(no_docs, path).collect() == []
 
