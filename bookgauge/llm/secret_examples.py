@@ -28,6 +28,11 @@ SECRET_NAMES = ("password", "pwd", "secret", "token", "api key", "access_key", "
 HARMLESS_NAMES = ("id", "commit", "version", "order", "ref", "file", "request_id", "build", "isbn")
 SEPARATORS = (" ", ": ", "=", " = ", ' = "', '": "', "='", " is ")
 
+# Schemes of URLs that carry a login, and what stands for a credential in code and forms.
+SCHEMES = ("https", "http", "ftp", "postgres", "mysql", "redis", "amqp", "mongodb")
+STAND_INS = ("None", "null", "true", "false", "str", "string", "required", "optional", "...")
+LOOK_ALIKES = str.maketrans("aeios", "@3!0$")
+
 # Parts of made-up words.
 ONSETS = ("", *"b c d f g h j k l m n p qu r s t v w x y z ch th st sch tr pl".split())
 RHYMES = tuple("a e i o u er en an in on ou ie ing ent ach es or at ly tion".split())
@@ -53,6 +58,56 @@ def invented_findings(count: int, seed: int = 0) -> list[tuple[Snippet, bool]]:
     return findings
 
 
+def invented_logins(count: int, seed: int = 0) -> list[tuple[Snippet, bool]]:
+    """Like `invented_findings`, for values that a credential's name or a URL announces."""
+    random = Random(seed)
+    labels = [random.random() < 0.5 for _ in range(count)]
+    return [(_login(random, is_secret), is_secret) for is_secret in labels]
+
+
+def _login(random: Random, is_secret: bool) -> Snippet:
+    """A password, or what stands in for one, after a credential's name or in a URL."""
+    value = _password(random) if is_secret else _stand_in(random)
+    if random.random() < 0.25:
+        lead = f"{random.choice(SCHEMES)}://{_word(random)}:"
+        closing = f"@{_word(random)}.test"
+        if is_secret:
+            value = random.choice((value, value, _ambiguous(random), _word(random) + _word(random)))
+    else:
+        name = random.choice((str, str, str.upper, str.capitalize))(random.choice(SECRET_NAMES))
+        lead = name + random.choice(SEPARATORS)
+        closing = lead[-1] if lead.endswith(("'", '"')) else ""
+        if is_secret and closing and random.random() < 0.2:
+            value = " ".join([_word(random), _word(random), random.choice((value, _word(random)))])
+    return Snippet(_prose(random) + lead, value, f"{closing} {_prose(random)}")
+
+
+def _password(random: Random) -> str:
+    """A secret as people choose it: often short, and in any characters."""
+    word = random.choice((str, str.capitalize))(_word(random) + _word(random))
+    number, mark = _draw(random, digits, random.randint(1, 4)), random.choice("!@#$%^&*?")
+    shapes = (
+        word[:6] + number + _draw(random, ascii_lowercase + digits, random.randint(0, 3)),
+        word + random.choice((number + mark, mark + number)),
+        word.translate(LOOK_ALIKES) + number + random.choice(("", mark)),
+        _draw(random, ALPHANUMERIC + "!@#$%^&*?~()", random.randint(6, 20)),
+    )
+    return random.choice(shapes)
+
+
+def _stand_in(random: Random) -> str:
+    """A variable, mask, type, call or count in the place of a credential."""
+    name = random.choice((str, str.upper))(f"{_word(random)}_{_word(random)}")
+    shapes = (
+        random.choice(("${{{}}}", "${}", "<{}>", "{{{{{}}}}}", "[{}]")).format(name),
+        random.choice(("[SECRET]", "%s", "*" * random.randint(3, 12))),
+        random.choice(STAND_INS),
+        f"{_word(random)[:7]}()",
+        _draw(random, digits, random.randint(1, 3)) + random.choice(("", ".", ",", ")")),
+    )
+    return random.choice(shapes)
+
+
 def _token(random: Random) -> str:
     """A string that is a secret wherever it stands."""
     prefix = random.choice(TOKEN_PREFIXES) if random.random() < 0.4 else ""

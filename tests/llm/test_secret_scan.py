@@ -13,7 +13,7 @@ from bookgauge.llm import char_network
 from bookgauge.llm.calibration import calibrate, threshold_for_recall
 from bookgauge.llm.char_network import CharNetwork, Snippet
 from bookgauge.llm.queries import secret_findings
-from bookgauge.llm.secret_examples import invented_findings
+from bookgauge.llm.secret_examples import invented_findings, invented_logins
 from bookgauge.llm.secret_scan import find_secrets, label_findings, redact_secrets, train_scanner
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, with_clashes
@@ -79,8 +79,9 @@ def test_calibration_recovers_the_odds_and_the_threshold_keeps_the_recall():
     assert 0.95 <= np.mean(chances >= threshold_for_recall(chances, 0.95)) < 0.951
 
 
-def test_unseen_findings_are_told_apart(scanner):
-    snippets, labels = zip(*invented_findings(3000, seed=1))
+@pytest.mark.parametrize("invented", [invented_findings, invented_logins])
+def test_unseen_findings_are_told_apart(scanner, invented):
+    snippets, labels = zip(*invented(3000, seed=1))
     flagged = np.array([bool(own) for own in scanner.find(pa.array(map("".join, snippets)))])
     assert flagged[np.array(labels)].mean() >= 0.95 and flagged[~np.array(labels)].mean() <= 0.03
 
@@ -98,6 +99,35 @@ def test_the_network_adds_tokens_that_no_pattern_knows(scanner):
     assert scanner.find(pa.array([harmless])) == [[]]
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        # All of these logins are made up for the test.
+        ('password = "', "p@ssW0rd!24#x", '"'),
+        ("pwd: ", "hunter2x9", " and more"),
+        ("The secret password is ", "Tr0ub4dor&3", ""),
+        ("password=", "longenough7!tail#2", "\n"),
+        ("{'passwd': '", "blue h0rse #7 staple", "'}"),
+        ("postgres://ann:", "s3cr@t!x", "@db.example.com/shop"),
+        ("https://ann:", "Winter2031abc", "@example.com"),
+    ],
+)
+def test_a_named_value_or_the_password_of_a_url_is_found_whole(scanner, before, value, after):
+    found = spans_in(scanner, before + value + after, "model")
+    assert ("model", len(before), len(before + value)) in found
+
+
+def test_prose_and_stand_ins_after_a_name_are_no_findings(scanner):
+    texts = ["The secret of a token gesture.", "password = ${DB_PASSWORD}", "token: None", 'pwd=""']
+    assert scanner.find(pa.array(texts)) == [[]] * len(texts)
+
+
+def test_the_password_of_a_url_is_not_labelled_harmless(spark):
+    # A made-up login and mail address.
+    docs = documents(spark, ["ftp://ann:Winter2031abc@host or ann.1234567@example.org"])
+    assert_same_rows(label_findings(docs).select("value", "is_secret"), [("ann.1234567", False)])
+
+
 def test_a_host_name_is_no_finding_at_any_threshold(scanner):
     assert spans_in(replace(scanner, threshold=0), "mail9.example.com", "model") == []
 
