@@ -1,7 +1,8 @@
 """Extracting the main text of pages by removing the template of their site.
 
-Every element subtree is hashed, Spark counts on how many of a host's pages each one occurs, and
-those that recur on most are deleted. Counting cannot see what changes from page to page, such as
+Every element subtree is hashed, and Spark counts on how many pages of a host each one occurs, and
+on how many of each of its sections, which the first segment of the path names. Those that recur on
+most of either are deleted there. Counting cannot see what changes from page to page, such as
 adverts and comments, nor anything on a host with few pages. So what the markup itself marks as
 furniture goes too, and the text is narrowed to the article.
 """
@@ -25,6 +26,7 @@ from bookgauge.sources.scratch import materialize, temporary_tables
 from bookgauge.sources.warehouse import quoted
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
+SECTION = HOST + r"(?::[0-9]*)?(?:/+([^/?#]*))?"
 
 # Outside a marked article, a line with a larger share of link text is navigation.
 MAX_LINKED_SHARE = 0.6
@@ -32,14 +34,14 @@ MAX_LINKED_SHARE = 0.6
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages, and on what share, a subtree is template."""
+    """On how many of a scope's distinct pages, and on what share, a subtree is template."""
 
     pages: int
     share: float
 
     def is_reached(self) -> Column:
-        """The test on the columns `pages` and `host_pages`."""
-        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
+        """The test on the columns `pages` and `all_pages`."""
+        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("all_pages"))
 
 
 # Articles do repeat a sentence or a heading, so running text needs stronger evidence than a box.
@@ -50,24 +52,31 @@ PROSE_RECURRENCE = Recurrence(pages=5, share=0.8)
 def learn_templates(
     pages: DataFrame, box: Recurrence = BOX_RECURRENCE, prose: Recurrence = PROSE_RECURRENCE
 ) -> DataFrame:
-    """Each `host` that has a `template`, with the digests of its recurring subtrees.
+    """Each `scope`, a host or `host/section`, with the digests of its recurring `template`.
 
     All pages (`url`, `html`) count, but those with the same article count once, so that copies of
-    an article do not make it a template. A template has no more digests than the host's average
-    page has subtrees, divided by the smaller share.
+    an article do not make it a template. In a section, which may be a single address, so do the
+    versions of one address. A template has no more digests than the scope's average page has
+    subtrees, divided by the smaller share.
     """
-    hosted = pages.select(_host().alias("host"), "html").dropna(subset="host")
+    address = F.xxhash64(F.substring_index("url", "#", 1)).alias("address")
+    hosted = pages.select(*_scopes(), address, "html").dropna(subset="host")
     schema = "article bigint, subtrees array<struct<digest: bigint, is_prose: boolean>>"
-    hashed = annotate(hosted, schema, _hash_pages, text="html").groupBy("host", "article")
+    subtrees = F.min("subtrees").alias("subtrees")
+    hashed = annotate(hosted, schema, _hash_pages, text="html")
+    articles = hashed.groupBy("host", "section", "article")
     with temporary_tables(pages.sparkSession) as keep:
-        distinct = materialize(hashed.agg(F.min("subtrees").alias("subtrees")))
-        hosts = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
-        uses = distinct.select("host", F.inline("subtrees")).groupBy("host", "digest", "is_prose")
+        stored = materialize(articles.agg(subtrees, F.min("address").alias("address")))
+        of_hosts = stored.groupBy(F.col("host").alias("scope"), "article").agg(subtrees)
+        of_sections = stored.groupBy(F.col("section").alias("scope"), "address").agg(subtrees)
+        distinct = of_hosts.drop("article").union(of_sections.drop("address"))
+        scopes = materialize(distinct.groupBy("scope").agg(F.count("*").alias("all_pages")))
+        uses = distinct.select("scope", F.inline("subtrees")).groupBy("scope", "digest", "is_prose")
         counted = uses.agg(F.count("*").alias("pages"))
         recurring = materialize(counted.where(F.col("pages") >= min(box.pages, prose.pages)))
         is_template = F.when(F.col("is_prose"), prose.is_reached()).otherwise(box.is_reached())
-        parts = spread_join(recurring, hosts, "host").where(is_template)
-        return keep(parts.groupBy("host").agg(F.collect_list("digest").alias("template")))
+        parts = spread_join(recurring, scopes, "scope").where(is_template)
+        return keep(parts.groupBy("scope").agg(F.collect_list("digest").alias("template")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -75,10 +84,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. Null or
     empty HTML, or a page that is all furniture, gives an empty text. A page without a host, or
-    whose host has no template, is judged by its markup alone.
+    whose host and section have no template, is judged by its markup alone.
     """
     others = [quoted(name) for name in pages.columns if name.lower() not in ("html", "text")]
-    keyed = pages.select(F.struct(*others).alias("row"), _host().alias("host"), "html")
+    keyed = pages.select(F.struct(*others).alias("row"), *_scopes(), "html")
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for htmls, digests in (batch.flatten() for batch in batches):
@@ -86,9 +95,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
                 pairs = zip(strings_of(htmls[part]), digests[part].to_pylist())
                 yield [[main_text(Outline(html), set(template or ())) for html, template in pairs]]
 
-    joined = spread_join(keyed, templates, "host", "left")
-    inputs = F.struct(whole_text("html").alias("html"), "template")
-    return add_columns(joined, "text string", texts, inputs).select("row.*", "text")
+    for scope in ("host", "section"):
+        own = templates.selectExpr(f"scope AS {scope}", f"template AS of_{scope}")
+        keyed = spread_join(keyed, own, scope, "left")
+    template = F.flatten(F.array_compact(F.array("of_host", "of_section")))
+    inputs = F.struct(whole_text("html").alias("html"), template.alias("template"))
+    return add_columns(keyed, "text string", texts, inputs).select("row.*", "text")
 
 
 def main_text(page: Outline, template: Collection[int] = ()) -> str:
@@ -107,8 +119,10 @@ def main_text(page: Outline, template: Collection[int] = ()) -> str:
     return "\n".join(compress(page.lines[lines], wanted[lines]))
 
 
-def _host() -> Column:
-    return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
+def _scopes() -> tuple[Column, Column]:
+    host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
+    section = F.concat(host, F.lit("/"), F.regexp_extract("url", SECTION, 2))
+    return host.alias("host"), section.alias("section")
 
 
 def _hash_pages(htmls: pa.Array) -> Columns:

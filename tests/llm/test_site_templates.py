@@ -71,6 +71,24 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(at_scale):
     assert_same_rows(extract_main_text(pages, learn_templates(pages)).drop("url"), expected)
 
 
+def test_each_of_three_sections_loses_its_own_template(at_scale):
+    rows, expected = [], []
+    for i, section in enumerate(["en", "de", "fr"] * 10):
+        template = f"<div>The {section} desk</div><p>Write to us in {section}.</p><div>Daily</div>"
+        html = f"<article>{template}<p>{prose(i, 20)}</article>"
+        rows.append((i, f"https://news.test:8080/{section}/{i}?from=/feed", html))
+        expected.append((i, prose(i, 20)))
+    rows.append((30, "https://news.test/de/30", "<article><div>The en desk</div><p>Quoted."))
+    expected.append((30, "The en desk\nQuoted."))
+    for i in range(31, 37):
+        html = f"<article><div>Daily</div><div>Who we are</div><p>Version {i}"
+        rows.append((i, f"https://news.test/about#{i}", html))
+        expected.append((i, f"Who we are\nVersion {i}"))
+
+    pages = table(at_scale, PAGES, rows).repartition(3)
+    assert_same_rows(extract_main_text(pages, learn_templates(pages)).drop("url"), expected)
+
+
 def test_every_odd_page_gets_a_text(spark):
     long = prose("long", 200_000)
     rows = [(1, None, "<p>a"), (None, "", None), (2, "no url", ""), (3, "//x.test", f"<p>{long}")]
