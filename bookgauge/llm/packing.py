@@ -206,7 +206,8 @@ def _enqueue(
                 places[queues == queue] = filled[queue] + np.cumsum(lengths) - lengths
                 filled[queue] += lengths.sum()
             stored = Ragged(ids.values.astype(id_type), ids.offsets).to_binary()
-            yield *rows.drop_columns("text").columns, first_run + queues, places, ids.lengths, stored
+            runs = first_run + queues
+            yield *rows.drop_columns("text").columns, runs, places, ids.lengths, stored
 
     numbers = F.create_map(*(F.lit(part) for i, name in enumerate(sources) for part in (name, i)))
     own_queue = numbers.cast("map<string, int>")[F.col("source").cast("string")]
