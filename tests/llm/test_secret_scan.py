@@ -151,7 +151,7 @@ def test_the_query_lists_counts_spans_and_their_digest(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labelled = label_findings(docs).select("value", "is_secret")
     assert_same_rows(labelled, [(ACCESS, True), (HEX, True), ("ann.1234567", False)])
-    spans = "access:0:17,assign:25:57,hex:25:57"
+    spans = "access:0:17,assign:18:57,hex:25:57"
     assert_same_rows(
         secret_findings(spark, str(tmp_path)),
         [
@@ -159,3 +159,18 @@ def test_the_query_lists_counts_spans_and_their_digest(spark, tmp_path):
             (1, 0, 0, 0, sha256().hexdigest(), ""),
         ],
     )
+
+
+def test_the_query_lists_an_assignment_from_its_name_in_the_order_of_starts(spark, tmp_path):
+    # All of these credentials are made up for the test.
+    cases = {
+        f'😀 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"db_password':  '{ACCESS}' apikey=short": (1, 1, 0, "assign:3:33,access:16:33"),
+        f"{HEX}api_key=abcdefgh": (1, 0, 1, "hex:0:33,assign:32:48"),
+        "a secret=abcdefgh token=abcdefgh": (2, 0, 0, "assign:2:17,assign:18:32"),
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(rows, cases.values(), strict=True):
+        assert row[1:5] == (*counts, sha256(spans.encode()).hexdigest())
+        assert [one for one in row.spans.split(",") if "model" not in one] == spans.split(",")
