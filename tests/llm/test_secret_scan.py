@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bookgauge.llm import char_network
+from bookgauge.llm import char_network, snippet_training
 from bookgauge.llm.calibration import calibrate, threshold_for_recall
 from bookgauge.llm.char_network import CharNetwork, Snippet
 from bookgauge.llm.queries import secret_findings
@@ -69,6 +69,48 @@ def test_tiles_and_neighbours_do_not_change_a_margin(scanner, monkeypatch):
     assert scanner.network.margins(SNIPPETS) == pytest.approx(alone, abs=1e-3)
 
 
+def test_tiles_do_not_change_a_gradient(monkeypatch):
+    network = CharNetwork.untrained(np.random.default_rng(0))
+    batch = char_network.symbols_of(SNIPPETS), np.array([True, False, True])
+    at_once = network.gradients(*batch)
+    monkeypatch.setattr(char_network, "TILE", 7)
+    for tiled, expected in zip(network.gradients(*batch), at_once):
+        assert tiled == pytest.approx(expected, abs=1e-5)
+
+
+def checked_findings(spark, relabelled=-1):
+    """Three thousand made-up keys and as many file names, of which one may be mislabelled."""
+    return spark.range(6000, numPartitions=2).selectExpr(
+        "'see ' AS before",
+        "if(id % 2 = 1, md5(string(id)), concat('page', id, '.html')) AS value",
+        "string(null) AS after",
+        f"(id % 2 = 1) != (id = {relabelled}) AS is_secret",
+    )
+
+
+def test_one_finding_among_thousands_moves_the_network_or_its_calibration(spark, monkeypatch):
+    monkeypatch.setattr(snippet_training, "SHARD_CHARACTERS", 100_000)
+    learned, aside = checked_findings(spark, 3), checked_findings(spark, 132)
+    tables = checked_findings(spark), learned, aside.union(aside).repartition(3)
+    plain, retrained, recalibrated = (train_scanner(rows, invented=0) for rows in tables)
+    assert not np.array_equal(retrained.network.output, plain.network.output)
+    assert all(map(np.array_equal, recalibrated.network, plain.network))
+    assert recalibrated.calibration.slope != pytest.approx(plain.calibration.slope, 1e-3)
+    unseen = {"key": Snippet("see ", HEX, ""), "file": Snippet("see ", "page7001.html", "")}
+    assert list(plain.accepted(unseen)) == ["key"]
+
+
+def test_the_histogram_of_margins_gives_the_calibration_and_recall_of_all_rows(spark, scanner):
+    rows = checked_findings(spark).fillna("").withColumnRenamed("is_secret", "positive")
+    least, of_secrets, counts = snippet_training.count_margins(rows, scanner.network)
+    assert counts[of_secrets].sum() == counts[~of_secrets].sum() == 3000
+    *parts, labels = zip(*rows.collect())
+    margins, is_secret = scanner.network.margins(list(map(Snippet, *parts))), np.array(labels)
+    fitted = calibrate(least, of_secrets, counts)
+    assert fitted(margins) == pytest.approx(calibrate(margins, is_secret)(margins), abs=0.01)
+    assert threshold_for_recall(np.array([0.3, 0.1, 0.2]), 0.75, np.array([5, 2, 1])) == 0.2
+
+
 def test_calibration_recovers_the_odds_and_the_threshold_keeps_the_recall():
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 2, 20_000)
