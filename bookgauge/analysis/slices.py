gini_decomposition: shuffle balances before repeating them

Symptom: gini_decomposition wrote 158 MB of shuffle and read 210 MB for 0.05 GB of input.
Evidence: Each row was repeated for three dimensions and the book. The 2.0 million rows were shuffled to count equal balances (52 MB, read twice) and again to order them (66 MB).
Fix: Count equal balances, partition them by band and only then repeat them. Gaps inside a band are summed in place, so only band totals move on. No broadcast is added and results are unchanged.
Effect: at 1 GB of input CPU 429 -> 450 s, shuffle 1.29 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 352 MB; at 6 GB of input CPU 1303 -> 1024 s, shuffle 6.39 -> 3.65 GB, spill 0.40 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1778 -> 1141 MB; with hot keys, at 1 GB of input CPU 446 -> 442 s, shuffle 1.29 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 352 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookgauge.dashboard.panels import overview
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.functions.formatting import MISSING
-from bookgauge.operators.distribution import concentration, valid_balances
+from bookgauge.operators.distribution import concentration, partition_by_band, valid_balances
 from bookgauge.operators.joins import join_groups
 from bookgauge.operators.sketches import percentiles, quantile_summary
 from bookgauge.operators.tables import small_table
@@ -49,12 +49,14 @@ def gini_decomposition(spine: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     balances of different groups overlap.
     """
     groupings = ", ".join(f"'{name}', {name}" for name in dimensions)
-    grouped = spine.selectExpr(
-        "*", f"stack({len(dimensions) + 1}, {groupings}, NULL, NULL) AS (dimension, value)"
+    # A row counts once in each dimension and once in the book, but is shuffled before it repeats.
+    repeats = len(dimensions) + 1
+    grouped = partition_by_band(spine, dimensions, repeats).selectExpr(
+        "*", f"stack({repeats}, {groupings}, NULL, NULL) AS (dimension, value)"
     )
     # From here on there is one row per group, so the windows span a few dozen rows.
     by_mean = "PARTITION BY dimension ORDER BY double(total_balance) / accounts, value"
-    groups = concentration(grouped, ["dimension", "value"]).selectExpr(
+    groups = concentration(grouped, ["dimension", "value"], partitioned=True).selectExpr(
         "*",
         f"sum(accounts) OVER ({by_mean}) AS through",
         "max(if(dimension IS NULL, struct(accounts, total_balance, gini_numerator), NULL)) "

@@ -14,13 +14,13 @@ QUARTILES = 4
 NULL_BAND = 2**62
 
 
-def magnitude_band(column: str) -> str:
+def magnitude_band(column: str, splits: int = 1) -> str:
     """An integer that never falls as a finite number rises, and so divides its sort order.
 
     Two amounts of money in one band differ by less than 0.8%, and the whole range of the money
-    type has fewer than 11,000 bands.
+    type has fewer than 11,000 bands. `splits` cuts each of them into so many narrower ones.
     """
-    return f"floor(signum({column}) * log1p(abs(double({column})) * 100) * 128)"
+    return f"floor(signum({column}) * log1p(abs(double({column})) * 100) * {128 * splits})"
 
 
 def tile_end(tile: str, tiles: int) -> str:

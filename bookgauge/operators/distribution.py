@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from bookgauge.functions.arithmetic import ratio
 from bookgauge.functions.formatting import gini_band
 from bookgauge.functions.tiles import DECILES, copies_in_tile, holds_cut, magnitude_band
-from bookgauge.operators.counted import is_counted, split_into_tiles, with_copies
-from bookgauge.operators.joins import fits_broadcast
+from bookgauge.operators.counted import is_counted, row_count, split_into_tiles, with_copies
+from bookgauge.operators.joins import fits_broadcast, shuffle_partitions
 from bookgauge.operators.ordering import RangedWindow
 from bookgauge.schema import MONEY_TOTAL
 from bookgauge.sources.scratch import materialize
 
+_LEVEL = magnitude_band("balance")
+
 
 def valid_balances(rows: DataFrame) -> DataFrame:
     """The rows that concentration is measured on: zero balances stay, overdrawn and null go."""
@@ -71,16 +73,38 @@ def top_decile_share(deciles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def concentration(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def concentration(
+    rows: DataFrame, by: Sequence[str] = (), *, partitioned: bool = False
+) -> DataFrame:
     """Size, total, top-tenth share, Gini coefficient and band of each group's valid balances.
 
     The coefficient is one minus twice the area under the Lorenz curve, with no correction for
     small groups. That equals `gini_numerator`, the sum of (2 * rank - n - 1) * balance over
     ascending ranks, divided by n times the total. Share and coefficient are null for a zero total.
+
+    Say `partitioned` if the rows stem from `partition_by_band`. That changes no figure, but the
+    coefficients are then found without shuffling the rows again.
     """
-    balances = _distinct_balances(_banded(valid_balances(rows), by))
+    rows = valid_balances(rows)
+    if partitioned:
+        bands = _measured_bands(_banded(rows, by, "level"), by)
+        return _concentration_of(bands, by, F.col("top"), F.sum("gaps"))
+    balances = _distinct_balances(_banded(rows, by))
     runs = _place_in_bands(balances, _bands(balances, by))
-    return _concentration_of(runs, by, F.col("low"))
+    return _concentration_of(runs, by, _in_top_tenth(F.col("low")))
+
+
+def partition_by_band(rows: DataFrame, by: Sequence[str], repeats: int) -> DataFrame:
+    """Each group's valid balances as counted rows, partitioned by the `level` of their band.
+
+    Bands stay whole however the rows are then regrouped. Each row may be put into `repeats` groups,
+    so there are as many times the usual bands and partitions. Counting comes first, so that a
+    balance which many accounts share crowds no task.
+    """
+    counts = valid_balances(rows).groupBy(*by, "balance").agg(row_count(rows).alias("copies"))
+    level = F.expr(magnitude_band("balance", splits=repeats))
+    partitions = repeats * shuffle_partitions(rows.sparkSession)
+    return counts.repartition(partitions, level).withColumn("level", level)
 
 
 def balance_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +123,7 @@ def approx_concentration(histogram: DataFrame, by: Sequence[str] = ()) -> DataFr
     share and coefficient are within 0.004 of the exact ones for any distribution.
     """
     bands = _bands(histogram.select(_band_key(by), "balance", "copies", "total"), by)
-    figures = _concentration_of(bands, by, ratio("total", "copies"))
+    figures = _concentration_of(bands, by, _in_top_tenth(ratio("total", "copies")))
     share = F.expr("if(top_10_share > 1, 1, top_10_share)").alias("top_10_share")
     return figures.select(*by, "accounts", "total_balance", "gini", share)
 
@@ -150,35 +174,36 @@ def lorenz_curve(rows: DataFrame) -> DataFrame:
     )
 
 
-def _band_key(by: Sequence[str]) -> Column:
+def _band_key(by: Sequence[str], level: str = _LEVEL) -> Column:
     """A balance's group and band as one struct, so that null groups match in joins."""
-    return F.struct(*by, F.expr(magnitude_band("balance")).alias("level")).alias("band")
+    return F.struct(*by, F.expr(level).alias("level")).alias("band")
 
 
-def _banded(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _banded(rows: DataFrame, by: Sequence[str], level: str = _LEVEL) -> DataFrame:
     total = F.expr("balance * copies" if is_counted(rows) else "balance")
-    return with_copies(rows).select(_band_key(by), "balance", "copies", total.alias("total"))
+    return with_copies(rows).select(_band_key(by, level), "balance", "copies", total.alias("total"))
 
 
-def _band_sums(banded: DataFrame, by: Sequence[str]) -> DataFrame:
-    flat = banded.select("band.*", "balance", "copies", "total")
+def _band_sums(banded: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
+    flat = banded.select("band.*", "balance", "copies", "total", *summed)
     return flat.groupBy(*by, "level").agg(
         F.expr("sum(copies) AS copies"),
         F.expr("sum(total) AS total"),
         F.expr("min(balance) AS low"),
         F.expr("max(balance) AS high"),
+        *(F.sum(name).alias(name) for name in summed),
     )
 
 
-def _bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+def _bands(banded: DataFrame, by: Sequence[str], *summed: str) -> DataFrame:
     """One run per band. The windows span a group's bands, whose number is bounded."""
     ordered = Window.partitionBy(*by).orderBy(F.desc_nulls_last("level"))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return _band_sums(banded, by).select(
+    return _band_sums(banded, by, *summed).select(
         F.struct(*by, "level").alias("band"),
         *by,
-        *("copies", "total", "low", "high"),
+        *("copies", "total", "low", "high", *summed),
         F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("ahead"),
         F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_ahead"),
         F.sum("copies").over(group).alias("n"),
@@ -186,8 +211,27 @@ def _bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _distinct_balances(banded: DataFrame) -> DataFrame:
-    counts = banded.groupBy("band", "balance").agg(F.expr("sum(copies) AS copies"))
+def _measured_bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One run per band, with the `gaps` between all pairs of its rows and its `top`-tenth part.
+
+    Gaps need only the order inside the band. Its key is given as plain columns, because Spark does
+    not see a partitioning through a struct. Spark drops the join if no one reads `top`.
+    """
+    key = [*by, "level"]
+    balances = _distinct_balances(banded.select("band.*", "balance", "copies"), key)
+    balances = balances.select(F.struct(*key).alias("band"), "*")
+    ordered = Window.partitionBy(*key).orderBy(F.desc("balance"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through = F.sum("copies").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    poorer, richer = F.sum("copies").over(whole) - through, through - F.col("copies")
+    bands = _bands(balances.withColumn("gaps", F.col("total") * (poorer - richer)), by, "gaps")
+    runs = _place_in_bands(balances.drop(*key), bands)
+    tops = runs.groupBy("band").agg(F.sum(_in_top_tenth(F.col("low"))).alias("top"))
+    return bands.join(tops, "band", "left")
+
+
+def _distinct_balances(banded: DataFrame, key: Sequence[str] = ("band",)) -> DataFrame:
+    counts = banded.groupBy(*key, "balance").agg(F.expr("sum(copies) AS copies"))
     return counts.selectExpr("*", "balance * copies AS total")
 
 
@@ -213,12 +257,19 @@ def _place_in_bands(balances: DataFrame, bands: DataFrame) -> DataFrame:
     return placed.drop("balance")
 
 
-def _concentration_of(runs: DataFrame, by: Sequence[str], balance: Column) -> DataFrame:
+def _in_top_tenth(balance: Column) -> Column:
+    """What a run adds to its group's richest tenth, if each of its rows holds this balance."""
+    return balance * F.expr(copies_in_tile("1", DECILES))
+
+
+def _concentration_of(
+    runs: DataFrame, by: Sequence[str], top: Column, gaps_in_runs: Column | int = 0
+) -> DataFrame:
     sums = runs.groupBy(*by).agg(
         F.expr("coalesce(sum(copies), 0) AS accounts"),
         F.sum("total").cast(MONEY_TOTAL).alias("total_balance"),
-        F.sum(balance * F.expr(copies_in_tile("1", DECILES))).alias("top_10_balance"),
-        F.expr("sum(total * (n - 2 * ahead - copies)) AS gini_numerator"),
+        F.sum(top).alias("top_10_balance"),
+        (F.expr("sum(total * (n - 2 * ahead - copies))") + gaps_in_runs).alias("gini_numerator"),
     )
     denominator = F.expr("total_balance * accounts")
     figures = {

@@ -9,6 +9,7 @@ from bookgauge.operators.distribution import (
     approx_concentration,
     balance_histogram,
     concentration,
+    partition_by_band,
     tile_summary,
 )
 from bookgauge.schema import MONEY
@@ -65,6 +66,19 @@ def test_concentration_is_exact_whatever_the_shape(spark):
     assert_same_rows(found, [(name, *share_and_gini(values)) for name, values in SHAPES.items()])
 
 
+def test_partitioning_by_band_changes_no_figure(at_scale):
+    rows = balances(at_scale, SHAPES | {"zeros": [0, 0, -5, None], "overdrawn": [-1]})
+    found = concentration(partition_by_band(rows, ["name"], 4), ["name"], partitioned=True)
+    expected = concentration(rows, ["name"])
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected.collect())
+
+
+def test_a_common_balance_is_one_row_before_it_joins_its_band(at_scale):
+    rows = balances(at_scale, {"same": [7] * 500}).repartition(4)
+    assert_same_rows(partition_by_band(rows, ["name"], 4).drop("level"), [("same", 7, 500)])
+
+
 def test_the_estimate_keeps_its_bound_whatever_the_shape(spark):
     histogram = balance_histogram(balances(spark, SHAPES), ["name"])
     estimates = approx_concentration(histogram, ["name"]).collect()

@@ -6,8 +6,9 @@ from bookgauge.analysis.rankings import customer_concentration
 from bookgauge.analysis.slices import gini_decomposition
 from bookgauge.feeds.bridge import balance_bridge
 from bookgauge.feeds.history import account_history
+from bookgauge.plans.star import star_of
 from bookgauge.quality.impact import kpi_impact
-from bookgauge.schema import MONEY_TOTAL
+from bookgauge.schema import DIMENSIONS, MONEY_TOTAL
 from bookgauge.sources.dataset import read_updates
 from tests.compare import assert_same_rows
 from tests.rows import account, extract, table, update, write_data_folder
@@ -70,6 +71,29 @@ def test_the_gini_splits_into_gaps_within_and_between_groups(spark):
     )
 
 
+def test_the_gini_splits_with_repeated_ids_null_groups_and_invalid_balances(at_scale):
+    # The row that comes twice counts eight times. With 1000 and 1003 the gaps are 8 + 16 + 3.
+    rows = [account(1, balance=1001, region=None)] * 2
+    rows += [account(2, balance=1000, region="N"), account(3, balance=1003, region="N")]
+    rows += [account(4, balance=-1), account(5, balance=None), account(6, customer_id=None)]
+    spine = star_of(extract(at_scale, *rows)).counted(*DIMENSIONS, "balance")
+    unit = 1 / (10 * 10_011)
+    assert_same_rows(
+        gini_decomposition(spine),
+        [
+            ("risk_tolerance", 27 * unit, 27 * unit, 0, 0),
+            ("region", 27 * unit, 3 * unit, 8 * unit, 16 * unit),
+            ("account_type", 27 * unit, 27 * unit, 0, 0),
+        ],
+    )
+
+
+def test_the_gini_has_no_parts_without_a_positive_balance(spark):
+    for rows in ([], [account(1, balance=0), account(2, balance=-3)]):
+        parts = gini_decomposition(extract(spark, *rows))
+        assert_same_rows(parts, [(name, None, None, None, None) for name in DIMENSIONS])
+
+
 def test_a_period_ends_at_a_change_of_segment_or_a_deletion(spark, tmp_path):
     updates = [
         update(1, 7, "2025-01-01", region="N"),

@@ -50,6 +50,15 @@ def test_each_task_keeps_only_its_own_top_accounts_before_the_shuffle(at_scale,
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_no_balance_is_shuffled_once_for_each_dimension(at_scale, sample_dir):
+    plan = plan_of(QUERIES["gini_decomposition"](at_scale, sample_dir))
+    assert plan.count("Generate stack") == 1
+    same_stage = plan.partition("Generate stack")[0].rpartition("Exchange")[2]
+    assert re.search(r"Window .*balance#\d+ DESC", same_stage)
+    assert re.search(r"keys=\[dimension#\d+, value#\d+, level#\d+L\]", same_stage)
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("name", ["lorenz_curve", "balance_deciles", "gini", "leverage_by_risk"])
 def test_only_aggregated_rows_are_gathered_in_one_partition(at_scale, sample_dir, name):
     steps = [
