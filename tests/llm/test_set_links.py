@@ -1,7 +1,8 @@
 """Exact links within one large group, whose made-up pages mostly share a passage and no more."""
 
+import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ from bookgauge.llm import set_links
 from bookgauge.llm.chosen_paths import least_connected
 from bookgauge.llm.rare_shingles import circles
 from bookgauge.sources.scratch import materialize
+from tests.compare import plan_of
 from tests.rows import table
 
 MEMBERS = "group bigint, set_id bigint, n_shingles bigint, leaves bigint, text string"
@@ -52,6 +54,16 @@ def test_every_similar_pair_shares_a_circle_with_one_of_them_inside(spark):
     assert not seats[-1]
 
 
+def test_only_groups_with_strays_have_their_texts_shuffled_again(at_scale):
+    sets = [page("pivot", 40), *(page(f"far{i}", words) for i in range(10) for words in (40, 44))]
+    links = set_links.confirmed_links(one_group(at_scale, sets), 1, 0.85, block_sets=8)
+    by_member = re.compile(r"Exchange hashpartitioning\(group#\d+L, set_id")
+    steps = pairwise(plan_of(links).splitlines())
+    shuffled = [below for step, below in steps if by_member.search(step) and "text#" in below]
+    assert shuffled and all("lots#" in columns for columns in shuffled)
+    assert classes(len(sets), links.collect()) == classes(len(sets), similar_pairs(sets))
+
+
 @pytest.mark.parametrize("pivot_words", [40, 6], ids=["far pivot", "pivot near the passage"])
 def test_a_shared_passage_costs_linear_work_and_hides_no_link(at_scale, monkeypatch, pivot_words):
     sets = [page("pivot", pivot_words), PASSAGE]
