@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bookgauge.llm import chosen_paths
+from bookgauge.llm import chosen_paths, near_duplicates
 from bookgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from bookgauge.llm.queries import chosen_path_duplicates
 from bookgauge.llm.ragged import Ragged
 from bookgauge.llm.set_links import intersection_sizes
 from bookgauge.llm.shingles import minwise_tokens, shingle_sets
-from tests.compare import assert_same_rows
+from bookgauge.sources.scratch import materialize
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.rows import table
 
@@ -75,6 +76,23 @@ def test_the_trees_reach_their_recall_on_pairs_at_the_threshold(threshold):
     assert share_met(union[:, 70:], union[:, :-70]) < 0.02
 
 
+def test_the_texts_of_candidates_are_fetched_in_one_shuffle(at_scale, odd_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        if "text" in rows.columns:
+            plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(near_duplicates, "materialize", recording)
+    docs = at_scale.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
+    docs = docs.union(docs.selectExpr("doc_id", "concat(text, ' more')"))
+    assert_same_rows(near_duplicate_classes(docs), classes_by_all_pairs(docs, 5, "0.8"))
+    (plan,) = plans
+    # One shuffle is for the texts, and one for the table that names the wanted ones.
+    assert sum("Exchange" in step and "identity" in step for step in plan.splitlines()) == 2
+
+
 def test_the_query_finds_the_classes_of_all_pairs(spark, sample_dir, sample_docs):
     expected = classes_by_all_pairs(sample_docs, 3, "0.85")
     assert_same_rows(chosen_path_duplicates(spark, sample_dir), expected)
