@@ -76,6 +76,22 @@ def test_the_trees_reach_their_recall_on_pairs_at_the_threshold(threshold):
     assert share_met(union[:, 70:], union[:, :-70]) < 0.02
 
 
+def test_nodes_are_counted_in_one_shuffle(at_scale):
+    members = at_scale.range(600).selectExpr("id % 300 AS node", "id AS set_id")
+    sized = chosen_paths._with_node_sizes(members)
+    assert plan_of(sized).count("Exchange") == 1
+    assert_same_rows(sized, [(i % 300, i, 2, i % 300) for i in range(600)])
+
+
+def test_a_crowded_node_is_not_gathered_in_one_task(at_scale):
+    members = at_scale.range(0, 600, 1, 6).selectExpr("least(id, 100) AS node", "id AS set_id")
+    sized = chosen_paths._with_node_sizes(members)
+    alone, crowd = [(i, i, 1, i) for i in range(100)], [(100, i, 500, 100) for i in range(100, 600)]
+    assert_same_rows(sized, alone + crowd)
+    tasks = Counter(sized.selectExpr("node", "spark_partition_id()").collect())
+    assert max(tasks.values()) <= 100
+
+
 def test_the_texts_of_candidates_are_fetched_in_one_shuffle(at_scale, odd_dir, monkeypatch):
     plans = []
 
