@@ -92,6 +92,16 @@ def test_a_crowded_node_is_not_gathered_in_one_task(at_scale):
     assert max(tasks.values()) <= 100
 
 
+def test_leaves_of_the_same_sets_are_compared_once(at_scale):
+    tokens = minwise_tokens(shingle_sets(pa.array([prose("a"), prose("a"), prose("b")]), 3))
+    signed = pa.table({"set_id": [0, 1, 2], "signature": chosen_paths.signatures(tokens)})
+    leaves = [(0, 1), (1, 0), (0, 1), (0, 1, 2), (1, 2)]
+    rows = [(node, set_id) for node, leaf in enumerate(leaves) for set_id in leaf]
+    members = table(at_scale, "node bigint, set_id bigint", rows)
+    parts = chosen_paths._compare_leaves(members, at_scale.createDataFrame(signed), 0.85)
+    assert_same_rows(parts, [(0, 0, 3), (0, 1, 3), (0, 0, 1), (0, 1, 1)])
+
+
 def test_the_texts_of_candidates_are_fetched_in_one_shuffle(at_scale, odd_dir, monkeypatch):
     plans = []
 
