@@ -102,6 +102,23 @@ def test_leaves_of_the_same_sets_are_compared_once(at_scale):
     assert_same_rows(parts, [(0, 0, 3), (0, 1, 3), (0, 0, 1), (0, 1, 1)])
 
 
+def test_only_the_signatures_in_crowded_nodes_are_shuffled_to_branch_on(at_scale, monkeypatch):
+    texts = [prose("crowd")] * 4 + [prose(i) for i in range(40)]
+    signatures = chosen_paths.signatures(minwise_tokens(shingle_sets(pa.array(texts), 3)))
+    sets = at_scale.createDataFrame(pa.table({"set_id": range(44), "signature": signatures}))
+    plans, descend_all = [], chosen_paths._descend_all
+
+    def recording(branching, *settings):
+        plans.append(plan_of(branching))
+        return descend_all(branching, *settings)
+
+    monkeypatch.setattr(chosen_paths, "_descend_all", recording)
+    groups = chosen_paths.candidate_groups(sets, 0.85, 0.99, leaf_size=2)
+    assert_same_rows(groups.select("group", "set_id").distinct(), [(0, i) for i in range(4)])
+    stages = plans[1].split("Exchange hashpartitioning")
+    assert any(stage.startswith("(set_id") and "_bits" in stage for stage in stages)
+
+
 def test_the_texts_of_candidates_are_fetched_in_one_shuffle(at_scale, odd_dir, monkeypatch):
     plans = []
 
